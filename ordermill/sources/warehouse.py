@@ -1,0 +1,293 @@
+"""Parquet tables that are published together, in numbered versions.
+
+A load writes new folders and then creates the next version file, which lists the folders of every
+table and the batches applied so far. Readers start from a version file. They never see half a load,
+and a load that stops leaves nothing to clean up. One job writes to a warehouse at a time.
+
+An upsert writes only the changed rows, which override the older rows of their key when the table
+is read. A day's changes to a very large table therefore cost a day's worth of writing.
+
+Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
+"""
+
+from __future__ import annotations
+
+import copy
+import functools
+import json
+import logging
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ordermill.operators.joins import join_lookup
+from ordermill.sources import files
+from ordermill.sources.literals import empty_table
+from ordermill.sources.schemas import BATCH, DELETED
+from ordermill.sources.scratch import new_folder
+
+log = logging.getLogger(__name__)
+
+# Once a table has this many folders of changes, they are combined into one. They are folded into
+# the table itself only when they have grown to this share of its size.
+MAX_CHANGE_FOLDERS = 12
+FOLD_SHARE = 0.2
+
+
+@dataclass
+class Table:
+    """Where the rows of a table are."""
+
+    schema: dict
+    # Each folder has labels, such as its month, by which a reader can skip it.
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    change_schema: dict | None = None
+    # A folder of changes may hold several batches; it counts up to the version noted for it.
+    changes: dict[str, int] = field(default_factory=dict)
+    changed_in: int = 0
+
+
+@dataclass
+class Snapshot:
+    """One version of a warehouse. Version 0 is the empty warehouse."""
+
+    warehouse: Warehouse
+    version: int = 0
+    rebuilt_in: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(
+        self,
+        name: str,
+        *,
+        labels: Collection[str] | None = None,
+        matching: DataFrame | None = None,
+        with_deleted: bool = False,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows of a table.
+
+        ``labels`` keeps only the folders with one of these labels, and ``matching`` only the rows
+        that equal one of its rows in its columns, which must be key columns. ``with_deleted``
+        includes the markers of deleted keys. With ``like``, a missing table is an empty one of that shape.
+        """
+        if name not in self:
+            if like is None:
+                raise FileNotFoundError(f"Table {name} not found in {self.warehouse.root}")
+            return empty_table(self.warehouse.spark, like.drop(BATCH, DELETED).schema)
+        table = self.tables[name]
+        wanted = [folder for folder, has in table.folders.items() if labels is None or set(has) & set(labels)]
+        rows = _only(self.warehouse.scan(wanted, table.schema), matching)
+        if table.changes:
+            changes = self.current_changes(name, matching)
+            changed_keys = changes.select(table.key).distinct()
+            unchanged = join_lookup(rows, changed_keys, table.key, "left_anti", match_nulls=True)
+            rows = unchanged.unionByName(changes.drop(BATCH), allowMissingColumns=True)
+        if DELETED in rows.columns and not with_deleted:
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+        return rows
+
+    def current_changes(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The upserted rows of a table that no later batch has overridden."""
+        table = self.tables[name]
+        folders = [
+            self.warehouse.scan([folder], table.change_schema).where(F.col(BATCH) <= through)
+            for folder, through in table.changes.items()
+        ]
+        changes = _only(functools.reduce(DataFrame.union, folders), matching)
+        newest = changes.groupBy(table.key).agg(F.max(BATCH).alias(BATCH))
+        return join_lookup(changes, newest, [*table.key, BATCH], "left_semi", match_nulls=True)
+
+
+def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return join_lookup(rows, matching.distinct(), matching.columns, "left_semi", match_nulls=True)
+
+
+class Load:
+    """Writes to a warehouse that stay invisible until :meth:`commit`.
+
+    Every write returns its rows as stored, so that later steps need not compute them again.
+    """
+
+    def __init__(self, before: Snapshot):
+        self.before = before
+        self.warehouse = before.warehouse
+        self.next_version = before.version + 1
+        self._tables = copy.deepcopy(before.tables)
+        self._applied = dict(before.applied)
+        self._written: set[str] = set()
+        self._upserts: list[tuple[str, str]] = []
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=partition_by)
+        self._written.add(name)
+        return folder
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, schema included."""
+        self._tables.pop(name, None)
+        return self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame, labels: Collection[str] = ()) -> DataFrame:
+        """Add rows to a table."""
+        folder, schema = self._write(name, rows), rows.schema.jsonValue()
+        self._tables.setdefault(name, Table(schema)).folders[folder] = sorted(labels)
+        return self.warehouse.scan([folder], schema)
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str] | None = None) -> None:
+        """Store rows in one labelled folder per value of a column, replacing ``values`` or else all.
+
+        A replaced value that has no rows any more disappears from the table.
+        """
+        # The folder is named after a copy of the column, so that the files keep the column itself.
+        spread = rows.withColumn("part", F.col(column)).hint("rebalance", F.col("part"))
+        folder = self._write(name, spread, partition_by="part")
+        old = self._tables[name].folders if name in self._tables and values is not None else {}
+        folders = {path: labels for path, labels in old.items() if not set(labels) & set(values)}
+        for child in files.children(self.warehouse.spark, f"{self.warehouse.root}/{folder}"):
+            folders[f"{folder}/{child}"] = [child.removeprefix("part=")]
+        self._tables[name] = Table(rows.schema.jsonValue(), folders)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace all rows of each key that occurs in ``rows``; a null key is a key like any other.
+
+        A row whose ``DELETED`` column is true only removes its key. A row takes effect in the
+        version that its ``BATCH`` column names, by default the next one.
+        """
+        if BATCH not in rows.columns:
+            rows = rows.withColumn(BATCH, F.lit(self.next_version).cast("long"))
+        table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue()))
+        if table.key and table.key != list(key):
+            raise ValueError(f"Table {name} is kept current by {table.key}, not by {list(key)}")
+        if len(table.changes) >= MAX_CHANGE_FOLDERS:
+            self._compact(name, table)
+        folder = self._write(name, rows)
+        table.key, table.change_schema = list(key), rows.schema.jsonValue()
+        self._upserts.append((name, folder))
+        return self.warehouse.scan([folder], table.change_schema)
+
+    def _compact(self, name: str, table: Table) -> None:
+        if self.warehouse.size(table.changes) >= FOLD_SHARE * self.warehouse.size(table.folders):
+            rows = self.before.read(name, with_deleted=True)
+            table.schema, table.folders, table.changes = rows.schema.jsonValue(), {self._write(name, rows): []}, {}
+        else:
+            table.changes = {self._write(name, self.before.current_changes(name)): self.before.version}
+
+    def commit(self, applied: Mapping[str, int] | None = None) -> Snapshot:
+        """Publish the next version, with a record of the batches that it applies.
+
+        A load whose upserts hold several batches commits once for each of them, in order.
+        """
+        version = self.next_version
+        for name, folder in self._upserts:
+            self._tables[name].changes[folder] = version
+        for name in self._written:
+            self._tables[name].changed_in = version
+        self._applied.update(applied or {})
+        content = {
+            "rebuilt_in": self.before.rebuilt_in,
+            "tables": {name: asdict(table) for name, table in self._tables.items()},
+            "applied": self._applied,
+        }
+        files.create_text(self.warehouse.spark, self.warehouse.version_file(version), json.dumps(content))
+        self.next_version += 1
+        return Snapshot(self.warehouse, version, self.before.rebuilt_in, copy.deepcopy(self._tables), dict(self._applied))
+
+
+class Warehouse:
+    """The versioned tables under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def version_file(self, version: int) -> str:
+        """The file whose existence publishes a version."""
+        return f"{self.root}/_versions/{version:08d}.json"
+
+    def latest_version(self) -> int:
+        """The highest version, found by bisection because a stream's history is too long to list."""
+        low, high = 0, 1
+        while files.exists(self.spark, self.version_file(high)):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if files.exists(self.spark, self.version_file(middle)) else (low, middle)
+        return low
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The given version, or else the latest. Tables read from one snapshot agree with each other."""
+        version = self.latest_version() if version is None else version
+        if version == 0:
+            return Snapshot(self)
+        content = json.loads(files.read_text(self.spark, self.version_file(version)))
+        tables = {name: Table(**table) for name, table in content["tables"].items()}
+        return Snapshot(self, version, content["rebuilt_in"], tables, content["applied"])
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        return self.snapshot().read(name)
+
+    def begin(self) -> Load:
+        """Start a load on top of the latest version."""
+        return Load(self.snapshot())
+
+    def begin_rebuild(self) -> Load:
+        """Start a load that keeps no table and no applied batch, so that the feeds start over."""
+        version = self.latest_version()
+        return Load(Snapshot(self, version, rebuilt_in=version + 1))
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one table in a load of its own, and return it as stored."""
+        load = self.begin()
+        stored = load.replace(name, rows)
+        load.commit()
+        return stored
+
+    def scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
+        """The rows in some of the warehouse's folders."""
+        struct = StructType.fromJson(schema)
+        if not folders:
+            return empty_table(self.spark, struct)
+        return self.spark.read.schema(struct).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def size(self, folders: Collection[str]) -> int:
+        """The bytes in some of the warehouse's folders."""
+        return sum(files.size(self.spark, f"{self.root}/{folder}") for folder in folders)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The written folders that the newest versions do not use. Ask while no load is running."""
+        latest = self.latest_version()
+        used = {
+            "/".join(folder.split("/")[:2])
+            for version in range(max(1, latest - keep_versions + 1), latest + 1)
+            for table in self.snapshot(version).tables.values()
+            for folder in (*table.folders, *table.changes)
+        }
+        written = [
+            f"{name}/{folder}"
+            for name in files.children(self.spark, self.root)
+            for folder in files.children(self.spark, f"{self.root}/{name}")
+            if folder[:8].isdigit()
+        ]
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
+
+def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
+    """The warehouse at ``target``; without a target, a new one in the cluster's shared folder."""
+    if target is None:
+        target = new_folder(spark, "warehouse")
+        log.info("No target given; writing to %s", target)
+    return Warehouse(spark, target)
