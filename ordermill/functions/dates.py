@@ -15,6 +15,8 @@ LAST_DAY = date(2024, 12, 31)
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.sources.scratch import materialize
+
 # A key is hot if it holds this share of the rows, so there are at most 1000 hot keys.
 HOT_SHARE = 0.001
 MIN_SALTS = 64
@@ -20,17 +22,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Distribute rows that are small now but costly later; Spark would size their partitions by bytes."""
+    return rows.repartition(shuffle_partitions(rows), *by)
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """(value, rows, all_rows) for the values that hold about ``share`` of the rows or more.
 
     One pass fills a frequent-items sketch per partition, so no value is shuffled. A count is off by
-    less than a quarter of ``share``, as a part of all rows.
+    less than a quarter of ``share``, as a part of all rows. Nulls are not counted.
     """
     most = int(2 / share)
     sketch = F.call_function("approx_top_k", F.col("value"), F.lit(most), F.lit(10 * most))
-    found = rows.select(value.alias("value")).agg(sketch.alias("top"), F.count("value").alias("all_rows"))
+    found = rows.select(value.alias("value")).dropna().agg(sketch.alias("top"), F.count("*").alias("all_rows"))
     counts = found.select(F.inline("top").alias("value", "rows"), "all_rows")
-    return counts.where(F.col("value").isNotNull() & (F.col("rows") >= share * F.col("all_rows")))
+    return counts.where(F.col("rows") >= share * F.col("all_rows"))
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +50,7 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[Da
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     hot = [found.value for found in frequent_values(rows, key_hash, HOT_SHARE).collect()]
     is_hot = key_hash.isin(hot)
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = max(MIN_SALTS, shuffle_partitions(rows))
     # The input partition is the salt: it separates even identical rows, and a retried task finds it again.
     return (
         rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
@@ -46,6 +58,17 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[Da
     )
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, where: Column | None = None
+) -> DataFrame:
+    theirs = {key: f"_right_{key}" for key in keys}
+    pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
+    conditions = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
+    if where is not None:
+        conditions.append(where)
+    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,17 +81,34 @@ def join_lookup(
     """An inner, left, semi or anti join on equally named keys that never sends a hot key to one task.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast, and the rows are
-    not shuffled. Beyond it, one extra pass over the keys finds the hot ones, and they are salted.
-    The lookup should have few rows per key. ``where`` is a further join condition. The result has
-    the columns of ``rows`` in their order, then the other columns of the lookup.
+    not shuffled. If both sides are beyond it, one extra pass over the keys finds the hot ones, and
+    they are salted. The lookup should have few rows per key. ``where`` is a further join condition.
+    The result has the columns of ``rows`` in their order, then the other columns of the lookup.
     """
     keys = list(keys)
-    if not fits_broadcast(lookup):
+    if not (fits_broadcast(lookup) or fits_broadcast(rows)):
         rows, lookup = _salted(rows, lookup, keys)
         keys.append(_SALT)
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
-    conditions = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(lookup.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values(), _SALT)
+    return _join(rows, lookup, keys, how, match_nulls, where).drop(_SALT)
+
+
+def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join sides that have one or a few rows per key, so that no key is hot; null equals null."""
+    return _join(left, right, keys, how, match_nulls=True)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns; null equals null."""
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+
+
+def unmatched_rows(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not in ``known``, where few are expected.
+
+    If ``known`` is too large to broadcast, the distinct keys are compared first. The unknown ones
+    then usually fit a broadcast, and the wide rows still need no shuffle.
+    """
+    known = known.select(key).distinct()
+    if fits_broadcast(known):
+        return join_lookup(rows, known, [key], "left_anti")
+    return with_keys(rows, materialize(rows.select(key).distinct().join(known, key, "left_anti")))

@@ -6,13 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ordermill.operators.joins import join_lookup
+from ordermill.sources.scratch import materialize
 
 # A band spans 0.4 % of its values, so that amounts up to a trillion fall into about 7000 bands.
 BANDS_PER_E_FOLD = 256
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The rows of an ordered window up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of an ordered window, so that totals share the sort of running values."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 
@@ -28,16 +40,33 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column])
     return top_per_group(rows, by, order, 1, "_position").drop("_position")
 
 
-def value_positions(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, period: Column, order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``previous``: the non-null ``value`` of the key's preceding row, or null for its first row.
+
+    ``period`` must rise with ``order``. Each period of a key is sorted on its own, and only the first
+    and last rows of the periods meet, so a hot key is spread over as many tasks as it has periods.
+    """
+    inside = Window.partitionBy(key, "_period").orderBy(*order)
+    rows = rows.withColumn("_period", period).withColumns(
+        {"previous": F.lag(value).over(inside), "_is_last": F.lead(F.lit(0)).over(inside).isNull()}
+    )
+    is_inner = F.isnotnull("previous") & ~F.col("_is_last")
+    across = Window.partitionBy(key, F.when(is_inner, F.col("_period"))).orderBy(*order)
+    return rows.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_period", "_is_last")
+
+
+def value_positions(rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Where each distinct non-null number of a column stands in its group, exactly.
 
     The result has ``by``, ``value``, ``ties`` (rows with that value), ``below`` (rows with a smaller
-    one) and ``total``. Equal values are counted first. The distinct values are then cut into narrow
-    bands that are sorted in parallel, and only the sizes of a group's bands meet in one task.
+    one), ``total``, and the aggregates ``also`` over the tied rows. Equal values are counted first.
+    The distinct values are then cut into narrow bands that are sorted in parallel, and only the
+    sizes of a group's bands meet in one task.
     """
     number = F.col(value).cast("double")
     band = F.signum(number) * F.rint(F.log1p(F.abs(number)) * BANDS_PER_E_FOLD)
-    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("ties")).withColumn("band", band)
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("ties"), *also)
+    counts = materialize(counts.withColumn("band", band))
 
     group = Window.partitionBy(*by).orderBy("band")
     band_starts = (
@@ -46,22 +75,17 @@ def value_positions(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Data
         .select(
             *by,
             "band",
-            (F.sum("size").over(group) - F.col("size")).alias("ties"),
-            F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+            (F.sum("size").over(so_far(group)) - F.col("size")).alias("ties"),
+            F.sum("size").over(whole(group)).alias("total"),
         )
     )
     # Each band opens with a row without a value, which carries the count of all lower bands.
-    so_far = Window.partitionBy(*by, "band").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_band = so_far(Window.partitionBy(*by, "band").orderBy(value))
     return (
         counts.unionByName(band_starts, allowMissingColumns=True)
-        .select(
-            *by,
-            value,
-            "ties",
-            (F.sum("ties").over(so_far) - F.col("ties")).alias("below"),
-            F.max("total").over(so_far).alias("total"),
-        )
+        .withColumns({"below": F.sum("ties").over(in_band) - F.col("ties"), "total": F.max("total").over(in_band)})
         .where(F.isnotnull(value))
+        .drop("band")
     )
 
 
@@ -70,8 +94,12 @@ def holds_position(position: Column) -> Column:
     return (F.col("below") < position) & (position <= F.col("below") + F.col("ties"))
 
 
-def with_rank(rows: DataFrame, value: str, name: str, among: DataFrame | None = None) -> DataFrame:
-    """Add 1 plus the number of rows with a greater value, counted in ``among`` or else in ``rows``."""
-    positions = value_positions(rows if among is None else among, value)
-    ranks = positions.select(value, (F.col("total") - F.col("below") - F.col("ties") + 1).alias(name))
+def rows_above() -> Column:
+    """For rows of :func:`value_positions`: the number of rows with a greater value."""
+    return F.col("total") - F.col("below") - F.col("ties")
+
+
+def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a greater value."""
+    ranks = value_positions(rows, value).select(value, (rows_above() + 1).alias(name))
     return join_lookup(rows, ranks, [value], "left")

@@ -1 +1,19 @@
 """Jobs that repair the exchange rates and measure what their faults cost."""
+
+from ordermill.plans.rates.faults import rate_conflicts, rate_gaps, rate_spikes
+from ordermill.plans.rates.repair import (
+    clv_rate_gap_impact,
+    constant_currency_revenue,
+    convert_orders_last_known_rate,
+    daily_rate_calendar,
+)
+
+__all__ = [
+    "daily_rate_calendar",
+    "convert_orders_last_known_rate",
+    "rate_gaps",
+    "rate_conflicts",
+    "rate_spikes",
+    "clv_rate_gap_impact",
+    "constant_currency_revenue",
+]

@@ -1 +1,16 @@
 """Jobs that keep stored tables current without rebuilding them."""
+
+from ordermill.plans.upkeep.customers import customer_dimension_diff, merge_customer_feed, resolve_orphan_orders
+from ordermill.plans.upkeep.lifetime_value import refresh_clv_incrementally
+from ordermill.plans.upkeep.orders import backfill_order_months, merge_order_feed
+from ordermill.plans.upkeep.restatement import restate_orders_for_new_rates
+
+__all__ = [
+    "merge_customer_feed",
+    "merge_order_feed",
+    "restate_orders_for_new_rates",
+    "backfill_order_months",
+    "refresh_clv_incrementally",
+    "customer_dimension_diff",
+    "resolve_orphan_orders",
+]

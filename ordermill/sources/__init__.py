@@ -1 +1 @@
-"""Reading raw tables and storing results."""
+"""Reading raw tables and feeds, and the files and folders that jobs work with."""

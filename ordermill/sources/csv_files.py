@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from ordermill.functions.text import named
 
@@ -17,23 +17,24 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the CSV output in ``folder``. Nested columns, which CSV cannot hold, become JSON text."""
-    columns = [
-        F.to_json(named(field.name)).alias(field.name)
-        if isinstance(field.dataType, (ArrayType, MapType, StructType))
-        else named(field.name)
-        for field in rows.schema
-    ]
-    rows.select(columns).write.options(**DIALECT, lineSep="\n").csv(folder, mode="overwrite")
+def _nested_columns(schema: StructType) -> dict[str, DataType]:
+    return {f.name: f.dataType for f in schema if isinstance(f.dataType, ArrayType | MapType | StructType)}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = "\n") -> DataFrame:
-    """Read CSV with a header; empty text becomes null, and without a schema every column is text.
+def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write CSV files into a new folder. Nested columns, which CSV cannot hold, become JSON text."""
+    flat = rows.withColumns({name: F.to_json(named(name)) for name in _nested_columns(rows.schema)})
+    flat.write.save(folder, "csv", partitionBy=partition_by, lineSep="\n", **DIALECT)
 
-    Types are never inferred, which would turn the phone ``0123`` into a number. With
-    ``line_end=None`` the line end is detected, and line breaks inside values become ``\\n``.
-    """
-    return spark.read.options(**DIALECT).csv(
-        path, schema=schema, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST"
-    )
+
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote; only empty text comes back changed, as null."""
+    nested = _nested_columns(schema)
+    flat = StructType([StructField(field.name, StringType()) if field.name in nested else field for field in schema])
+    rows = spark.read.options(**DIALECT).csv(paths, flat, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return rows.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read anyone's CSV with a header. Types are not inferred: that would turn the phone ``0123`` into 123."""
+    return spark.read.options(**DIALECT).csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -67,10 +67,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder under ``parent`` that goes away when the application ends."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that goes away, at the latest, with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

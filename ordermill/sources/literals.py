@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow starts no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = _as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
+    return spark.range(0).select(columns).limit(0)
 
 
 def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row per day from ``first`` through ``last``."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+
+
+def inline_numbers(**columns: Iterable[float]) -> Column:
+    """A generator that repeats each row once for every position in these equally long lists of numbers."""
+    records = [dict(zip(columns, map(float, row), strict=True)) for row in zip(*columns.values(), strict=True)]
+    # One JSON literal is one call to the JVM, where an array of structs would take several per number.
+    fields = ", ".join(f"{name}: double" for name in columns)
+    return F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>"))

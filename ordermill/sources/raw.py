@@ -14,11 +14,11 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from ordermill.functions.text import named
 from ordermill.sources import files
-from ordermill.sources.csv_files import read_csv
+from ordermill.sources.csv_files import read_csv_as_text
 from ordermill.sources.schemas import OPTIONAL, SCHEMAS, SOURCE_NAMES
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,8 @@ class SourceReadError(OSError):
     """A source exists but could not be read. Another attempt may succeed."""
 
 
-def _locate(spark: SparkSession, source: str, table: str) -> str:
+def locate(spark: SparkSession, source: str, table: str) -> str:
+    """The path or catalog name of a table. Raises ``FileNotFoundError`` if the source lacks it."""
     if source.startswith(CATALOG):
         name = ".".join(filter(None, [source.removeprefix(CATALOG), table]))
         if spark.catalog.tableExists(name):
@@ -84,11 +85,11 @@ def _conform(rows: DataFrame, table: str, untyped: bool) -> DataFrame:
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A raw table with its declared schema, plus any further columns that the source has."""
     try:
-        location = _locate(spark, source, table)
+        location = locate(spark, source, table)
         if source.startswith(CATALOG):
             return _conform(spark.table(location), table, untyped=False)
         if location.endswith(".csv"):
-            return _conform(read_csv(spark, location, line_end=None), table, untyped=True)
+            return _conform(read_csv_as_text(spark, location), table, untyped=True)
         return _conform(spark.read.parquet(location), table, untyped=False)
     except (PySparkException, Py4JJavaError) as error:
         raise SourceReadError(f"Cannot read {table} from {source}") from error
@@ -122,31 +123,3 @@ def retry_reads(action: Callable[[], T]) -> T:
             log.warning("A source read failed; trying again in %d seconds", RETRY_DELAY_SECONDS, exc_info=True)
             time.sleep(RETRY_DELAY_SECONDS)
     return action()
-
-
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
-    # By default Spark ignores a new file that is a week older than the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def read_feed(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed as a stream of the Parquet files that appear in it, with its declared schema."""
-    schema: StructType = SCHEMAS[feed]
-    location = _locate(spark, source, feed)
-    reader = _stream_reader(spark, files_per_batch).schema(schema)
-    if source.startswith(CATALOG):
-        return _stream_reader(spark, files_per_batch).table(location).select(schema.names)
-    if not location.endswith(".parquet"):
-        raise SchemaMismatchError(f"{location} cannot be streamed; feeds are Parquet")
-    # A file stream takes a folder or a pattern, so a feed of one file is named by a pattern.
-    return reader.parquet(f"{source}/{{{feed}.parquet}}" if files.is_file(spark, location) else location)
-
-
-def read_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of (file_name, line) for the text files that land in a folder."""
-    lines = _stream_reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return lines.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        r"regexp_replace(value, r'\r\z', '') AS line",
-    )

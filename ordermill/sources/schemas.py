@@ -43,13 +43,15 @@ SCHEMAS = {
     ),
 }
 
+# The tables of the full extract.
+EXTRACT = ("raw_customers", "raw_orders", "exchange_rates")
+
+# The fields of one line in the stores' export files.
+ORDER_EXPORT = _schema(**{name: kind for name, kind in _ORDER.items() if name != "note"})
+CUSTOMER_EXPORT = _schema(**_CUSTOMER)
+
 # Declared columns that a source may lack.
 OPTIONAL = frozenset({"row_seq", "note"})
 
 # What the shop's own database calls a declared column.
 SOURCE_NAMES = {"rate_date": "date"}
-
-# Bookkeeping columns of changed rows: the table version that a row belongs to, and whether it
-# only marks its key as deleted.
-BATCH = "_batch"
-DELETED = "_deleted"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from the shared folder.
 
@@ -40,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     it keeps column pruning, and it tells Spark the true size of the rows for planning joins.
     """
     spark = rows.sparkSession
-    path = f"{files.create_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, rows, files.TemporaryFolder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only within a block and read with ``spark``."""
+    with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
+        yield _write_and_read(spark, rows, folder)

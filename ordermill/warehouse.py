@@ -18,38 +18,41 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import join_lookup
+from ordermill.operators.changes import BATCH, without_deleted
+from ordermill.operators.joins import join_lookup, with_keys
 from ordermill.sources import files
+from ordermill.sources.csv_files import read_csv, write_csv
 from ordermill.sources.literals import empty_table
-from ordermill.sources.schemas import BATCH, DELETED
 from ordermill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-# Once a table has this many folders of changes, they are combined into one. They are folded into
-# the table itself only when they have grown to this share of its size.
-MAX_CHANGE_FOLDERS = 12
+# A table's folders of appended rows, or of changes, are combined once there are this many.
+MAX_FOLDERS = 12
+# Changes are folded into the table itself only when they have grown to this share of its size.
 FOLD_SHARE = 0.2
 
 
 @dataclass
 class Table:
-    """Where the rows of a table are."""
+    """Where the rows of a table are, and in which versions it was last replaced and last changed."""
 
     schema: dict
-    # Each folder has labels, such as its month, by which a reader can skip it.
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    replaced_in: int
+    changed_in: int = 0
+    folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     change_schema: dict | None = None
     # A folder of changes may hold several batches; it counts up to the version noted for it.
     changes: dict[str, int] = field(default_factory=dict)
-    changed_in: int = 0
 
 
 @dataclass
@@ -58,7 +61,6 @@ class Snapshot:
 
     warehouse: Warehouse
     version: int = 0
-    rebuilt_in: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
@@ -69,49 +71,51 @@ class Snapshot:
         self,
         name: str,
         *,
-        labels: Collection[str] | None = None,
-        matching: DataFrame | None = None,
+        keys: DataFrame | None = None,
+        like: StructType | str | None = None,
         with_deleted: bool = False,
-        like: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows of a table.
+        """The rows of a table, or only those with one of the ``keys``.
 
-        ``labels`` keeps only the folders with one of these labels, and ``matching`` only the rows
-        that equal one of its rows in its columns, which must be key columns. ``with_deleted``
-        includes the markers of deleted keys. With ``like``, a missing table is an empty one of that shape.
+        With ``like``, the result has at least those columns and a missing table counts as empty.
+        ``with_deleted`` includes the rows that mark a key as deleted.
         """
-        if name not in self:
-            if like is None:
-                raise FileNotFoundError(f"Table {name} not found in {self.warehouse.root}")
-            return empty_table(self.warehouse.spark, like.drop(BATCH, DELETED).schema)
-        table = self.tables[name]
-        wanted = [folder for folder, has in table.folders.items() if labels is None or set(has) & set(labels)]
-        rows = _only(self.warehouse.scan(wanted, table.schema), matching)
-        if table.changes:
-            changes = self.current_changes(name, matching)
-            changed_keys = changes.select(table.key).distinct()
-            unchanged = join_lookup(rows, changed_keys, table.key, "left_anti", match_nulls=True)
-            rows = unchanged.unionByName(changes.drop(BATCH), allowMissingColumns=True)
-        if DELETED in rows.columns and not with_deleted:
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-        return rows
-
-    def current_changes(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        parts = []
+        if name in self:
+            parts.append(self._unchanged_rows(name, keys))
+            if self.tables[name].changes:
+                parts.append(self.current_changes(name, keys).drop(BATCH))
+        if like is not None:
+            parts.append(empty_table(self.warehouse.spark, like).drop(BATCH))
+        if not parts:
+            raise FileNotFoundError(f"Table {name} not found in {self.warehouse.root}")
+        rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return rows if with_deleted else without_deleted(rows)
+
+    def current_changes(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The upserted rows of a table that no later batch has overridden."""
+        key, changes = self.tables[name].key, self._all_changes(name, keys)
+        newest = changes.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+        return join_lookup(changes, newest, [*key, BATCH], "left_semi", match_nulls=True)
+
+    def _all_changes(self, name: str, keys: DataFrame | None) -> DataFrame:
         table = self.tables[name]
         folders = [
             self.warehouse.scan([folder], table.change_schema).where(F.col(BATCH) <= through)
             for folder, through in table.changes.items()
         ]
-        changes = _only(functools.reduce(DataFrame.union, folders), matching)
-        newest = changes.groupBy(table.key).agg(F.max(BATCH).alias(BATCH))
-        return join_lookup(changes, newest, [*table.key, BATCH], "left_semi", match_nulls=True)
+        changes = functools.reduce(DataFrame.union, folders)
+        return changes if keys is None else with_keys(changes, keys)
 
-
-def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    if matching is None:
+    def _unchanged_rows(self, name: str, keys: DataFrame | None) -> DataFrame:
+        table = self.tables[name]
+        rows = self.warehouse.scan(table.folders, table.schema)
+        if table.folders and keys is not None:
+            rows = with_keys(rows, keys)
+        if table.folders and table.changes:
+            changed = self._all_changes(name, keys).select(table.key).distinct()
+            rows = join_lookup(rows, changed, table.key, "left_anti", match_nulls=True)
         return rows
-    return join_lookup(rows, matching.distinct(), matching.columns, "left_semi", match_nulls=True)
 
 
 class Load:
@@ -131,79 +135,101 @@ class Load:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.warehouse.root}/{folder}", partitionBy=partition_by)
+        self.warehouse.write_files(rows, f"{self.warehouse.root}/{folder}", partition_by)
         self._written.add(name)
         return folder
 
+    def _start_over(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
+        self._tables[name] = Table(schema.jsonValue(), self.next_version, folders=folders)
+        self._applied = {batch: n for batch, n in self._applied.items() if not batch.startswith(f"{name}/")}
+        return self.warehouse.scan(folders, schema.jsonValue())
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, schema included."""
-        self._tables.pop(name, None)
-        return self.append(name, rows)
+        """Replace a table, schema included, and forget the batches recorded as ``<name>/...``."""
+        return self._start_over(name, rows.schema, [self._write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame, labels: Collection[str] = ()) -> DataFrame:
-        """Add rows to a table."""
-        folder, schema = self._write(name, rows), rows.schema.jsonValue()
-        self._tables.setdefault(name, Table(schema)).folders[folder] = sorted(labels)
-        return self.warehouse.scan([folder], schema)
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables with jobs that run side by side."""
+        write = inheritable_thread_target(self.warehouse.spark)
+        with ThreadPoolExecutor() as pool:
+            folders = {name: pool.submit(write(self._write), name, rows) for name, rows in tables.items()}
+        return {name: self._start_over(name, rows.schema, [folders[name].result()]) for name, rows in tables.items()}
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[str] | None = None) -> None:
-        """Store rows in one labelled folder per value of a column, replacing ``values`` or else all.
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, only: Collection[str] | None = None) -> None:
+        """Store rows in one folder per value of a column, replacing ``only`` some values or else all.
 
         A replaced value that has no rows any more disappears from the table.
         """
-        # The folder is named after a copy of the column, so that the files keep the column itself.
+        # The folders are named after a copy of the column, so that the files keep the column itself.
         spread = rows.withColumn("part", F.col(column)).hint("rebalance", F.col("part"))
         folder = self._write(name, spread, partition_by="part")
-        old = self._tables[name].folders if name in self._tables and values is not None else {}
-        folders = {path: labels for path, labels in old.items() if not set(labels) & set(values)}
-        for child in files.children(self.warehouse.spark, f"{self.warehouse.root}/{folder}"):
-            folders[f"{folder}/{child}"] = [child.removeprefix("part=")]
-        self._tables[name] = Table(rows.schema.jsonValue(), folders)
+        new = [f"{folder}/{child}" for child in files.children(self.warehouse.spark, f"{self.warehouse.root}/{folder}")]
+        if only is None:
+            self._tables[name] = Table(rows.schema.jsonValue(), self.next_version)
+        table = self._tables[name]
+        table.folders = [old for old in table.folders if old.rpartition("=")[2] not in only] + new
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table."""
+        table = self._tables.setdefault(name, Table(rows.schema.jsonValue(), self.next_version))
+        if len(table.folders) >= MAX_FOLDERS:
+            self._combine_small_folders(name, table)
+        table.folders.append(self._write(name, rows))
+        return self.warehouse.scan(table.folders[-1:], table.schema)
+
+    def as_next_batch(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as changes that take effect with the next commit."""
+        return rows.withColumn(BATCH, F.lit(self.next_version).cast("long"))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace all rows of each key that occurs in ``rows``; a null key is a key like any other.
 
-        A row whose ``DELETED`` column is true only removes its key. A row takes effect in the
-        version that its ``BATCH`` column names, by default the next one.
+        A row takes effect in the version that its ``BATCH`` column names. One whose ``DELETED``
+        column is true only removes its key.
         """
-        if BATCH not in rows.columns:
-            rows = rows.withColumn(BATCH, F.lit(self.next_version).cast("long"))
-        table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue()))
+        table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue(), self.next_version))
         if table.key and table.key != list(key):
             raise ValueError(f"Table {name} is kept current by {table.key}, not by {list(key)}")
-        if len(table.changes) >= MAX_CHANGE_FOLDERS:
-            self._compact(name, table)
+        if len(table.changes) >= MAX_FOLDERS:
+            self._combine_changes(name, table)
+        if table.changes:
+            rows = self.warehouse.scan([], table.change_schema).unionByName(rows, allowMissingColumns=True)
         folder = self._write(name, rows)
         table.key, table.change_schema = list(key), rows.schema.jsonValue()
         self._upserts.append((name, folder))
         return self.warehouse.scan([folder], table.change_schema)
 
-    def _compact(self, name: str, table: Table) -> None:
+    def _combine_small_folders(self, name: str, table: Table) -> None:
+        by_size = sorted(table.folders, key=lambda folder: self.warehouse.size([folder]))
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        table.folders = [*large, self._write(name, self.warehouse.scan(small, table.schema))]
+
+    def _combine_changes(self, name: str, table: Table) -> None:
         if self.warehouse.size(table.changes) >= FOLD_SHARE * self.warehouse.size(table.folders):
             rows = self.before.read(name, with_deleted=True)
-            table.schema, table.folders, table.changes = rows.schema.jsonValue(), {self._write(name, rows): []}, {}
+            table.schema, table.folders, table.changes = rows.schema.jsonValue(), [self._write(name, rows)], {}
         else:
             table.changes = {self._write(name, self.before.current_changes(name)): self.before.version}
 
-    def commit(self, applied: Mapping[str, int] | None = None) -> Snapshot:
-        """Publish the next version, with a record of the batches that it applies.
+    def record(self, batch: str, mark: int) -> None:
+        """Note in ``applied`` how far a feed has got; the note is published together with the writes."""
+        self._applied[batch] = mark
+
+    def commit(self) -> Snapshot:
+        """Publish the next version.
 
-        A load whose upserts hold several batches commits once for each of them, in order.
+        A load whose upserts hold several batches commits once for each of them, in order. If another
+        job has published since this load began, the commit fails and changes nothing.
         """
         version = self.next_version
         for name, folder in self._upserts:
             self._tables[name].changes[folder] = version
         for name in self._written:
             self._tables[name].changed_in = version
-        self._applied.update(applied or {})
-        content = {
-            "rebuilt_in": self.before.rebuilt_in,
-            "tables": {name: asdict(table) for name, table in self._tables.items()},
-            "applied": self._applied,
-        }
+        content = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "applied": self._applied}
         files.create_text(self.warehouse.spark, self.warehouse.version_file(version), json.dumps(content))
         self.next_version += 1
-        return Snapshot(self.warehouse, version, self.before.rebuilt_in, copy.deepcopy(self._tables), dict(self._applied))
+        return Snapshot(self.warehouse, version, copy.deepcopy(self._tables), dict(self._applied))
 
 
 class Warehouse:
@@ -234,7 +260,7 @@ class Warehouse:
             return Snapshot(self)
         content = json.loads(files.read_text(self.spark, self.version_file(version)))
         tables = {name: Table(**table) for name, table in content["tables"].items()}
-        return Snapshot(self, version, content["rebuilt_in"], tables, content["applied"])
+        return Snapshot(self, version, tables, content["applied"])
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -244,24 +270,31 @@ class Warehouse:
         """Start a load on top of the latest version."""
         return Load(self.snapshot())
 
-    def begin_rebuild(self) -> Load:
-        """Start a load that keeps no table and no applied batch, so that the feeds start over."""
-        version = self.latest_version()
-        return Load(Snapshot(self, version, rebuilt_in=version + 1))
-
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a load of its own, and return it as stored."""
+        return self.publish_all({name: rows})[name]
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables together, and return them as stored."""
         load = self.begin()
-        stored = load.replace(name, rows)
+        stored = load.replace_all(tables)
         load.commit()
         return stored
 
+    def write_files(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
+        """Write rows into a new folder."""
+        rows.write.parquet(path, partitionBy=partition_by)
+
+    def read_files(self, paths: list[str], schema: StructType) -> DataFrame:
+        """Read what :meth:`write_files` wrote."""
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         """The rows in some of the warehouse's folders."""
         struct = StructType.fromJson(schema)
         if not folders:
             return empty_table(self.spark, struct)
-        return self.spark.read.schema(struct).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.read_files([f"{self.root}/{folder}" for folder in folders], struct)
 
     def size(self, folders: Collection[str]) -> int:
         """The bytes in some of the warehouse's folders."""
@@ -285,6 +318,16 @@ class Warehouse:
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
 
+class CsvWarehouse(Warehouse):
+    """A warehouse whose folders hold CSV files with a header."""
+
+    def write_files(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
+        write_csv(rows, path, partition_by)
+
+    def read_files(self, paths: list[str], schema: StructType) -> DataFrame:
+        return read_csv(self.spark, paths, schema)
+
+
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse at ``target``; without a target, a new one in the cluster's shared folder."""
     if target is None:
