@@ -11,6 +11,7 @@ from ordermill.functions.dates import epoch_period, month_number, real_date
 from ordermill.functions.money import exact_sum, is_number, is_positive, to_usd
 from ordermill.functions.text import USD, currency_code
 from ordermill.operators.joins import join_lookup
+from ordermill.operators.ranking import with_previous
 
 
 def filter_invalid_orders(orders: DataFrame) -> DataFrame:

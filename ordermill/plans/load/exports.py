@@ -22,7 +22,7 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame, parse: Callable[
     """
     load = warehouse.begin()
     reached = lines.select("file_name", F.col("line_id").alias("last_line_id"))
-    loaded = load.before.read(f"{table}_progress", like=reached)
+    loaded = load.before.read(f"{table}_progress", like=reached.schema)
     is_loaded = F.col("line_id") <= F.col("last_line_id")
     parsed = parse(join_lookup(lines, loaded, ["file_name"], "left_anti", where=is_loaded))
 

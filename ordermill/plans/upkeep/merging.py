@@ -86,5 +86,5 @@ def merge_orders(load: Load, table: str, messages: DataFrame, rates: DataFrame)
 
 def add_to_totals(load: Load, table: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add deltas to the stored totals of their keys, and return the new totals of these keys."""
-    stored = load.before.read(table, keys=deltas.select(*key), like=deltas)
+    stored = load.before.read(table, keys=deltas.select(*key), like=deltas.schema)
     return load.upsert(table, running_totals(stored, deltas, key), key)

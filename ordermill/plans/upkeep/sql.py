@@ -54,8 +54,8 @@ UNION ALL BY NAME
 REFRESH_CLV_INCREMENTALLY_SQL = lifetime_values(MERGE_CUSTOMER_FEED_SQL, MERGE_ORDER_FEED_SQL)
 
 NEW_RATES_SQL = f"""
-SELECT {code()} AS currency_code, rate_date, rate_to_usd AS new_rate FROM rate_feed WHERE {IS_USABLE_RATE}
-QUALIFY row_number() OVER (PARTITION BY currency_code, rate_date ORDER BY received_at DESC, message_id DESC) = 1
+SELECT {code()} AS currency_code, rate_date, last(rate_to_usd ORDER BY received_at, message_id) AS new_rate
+FROM rate_feed WHERE {IS_USABLE_RATE} GROUP BY ALL
 """
 AMENDED_RATES_SQL = f"""
 SELECT currency, rate_to_usd, rate_date
