@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import as_column, strip
+from ordermill.functions.text import strip
 
 # The address that stands in for a missing email in the customer dimension.
 EMAIL_PLACEHOLDER = "unknown@domain.com"
@@ -23,7 +23,7 @@ def phone_shape(phone: Column | str = "phone") -> Column:
 
 def stated_email(email: Column | str = "email") -> Column:
     """The stripped email; null if it is blank or the text ``nan``, which exports write for no value."""
-    stripped = strip(as_column(email))
+    stripped = strip(email)
     return F.when(~F.lower(stripped).isin("", "nan"), stripped)
 
 

@@ -1,12 +1,14 @@
 """Exact money arithmetic.
 
-Amounts are stored as doubles, but multiplied and summed as decimals and rounded half up. Results
-therefore do not depend on the order in which partitions are added.
+Amounts are stored as doubles, but every product and sum is that of their decimal values, rounded half
+up. Results therefore do not depend on the order in which partitions are added. Wide decimals are slow,
+so a row uses them only where floating point could round the other way.
 """
 
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +16,12 @@ from pyspark.sql.types import DecimalType
 
 from ordermill.functions.text import as_column
 
-# An amount times a rate fills Spark's 38 digits exactly, and so does the sum of many totals.
+# An amount times a rate fills Spark's 38 digits exactly. The whole units of a total fit 64 bits.
 AMOUNT = DecimalType(20, 6)
 RATE = DecimalType(17, 10)
-TOTAL = DecimalType(28, 6)
+TOTAL = DecimalType(24, 6)
+
+_MILLION = 10**TOTAL.scale
 
 
 def is_number(value: Column | str) -> Column:
@@ -38,13 +42,27 @@ def is_usable_rate(rate: Column | str = "rate_to_usd") -> Column:
 def exact(value: Column | str, kind: DecimalType = TOTAL) -> Column:
     """The value as a decimal. One that does not fit fails the job, where a cast would give null."""
     value = as_column(value)
-    message = F.concat(F.lit("Not a representable amount or rate: "), value.cast("string"))
-    return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(message)))
+    failure = F.raise_error(f"An amount or rate is not finite, or too large for {kind.simpleString()}")
+    return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), failure))
+
 
+def _rounds_safely(value: Column, error: Column) -> Column:
+    """Whether all numbers within ``error`` of the value have the same nearest whole number."""
+    return F.abs(value - F.rint(value)) + error < 0.5
 
-def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the decimal sum, 0 if there is nothing to add."""
-    return or_zero(F.sum(exact(value)))
+
+def exact_sum(amount: Column | str) -> Column:
+    """Aggregate: the decimal sum of doubles, 0 if there is nothing to add.
+
+    Whole units and millionths are added up as two integers, and only each group's result is a decimal.
+    """
+    amount = as_column(amount)
+    units = F.rint(amount).cast("long")
+    rest = (amount - F.rint(amount)) * _MILLION
+    # A double differs from the decimal that it stands for after 15 digits at the earliest.
+    is_clear = _rounds_safely(rest, F.abs(amount) * (1e-15 * _MILLION))
+    millionths = F.when(is_clear, F.rint(rest).cast("long")).otherwise(((exact(amount) - units) * _MILLION).cast("long"))
+    return or_zero(F.sum(units) + F.sum(millionths) * (1 / Decimal(_MILLION)))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -67,11 +85,15 @@ def to_usd(amount: Column | str, rate: Column | str) -> Column:
 
     An infinite amount fails the job: it would make every total that includes it meaningless.
     """
-    amount = as_column(amount)
+    amount, rate = as_column(amount), as_column(rate)
+    in_cents = amount * rate * 100
+    # Twice what taking the amount and the rate to their decimals can move the product.
+    error = F.abs(rate) * (100 / 10**AMOUNT.scale) + F.abs(amount) * (100 / 10**RATE.scale)
     return (
         F.when(F.abs(amount) == math.inf, F.raise_error("An order has an infinite total_amount"))
-        .when(is_number(amount) & is_number(rate), cents(exact(amount, AMOUNT) * exact(rate, RATE)))
-        .otherwise(amount)
+        .when(~is_number(rate) | F.isnan(amount), amount)
+        .when(_rounds_safely(in_cents, error), F.rint(in_cents).cast("long") / 100)
+        .otherwise(cents(exact(amount, AMOUNT) * exact(rate, RATE)))
     )
 
 

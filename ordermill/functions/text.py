@@ -21,14 +21,21 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _if_bare(text: Column) -> Column:
+    """The text if it is ASCII with a visible character at each end. Most are, and trimming them is slow."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii & (text >= "!") & (F.substring(text, -1, 1) >= "!"), text)
+
+
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return _if_bare(as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column | str) -> Column:
     """Like :func:`strip`, but null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return _if_bare(as_column(text)).when(trimmed != "", trimmed)
 
 
 def is_null_or_spaces(text: Column | str) -> Column:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.text import as_column
 from ordermill.sources.literals import inline_numbers
 
 log = logging.getLogger(__name__)
@@ -25,8 +26,9 @@ _LONGEST_STEP = 1.5
 _PROBE = 1e-3
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(value: Column | str) -> Column:
     """ln Γ(x) for x > 0, to eight decimals: Stirling's series at x + 6, stepped back down."""
+    x = as_column(value)
     z = x + 6
     series = (z - 0.5) * F.log(z) - z + (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
     return series + math.log(2 * math.pi) / 2 - F.log(math.prod((x + step for step in range(1, 6)), start=x))

@@ -33,15 +33,22 @@ def _likeness(field: str) -> Column:
     return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
 
 
-def _contacts_in_common(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Fillers are left out, so a contact has few holders and joining them is safe."""
+def _contacts_in_common(pairs: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whether each pair, if it shares any contact that is no filler, has the ``same_email`` or ``same_phone``."""
     # Without leading zeros, 0049... and +49... are the same phone.
     dialled = customers.withColumn("phone", F.ltrim(standardize_phone(), F.lit("0")))
-    held = materialize(with_keys(shared_contacts(dialled).select("contact", "customer_id"), accounts))
+    held = materialize(shared_contacts(dialled).select("contact", "customer_id"))
+    sizes = held.groupBy("customer_id").count()
+    pairs = pairs.select(PAIR).distinct()
+    for account, size in zip(PAIR, ("left_size", "right_size"), strict=True):
+        pairs = join_lookup(pairs, sizes.toDF(account, size), [account])
+    # The account with fewer contacts asks whether the other holds them, so a very busy one is never spelled out.
+    order = F.when(F.col("left_size") <= F.col("right_size"), F.array(*PAIR)).otherwise(F.reverse(F.array(*PAIR)))
+    pairs = materialize(pairs.select(*PAIR, order[0].alias("asking"), order[1].alias("asked")))
+    questions = join_lookup(pairs, held.toDF("contact", "asking"), ["asking"])
     is_email = F.col("contact").contains("@")
     return (
-        held.toDF("contact", PAIR[0])
-        .join(held.toDF("contact", PAIR[1]), "contact")
+        questions.join(held.toDF("contact", "asked"), ["contact", "asked"], "left_semi")
         .groupBy(PAIR)
         .agg(F.bool_or(is_email).alias("same_email"), F.bool_or(~is_email).alias("same_phone"))
     )
@@ -51,7 +58,7 @@ def with_evidence(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     """The pairs whose accounts both exist, stored with what the two have in common, the same in either order."""
     accounts = pairs.select(F.explode(F.array(*PAIR)).alias("customer_id"))
     profiles = materialize(_profiles(with_keys(customers, accounts)))
-    compared = join_lookup(pairs, _contacts_in_common(customers, accounts), PAIR, "left")
+    compared = join_lookup(pairs, _contacts_in_common(pairs, customers), PAIR, "left")
     for account, side in zip(PAIR, ("left", "right"), strict=True):
         compared = join_lookup(compared, profiles.toDF(account, side), [account])
     return materialize(

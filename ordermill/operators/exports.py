@@ -85,7 +85,10 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     """
     texts = [name for name in CUSTOMER_EXPORT.names if name != "customer_id"]
     customer_id = _member(F.lit("customer_id"))
-    reason = F.when(F.isnull("_members"), "bad_json").when(~customer_id.rlike(rf"\A{_ID}\z"), "bad_id")
+    # The parser reads the number -0 as 0; only another digit in its place shows the sign.
+    is_signed = F.get_json_object(F.replace("line", F.lit("-0"), F.lit("-1")), "$.customer_id") == "-1"
+    is_bad_id = ~customer_id.rlike(rf"\A{_ID}\z") | ((customer_id == "0") & is_signed)
+    reason = F.when(F.isnull("_members"), "bad_json").when(is_bad_id, "bad_id")
 
     def text(name: str) -> Column:
         is_string = F.schema_of_variant(F.col("_typed")[name]) == "STRING"

@@ -66,8 +66,8 @@ def clean_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 def dated_orders(orders: DataFrame, through: date | None = None) -> DataFrame:
     """The orders with a real date, optionally no later than ``through``, and that date as ``order_day``."""
-    day = F.col("order_day")
-    return orders.withColumn("order_day", real_date("order_date")).where(day <= through if through else day.isNotNull())
+    dated = orders.where(real_date("order_date") <= (through or date.max))
+    return dated.withColumn("order_day", F.col("order_date").try_cast("date"))
 
 
 def _customer_periods(facts: DataFrame, through: date | None, period: Column) -> DataFrame:

@@ -1,0 +1,42 @@
+"""Looking into a source or a warehouse: ad-hoc SQL, and the folders that are no longer needed."""
+
+from __future__ import annotations
+
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.plans.cleaned import stored_at
+from ordermill.sources.literals import small_table
+from ordermill.sources.raw import read_table
+from ordermill.sources.schemas import SCHEMAS
+from ordermill.warehouse import Warehouse
+
+
+def register_views(spark: SparkSession, source: str) -> list[str]:
+    """Make the raw or published tables at a location available to ``spark.sql``, and return their names."""
+    stored = stored_at(spark, source)
+    tables = {name: stored.read(name) for name in stored.tables}
+    for name in SCHEMAS:
+        with suppress(FileNotFoundError):
+            tables[name] = read_table(spark, source, name)
+    if not tables:
+        raise FileNotFoundError(f"No tables found in {source}")
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return sorted(tables)
+
+
+def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the tables of a source or a warehouse."""
+    register_views(spark, source)
+    return spark.sql(statement)
+
+
+def unused_folders(spark: SparkSession, warehouse: str, keep_versions: int = 1) -> DataFrame:
+    """List the folders of a warehouse that its newest versions do not use and that may be removed.
+
+    Run it while no job writes to the warehouse.
+    """
+    folders = Warehouse(spark, warehouse).unused_folders(keep_versions)
+    return small_table(spark, [(folder,) for folder in folders], "folder string")

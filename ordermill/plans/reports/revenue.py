@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import FIRST_DAY, LAST_DAY, real_month
 from ordermill.functions.money import cents, exact_sum, or_zero
 from ordermill.functions.text import currency_code, status_code
+from ordermill.operators.cubes import cube_with_members
 from ordermill.operators.orders import dated_orders
 from ordermill.operators.ranking import so_far
 from ordermill.plans.cleaned import read_facts
@@ -24,28 +25,22 @@ def revenue_rollup(spark: SparkSession, source: str, target: str | None = None)
 
     The ``by_`` flags tell a subtotal from a group whose value is missing. Buyers are counted exactly.
     """
-    dimensions = {"by_month": "order_month", "by_currency": "currency_code", "by_status": "status"}
-    # The cube copies each row eight times, so every customer's orders are added up first.
-    per_customer = (
+    dimensions = {"order_month": real_month("order_date"), "currency_code": currency_code(), "status": status_code()}
+    cells = (
         read_facts(spark, source)
-        .groupBy(
-            "customer_id",
-            real_month("order_date").alias("order_month"),
-            currency_code().alias("currency_code"),
-            status_code().alias("status"),
-        )
-        .agg(F.count("*").alias("orders"), exact_sum("usd_amount").alias("usd"))
+        .withColumns(dimensions)
+        .groupBy("customer_id", *dimensions)
+        .agg(F.count("*").alias("num_orders"), exact_sum("usd_amount").alias("usd"))
     )
-    measures = {
-        "num_orders": F.sum("orders"),
-        "num_customers": F.count_distinct("customer_id"),
-        "revenue_usd": cents(F.sum("usd")),
-    }
-    cube = per_customer.cube(*dimensions.values()).agg(
-        *((F.grouping(dimension) == 0).alias(flag) for flag, dimension in dimensions.items()),
-        *(measure.alias(name) for name, measure in measures.items()),
+    summary = cube_with_members(cells, "customer_id", tuple(dimensions)).select(
+        F.col("by_order_month").alias("by_month"),
+        F.col("by_currency_code").alias("by_currency"),
+        "by_status",
+        *dimensions,
+        "num_orders",
+        F.col("members").alias("num_customers"),
+        cents("usd").alias("revenue_usd"),
     )
-    summary = cube.select(*dimensions, *dimensions.values(), *measures)
     return open_warehouse(spark, target).publish("revenue_summary", summary)
 
 

@@ -1,14 +1,15 @@
 """Reading the raw tables.
 
 A source is a folder that holds ``<table>.parquet`` or ``<table>.csv`` (a file or a folder of
-files), or ``catalog:<database>`` for tables and views in Spark's catalog.
+files), or ``catalog:<database>`` for tables and views in Spark's catalog. ``catalog:`` alone finds
+temporary views, which is how any other DataFrame, such as a JDBC read, becomes a source.
 """
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from time import sleep
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -19,7 +20,7 @@ from pyspark.sql.types import DataType
 from ordermill.functions.text import named
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv_as_text
-from ordermill.sources.schemas import OPTIONAL, SCHEMAS, SOURCE_NAMES
+from ordermill.sources.schemas import OPTIONAL, SCHEMAS, SOURCE_NAMES, VIEW_PREFIX
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +51,10 @@ class SourceReadError(OSError):
 def locate(spark: SparkSession, source: str, table: str) -> str:
     """The path or catalog name of a table. Raises ``FileNotFoundError`` if the source lacks it."""
     if source.startswith(CATALOG):
-        name = ".".join(filter(None, [source.removeprefix(CATALOG), table]))
-        if spark.catalog.tableExists(name):
-            return name
+        for relation in (table, VIEW_PREFIX + table):
+            name = ".".join(filter(None, [source.removeprefix(CATALOG), relation]))
+            if spark.catalog.tableExists(name):
+                return name
     else:
         for path in (f"{source}/{table}.parquet", f"{source}/{table}.csv"):
             if files.exists(spark, path):
@@ -95,18 +97,6 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
         raise SourceReadError(f"Cannot read {table} from {source}") from error
 
 
-def register_views(spark: SparkSession, source: str, tables: Iterable[str] = SCHEMAS) -> list[str]:
-    """Make the tables that the source has available to ``spark.sql``, and return their names."""
-    registered = []
-    for table in tables:
-        try:
-            read_table(spark, source, table).createOrReplaceTempView(table)
-        except FileNotFoundError:
-            continue
-        registered.append(table)
-    return registered
-
-
 def is_read_failure(error: Exception) -> bool:
     """Whether a table could not be opened, or a file stayed unreadable through Spark's task retries."""
     return isinstance(error, SourceReadError) or "FAILED_READ_FILE" in str(error)
@@ -121,5 +111,5 @@ def retry_reads(action: Callable[[], T]) -> T:
             if not is_read_failure(error):
                 raise
             log.warning("A source read failed; trying again in %d seconds", RETRY_DELAY_SECONDS, exc_info=True)
-            time.sleep(RETRY_DELAY_SECONDS)
+            sleep(RETRY_DELAY_SECONDS)
     return action()

@@ -53,5 +53,6 @@ CUSTOMER_EXPORT = _schema(**_CUSTOMER)
 # Declared columns that a source may lack.
 OPTIONAL = frozenset({"row_seq", "note"})
 
-# What the shop's own database calls a declared column.
+# What the shop's own database calls a declared column, and what it puts before the name of a table's view.
 SOURCE_NAMES = {"rate_date": "date"}
+VIEW_PREFIX = "vw_"

@@ -31,10 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place."""
+    """An unused path in the shared folder, for output that must be kept although the caller gave it no place."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new folder within the shared one that goes away with the application."""
+    return files.TemporaryFolder(spark, shared_folder(spark))
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
@@ -46,12 +51,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike an RDD checkpoint
     it keeps column pruning, and it tells Spark the true size of the rows for planning joins.
     """
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, files.TemporaryFolder(spark, shared_folder(spark)))
+    return _write_and_read(rows.sparkSession, rows, temporary_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only within a block and read with ``spark``."""
-    with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
+    with closing(temporary_folder(spark)) as folder:
         yield _write_and_read(spark, rows, folder)

@@ -31,7 +31,7 @@ from ordermill.operators.joins import join_lookup, with_keys
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv, write_csv
 from ordermill.sources.literals import empty_table
-from ordermill.sources.scratch import new_folder
+from ordermill.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -329,8 +329,8 @@ class CsvWarehouse(Warehouse):
 
 
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
-    """The warehouse at ``target``; without a target, a new one in the cluster's shared folder."""
+    """The warehouse at ``target``; without a target, a new one that goes away with the application."""
     if target is None:
-        target = new_folder(spark, "warehouse")
-        log.info("No target given; writing to %s", target)
+        target = temporary_folder(spark).path
+        log.info("No target given; the tables stay in %s until this application ends", target)
     return Warehouse(spark, target)
