@@ -17,8 +17,6 @@ from ordermill.sources.scratch import materialize
 
 # A month needs this many orders before its own level counts as much as the currency's.
 MONTH_ORDERS = 50
-# While learning, an amount counts as at most e**2 times off, so that errors do not become the norm.
-MAX_RESIDUAL = 2.0
 # What all customers do weighs as much as this many orders in a customer's currency habits.
 CROWD_ORDERS = 2.0
 
@@ -43,15 +41,29 @@ def _levels(orders: DataFrame) -> DataFrame:
     return months.select(*key, level.alias("_level"), F.sum(count).over(currency).alias("_in_currency"))
 
 
-def _habits(orders: DataFrame) -> DataFrame:
-    """Per customer and currency: its orders, and the count, sum and sum of squares of all the customer's residuals."""
-    own, customer = F.col("_clipped"), Window.partitionBy("customer_id")
-    sums = {"_orders": F.count("*"), "_sum": F.sum(own), "_squares": F.sum(own * own)}
-    return (
-        orders.groupBy("customer_id", "currency_code")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumn("_alike", F.col("_orders"))
-        .withColumns({name: F.sum(name).over(customer) for name in sums})
+def _habits(orders: DataFrame, residual: Column) -> DataFrame:
+    """Per customer and currency: the orders ``_alike``, and sums over the residuals of all the customer's orders.
+
+    The ``_trimmed`` sum lacks the highest and the lowest residual, so that an error does not become the
+    norm. The common level, 0, competes for both places, which settles who is wrong among few orders.
+    """
+    customer = Window.partitionBy("customer_id")
+    per_currency = orders.groupBy("customer_id", "currency_code").agg(
+        F.count("*").alias("_alike"),
+        F.sum(residual).alias("sum"),
+        F.sum(residual * residual).alias("squares"),
+        F.greatest(F.max(residual), F.lit(0)).alias("highest"),
+        F.least(F.min(residual), F.lit(0)).alias("lowest"),
+    )
+    total = F.sum("sum").over(customer)
+    return per_currency.select(
+        "customer_id",
+        "currency_code",
+        "_alike",
+        F.sum("_alike").over(customer).alias("_orders"),
+        total.alias("_sum"),
+        F.sum("squares").over(customer).alias("_squares"),
+        (total - F.max("highest").over(customer) - F.min("lowest").over(customer)).alias("_trimmed"),
     )
 
 
@@ -59,15 +71,14 @@ def with_anomaly_scores(orders: DataFrame) -> DataFrame:
     """Add ``currency_code``, ``expected_amount``, ``amount_surprise`` and ``currency_surprise`` to valid orders.
 
     A surprise is a negative log-likelihood, so the two can be added. Each order is judged by the
-    customer's other orders, never by itself, and by everyone's where the customer has few.
+    customer's orders without the most extreme ones, and by everyone's where the customer has few.
     """
     rows = orders.withColumns(
         {"currency_code": currency_code_or_usd(), "_month": or_zero(F.month(real_date("order_date")))}
     )
     residual = F.log("total_amount") - F.col("_level")
     rows = join_lookup(rows, materialize(_levels(rows)), ["currency_code", "_month"])
-    rows = rows.withColumn("_clipped", F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL)))
-    habits = materialize(_habits(rows))
+    habits = materialize(_habits(rows, residual))
 
     n, part = F.col("_orders"), F.col("_alike") / F.col("_orders")
     all_orders, variance, noise = habits.agg(
@@ -80,7 +91,7 @@ def with_anomaly_scores(orders: DataFrame) -> DataFrame:
     prior_orders = noise / max((variance or 0) - noise, _MIN_VARIANCE)
 
     others = or_zero(n - 1)
-    offset = or_zero(F.col("_sum") - F.col("_clipped")) / (others + prior_orders)
+    offset = or_zero("_trimmed") / (others + prior_orders)
     crowd_share = F.col("_in_currency") / (all_orders or 1)
     habit = (or_zero(F.col("_alike") - 1) + CROWD_ORDERS * crowd_share) / (others + CROWD_ORDERS)
     return join_lookup(rows, habits, ["customer_id", "currency_code"], "left").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
@@ -17,34 +17,42 @@ CROWD_ORDERS = 0.3
 UNSEEN_ORDERS = 0.5
 BANDS_PER_E_FOLD = 3
 
+# All that the model sees of an order.
+CASE = ["customer_id", "band"]
 
-def _band() -> Column:
-    return F.floor(F.log("total_amount") * BANDS_PER_E_FOLD).alias("band")
 
+def with_band(orders: DataFrame) -> DataFrame:
+    """Add the size class of each positive amount."""
+    return orders.withColumn("band", F.floor(F.log("total_amount") * BANDS_PER_E_FOLD))
 
-def with_likely_currency(orders: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``predicted_currency`` to orders, learned from examples with a ``known_currency``.
 
-    Only an order's customer and positive amount are looked at. Among the currencies that a customer
-    has never used, the one most common for the amount always scores best, so only that one and the
-    customer's own are scored. With no evidence at all the answer is USD.
-    """
-    seen = materialize(examples.groupBy("customer_id", F.col("known_currency").alias("code"), _band()).count())
+def _count_by(counts: DataFrame, name: str, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(F.sum("count").alias(name))
 
-    def count_by(name: str, *by: str) -> DataFrame:
-        return seen.groupBy(*by).agg(F.sum("count").alias(name))
 
-    sizes = count_by("of_size", "code", "band")
-    orders = orders.select("*", _band())
-    cases = orders.select("customer_id", "band").distinct()
+class CurrencyModel:
+    """The answers to some cases, learned from the stored ``count`` of examples per ``CASE`` and ``known_currency``.
 
-    own = cases.join(count_by("own", "customer_id", "code"), "customer_id")
-    own = join_lookup(join_lookup(materialize(own), count_by("in_code", "code"), ["code"]), sizes, ["code", "band"], "left")
-    usual = join_lookup(cases, first_per_group(sizes, ["band"], [F.desc("of_size"), F.col("code")]), ["band"])
-    habit = F.col("own") * (or_zero("of_size") + UNSEEN_ORDERS) / F.col("in_code")
-    score = or_zero(habit) + CROWD_ORDERS * or_zero("of_size") / count_by("all").scalar()
-    scored = own.unionByName(usual, allowMissingColumns=True).withColumn("score", score)
-    best = first_per_group(scored, cases.columns, [F.desc("score"), F.col("code")]).select(*cases.columns, "code")
+    Among the currencies that a customer has never used, the one most common for the amount always
+    scores best. That is the usual answer, and only the cases in which a habit beats it are kept.
+    """
 
-    answered = join_lookup(orders, materialize(best), cases.columns, "left", match_nulls=True)
-    return answered.withColumn("predicted_currency", F.coalesce("code", F.lit(USD))).drop("band", "code")
+    def __init__(self, examples: DataFrame, cases: DataFrame):
+        examples = examples.withColumnRenamed("known_currency", "code")
+        sizes = materialize(_count_by(examples, "count", "code", "band"))
+        crowd = CROWD_ORDERS * or_zero("count") / (_count_by(sizes, "all").first()[0] or 1)
+        usual = first_per_group(sizes, ["band"], [F.desc("count"), F.col("code")])
+        self._usual = usual.select("band", F.col("code").alias("_usual"), crowd.alias("_to_beat"))
+
+        own = materialize(cases.select(CASE).distinct().join(_count_by(examples, "own", "customer_id", "code"), "customer_id"))
+        own = join_lookup(own, _count_by(sizes, "in_code", "code"), ["code"])
+        own = join_lookup(own, sizes, ["code", "band"], "left")
+        score = F.col("own") * (or_zero("count") + UNSEEN_ORDERS) / F.col("in_code") + crowd
+        better = join_lookup(own, self._usual, ["band"], "left").where(score > or_zero("_to_beat"))
+        best = first_per_group(better, CASE, [score.desc(), F.col("code")])
+        self._habits = materialize(best.where(~F.equal_null("code", "_usual")).select(*CASE, F.col("code").alias("_habit")))
+
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_currency`` to rows of the model's cases. With no evidence at all it is USD."""
+        answered = join_lookup(join_lookup(rows, self._usual, ["band"], "left"), self._habits, CASE, "left")
+        return answered.select(*rows.columns, F.coalesce("_habit", "_usual", F.lit(USD)).alias("predicted_currency"))

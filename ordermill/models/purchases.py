@@ -80,7 +80,7 @@ class PurchaseModel(NamedTuple):
     @classmethod
     def fit(cls, histories: DataFrame) -> PurchaseModel:
         """Fit all :func:`purchase_histories`. Equal histories are counted first, which the calendar bounds."""
-        distinct = materialize(spread(histories.groupBy(*HISTORY).count(), *HISTORY))
+        distinct = materialize(spread(histories.groupBy(*HISTORY).count()))
         return cls(*maximize(distinct, _log_likelihood, start=(1.0, 30.0, 1.0, 5.0)))
 
     def p_alive(self) -> Column:
@@ -104,7 +104,7 @@ class PurchaseModel(NamedTuple):
         u, centre = F.col("u"), F.lit(self.a)
         correction = (self.a - 1) * F.log(quit_chance(u) / u * centre / quit_chance(centre))
         weight, p = F.col("u_weight") * F.exp(F.least(correction, F.lit(100.0))), quit_chance(u)
-        cases = spread(histories.select(key).distinct(), *key).select("*", _gamma_nodes(self.a))
+        cases = spread(histories.select(key).distinct()).select("*", _gamma_nodes(self.a))
         cases = cases.withColumns({"weight": weight, "p": p}).select("*", _time_nodes(days, yearly_discount))
 
         # The rates of purchases on a day, and of pairs of purchases that end on it, over all buying rates.

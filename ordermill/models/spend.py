@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.models.likelihood import log_gamma, maximize
+from ordermill.sources.scratch import materialize
 
 # At a shape of 2 or less a customer's mean would have no finite variance.
 _MIN_SHAPE = 2.5
@@ -20,7 +21,7 @@ _MIN_SHAPE = 2.5
 def _log_likelihood(p: Column, q: Column, gamma: Column) -> Column:
     shape, usd = p * (F.col("repeat_days") + 1), F.col("usd")
     normaliser = log_gamma(shape + q) - log_gamma(shape) - log_gamma(q)
-    return normaliser - shape * F.log1p(gamma / usd) - q * F.log1p(usd / gamma)
+    return F.col("count") * (normaliser - shape * F.log1p(gamma / usd) - q * F.log1p(usd / gamma))
 
 
 def _normal_quantile(share: Column) -> Column:
@@ -37,8 +38,10 @@ class SpendModel(NamedTuple):
 
     @classmethod
     def fit(cls, histories: DataFrame) -> SpendModel:
-        """Fit all stored purchase histories."""
-        return cls(*maximize(histories.where(F.col("usd") > 0), _log_likelihood, start=(2.0, 3.0, 60.0)))
+        """Fit all purchase histories. Totals within 1 % of each other are counted together, at their mean."""
+        alike = histories.where(F.col("usd") > 0).groupBy("repeat_days", F.floor(F.log("usd") * 100).alias("band"))
+        groups = materialize(alike.agg(F.avg("usd").alias("usd"), F.count("*").alias("count")))
+        return cls(*maximize(groups, _log_likelihood, start=(2.0, 3.0, 60.0)))
 
     def _shape(self) -> Column:
         return F.greatest(self.q + self.p * (F.col("repeat_days") + 1), F.lit(_MIN_SHAPE))

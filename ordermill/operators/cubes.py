@@ -16,15 +16,17 @@ Dimensions = tuple[str, str, str]
 def _first_row_flags(member: str, dimensions: Dimensions) -> list[Column]:
     """For each ``grouping_id``: whether a row is the first of its member in its group."""
     bits = {dimension: 1 << place for place, dimension in enumerate(reversed(dimensions))}
-    flags = {}
+    flags = {0: F.lit(True)}
     # Every subset of three dimensions is the beginning of one of their three rotations.
     for turn in range(len(dimensions)):
         order = dimensions[turn:] + dimensions[:turn]
-        for kept in range(len(order) + 1):
-            group = F.struct(member, *order[:kept])
-            is_first = ~group.eqNullSafe(F.lag(group).over(Window.partitionBy(member).orderBy(*order)))
-            flags.setdefault(sum(bits[dimension] for dimension in order[kept:]), F.isnotnull(member) & is_first)
-    return [flags[grouping_id] for grouping_id in sorted(flags)]
+        window = Window.partitionBy(member).orderBy(*order)
+        grouping_id, is_first = sum(bits.values()), F.lit(False)
+        for column in (member, *order[:-1]):
+            grouping_id -= bits.get(column, 0)
+            is_first |= ~F.equal_null(column, F.lag(column).over(window))
+            flags.setdefault(grouping_id, is_first)
+    return [F.isnotnull(member) & flags[grouping_id] for grouping_id in sorted(flags)]
 
 
 def cube_with_members(cells: DataFrame, member: str, dimensions: Dimensions) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import real_date
-from ordermill.functions.money import or_zero
+from ordermill.functions.money import or_zero, ratio
 from ordermill.functions.text import USD, currency_code, currency_code_or_usd
 from ordermill.models.anomalies import with_anomaly_scores
-from ordermill.models.currencies import with_likely_currency
+from ordermill.models.currencies import CASE, CurrencyModel, with_band
 from ordermill.models.demand import forecast_orders
 from ordermill.operators.orders import dated_orders, filter_invalid_orders
 from ordermill.operators.ranking import with_rank
@@ -35,13 +35,17 @@ def infer_missing_currency(spark: SparkSession, source: str, test_from: date = d
     The model learns from orders before ``test_from``. Later orders with a known currency are
     predicted as well, without looking at it, and the share that it gets right is logged.
     """
-    orders = _valid_orders(spark, source).select(*_ORDER, currency_code().alias("known_currency"))
     known, day = F.col("known_currency"), real_date("order_date")
-    examples = orders.where(known.isNotNull() & (day < test_from))
-    predictions = materialize(with_likely_currency(orders.where(known.isNull() | (day >= test_from)), examples))
-    shares = (F.avg((known == answer).cast("int")) for answer in (F.col("predicted_currency"), F.lit(USD)))
-    log.info("Of %d test orders %s are right; always USD gives %s", *predictions.agg(F.count(known), *shares).first())
-    return predictions
+    orders = with_band(_valid_orders(spark, source).select(*_ORDER, currency_code().alias("known_currency")))
+    orders = orders.withColumn("is_asked", known.isNull() | (day >= test_from))
+    counts = materialize(orders.groupBy(*CASE, known, "is_asked").count())
+    model = CurrencyModel(examples=counts.where(~F.col("is_asked")), cases=counts.where("is_asked"))
+
+    tests = model.with_prediction(counts.where(F.col("is_asked") & known.isNotNull()))
+    right = (F.sum(F.when(known == answer, F.col("count"))) for answer in (F.col("predicted_currency"), F.lit(USD)))
+    shares = tests.agg(*(ratio(or_zero(orders_right), F.sum("count")) for orders_right in right)).first()
+    log.info("Accuracy on the orders from %s: %s, where always answering USD gives %s", test_from, *shares)
+    return model.with_prediction(orders.where("is_asked")).drop("band", "is_asked")
 
 
 def forecast_daily_orders(

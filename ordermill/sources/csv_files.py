@@ -8,12 +8,15 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from ordermill.functions.text import named
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and trim values when writing.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values and drop microseconds.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 

@@ -14,8 +14,12 @@ from ordermill.warehouse import Load, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB instead of on the heap, and each batch saves only its changes to it.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -47,15 +51,15 @@ def first_deliveries(feed: DataFrame, options: StreamOptions) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB instead of on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    """Apply those ``_STATE_SETTINGS`` that the session leaves open; a stream keeps what it started with."""
+    open_settings = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in open_settings:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in open_settings:
+            spark.conf.unset(key)
 
 
 def run_stream(

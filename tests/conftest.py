@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "4g",
-        # Tables this small are done before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.log.level": "OFF",

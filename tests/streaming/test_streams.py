@@ -15,6 +15,15 @@ FEEDS = ("customer_feed", "order_feed", "rate_feed")
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    """Every shuffle partition opens and saves a state store of its own in every batch."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def crash_in_batch(patch, number, published):
     """Let the commit of a stream's batch fail, just before or just after it takes effect."""
     record, commit = Load.record, Load.commit
