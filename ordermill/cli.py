@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 
 from ordermill import __version__
 from ordermill.jobs import JOBS
-from ordermill.plans import inspection
+from ordermill.plans import access
 from ordermill.session import build_session
 from ordermill.sources.csv_files import write_csv
 from ordermill.sources.raw import SchemaMismatchError
 
-COMMANDS = {**JOBS, "sql": inspection.sql, "unused_folders": inspection.unused_folders}
+COMMANDS = JOBS | {job.__name__: job for job in (access.sql, access.publish_to_catalog, access.unused_folders)}
 
 _HELP = {
     "source": "folder of raw tables, catalog:<database>, or a warehouse",
@@ -53,7 +53,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif default is parameter.empty:
             parser.add_argument(name, help=_HELP.get(name))
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=text, **_parsing(parameter.annotation))
+            flag = "--" + name.replace("_", "-")
+            parser.add_argument(flag, default=default, help=text, **_parsing(parameter.annotation))
 
 
 def _call(function: Callable, options: argparse.Namespace, *leading: Any) -> Any:

@@ -61,7 +61,8 @@ def exact_sum(amount: Column | str) -> Column:
     rest = (amount - F.rint(amount)) * _MILLION
     # A double differs from the decimal that it stands for after 15 digits at the earliest.
     is_clear = _rounds_safely(rest, F.abs(amount) * (1e-15 * _MILLION))
-    millionths = F.when(is_clear, F.rint(rest).cast("long")).otherwise(((exact(amount) - units) * _MILLION).cast("long"))
+    decimal_rest = (exact(amount) - units) * _MILLION
+    millionths = F.when(is_clear, F.rint(rest).cast("long")).otherwise(decimal_rest.cast("long"))
     return or_zero(F.sum(units) + F.sum(millionths) * (1 / Decimal(_MILLION)))
 
 

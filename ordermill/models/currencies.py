@@ -44,13 +44,15 @@ class CurrencyModel:
         usual = first_per_group(sizes, ["band"], [F.desc("count"), F.col("code")])
         self._usual = usual.select("band", F.col("code").alias("_usual"), crowd.alias("_to_beat"))
 
-        own = materialize(cases.select(CASE).distinct().join(_count_by(examples, "own", "customer_id", "code"), "customer_id"))
+        used = _count_by(examples, "own", "customer_id", "code")
+        own = materialize(cases.select(CASE).distinct().join(used, "customer_id"))
         own = join_lookup(own, _count_by(sizes, "in_code", "code"), ["code"])
         own = join_lookup(own, sizes, ["code", "band"], "left")
         score = F.col("own") * (or_zero("count") + UNSEEN_ORDERS) / F.col("in_code") + crowd
         better = join_lookup(own, self._usual, ["band"], "left").where(score > or_zero("_to_beat"))
         best = first_per_group(better, CASE, [score.desc(), F.col("code")])
-        self._habits = materialize(best.where(~F.equal_null("code", "_usual")).select(*CASE, F.col("code").alias("_habit")))
+        unusual = best.where(~F.equal_null("code", "_usual"))
+        self._habits = materialize(unusual.select(*CASE, F.col("code").alias("_habit")))
 
     def with_prediction(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_currency`` to rows of the model's cases. With no evidence at all it is USD."""

@@ -28,7 +28,7 @@ _TIME_NODES = 16
 
 
 def purchase_histories(customer_days: DataFrame, as_of: date) -> DataFrame:
-    """Per customer: ``repeat_days``, the days from the first purchase to the ``last_day`` and to ``as_of``, and ``usd``."""
+    """Per customer: ``repeat_days``, ``usd``, and the days from the first purchase to the last and to ``as_of``."""
     first = F.min("order_day")
     return customer_days.groupBy("customer_id").agg(
         (F.count("*") - 1).cast("int").alias("repeat_days"),

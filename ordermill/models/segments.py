@@ -17,7 +17,8 @@ def with_segments(rows: DataFrame, measures: Sequence[str], count: int, seed: in
     the unit of a measure nor a few huge accounts decide the segments.
     """
     logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in measures]
-    size, means, deviations = rows.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = (F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop))
+    size, means, deviations = rows.agg(F.count("*"), *moments).first()
     if not size:
         return rows.withColumn("segment", F.lit(1))
     scaled = [(log - mean) / max(sd, 1e-6) for log, mean, sd in zip(logs, means, deviations, strict=True)]

@@ -34,7 +34,8 @@ def shared_contacts(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> Dat
     holders = top_per_group(held, ["contact"], [F.col("customer_id")], max_holders + 1, "place")
     contact = Window.partitionBy("contact")
     return (
-        holders.withColumns({"holders": F.max("place").over(contact), "first_holder": F.min("customer_id").over(contact)})
+        holders.withColumn("holders", F.max("place").over(contact))
+        .withColumn("first_holder", F.min("customer_id").over(contact))
         .where(F.col("holders").between(2, max_holders))
         .select("contact", "customer_id", "first_holder")
     )

@@ -8,30 +8,76 @@ which two edits must leave intact, unless so many texts share that third that de
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import join_lookup, spread
+from ordermill.operators.joins import join_lookup, shuffle_partitions, spread
 from ordermill.sources.scratch import materialize
 
 MAX_EDITS = 2
 # Texts longer than this are matched on their thirds.
 SHORT = 30
-
-
-def _without(text: str, position: str) -> Column:
-    """The text without one character; unchanged for the position after its end."""
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """(id, key) for each text, and for each way to delete one or two of its characters."""
-
-    def positions(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.length("text") + 1)).alias("at")
-
-    once = texts.select("id", "text", positions(F.lit(1))).withColumn("text", _without("text", "at"))
-    return once.select("id", "text", positions(F.col("at"))).select("id", F.xxhash64(_without("text", "at")).alias("key"))
+# A task holds about this many shortened forms at a time, 16 bytes each.
+FORMS_AT_ONCE = 1_000_000
+
+
+def _packed_forms(texts: DataFrame, buckets: int) -> DataFrame:
+    """The hashes of all shortened forms, as packed 64-bit ``keys`` and ``ids`` per ``bucket`` of hashes.
+
+    A name has about 150 forms. Shuffling them packed is many times faster than as single rows.
+    """
+
+    def hashes(same_length: list[str]) -> np.ndarray:
+        codes = np.frombuffer("".join(same_length).encode("utf-32-le"), np.uint32).reshape(len(same_length), -1)
+        # A hash is a weighted sum of characters. Padding adds nothing, so deleting it deletes fewer than two.
+        codes = np.pad(codes + 1, [(0, 0), (0, MAX_EDITS)])
+        size = codes.shape[1]
+        weights = np.cumprod(np.full(size + MAX_EDITS, 0x9E3779B97F4A7C15, np.uint64))
+        unmoved, moved_once, moved_twice = (codes * weights[start : start + size] for start in (2, 1, 0))
+        up_to_first = unmoved.cumsum(1) - unmoved - moved_once.cumsum(1)
+        around_second = moved_once.cumsum(1) - moved_once + moved_twice.sum(1, keepdims=True) - moved_twice.cumsum(1)
+        first, second = np.triu_indices(size, 1)
+        return (up_to_first[:, first] + around_second[:, second]).view(np.int64)
+
+    def packed(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        bucket = (keys.ravel() >> 32) % buckets
+        order = np.argsort(bucket)
+        used, starts = np.unique(bucket[order], return_index=True)
+        columns = {"keys": keys.ravel()[order], "ids": ids[order // keys.shape[1]]}
+        parts = {name: [part.tobytes() for part in np.split(values, starts[1:])] for name, values in columns.items()}
+        return pa.record_batch({"bucket": used, **parts})
+
+    def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.utf8_length(batch["text"])
+            for length in lengths.unique().to_pylist():
+                alike = pa.table(batch.filter(pc.equal(lengths, length)))
+                for some in alike.to_batches(1 + FORMS_AT_ONCE // math.comb(length + MAX_EDITS, MAX_EDITS)):
+                    yield packed(some["id"].to_numpy(), hashes(some["text"].to_pylist()))
+
+    return texts.mapInArrow(forms, "bucket bigint, keys binary, ids binary")
+
+
+def _shared_forms(texts: DataFrame) -> DataFrame:
+    """(id, key) for the few shortened forms that more than one text has."""
+
+    def shared(bucket: pa.Table) -> pa.Table:
+        keys, ids = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("keys", "ids"))
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        repeated = keys[1:][(keys[1:] == keys[:-1]) & (ids[1:] != ids[:-1])]
+        return pa.table({"id": ids, "key": keys}).filter(pc.is_in(keys, pa.array(repeated)))
+
+    all_forms = texts.agg(F.sum(F.pow(F.length("text") + MAX_EDITS, 2) / 2)).first()[0] or 0
+    buckets = max(4 * shuffle_partitions(texts), math.ceil(all_forms / FORMS_AT_ONCE))
+    forms = _packed_forms(spread(texts, "id"), buckets)
+    return forms.groupBy("bucket").applyInArrow(shared, "id bigint, key bigint")
 
 
 def _third_keys(texts: DataFrame) -> DataFrame:
@@ -51,16 +97,14 @@ def _match_keys(texts: DataFrame) -> DataFrame:
     is_crowded = F.col("count") > F.pow("width", 2)
     crowded = texts.join(thirds.where(is_crowded), "id", "left_semi")
     short = texts.where(F.length("text") <= SHORT + MAX_EDITS)
-    deletions = _deletion_keys(spread(short.unionByName(crowded), "id"))
-    return deletions.unionByName(thirds.where(~is_crowded).select("id", "key"))
+    return _shared_forms(short.unionByName(crowded)).unionByName(thirds.where(~is_crowded).select("id", "key"))
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
     """(left, right, distance) with left < right, for a stored table of distinct ``text`` with a unique ``id``."""
-    texts = texts.select("id", "text")
-    keys = spread(_match_keys(texts), "key")
-    # Spark does not expect the keys to outnumber the texts, and would try to broadcast them.
-    sharing = keys.toDF("left", "key").join(keys.toDF("right", "key").hint("merge"), "key")
+    texts = texts.select(F.col("id").cast("long"), "text")
+    keys = materialize(_match_keys(texts))
+    sharing = keys.toDF("left", "key").join(keys.toDF("right", "key"), "key")
     pairs = materialize(sharing.where(F.col("left") < F.col("right")).select("left", "right").distinct())
     for side in ("left", "right"):
         pairs = join_lookup(pairs, texts.toDF(side, f"{side}_text"), [side])

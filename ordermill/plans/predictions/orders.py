@@ -62,7 +62,7 @@ def forecast_daily_orders(
     forecast = forecast_orders(daily, cutoff, cutoff + timedelta(days=horizon_days)).join(daily, key, "left")
     forecast = materialize(forecast.select(*key, "forecast_orders", or_zero("orders").alias("actual_orders")))
 
-    days = forecast.groupBy("order_day").agg(F.sum("forecast_orders").alias("said"), F.sum("actual_orders").alias("came"))
+    days = forecast.groupBy("order_day").sum("forecast_orders", "actual_orders").toDF("day", "said", "came")
     error, mean = days.agg(F.avg(F.abs(F.col("said") - F.col("came"))), F.avg("came")).first()
     log.info("Daily orders after %s: mean absolute error %s, at %s orders a day", cutoff, error, mean)
     return forecast

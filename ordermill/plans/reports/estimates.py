@@ -35,7 +35,7 @@ def approx_active_customers(spark: SparkSession, source: str, target: str | None
     orders = filter_invalid_orders(read_table(spark, source, "raw_orders")).where(F.isnotnull("customer_id"))
     sketches = (
         dated_orders(orders)
-        .groupBy(currency_code_or_usd().alias("currency_code"), "order_day")
+        .groupBy("order_day", currency_code_or_usd().alias("currency_code"))
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
     )
     return buyers_per_period(open_warehouse(spark, target).publish("daily_buyers", sketches))

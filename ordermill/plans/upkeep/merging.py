@@ -63,8 +63,9 @@ def merge_customers(load: Load, table: str, messages: DataFrame) -> DataFrame:
     """
     key = ["customer_id"]
     stored = load.before.read(table, keys=messages.select(key), like=messages.schema)
+    stored = stored.select(*key, "signup_date", "received_at", "message_id")
     best_first = [latest_signup_first(), F.desc("received_at"), F.desc("message_id")]
-    winners = winning_versions(stored.select(*key, "signup_date", "received_at", "message_id"), messages, key, best_first)
+    winners = winning_versions(stored, messages, key, best_first)
     return load.upsert(table, clean_contacts(winners), key)
 
 

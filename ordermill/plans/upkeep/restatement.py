@@ -63,7 +63,8 @@ def _restate(load: Load, corrections: DataFrame) -> None:
     reported = load.before.read(RESTATEMENTS)
     first_figures = totals(old, "old").join(reported, RATE_KEY, "left_anti")
     first_figures = first_figures.unionByName(reported.select(first_figures.columns))
-    moves = corrections.join(first_figures, RATE_KEY, "left").join(totals(keyed_orders(restated), "new"), RATE_KEY, "left")
+    new_figures = totals(keyed_orders(restated), "new")
+    moves = corrections.join(first_figures, RATE_KEY, "left").join(new_figures, RATE_KEY, "left")
     unmoved = reported.join(corrections, RATE_KEY, "left_anti")
     load.replace(RESTATEMENTS, unmoved.unionByName(moves.select(reported.columns).fillna(0)))
 

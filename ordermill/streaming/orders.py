@@ -47,7 +47,8 @@ def stream_customer_spend(
     """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        changes = merge_orders(load, LIVE_ORDERS, load.as_next_batch(batch), read_table(spark, source, "exchange_rates"))
+        rates = read_table(spark, source, "exchange_rates")
+        changes = merge_orders(load, LIVE_ORDERS, load.as_next_batch(batch), rates)
         replaced = load.before.read(LIVE_ORDERS, keys=changes.select("order_id"), like=changes.schema)
         add_to_totals(load, LIVE_SPEND, total_deltas(replaced, changes), ["customer_id"])
 

@@ -54,6 +54,11 @@ class Table:
     # A folder of changes may hold several batches; it counts up to the version noted for it.
     changes: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def is_compact(self) -> bool:
+        """Whether one folder holds the whole table."""
+        return len(self.folders) == 1 and not self.changes
+
 
 @dataclass
 class Snapshot:
@@ -67,6 +72,12 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def table(self, name: str) -> Table:
+        """Where a table is. Raises ``FileNotFoundError`` if this version lacks it."""
+        if name not in self:
+            raise FileNotFoundError(f"Table {name} not found in {self.warehouse.root}")
+        return self.tables[name]
+
     def read(
         self,
         name: str,
@@ -81,25 +92,23 @@ class Snapshot:
         ``with_deleted`` includes the rows that mark a key as deleted.
         """
         parts = []
-        if name in self:
+        if name in self or like is None:
             parts.append(self._unchanged_rows(name, keys))
-            if self.tables[name].changes:
+            if self.table(name).changes:
                 parts.append(self.current_changes(name, keys).drop(BATCH))
         if like is not None:
             parts.append(empty_table(self.warehouse.spark, like).drop(BATCH))
-        if not parts:
-            raise FileNotFoundError(f"Table {name} not found in {self.warehouse.root}")
         rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return rows if with_deleted else without_deleted(rows)
 
     def current_changes(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The upserted rows of a table that no later batch has overridden."""
-        key, changes = self.tables[name].key, self._all_changes(name, keys)
+        key, changes = self.table(name).key, self._all_changes(name, keys)
         newest = changes.groupBy(key).agg(F.max(BATCH).alias(BATCH))
         return join_lookup(changes, newest, [*key, BATCH], "left_semi", match_nulls=True)
 
     def _all_changes(self, name: str, keys: DataFrame | None) -> DataFrame:
-        table = self.tables[name]
+        table = self.table(name)
         folders = [
             self.warehouse.scan([folder], table.change_schema).where(F.col(BATCH) <= through)
             for folder, through in table.changes.items()
@@ -108,7 +117,7 @@ class Snapshot:
         return changes if keys is None else with_keys(changes, keys)
 
     def _unchanged_rows(self, name: str, keys: DataFrame | None) -> DataFrame:
-        table = self.tables[name]
+        table = self.table(name)
         rows = self.warehouse.scan(table.folders, table.schema)
         if table.folders and keys is not None:
             rows = with_keys(rows, keys)
@@ -130,13 +139,13 @@ class Load:
         self.next_version = before.version + 1
         self._tables = copy.deepcopy(before.tables)
         self._applied = dict(before.applied)
-        self._written: set[str] = set()
+        self._changed: set[str] = set()
         self._upserts: list[tuple[str, str]] = []
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
         self.warehouse.write_files(rows, f"{self.warehouse.root}/{folder}", partition_by)
-        self._written.add(name)
+        self._changed.add(name)
         return folder
 
     def _start_over(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
@@ -199,6 +208,12 @@ class Load:
         self._upserts.append((name, folder))
         return self.warehouse.scan([folder], table.change_schema)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that this load has not touched as one folder, with its changes folded in."""
+        table, rows = self._tables[name], self.before.read(name, with_deleted=True)
+        table.schema, table.folders, table.changes = rows.schema.jsonValue(), [self._write(name, rows)], {}
+        self._changed.discard(name)
+
     def _combine_small_folders(self, name: str, table: Table) -> None:
         by_size = sorted(table.folders, key=lambda folder: self.warehouse.size([folder]))
         small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
@@ -206,8 +221,7 @@ class Load:
 
     def _combine_changes(self, name: str, table: Table) -> None:
         if self.warehouse.size(table.changes) >= FOLD_SHARE * self.warehouse.size(table.folders):
-            rows = self.before.read(name, with_deleted=True)
-            table.schema, table.folders, table.changes = rows.schema.jsonValue(), [self._write(name, rows)], {}
+            self.compact(name)
         else:
             table.changes = {self._write(name, self.before.current_changes(name)): self.before.version}
 
@@ -224,7 +238,7 @@ class Load:
         version = self.next_version
         for name, folder in self._upserts:
             self._tables[name].changes[folder] = version
-        for name in self._written:
+        for name in self._changed:
             self._tables[name].changed_in = version
         content = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "applied": self._applied}
         files.create_text(self.warehouse.spark, self.warehouse.version_file(version), json.dumps(content))

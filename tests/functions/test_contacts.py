@@ -28,14 +28,14 @@ def test_phones_without_digits_become_null(spark):
 
 
 def test_missing_emails_get_the_placeholder(spark):
-    missing = [None, "", "   ", "\t ", "nan", " NaN "]
+    missing = [None, "", "   ", "\t\u00a0", "nan", " NaN "]
     assert set(evaluate(spark, fill_missing_email, missing).values()) == {"unknown@domain.com"}
     own = partial(fill_missing_email, placeholder="none@shop.example")
     assert set(evaluate(spark, own, missing).values()) == {"none@shop.example"}
 
 
 def test_stated_emails_are_stripped_but_not_judged(spark):
-    expected = {"a@shop.example": "a@shop.example", " A@Shop.example\n": "A@Shop.example", "nancy": "nancy"}
+    expected = {"a@shop.example": "a@shop.example", "\u2003A@Shop.example\n": "A@Shop.example", "nancy": "nancy"}
     assert evaluate(spark, fill_missing_email, expected) == expected
 
 

@@ -26,7 +26,8 @@ def random_number(draw, highest_power, decimals):
 
 def test_conversion_equals_decimal_arithmetic(spark):
     draw = random.Random(1)
-    pairs = [(random_number(draw, 13, [0, 1, 2, 3, 7, 12]), random_number(draw, 4, [1, 2, 11, 15])) for _ in range(40_000)]
+    amounts = [random_number(draw, 13, [0, 1, 2, 3, 7, 12]) for _ in range(40_000)]
+    pairs = [(amount, random_number(draw, 4, [1, 2, 11, 15])) for amount in amounts]
     for amount, rate, usd in convert(spark, pairs):
         assert usd == float(taken_to(WIDE.multiply(taken_to(amount, 6), taken_to(rate, 10)), 2)), (amount, rate)
 
@@ -69,7 +70,8 @@ def test_a_sum_never_skips_a_value_that_it_cannot_hold(spark, amount):
 def test_a_huge_total_is_priced_with_one_rounding(spark):
     total, rate = Decimal("123456789012345678.004999"), 1.0000999999
     rows = small_table(spark, [(total, rate)], "total decimal(28, 6), rate double")
-    assert rows.select(total_to_usd("total", "rate")).first()[0] == taken_to(WIDE.multiply(total, taken_to(rate, 10)), 2)
+    expected = taken_to(WIDE.multiply(total, taken_to(rate, 10)), 2)
+    assert rows.select(total_to_usd("total", "rate")).first()[0] == expected
 
 
 def test_nan_and_null_are_not_positive(spark):

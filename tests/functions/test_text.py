@@ -13,19 +13,19 @@ from tests.support import evaluate
 
 
 def test_stripping_agrees_with_python(spark):
-    ends = ["", "!", "é", "\x00", "\x7f", "​", "🙂", *WHITE_SPACE]
+    ends = ["", "!", "é", "\x00", "\x7f", "\u200b", "🙂", *WHITE_SPACE]
     texts = [left + middle + right for left, middle, right in itertools.product(ends, ["", "a b"], ends)]
     assert evaluate(spark, strip, texts) == {text: text.strip() for text in texts}
     assert evaluate(spark, strip_to_null, texts) == {text: text.strip() or None for text in texts}
 
 
 def test_only_plain_spaces_count_as_blank_for_the_source(spark):
-    expected = {None: True, "": True, "   ": True, "\t": False, " ": False, "nan": False}
+    expected = {None: True, "": True, "   ": True, "\t": False, "\u00a0": False, "nan": False}
     assert evaluate(spark, is_null_or_spaces, expected) == expected
 
 
 def test_codes(spark):
-    texts = [" eUr ", "none", "\t", None]
+    texts = [" eUr\u00a0", "none", "\t", None]
     assert list(evaluate(spark, currency_code, texts).values()) == ["EUR", "NONE", None, None]
     assert list(evaluate(spark, currency_code_or_usd, texts).values()) == ["EUR", "NONE", "USD", "USD"]
     assert list(evaluate(spark, status_code, texts).values()) == ["eur", "none", None, None]

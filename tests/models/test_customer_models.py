@@ -39,7 +39,8 @@ def test_churn_beats_a_constant_on_held_back_months(spark, sample):
     found = predictions.predict_customer_churn(spark, sample)
     assert_matches_sql(found.drop("churn_probability"), f"SELECT customer_id, churned FROM ({OUTCOMES_SQL})", sample)
     rows = found.toPandas()
-    auc, brier = area_under_curve(rows.churn_probability, rows.churned), np.mean((rows.churn_probability - rows.churned) ** 2)
+    auc = area_under_curve(rows.churn_probability, rows.churned)
+    brier = np.mean((rows.churn_probability - rows.churned) ** 2)
     assert auc >= 0.85
     assert brier <= 0.65 * np.var(rows.churned)
     reported = probability_quality(found, "churn_probability", "churned")
@@ -74,7 +75,8 @@ def test_the_purchase_model_is_at_the_peak_of_its_likelihood(spark, sample):
     x, t, age = rows.repeat_days, rows.last_day, rows.age_days
 
     def log_odds(r, alpha, a, b):
-        return np.where(x > 0, np.log(a / (b + np.maximum(x, 1) - 1)) + (r + x) * np.log((alpha + age) / (alpha + t)), -np.inf)
+        silence = (r + x) * np.log((alpha + age) / (alpha + t))
+        return np.where(x > 0, np.log(a / (b + np.maximum(x, 1) - 1)) + silence, -np.inf)
 
     def log_likelihood(r, alpha, a, b):
         buying = lgamma(r + x) - lgamma(r) + r * np.log(alpha) - (r + x) * np.log(alpha + age)
@@ -138,7 +140,7 @@ def test_markov_values_equal_month_by_month_iteration(spark, odd_source):
         value = reward + 0.99 * (chance * value[0] + (1 - chance) * value[[*range(1, 13), 12]])
 
     found = {row[0]: row[1:] for row in predictions.markov_lifetime_value(spark, odd_source).collect()}
-    assert found == {customer_id: (state, pytest.approx(value[state], rel=1e-9)) for customer_id, state in states.items()}
+    assert found == {key: (state, pytest.approx(value[state], rel=1e-9)) for key, state in states.items()}
 
 
 def test_matching_ranks_later_reviews_well(spark, sample):

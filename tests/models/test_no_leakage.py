@@ -33,14 +33,14 @@ def test_the_currencies_of_test_orders(spark, odd_source, shop):
         for booked in odd_tables()["raw_orders"]
     ]
     sources = (odd_source, shop.add(raw_orders=orders).source)
-    before, after = (bag(predictions.infer_missing_currency(spark, source).drop("known_currency")) for source in sources)
-    assert after == before
+    before, after = (predictions.infer_missing_currency(spark, source).drop("known_currency") for source in sources)
+    assert bag(after) == bag(before)
 
 
 def test_later_verdicts_and_the_order_within_a_pair(spark, odd_source, shop):
     tables = odd_tables()
     for review in tables["match_reviews"]:
-        review["left_customer_id"], review["right_customer_id"] = review["right_customer_id"], review["left_customer_id"]
+        review.update(left_customer_id=review["right_customer_id"], right_customer_id=review["left_customer_id"])
         if review["reviewed_on"] >= date(2024, 11, 1):
             review["same_person"] = not review["same_person"]
     before, after = (

@@ -30,7 +30,7 @@ def test_only_amounts_above_zero_are_valid(spark):
     [
         (order(1, 300.0, "EUR"), 324.0, "converted"),
         (order(1, 25000.0, "JPY"), 165.0, "converted"),
-        (order(1, 100.0, " Chf"), 113.0, "converted"),
+        (order(1, 100.0, "\u00a0Chf"), 113.0, "converted"),
         (order(1, 12.3456, "usd"), 12.3456, "usd"),
         (order(1, 12.3456, None), 12.3456, "no_currency"),
         (order(1, 12.3456, "\t"), 12.3456, "no_currency"),

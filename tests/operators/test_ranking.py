@@ -13,7 +13,8 @@ from tests.support import bag
 def records():
     draw = random.Random(3)
     values = [None, 0.0, 0.0, 0.0, -1e12, 1e-9]
-    return [(draw.choice(["a", "b", None]), draw.choice([*values, *[round(draw.gauss(50, 1), 2)] * 9])) for _ in range(900)]
+    values = 60 * values + [round(draw.gauss(50, 1), 2) for _ in range(540)]
+    return [(draw.choice(["a", "b", None]), value) for value in values]
 
 
 def test_positions_equal_counting(spark, records):

@@ -48,7 +48,8 @@ def test_both_tables_are_replaced_and_each_step_is_counted(spark, shop, target,
 def test_unknown_columns_reach_the_tables(spark, shop, tmp_path):
     wider = str(tmp_path / "wider")
     for table in EXTRACT:
-        raw.read_table(spark, shop.source, table).withColumn("a.b", F.lit(table)).write.parquet(f"{wider}/{table}.parquet")
+        rows = raw.read_table(spark, shop.source, table).withColumn("a.b", F.lit(table))
+        rows.write.parquet(f"{wider}/{table}.parquet")
     tables = run_refresh(spark, wider).tables
     assert bag(tables[DIM_CUSTOMERS], "a.b") == {("raw_customers",): 2}
     assert bag(tables[FCT_ORDERS], "a.b") == {("raw_orders",): 3}

@@ -2,8 +2,8 @@
 
 import pytest
 
-from ordermill.plans import load, quality, reports
-from ordermill.plans.inspection import register_views
+from ordermill.plans import load, quality, reports, upkeep
+from ordermill.plans.access import publish_to_catalog, register_views
 from ordermill.plans.quality.checks import CHECKS
 from ordermill.sources.raw import read_table
 from ordermill.warehouse import Warehouse
@@ -59,12 +59,27 @@ def test_reports_run_on_a_warehouse_without_the_raw_tables(spark, odd_source, ta
         assert_matches_sql(job(spark, target), sql_of(job.__name__), odd_source)
 
 
+def test_catalog_views_show_the_version_that_was_last_published(spark, odd_source, target):
+    load.etl_full_refresh(spark, odd_source, target)
+    publish_to_catalog(spark, target, "analytics")
+    assert Warehouse(spark, target).latest_version() == 1
+    upkeep.merge_order_feed(spark, odd_source, target)
+    assert_matches_sql(spark.table("analytics.dim_customers"), sql_of("clean_customers"), odd_source)
+    assert_matches_sql(spark.table("analytics.fct_orders"), sql_of("clean_orders"), odd_source)
+
+    publish_to_catalog(spark, target, "analytics")
+    assert_matches_sql(spark.table("analytics.fct_orders").drop("changed_at"), sql_of("merge_order_feed"), odd_source)
+
+
 @pytest.mark.parametrize(
     ("job", "key"),
     [
         (reports.clv_report, lambda row: -row.lifetime_value_usd),
         (quality.dq_status_counts, lambda row: -row.num_orders),
-        (quality.dq_duplicate_customer_rows, lambda row: (row.customer_id, row.signup_date is not None, row.signup_date)),
+        (
+            quality.dq_duplicate_customer_rows,
+            lambda row: (row.customer_id, row.signup_date is not None, row.signup_date),
+        ),
     ],
 )
 def test_rows_come_in_order(spark, odd_source, job, key):

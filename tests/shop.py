@@ -15,7 +15,7 @@ HOT_CUSTOMER = 7000
 HEADER = ",".join(ORDER_EXPORT.names)
 
 BROKEN_DATES = [None, "", "  ", "\t", " 2024-11-05", "2024-11-05 10:20", "2024-1-5", "05/11/2024", "2023-02-30", "soon"]
-EDGE_DATES = ["1970-01-01", "2021-12-20", "2022-01-01", "2024-01-01", "2024-02-29", "2024-12-31", "2025-01-02", "2099-12-31"]
+EDGE_DATES = "1970-01-01 2021-12-20 2022-01-01 2024-01-01 2024-02-29 2024-12-31 2025-01-02 2099-12-31".split()
 BUSY_DAYS = [str(date(2024, 11, 24) + timedelta(days=offset)) for offset in range(14)]
 QUIET_DAYS = [str(date(2022, 3, 1) + timedelta(days=29 * step)) for step in range(34)]
 
@@ -79,7 +79,7 @@ class _OddRows(random.Random):
         return self.mostly(3 * BUSY_DAYS + QUIET_DAYS + EDGE_DATES, BROKEN_DATES)
 
     def currency(self):
-        return self.mostly(["USD", "EUR", "EUR", "JPY"], [None, "", " ", "\t", "usd", " eur ", "nan", "$"])
+        return self.mostly(["USD", "EUR", "EUR", "JPY"], [None, "", " ", "\t", "usd", " eur\u00a0", "nan", "$"])
 
     def customer(self, highest=50):
         names = ["Orla Finch", "orla finch ", "Orla Fintch", "Bram Oakes", 'Oakes, "Bram"', "สมชาย ใจดี", "Zoë 🙂 Lindt"]
@@ -87,8 +87,8 @@ class _OddRows(random.Random):
         phones = [f"+99 (0) 555-01{number:03d}" for number in range(250)]
         return {
             "customer_id": self.customer_id(highest),
-            "full_name": self.mostly(names, [None, "", " ", "Al"]),
-            "email": self.mostly(emails, [None, "", "  ", "\t", "NaN", " USER1@shop.example ", "no-at-sign"]),
+            "full_name": self.mostly(names, [None, "", "\u2003", "Al"]),
+            "email": self.mostly(emails, [None, "", "  ", "\t", "NaN", " USER1@shop.example\u00a0", "no-at-sign"]),
             "phone": self.mostly(phones, [None, "", " ", "call me", "0012\nx3", "๐๘๑-๒๓๔-๕๖๗๘", "²"]),
             "signup_date": self.day(),
         }
@@ -128,7 +128,8 @@ class _OddRows(random.Random):
         """Messages over four days, out of order and with repeated deliveries."""
         hours = [self.randrange(96) for _ in records]
         delays = [self.mostly([0, 0.01], [1, 1.5, 30]) for _ in records]
-        return self.with_repeats([message(i, hours[i], record, hours[i] - delays[i]) for i, record in enumerate(records)])
+        messages = [message(i, hours[i], record, hours[i] - delays[i]) for i, record in enumerate(records)]
+        return self.with_repeats(messages)
 
     def lines(self, texts):
         return numbered("line_id", [{"file_name": f"store{self.randrange(3)}", "line": text} for text in texts])

@@ -14,7 +14,7 @@ def round_trip(spark, tmp_path, records, schema):
 
 
 def test_any_text_survives(spark, tmp_path):
-    pieces = ["0", " ", "\t", "\n", "\r", '"', "\\", ",", "#", "\x00", "﻿", "é🙂", "null"]
+    pieces = ["0", " ", "\t", "\n", "\r", '"', "\\", ",", "#", "\x00", "\ufeff", "é🙂", "null"]
     texts = [("".join(parts),) for size in (1, 2, 3) for parts in itertools.product(pieces, repeat=size)]
     texts.append(("long " * 50_000,))
     assert round_trip(spark, tmp_path, texts, "text string") == texts
@@ -25,5 +25,9 @@ def test_empty_text_comes_back_as_null(spark, tmp_path):
 
 
 def test_numbers_times_and_nested_values_lose_nothing(spark, tmp_path):
-    records = [(0.1 + 0.2, 2**63 - 1, at(1.0000001), ["a,b", None]), (5e-324, -1, None, []), (math.inf, None, None, None)]
+    records = [
+        (0.1 + 0.2, 2**63 - 1, at(1.0000001), ["a,b", None]),
+        (5e-324, -1, None, []),
+        (math.inf, None, None, None),
+    ]
     assert round_trip(spark, tmp_path, records, "x double, id bigint, t timestamp, tags array<string>") == records

@@ -1,4 +1,4 @@
-"""Every job against the SQL that states its result, on ordinary, odd and empty sources."""
+"""Every job against the SQL that states its result, on odd, ordinary and empty sources."""
 
 import pytest
 
@@ -7,25 +7,43 @@ from tests.support import assert_matches_sql, bag, sql_of
 
 WITH_SQL = [job for job in JOBS if sql_of(job)]
 WITHOUT_SQL = [job for job in JOBS if job not in (*WITH_SQL, "load_landed_order_files")]
+CORE = ("etl_full_refresh", "etl_csv_fallback", "clv_report", "data_quality_report")
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_the_sample(spark, sample, job):
-    assert_matches_sql(JOBS[job](spark, sample), sql_of(job), sample)
+def exhaustive_unless_core(jobs):
+    return [pytest.param(job, marks=() if job in CORE else pytest.mark.exhaustive) for job in jobs]
 
 
 @pytest.mark.parametrize("job", WITH_SQL)
+def test_odd_rows(spark, odd_source, job):
+    assert_matches_sql(JOBS[job](spark, odd_source), sql_of(job), odd_source)
+
+
+@pytest.mark.parametrize("job", exhaustive_unless_core(WITH_SQL))
 def test_odd_rows_with_every_join_shuffled(spark, odd_source, no_broadcast, job):
     assert_matches_sql(JOBS[job](spark, odd_source), sql_of(job), odd_source)
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
+@pytest.mark.parametrize("job", exhaustive_unless_core(WITH_SQL))
+def test_the_sample(spark, sample, job):
+    assert_matches_sql(JOBS[job](spark, sample), sql_of(job), sample)
+
+
+@pytest.mark.parametrize("job", exhaustive_unless_core(WITH_SQL))
 def test_empty_tables(spark, shop, job):
     assert_matches_sql(JOBS[job](spark, shop.source), sql_of(job), shop.source)
 
 
 @pytest.mark.parametrize("job", WITHOUT_SQL)
-def test_estimates_cope_with_odd_rows_and_with_none(spark, odd_source, shop, no_broadcast, job):
+def test_estimates_on_odd_rows_are_numbers(spark, odd_source, job):
+    rows = bag(JOBS[job](spark, odd_source))
+    assert rows
+    assert not any("NaN" in row for row in rows)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("job", WITHOUT_SQL)
+def test_estimates_with_every_join_shuffled_and_without_rows(spark, odd_source, shop, no_broadcast, job):
     odd, empty = JOBS[job](spark, odd_source), JOBS[job](spark, shop.source)
     rows = bag(odd)
     assert rows

@@ -21,7 +21,8 @@ def warehouse(spark, target):
 
 def upsert(warehouse, *records):
     load = warehouse.begin()
-    rows = small_table(warehouse.spark, [(*record, record[1] is None) for record in records], f"{COLUMNS}, {DELETED} boolean")
+    marked = [(key, value, value is None) for key, value in records]
+    rows = small_table(warehouse.spark, marked, f"{COLUMNS}, {DELETED} boolean")
     load.upsert("things", load.as_next_batch(rows), ["key"])
     return load.commit()
 
