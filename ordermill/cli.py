@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ordermill import __version__
@@ -18,12 +19,12 @@ from ordermill.jobs import JOBS
 from ordermill.plans import access
 from ordermill.session import build_session
 from ordermill.sources.csv_files import write_csv
-from ordermill.sources.raw import SchemaMismatchError
 
-COMMANDS = JOBS | {job.__name__: job for job in (access.sql, access.publish_to_catalog, access.unused_folders)}
+_TOOLS = (access.sql, access.publish_to_catalog, access.compact_tables, access.unused_folders)
+COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
 
 _HELP = {
-    "source": "folder of raw tables, catalog:<database>, or a warehouse",
+    "source": "folder of raw tables or catalog:<database>; for reports on cleaned tables also a warehouse",
     "target": "warehouse folder; without one, the tables last only as long as this run",
     "fallback": "folder for the CSV files that are saved if the target cannot be written",
     "files_per_batch": "most files in one batch",
@@ -97,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
         _deliver(_call(COMMANDS[options.command], options, build_session()), options)
-    except (FileNotFoundError, SchemaMismatchError) as error:
-        print(f"ordermill: {error}", file=sys.stderr)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
+        print("ordermill:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import as_column
+from ordermill.functions.text import as_column, strip
 
 # The days that the full extract covers; reports default to this period.
 FIRST_DAY = date(2022, 1, 1)
@@ -28,6 +28,16 @@ def real_date(text: Column | str) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def intended_date(text: Column | str) -> Column:
+    """The calendar day that a carelessly written date means; else null.
+
+    Padding, a time of day, missing leading zeros and ``d/M/yyyy`` are understood.
+    """
+    year_first = F.regexp_replace(strip(text), r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![0-9])", "$3-$2-$1")
+    day = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    return F.regexp_extract(year_first, rf"\A({day})({_TIME})?\z", 1).try_cast("date")
+
+
 def real_month(text: Column | str) -> Column:
     """The ``yyyy-MM`` of a real date; else null."""
     return F.when(real_date(text).isNotNull(), F.substring(text, 1, 7))

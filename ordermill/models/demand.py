@@ -13,8 +13,10 @@ from ordermill.models.purchases import DAYS_PER_YEAR
 from ordermill.models.regression import fit_regression
 from ordermill.sources.literals import calendar
 
-# Older orders say little about today's shop, and the source has stray dates as early as 1970.
+# Older orders say little about today's shop.
 HISTORY_DAYS = 4 * 365
+# The history starts after this share of its orders, so that a stray date adds no months without sales.
+STRAY_SHARE = 0.001
 # Growth and season can be told apart only once much of the year has been seen twice.
 SEASONAL_DAYS = 550
 # Waves of up to this many cycles a year draw the season, enough for a peak of about a month.
@@ -40,7 +42,8 @@ def forecast_orders(daily: DataFrame, cutoff: date, last: date) -> DataFrame:
     """
     spark, day = daily.sparkSession, F.col("order_day")
     history = daily.where(day <= cutoff)
-    first = history.where(day > cutoff - timedelta(days=HISTORY_DAYS)).agg(F.min(day)).first()[0] or cutoff
+    opening_day = F.date_from_unix_date(F.percentile(F.unix_date(day), STRAY_SHARE, F.col("orders")).cast("int"))
+    first = history.where(day > cutoff - timedelta(days=HISTORY_DAYS)).agg(opening_day).first()[0] or cutoff
     totals = history.groupBy(day).agg(F.sum("orders").alias("orders"))
     totals = calendar(spark, first, cutoff, "order_day").join(totals, "order_day", "left")
     shape = fit_regression(totals, _features(first, (cutoff - first).days), or_zero("orders"), "poisson")

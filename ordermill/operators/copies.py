@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -23,6 +27,20 @@ def fingerprint(schema: StructType) -> Column:
     return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows with the same non-null key that a task reads together; others may remain.
+
+    Spark de-duplicates a stream only after the shuffle, so without this step all copies of a message
+    that a sender repeats in a loop would meet in one task.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def thin_out_copies(rows: DataFrame, factor: str) -> DataFrame:
     """Undo a join that repeated each row as often as its column ``factor`` says.
 

@@ -61,18 +61,18 @@ def rate_calendar(rates: DataFrame, first: date, last: date) -> DataFrame:
     return _carried(quotes(rates), start, end).withColumn("age_days", F.datediff("rate_day", "quote_date"))
 
 
-def convert_at_last_known_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
+def convert_at_last_known_rate(orders: DataFrame, rates: DataFrame, day: Column | None = None) -> DataFrame:
     """Add ``usd_amount``, ``rate_used`` and ``quote_date`` from the latest quote on or before the order.
 
     Every order gives exactly one row. The days between a currency's quotes are filled in, and later
     orders look up its last quoted day. That turns the as-of join into equi-joins with two tables
-    that do not grow with the orders, which need no sorting.
+    that do not grow with the orders, which need no sorting. ``day`` replaces the order's real date.
     """
     days = materialize(_carried(quotes(rates), F.col("quote_date"), F.coalesce(day_before_next_quote(), "quote_date")))
     days = days.toDF("_code", "_day", "_rate", "_quoted")
     last_days = days.groupBy("_code").agg(F.max("_day").alias("_last_day"))
 
-    keyed = orders.withColumns({"_code": currency_code(), "_day": real_date("order_date")})
+    keyed = orders.withColumns({"_code": currency_code(), "_day": real_date("order_date") if day is None else day})
     keyed = join_lookup(keyed, last_days, ["_code"], "left")
     keyed = keyed.withColumn("_day", F.when(F.isnotnull("_day"), F.least("_day", "_last_day")))
     priced = join_lookup(keyed, days, ["_code", "_day"], "left").withColumns(

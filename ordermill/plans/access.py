@@ -1,4 +1,4 @@
-"""Getting at stored tables with SQL, and finding the folders that are no longer needed."""
+"""Getting at stored tables with SQL, and keeping them quick to read."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.text import quoted
 from ordermill.operators.changes import DELETED
+from ordermill.operators.tables import table_sizes
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS, stored_at
 from ordermill.sources import files
 from ordermill.sources.literals import small_table
 from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import SCHEMAS
-from ordermill.warehouse import Warehouse
+from ordermill.warehouse import Snapshot, Warehouse
+
+_MAIN_TABLES = (DIM_CUSTOMERS, FCT_ORDERS)
 
 
 def register_views(spark: SparkSession, source: str) -> list[str]:
@@ -37,20 +40,32 @@ def sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def _compacted(warehouse: Warehouse, tables: Sequence[str]) -> Snapshot:
+    load = warehouse.begin()
+    scattered = [name for name in tables if not load.before.table(name).is_compact]
+    for name in scattered:
+        load.compact(name)
+    return load.commit() if scattered else load.before
+
+
+def compact_tables(spark: SparkSession, warehouse: str, tables: Sequence[str] = _MAIN_TABLES) -> DataFrame:
+    """Rewrite tables that merges have changed as one folder each, and count their rows.
+
+    Every read of such a table joins it with its changes. Run this once before many reports.
+    """
+    stored = _compacted(Warehouse(spark, warehouse), tables)
+    return table_sizes({name: stored.read(name) for name in tables}, "table_name", "num_rows")
+
+
 def publish_to_catalog(
-    spark: SparkSession, warehouse: str, database: str, tables: Sequence[str] = (DIM_CUSTOMERS, FCT_ORDERS)
+    spark: SparkSession, warehouse: str, database: str, tables: Sequence[str] = _MAIN_TABLES
 ) -> DataFrame:
     """Point views in a catalog database at the current version of tables, for BI tools and other SQL clients.
 
-    A table that a refresh wrote is not copied. One that has since been changed is first rewritten as
-    one folder. The views show that version until this job runs again. Returns each view with its folder.
+    A table that a refresh wrote is not copied. One that has since been changed is compacted first.
+    The views show that version until this job runs again. Returns each view with its folder.
     """
-    load = Warehouse(spark, warehouse).begin()
-    scattered = [name for name in tables if not load.before.table(name).is_compact]
-    for name in scattered:
-        load.compact(name)
-    stored = load.commit() if scattered else load.before
-
+    stored = _compacted(Warehouse(spark, warehouse), tables)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     views = []
     for name in tables:

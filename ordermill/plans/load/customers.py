@@ -46,9 +46,9 @@ def deduplicate_customers_dated_first(spark: SparkSession, source: str) -> DataF
 
 def standardize_contacts(spark: SparkSession, source: str, placeholder: str = "missing@shop.invalid") -> DataFrame:
     """Clean the phone and email of every raw customer row, and tell which emails got the placeholder."""
-    return read_table(spark, source, "raw_customers").select(
-        "row_seq",
-        "customer_id",
+    raw = read_table(spark, source, "raw_customers")
+    return raw.select(
+        *(name for name in ("row_seq", "customer_id") if name in raw.columns),
         standardize_phone().alias("phone"),
         fill_missing_email("email", placeholder).alias("email"),
         stated_email().isNull().alias("email_filled"),

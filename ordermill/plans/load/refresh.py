@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.customers import clean_customers
@@ -28,7 +29,6 @@ UNREACHABLE_TARGET = "unreachable://warehouse"
 
 # Cleaning is lazy, so its errors surface during a write. These are Spark's error conditions for bad values.
 _CLEANING_ERRORS = ("USER_RAISED_EXCEPTION", "CAST_INVALID_INPUT", "CAST_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE")
-_CANCELLED = "SPARK_JOB_CANCELLED"
 
 
 class StepCount(NamedTuple):
@@ -97,6 +97,12 @@ def _is_cleaning_error(error: Exception) -> bool:
     return any(condition in str(error) for condition in _CLEANING_ERRORS)
 
 
+def _is_stop(error: Exception) -> bool:
+    """Whether the job was cancelled. Ctrl-C arrives as a broken call to the JVM, without a Java exception."""
+    is_broken_call = isinstance(error, Py4JError) and not isinstance(error, Py4JJavaError)
+    return is_broken_call or "SPARK_JOB_CANCELLED" in str(error)
+
+
 def _publish(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], after_write: Callable[[str], None]
 ) -> dict[str, DataFrame]:
@@ -114,7 +120,7 @@ def _publish_or_fall_back(
     try:
         return warehouse, _publish(warehouse, tables, after_write)
     except Exception as error:
-        if is_read_failure(error) or _is_cleaning_error(error) or _CANCELLED in str(error):
+        if is_read_failure(error) or _is_cleaning_error(error) or _is_stop(error):
             raise
         log.exception("Cannot write to %s; saving CSV files in %s instead", warehouse.root, spare.root)
     return spare, _publish(spare, {FALLBACK_NAMES[name]: rows for name, rows in tables.items()}, after_write)

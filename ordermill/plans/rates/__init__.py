@@ -6,11 +6,13 @@ from ordermill.plans.rates.repair import (
     constant_currency_revenue,
     convert_orders_last_known_rate,
     daily_rate_calendar,
+    recover_order_dates,
 )
 
 __all__ = [
     "daily_rate_calendar",
     "convert_orders_last_known_rate",
+    "recover_order_dates",
     "rate_gaps",
     "rate_conflicts",
     "rate_spikes",

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import FIRST_DAY, LAST_DAY
+from ordermill.functions.dates import FIRST_DAY, LAST_DAY, intended_date, real_date
 from ordermill.functions.money import cents, exact_sum, or_zero, total_to_usd
 from ordermill.functions.text import currency_code
 from ordermill.operators.lifetime_value import customer_totals
@@ -42,6 +42,18 @@ def convert_orders_last_known_rate(spark: SparkSession, source: str) -> DataFram
     return convert_at_last_known_rate(orders, read_table(spark, source, "exchange_rates"))
 
 
+def recover_order_dates(spark: SparkSession, source: str) -> DataFrame:
+    """List the valid orders whose date is broken but readable, with the day it means and their value on that day.
+
+    The facts find no rate for such an order and count its amount as dollars, and reports by date
+    leave it out. Here ``usd_amount`` uses the last known rate on the ``recovered_date``.
+    """
+    orders = filter_invalid_orders(read_table(spark, source, "raw_orders")).where(real_date("order_date").isNull())
+    recovered = orders.withColumn("recovered_date", intended_date("order_date")).dropna(subset="recovered_date")
+    rates = read_table(spark, source, "exchange_rates")
+    return convert_at_last_known_rate(recovered, rates, day=F.col("recovered_date"))
+
+
 def clv_rate_gap_impact(spark: SparkSession, source: str) -> DataFrame:
     """Compare each customer's reported lifetime value and rank with those at the last known rates.
 

@@ -1,6 +1,6 @@
 """What the rate jobs return with their default options, as plain DuckDB SQL that the tests compare with."""
 
-from ordermill.functions.sql import cents, code, day, exact, product
+from ordermill.functions.sql import cents, code, day, exact, product, strip
 from ordermill.plans.load.sql import VALID_ORDERS_SQL
 from ordermill.plans.reports.sql import CALENDAR_SQL, CLV_REPORT_SQL
 
@@ -25,6 +25,20 @@ FROM ({VALID_ORDERS_SQL}) o
 ASOF LEFT JOIN ({QUOTES_SQL}) q ON o.currency_code = q.currency_code AND order_day >= quote_date
 """
 
+_DATE_LAYOUTS = [
+    date + time for date in ("%Y-%m-%d", "%d/%m/%Y") for time in ("", " %H:%M", "T%H:%M", " %H:%M:%S", "T%H:%M:%S")
+]
+
+RECOVER_ORDER_DATES_SQL = f"""
+SELECT o.* EXCLUDE (currency_code, order_day),
+       coalesce({product("total_amount", "rate_to_usd")}, total_amount) AS usd_amount,
+       rate_to_usd AS rate_used, quote_date
+FROM (
+    SELECT *, try_strptime({strip("order_date")}, {_DATE_LAYOUTS})::DATE AS recovered_date
+    FROM ({VALID_ORDERS_SQL}) WHERE order_day IS NULL AND recovered_date IS NOT NULL
+) o ASOF LEFT JOIN ({QUOTES_SQL}) q ON o.currency_code = q.currency_code AND recovered_date >= quote_date
+"""
+
 CLV_RATE_GAP_IMPACT_SQL = f"""
 SELECT customer_id, lifetime_value_usd AS reported_usd, {cents("usd")} AS repriced_usd,
        ({exact("reported_usd")} - {exact("repriced_usd")})::DOUBLE AS difference_usd,

@@ -8,7 +8,13 @@ from ordermill.plans.reports.behaviour import (
 )
 from ordermill.plans.reports.cohorts import cohort_retention_curve, cohort_value_summary, top_customers_per_cohort
 from ordermill.plans.reports.estimates import approx_active_customers, approx_heavy_customers
-from ordermill.plans.reports.lifetime_value import approx_clv_percentiles, clv_by_order_status, clv_deciles, clv_report
+from ordermill.plans.reports.lifetime_value import (
+    approx_clv_percentiles,
+    clv_by_order_status,
+    clv_deciles,
+    clv_report,
+    clv_with_store_orders,
+)
 from ordermill.plans.reports.revenue import revenue_rollup, rolling_daily_revenue
 
 __all__ = [
@@ -18,6 +24,7 @@ __all__ = [
     "top_customers_per_cohort",
     "clv_deciles",
     "clv_by_order_status",
+    "clv_with_store_orders",
     "rfm_scores",
     "revenue_rollup",
     "rolling_daily_revenue",

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import cents, exact, or_zero, ratio
 from ordermill.functions.text import status_code
-from ordermill.operators.lifetime_value import lifetime_values
+from ordermill.operators.exports import accepted_lines, parse_order_lines
+from ordermill.operators.joins import join_lookup
+from ordermill.operators.lifetime_value import customer_totals, lifetime_values
+from ordermill.operators.orders import clean_orders
 from ordermill.operators.ranking import rows_above, so_far, value_positions, whole
 from ordermill.plans.cleaned import (
     DIM_CUSTOMERS,
@@ -19,6 +22,9 @@ from ordermill.plans.cleaned import (
     read_lifetime_values,
     stored_at,
 )
+from ordermill.sources.raw import read_table
+from ordermill.sources.schemas import ORDER_EXPORT
+from ordermill.sources.scratch import materialize
 from ordermill.warehouse import open_warehouse
 
 
@@ -56,6 +62,26 @@ def clv_by_order_status(spark: SparkSession, source: str) -> DataFrame:
     return split.withColumns({part: cents(or_zero(part)) for part in parts})
 
 
+def clv_with_store_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Add to each customer's lifetime value what they bought in stores, which the extract does not contain.
+
+    Store orders are the accepted lines of the order exports, cleaned like any other order. Equal lines
+    count once, and a line whose order id the extract has does not count.
+    """
+    exported = accepted_lines(parse_order_lines(read_table(spark, source, "order_export_lines")))
+    booked = read_table(spark, source, "raw_orders").select("order_id").distinct()
+    orders = join_lookup(materialize(exported.select(ORDER_EXPORT.names).distinct()), booked, ["order_id"], "left_anti")
+    totals = customer_totals(clean_orders(orders, read_table(spark, source, "exchange_rates")))
+    store_usd = F.round(or_zero("usd"), 2)
+    report = read_lifetime_values(spark, source)
+    return report.join(totals, "customer_id", "left").select(
+        *report.columns,
+        or_zero("num_orders").alias("store_orders"),
+        store_usd.cast("double").alias("store_value_usd"),
+        cents(exact("lifetime_value_usd") + store_usd).alias("combined_value_usd"),
+    )
+
+
 def _whole_part(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

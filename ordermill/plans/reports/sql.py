@@ -1,7 +1,7 @@
 """What the reports return with their default options, as plain DuckDB SQL that the tests compare with."""
 
 from ordermill.functions.sql import cents, day, exact, status
-from ordermill.plans.load.sql import CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, FACTS_SQL
+from ordermill.plans.load.sql import CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, FACTS_SQL, INGEST_ORDER_EXPORTS_SQL, cleaned
 
 CALENDAR_SQL = "SELECT DATE '2022-01-01' + range::INT AS day FROM range(DATE '2025-01-01' - DATE '2022-01-01')"
 PURCHASES_SQL = f"SELECT * FROM ({FACTS_SQL}) WHERE customer_id IS NOT NULL AND order_day <= DATE '2024-12-31'"
@@ -32,6 +32,18 @@ FROM ({CLEAN_CUSTOMERS_SQL}) LEFT JOIN (SELECT *, {status()} AS state FROM ({FAC
 GROUP BY customer_id
 """
 
+_STORE_ORDERS = f"""(
+    SELECT DISTINCT * EXCLUDE (line_id, file_name)
+    FROM ({INGEST_ORDER_EXPORTS_SQL}) ANTI JOIN raw_orders USING (order_id) WHERE reject_reason IS NULL
+)"""
+
+CLV_WITH_STORE_ORDERS_SQL = f"""
+SELECT booked.*, store.total_orders_placed AS store_orders, store.lifetime_value_usd AS store_value_usd,
+       ({exact("booked.lifetime_value_usd")} + {exact("store_value_usd")})::DOUBLE AS combined_value_usd
+FROM ({CLV_REPORT_SQL}) booked JOIN ({lifetime_values(CLEAN_CUSTOMERS_SQL, cleaned(_STORE_ORDERS))}) store
+    ON booked.customer_id IS NOT DISTINCT FROM store.customer_id
+"""
+
 CLV_DECILES_SQL = f"""
 SELECT decile, count(*) AS num_customers, min(lifetime_value_usd) AS min_value_usd,
        max(lifetime_value_usd) AS max_value_usd, sum(usd)::DOUBLE AS total_value_usd,

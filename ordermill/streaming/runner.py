@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.copies import without_nearby_copies
 from ordermill.sources.scratch import materialized
 from ordermill.warehouse import Load, Snapshot, Warehouse
 
@@ -43,7 +44,8 @@ CATCH_UP = StreamOptions()
 
 
 def first_deliveries(feed: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each message of a stream once. The state holds only ids, so filter first and keep any columns."""
+    """Each message of a stream once. Select and filter before this step; the state holds only ids."""
+    feed = without_nearby_copies(feed, "message_id")
     if options.forget_after:
         return feed.withWatermark("received_at", options.forget_after).dropDuplicates(["message_id", "received_at"])
     return feed.dropDuplicates(["message_id"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.changes import BATCH, without_deleted
-from ordermill.operators.joins import join_lookup, with_keys
+from ordermill.operators.joins import join_lookup, join_one_to_one, with_keys
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv, write_csv
 from ordermill.sources.literals import empty_table
@@ -86,7 +86,7 @@ class Snapshot:
         like: StructType | str | None = None,
         with_deleted: bool = False,
     ) -> DataFrame:
-        """The rows of a table, or only those with one of the ``keys``.
+        """The rows of a table, or only those with one of the ``keys``, by which any upserts must be keyed too.
 
         With ``like``, the result has at least those columns and a missing table counts as empty.
         ``with_deleted`` includes the rows that mark a key as deleted.
@@ -103,28 +103,31 @@ class Snapshot:
 
     def current_changes(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The upserted rows of a table that no later batch has overridden."""
-        key, changes = self.table(name).key, self._all_changes(name, keys)
+        key, changes = self.table(name).key, self._all_changes(name)
+        if keys is not None:
+            changes = with_keys(changes, keys)
         newest = changes.groupBy(key).agg(F.max(BATCH).alias(BATCH))
         return join_lookup(changes, newest, [*key, BATCH], "left_semi", match_nulls=True)
 
-    def _all_changes(self, name: str, keys: DataFrame | None) -> DataFrame:
+    def _all_changes(self, name: str) -> DataFrame:
         table = self.table(name)
         folders = [
             self.warehouse.scan([folder], table.change_schema).where(F.col(BATCH) <= through)
             for folder, through in table.changes.items()
         ]
-        changes = functools.reduce(DataFrame.union, folders)
-        return changes if keys is None else with_keys(changes, keys)
+        return functools.reduce(DataFrame.union, folders)
 
     def _unchanged_rows(self, name: str, keys: DataFrame | None) -> DataFrame:
         table = self.table(name)
         rows = self.warehouse.scan(table.folders, table.schema)
-        if table.folders and keys is not None:
-            rows = with_keys(rows, keys)
-        if table.folders and table.changes:
-            changed = self._all_changes(name, keys).select(table.key).distinct()
-            rows = join_lookup(rows, changed, table.key, "left_anti", match_nulls=True)
-        return rows
+        if not table.folders:
+            return rows
+        if not table.changes:
+            return rows if keys is None else with_keys(rows, keys)
+        changed = self._all_changes(name).select(table.key).distinct()
+        if keys is None:
+            return join_lookup(rows, changed, table.key, "left_anti", match_nulls=True)
+        return with_keys(rows, join_one_to_one(keys.distinct(), changed, table.key, "left_anti"))
 
 
 class Load:
@@ -170,8 +173,8 @@ class Load:
         A replaced value that has no rows any more disappears from the table.
         """
         # The folders are named after a copy of the column, so that the files keep the column itself.
-        spread = rows.withColumn("part", F.col(column)).hint("rebalance", F.col("part"))
-        folder = self._write(name, spread, partition_by="part")
+        label = f"by_{column}"
+        folder = self._write(name, rows.withColumn(label, F.col(column)).hint("rebalance", F.col(label)), label)
         new = [f"{folder}/{child}" for child in files.children(self.warehouse.spark, f"{self.warehouse.root}/{folder}")]
         if only is None:
             self._tables[name] = Table(rows.schema.jsonValue(), self.next_version)

@@ -2,7 +2,15 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_label, month_number_of, real_date, signup_cohort, utc_day, utc_hour
+from ordermill.functions.dates import (
+    intended_date,
+    month_label,
+    month_number_of,
+    real_date,
+    signup_cohort,
+    utc_day,
+    utc_hour,
+)
 from tests.shop import BROKEN_DATES, at
 from tests.support import bag, evaluate
 
@@ -13,6 +21,13 @@ def test_only_exact_calendar_days_are_real(spark):
     assert evaluate(spark, real_date, expected) == expected
 
 
+def test_careless_dates_are_read_but_impossible_ones_are_not_guessed(spark):
+    readable = ["2024-03-04", "\t2024-03-04 ", "2024-3-4", "04/03/2024", "4/3/2024 10:20", "2024-03-04T10:20:30"]
+    hopeless = [None, "", "soon", "2024-03", "2023-02-30", "03/13/2024", "1/3/20245", "0000-00-00", "2024-03-04 noon"]
+    expected = dict.fromkeys(readable, date(2024, 3, 4)) | dict.fromkeys(hopeless)
+    assert evaluate(spark, intended_date, expected) == expected
+
+
 def test_a_cohort_allows_a_valid_time_of_day(spark):
     good = ["2023-04-15", "2023-04-15 10:20", "2023-04-15T23:59:59", "2023-04-15 00:00:00.123"]
     bad = [None, "", "2023-04", "2023-4-15", "2023-04-31", "2023-04-15 ", "2023-04-15 24:00", "2023-04-15 noon"]

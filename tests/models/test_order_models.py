@@ -32,7 +32,7 @@ def test_a_customers_habit_decides_and_otherwise_the_size_of_the_amount(spark, s
 
 
 def test_the_forecast_follows_growth_weekdays_and_the_year_end_peak(spark, shop):
-    draw, orders = np.random.default_rng(3), []
+    draw, orders = np.random.default_rng(3), [order(0, 1.0, order_date=stray) for stray in ("1970-01-01", "2021-01-01")]
     for offset in range(1096):
         day = date(2022, 1, 1) + timedelta(days=offset)
         peak = 1 + 0.8 * np.exp(-(((day.timetuple().tm_yday - 340) / 18) ** 2))

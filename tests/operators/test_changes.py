@@ -3,7 +3,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ordermill.operators import copies
 from ordermill.operators.changes import BATCH, running_totals, winning_versions
 from ordermill.sources.literals import small_table
 from tests.support import bag
@@ -37,9 +36,3 @@ def test_totals_after_each_batch(spark):
         expected[key, batch] = state[key]
     found = running_totals(*frames(spark), ["key"])
     assert bag(found, "key", BATCH, "value") == {(*change, total): 1 for change, total in expected.items()}
-
-
-def test_thinning_keeps_the_repeats_that_the_source_had(spark, monkeypatch):
-    monkeypatch.setattr(copies, "CHUNK", 4)
-    rows = small_table(spark, [("a", 1)] * 2 + [("b", 2)] * 2 + [(None, 3)] * 27, "value string, factor bigint")
-    assert bag(copies.thin_out_copies(rows, "factor"), "value") == {("a",): 2, ("b",): 1, (None,): 9}

@@ -3,6 +3,7 @@ import math
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -103,6 +104,16 @@ def test_readers_never_see_half_a_load(spark, shop, target, fallback):
     assert sizes(Warehouse(spark, target)) == {DIM_CUSTOMERS: 3, FCT_ORDERS: 4}
 
 
+def test_an_interrupted_write_is_no_reason_for_csv(spark, shop, target, fallback, monkeypatch):
+    def interrupt(*arguments):
+        raise Py4JError("how Ctrl-C ends a running Spark action")
+
+    monkeypatch.setattr(Warehouse, "write_files", interrupt)
+    with pytest.raises(Py4JError):
+        run_refresh(spark, shop.source, target, fallback)
+    assert not Path(fallback).exists()
+
+
 def test_a_file_that_is_unreadable_at_first_is_read_again(spark, shop, target, fallback, monkeypatch):
     file = max((shop.folder / "raw_orders.parquet").iterdir())
     content = file.read_bytes()

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from ordermill.plans import load, upkeep
+from ordermill.plans.access import compact_tables
 from ordermill.plans.cleaned import FCT_ORDERS
 from ordermill.plans.upkeep.orders import FACTS_BY_MONTH
 from ordermill.plans.upkeep.sql import RESTATED_FACTS_SQL
@@ -59,6 +60,16 @@ def test_the_report_notices_that_another_job_changed_the_facts(spark, shop, targ
     assert upkeep.refresh_clv_incrementally(spark, shop.source, target).first().lifetime_value_usd == 22.0
 
 
+def test_compacting_between_days_forgets_nothing_and_rebuilds_nothing(spark, odd_source, target):
+    upkeep.refresh_clv_incrementally(spark, odd_source, target, through=date(2025, 1, 2))
+    report = Warehouse(spark, target).snapshot().table("clv_report")
+    compact_tables(spark, target)
+    assert Warehouse(spark, target).snapshot().table(FCT_ORDERS).is_compact
+    found = upkeep.refresh_clv_incrementally(spark, odd_source, target)
+    assert_matches_sql(found, sql_of("refresh_clv_incrementally"), odd_source)
+    assert Warehouse(spark, target).snapshot().table("clv_report").folders == report.folders
+
+
 def test_a_full_refresh_makes_the_feed_pending_again(spark, odd_source, target):
     upkeep.merge_order_feed(spark, odd_source, target)
     load.etl_full_refresh(spark, odd_source, target)

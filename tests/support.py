@@ -15,7 +15,7 @@ from ordermill.sources.schemas import SCHEMAS
 
 
 class Stopped(BaseException):
-    """Ends a run the way Ctrl-C does: no error handler sees it."""
+    """Ends a run as if its process had been killed: no error handler sees it."""
 
 
 def frame(spark, table, records):

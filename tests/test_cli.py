@@ -34,6 +34,14 @@ def test_a_missing_source_is_reported_in_one_line(tmp_path, capsys):
     assert capsys.readouterr().err == f"ordermill: Source table raw_customers not found in {tmp_path}\n"
 
 
+def test_bad_options_and_statements_are_reported_in_one_line(shop, capsys):
+    assert cli.main(["backfill_order_months", shop.source, "--months", "May"]) == 1
+    assert cli.main(["sql", shop.source, "SELECT nothing FROM raw_orders"]) == 1
+    month, column = (line for line in capsys.readouterr().err.splitlines() if line.startswith("ordermill:"))
+    assert "yyyy-MM" in month
+    assert "`nothing`" in column
+
+
 def test_options_have_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     assert parse(["rfm_scores", "in", "--as-of", "2024-05-31"]).as_of == date(2024, 5, 31)

@@ -1,8 +1,12 @@
 """Every job against the SQL that states its result, on odd, ordinary and empty sources."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.jobs import JOBS
+from ordermill.sources.schemas import EXTRACT, OPTIONAL
+from tests.shop import Shop, odd_tables
 from tests.support import assert_matches_sql, bag, sql_of
 
 WITH_SQL = [job for job in JOBS if sql_of(job)]
@@ -10,6 +14,19 @@ WITHOUT_SQL = [job for job in JOBS if job not in (*WITH_SQL, "load_landed_order_
 CORE = ("etl_full_refresh", "etl_csv_fallback", "clv_report", "data_quality_report")
 
 
+@pytest.fixture(scope="module")
+def reshaped_source(tmp_path_factory):
+    """The odd source, whose extract lacks the optional columns and has awkwardly named unknown ones."""
+    shop = Shop(tmp_path_factory.mktemp("reshaped")).add(**odd_tables())
+    for file in (file for table in EXTRACT for file in shop.folder.glob(f"{table}.parquet/*")):
+        rows = pq.read_table(file)
+        rows = rows.drop_columns([name for name in OPTIONAL if name in rows.column_names])
+        for name in ("ship.to", "count", "value", "day", "month", "part", "position"):
+            rows = rows.append_column(name, pa.array(["x"] * len(rows), pa.string()))
+        pq.write_table(rows, file)
+    return shop.source
+
+
 def exhaustive_unless_core(jobs):
     return [pytest.param(job, marks=() if job in CORE else pytest.mark.exhaustive) for job in jobs]
 
@@ -34,6 +51,12 @@ def test_empty_tables(spark, shop, job):
     assert_matches_sql(JOBS[job](spark, shop.source), sql_of(job), shop.source)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("job", WITH_SQL + WITHOUT_SQL)
+def test_an_extract_with_other_optional_columns(spark, reshaped_source, job):
+    assert bag(JOBS[job](spark, reshaped_source))
+
+
 @pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_estimates_on_odd_rows_are_numbers(spark, odd_source, job):
     rows = bag(JOBS[job](spark, odd_source))
