@@ -66,16 +66,16 @@ def month_label(number: Column | str) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
-def epoch_period(instant: Column | str, seconds: int) -> Column:
+def _epoch_period(instant: Column | str, seconds: int) -> Column:
     """The number of whole periods of this length between 1970-01-01 UTC and a timestamp."""
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(epoch_period(instant, SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_epoch_period(instant, SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour of a timestamp."""
-    return F.timestamp_seconds(epoch_period(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    return F.timestamp_seconds(_epoch_period(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import epoch_period, month_number, real_date
+from ordermill.functions.dates import month_number, real_date
 from ordermill.functions.money import exact_sum, is_number, is_positive, to_usd
 from ordermill.functions.text import USD, currency_code
 from ordermill.operators.joins import join_lookup
@@ -94,8 +94,7 @@ def customer_months(facts: DataFrame, through: date | None = None) -> DataFrame:
 
 def status_transitions(messages: DataFrame) -> DataFrame:
     """How often neighbouring messages of an order differ in ``status``, and the ``micros`` between them in total."""
-    state, minute = F.struct("status", "changed_at"), epoch_period("changed_at", 60)
-    pairs = with_previous(messages, "order_id", minute, ["changed_at", "message_id"], state)
+    pairs = with_previous(messages, "order_id", ["changed_at", "message_id"], F.struct("status", "changed_at"))
     micros = (F.unix_micros("changed_at") - F.unix_micros("previous.changed_at")).cast("decimal(28, 0)")
     return (
         pairs.where(F.col("previous.status") != F.col("status"))

@@ -40,19 +40,18 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column])
     return top_per_group(rows, by, order, 1, "_position").drop("_position")
 
 
-def with_previous(rows: DataFrame, key: str, period: Column, order: Sequence[str], value: Column) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the key's preceding row, or null for its first row.
 
-    ``period`` must rise with ``order``. Each period of a key is sorted on its own, and only the first
-    and last rows of the periods meet, so a hot key is spread over as many tasks as it has periods.
+    The rows are cut into ranges of equal size, so a hot key spans many. Each of its ranges is sorted on
+    its own, and only their first and last rows meet. ``order`` must have no ties within a key.
     """
-    inside = Window.partitionBy(key, "_period").orderBy(*order)
-    rows = rows.withColumn("_period", period).withColumns(
-        {"previous": F.lag(value).over(inside), "_is_last": F.lead(F.lit(0)).over(inside).isNull()}
-    )
-    is_inner = F.isnotnull("previous") & ~F.col("_is_last")
-    across = Window.partitionBy(key, F.when(is_inner, F.col("_period"))).orderBy(*order)
-    return rows.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_period", "_is_last")
+    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    inside = Window.partitionBy(key, "_range").orderBy(*order)
+    marked = ranged.withColumns({"previous": F.lag(value).over(inside), "_next": F.lead("_range").over(inside)})
+    is_inner = F.isnotnull("previous") & F.isnotnull("_next")
+    across = Window.partitionBy(key, F.when(is_inner, F.col("_range"))).orderBy(*order)
+    return marked.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_range", "_next")
 
 
 def value_positions(rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
@@ -99,7 +98,12 @@ def rows_above() -> Column:
     return F.col("total") - F.col("below") - F.col("ties")
 
 
-def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater value."""
-    ranks = value_positions(rows, value).select(value, (rows_above() + 1).alias(name))
-    return join_lookup(rows, ranks, [value], "left")
+def with_ranks(rows: DataFrame, **ranked: str) -> DataFrame:
+    """Add to stored rows, under each keyword, 1 plus the number of rows with a greater value in that column."""
+    values = rows.unpivot([], list(ranked.values()), "column", "value")
+    ranks = value_positions(values, "value", by=["column"]).select("column", "value", (rows_above() + 1).alias("rank"))
+    ranks = materialize(ranks)
+    for name, column in ranked.items():
+        own = ranks.where(F.col("column") == column).drop("column").toDF(column, name)
+        rows = join_lookup(rows, own, [column], "left")
+    return rows

@@ -16,6 +16,8 @@ from ordermill.sources.scratch import materialize
 
 # What identifies a rate: the currency code and the date as the source wrote it.
 RATE_KEY = ["currency_code", "rate_date"]
+# A quote that holds for longer is not spelled out day by day, so a stray date cannot inflate a lookup.
+MAX_CARRIED_DAYS = 366
 
 
 def keyed_rates(rates: DataFrame) -> DataFrame:
@@ -64,21 +66,24 @@ def rate_calendar(rates: DataFrame, first: date, last: date) -> DataFrame:
 def convert_at_last_known_rate(orders: DataFrame, rates: DataFrame, day: Column | None = None) -> DataFrame:
     """Add ``usd_amount``, ``rate_used`` and ``quote_date`` from the latest quote on or before the order.
 
-    Every order gives exactly one row. The days between a currency's quotes are filled in, and later
-    orders look up its last quoted day. That turns the as-of join into equi-joins with two tables
-    that do not grow with the orders, which need no sorting. ``day`` replaces the order's real date.
+    Every order gives exactly one row; ``day`` replaces its real date. Quotes are carried over the days
+    until the next, which turns the as-of join into lookups that do not grow with the orders and need no
+    sorting. The few quotes that hold very long, such as the last one, are matched by range instead.
     """
-    days = materialize(_carried(quotes(rates), F.col("quote_date"), F.coalesce(day_before_next_quote(), "quote_date")))
-    days = days.toDF("_code", "_day", "_rate", "_quoted")
-    last_days = days.groupBy("_code").agg(F.max("_day").alias("_last_day"))
+    end = F.coalesce(day_before_next_quote(), F.lit(date.max))
+    spans = materialize(quotes(rates).withColumn("end", end))
+    is_long = F.datediff("end", "quote_date") > MAX_CARRIED_DAYS
+    days = _carried(spans.where(~is_long), F.col("quote_date"), F.col("end"))
+    days = materialize(days.toDF("_code", "_day", "_rate", "_quoted"))
+    ranges = spans.where(is_long).toDF("_code", "_start", "_long_rate", "_end")
 
     keyed = orders.withColumns({"_code": currency_code(), "_day": real_date("order_date") if day is None else day})
-    keyed = join_lookup(keyed, last_days, ["_code"], "left")
-    keyed = keyed.withColumn("_day", F.when(F.isnotnull("_day"), F.least("_day", "_last_day")))
-    priced = join_lookup(keyed, days, ["_code", "_day"], "left").withColumns(
-        {"usd_amount": to_usd("total_amount", "_rate"), "rate_used": F.col("_rate"), "quote_date": F.col("_quoted")}
-    )
-    return priced.drop(*days.columns, "_last_day")
+    matched = join_lookup(keyed, days, ["_code", "_day"], "left")
+    in_range = F.col("_day").between(F.col("_start"), F.col("_end"))
+    matched = join_lookup(matched, ranges, ["_code"], "left", where=in_range)
+    rate, quote_date = F.coalesce("_rate", "_long_rate"), F.coalesce("_quoted", "_start")
+    priced = {"usd_amount": to_usd("total_amount", rate), "rate_used": rate, "quote_date": quote_date}
+    return matched.withColumns(priced).drop(*days.columns, *ranges.columns)
 
 
 def new_rates(rate_feed: DataFrame) -> DataFrame:

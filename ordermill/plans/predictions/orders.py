@@ -15,7 +15,7 @@ from ordermill.models.anomalies import with_anomaly_scores
 from ordermill.models.currencies import CASE, CurrencyModel, with_band
 from ordermill.models.demand import forecast_orders
 from ordermill.operators.orders import dated_orders, filter_invalid_orders
-from ordermill.operators.ranking import with_rank
+from ordermill.operators.ranking import with_ranks
 from ordermill.operators.rates import convert_at_last_known_rate
 from ordermill.sources.raw import read_table
 from ordermill.sources.scratch import materialize
@@ -85,7 +85,7 @@ def learned_order_anomalies(spark: SparkSession, source: str, min_score: float =
         {"anomaly_score": F.round(amount + currency, 3), "reason": reason}
     )
     suspects = materialize(scored.where(amount + currency >= min_score))
-    ranked = with_rank(suspects, "anomaly_score", "anomaly_rank")
+    ranked = with_ranks(suspects, anomaly_rank="anomaly_score")
     return (
         convert_at_last_known_rate(ranked, read_table(spark, source, "exchange_rates"))
         .withColumn("expected_amount", F.round("expected_amount", 2))

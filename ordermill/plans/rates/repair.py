@@ -12,7 +12,7 @@ from ordermill.functions.money import cents, exact_sum, or_zero, total_to_usd
 from ordermill.functions.text import currency_code
 from ordermill.operators.lifetime_value import customer_totals
 from ordermill.operators.orders import filter_invalid_orders
-from ordermill.operators.ranking import with_rank
+from ordermill.operators.ranking import with_ranks
 from ordermill.operators.rates import convert_at_last_known_rate, rate_calendar
 from ordermill.plans.cleaned import read_facts
 from ordermill.sources.raw import read_table
@@ -66,8 +66,7 @@ def clv_rate_gap_impact(spark: SparkSession, source: str) -> DataFrame:
         values = values.join(totals, "customer_id", "left").withColumn(name, or_zero(name))
     values = values.withColumn("difference_usd", F.col("reported_usd") - F.col("repriced_usd"))
     values = materialize(values.withColumns({name: cents(name) for name in (*priced, "difference_usd")}))
-    ranked = materialize(with_rank(values, "reported_usd", "reported_rank"))
-    return with_rank(ranked, "repriced_usd", "repriced_rank")
+    return with_ranks(values, reported_rank="reported_usd", repriced_rank="repriced_usd")
 
 
 def constant_currency_revenue(spark: SparkSession, source: str, base_day: date = date(2024, 1, 1)) -> DataFrame:

@@ -37,6 +37,14 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging small partitions, so that a test sees how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The sample source with about 40,000 orders, enough for the models to learn from."""

@@ -20,13 +20,6 @@ def lookup(spark):
     return spark.range(4000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") * 2).alias("value"))
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how, match_nulls):

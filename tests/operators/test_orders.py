@@ -82,6 +82,14 @@ def test_the_last_known_rate_is_never_a_later_or_a_bad_one(spark):
     assert bag(found, "order_id", "usd_amount", "quote_date") == Counter(expected)
 
 
+def test_stray_quote_dates_count_but_do_not_inflate_the_lookup(spark):
+    rates = [rate("EUR", 7.0, "1700-01-01"), rate("EUR", 2.0), rate("EUR", 9.0, "9999-12-30")]
+    days = ["2024-03-03", "2024-03-04", "5000-01-01", "9999-12-31"]
+    found = priced(spark, convert_at_last_known_rate, [order(i, 1.0, "EUR", day) for i, day in enumerate(days)], rates)
+    assert bag(found, "order_id", "usd_amount") == Counter(enumerate([7.0, 2.0, 2.0, 9.0]))
+    assert spark.read.parquet(*found.inputFiles()).count() < 10
+
+
 def test_lifetime_value_keeps_customers_without_orders_and_drops_orphans(spark):
     customers = frame(spark, "raw_customers", [customer(1), customer(2, "junk"), customer(None)])
     orders = [order(1, 0.0025), order(None, 0.0025), order(2, 5.0, customer_id=99), order(3, 5.0, customer_id=None)]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.ranking import value_positions, with_previous, with_rank
+from ordermill.operators.ranking import value_positions, with_previous, with_ranks
 from ordermill.sources.literals import small_table
 from tests.support import bag
 
@@ -28,13 +28,15 @@ def test_positions_equal_counting(spark, records):
 
 
 def test_ranks_equal_those_of_one_sort(spark, records):
-    rows = small_table(spark, records, "g string, x double").dropna(subset="x")
-    assert bag(with_rank(rows, "x", "rank")) == bag(rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc("x")))))
+    rows = small_table(spark, records, "g string, x double").dropna(subset="x").withColumn("y", F.rint("x") % 3)
+    ranks = {f"{column}_rank": F.rank().over(Window.orderBy(F.desc(column))) for column in "xy"}
+    assert bag(with_ranks(rows, x_rank="x", y_rank="y")) == bag(rows.withColumns(ranks))
 
 
-def test_previous_rows_are_found_across_periods(spark):
+def test_previous_rows_are_found_although_a_hot_key_is_split(spark, fixed_partitions):
     draw = random.Random(4)
-    records = [(draw.choice([1, 1, 1, draw.randrange(40)]), time) for time in draw.sample(range(900), 300)]
+    records = [(draw.choice([1, 1, 1, draw.randrange(40)]), time) for time in draw.sample(range(9000), 3000)]
     rows = small_table(spark, records, "key int, time int")
-    expected = rows.withColumn("previous", F.lag("time").over(Window.partitionBy("key").orderBy("time")))
-    assert bag(with_previous(rows, "key", F.floor(F.col("time") / 12), ["time"], F.col("time"))) == bag(expected)
+    found = with_previous(rows, "key", ["time"], F.col("time"))
+    assert bag(found) == bag(rows.withColumn("previous", F.lag("time").over(Window.partitionBy("key").orderBy("time"))))
+    assert max(bag(found.select("previous", F.spark_partition_id().alias("task")), "task").values()) < len(records) / 2

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from ordermill.jobs import JOBS
 from ordermill.sources.literals import small_table
@@ -31,8 +32,8 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def _comparable(value):
-    if isinstance(value, float):
-        return "NaN" if math.isnan(value) else float(f"{value:.13g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "NaN"
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
     return value
@@ -64,10 +65,16 @@ def sql_of(job):
 
 
 def assert_matches_sql(rows, statement, source):
+    """The same columns and rows, in any order. Engines may differ in the last digits of a quotient or product."""
     expected = run_sql(statement, source)
     assert rows.columns == expected.column_names
     found, wanted = bag(rows), bag(expected)
-    assert (found - wanted, wanted - found) == (Counter(), Counter())
+    surplus, missing = (sorted(rest.elements(), key=repr) for rest in (found - wanted, wanted - found))
+    assert surplus == [tuple(map(_nearly, row)) for row in missing]
+
+
+def _nearly(value):
+    return pytest.approx(value, rel=1e-13, abs=0) if isinstance(value, float) else value
 
 
 def plan_of(rows, capsys):
