@@ -1,5 +1,6 @@
 """Sources for tests. All names, addresses, phones and broken lines here are made up."""
 
+import itertools
 import json
 import math
 import random
@@ -143,6 +144,33 @@ class _OddRows(random.Random):
         }
 
 
+def extreme_tables():
+    """Records at the edges of what their types hold, to be added to :func:`odd_tables`."""
+    ids, days = [-(2**63), 2**63 - 1], ["0001-01-01", "1582-10-10", "2024-03-04", "9999-12-31"]
+    amounts, long_text = [5e-324, -0.0, 0.000001, 99_999_999.99], "İß" * 40_000
+    contacts = {"full_name": long_text, "email": f"{long_text}@shop.example", "phone": "7" * 5000}
+    customers = [customer(key, day, **contacts) for key, day in zip([*ids, 101, 102], days, strict=True)]
+    orders = [
+        order(key, amount, "CHF", day, key, status="completed", note=long_text)
+        for key, day, amount in itertools.product(ids, days, amounts)
+    ]
+    rates = [rate("CHF", value, day) for day, value in zip(days, [5e-324, 1e-10, -0.0, 40.0], strict=True)]
+    rates += [rate("XAU", math.inf), rate(long_text, 1.0, long_text)]
+
+    def feed(records):
+        hours = itertools.cycle([-600_000, 0, 600_000])
+        return [message(2**63 - 1 - i, next(hours), record, next(hours)) for i, record in enumerate(records)]
+
+    return {
+        "raw_customers": [{"row_seq": -i, **record} for i, record in enumerate(customers)],
+        "raw_orders": orders,
+        "exchange_rates": rates,
+        "customer_feed": feed(customers),
+        "order_feed": feed(orders),
+        "rate_feed": feed(rates),
+    }
+
+
 def odd_tables(seed=1):
     """The records of every table of a small source that is as dirty as a source may be."""
     draw = _OddRows(seed)

@@ -1,12 +1,14 @@
 """Every job against the SQL that states its result, on odd, ordinary and empty sources."""
 
+import math
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ordermill.jobs import JOBS
 from ordermill.sources.schemas import EXTRACT, OPTIONAL
-from tests.shop import Shop, odd_tables
+from tests.shop import Shop, extreme_tables, odd_tables
 from tests.support import assert_matches_sql, bag, sql_of
 
 WITH_SQL = [job for job in JOBS if sql_of(job)]
@@ -27,6 +29,12 @@ def reshaped_source(tmp_path_factory):
     return shop.source
 
 
+def assert_all_numbers(result):
+    rows = bag(result)
+    assert rows
+    assert not any("NaN" in row or math.inf in row for row in rows)
+
+
 def exhaustive_unless_core(jobs):
     return [pytest.param(job, marks=() if job in CORE else pytest.mark.exhaustive) for job in jobs]
 
@@ -51,6 +59,16 @@ def test_empty_tables(spark, shop, job):
     assert_matches_sql(JOBS[job](spark, shop.source), sql_of(job), shop.source)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("job", WITH_SQL + WITHOUT_SQL)
+def test_extreme_values(spark, shop, job):
+    source = shop.add(**odd_tables(seed=4)).add(**extreme_tables()).source
+    if sql_of(job):
+        assert_matches_sql(JOBS[job](spark, source), sql_of(job), source)
+    else:
+        assert_all_numbers(JOBS[job](spark, source))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("job", WITH_SQL + WITHOUT_SQL)
 def test_an_extract_with_other_optional_columns(spark, reshaped_source, job):
@@ -59,17 +77,13 @@ def test_an_extract_with_other_optional_columns(spark, reshaped_source, job):
 
 @pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_estimates_on_odd_rows_are_numbers(spark, odd_source, job):
-    rows = bag(JOBS[job](spark, odd_source))
-    assert rows
-    assert not any("NaN" in row for row in rows)
+    assert_all_numbers(JOBS[job](spark, odd_source))
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("job", WITHOUT_SQL)
 def test_estimates_with_every_join_shuffled_and_without_rows(spark, odd_source, shop, no_broadcast, job):
     odd, empty = JOBS[job](spark, odd_source), JOBS[job](spark, shop.source)
-    rows = bag(odd)
-    assert rows
-    assert not any("NaN" in row for row in rows)
+    assert_all_numbers(odd)
     assert empty.dtypes == odd.dtypes
     assert empty.isEmpty()
