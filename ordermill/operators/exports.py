@@ -16,6 +16,8 @@ _ID = "[0-9]{1,18}"
 _AMOUNT = r"-?[0-9]+(?:\.[0-9]+)?"
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# How the parser writes a JSON object, array, truth value or fraction, even one that overflows.
+_OTHER_VALUE = r'\A(?:[{\[]|(?:true|false|"-?Infinity"|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?)\z)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -61,19 +63,34 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _members(line: Column) -> Column:
-    """The members of a line that is exactly one JSON object, as a map to their text; else null."""
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator. As a projection, Spark would copy them into every later filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add the ``_names`` and ``_texts`` of the members, last first, of each line that is exactly one JSON object."""
     # Spark stops reading after the first value. As the first element of an array that must end with
     # a mark of ours, the line has to be complete and cannot be followed by anything.
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"mark":'), mark, F.lit("}]"))
-    objects = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.transform(F.array(objects), lambda o: F.when(F.get(o, 1)["mark"] == mark, o[0]))[0]
+    mark = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"mark":'), mark, F.lit("}]"))
+    parsed = _computed_once(lines, _objects=F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
+    members = F.when(F.get("_objects", 1)["mark"] == mark, F.get("_objects", 0))
+    names, texts = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    return _computed_once(parsed, _names=names, _texts=texts).drop("_objects")
 
 
 def _member(name: Column) -> Column:
     """The text of a member; if the name occurs twice, of the last."""
-    return F.try_element_at(F.map_values(F.map_filter("_members", lambda key, _: key == name)), F.lit(-1))
+    return F.get("_texts", (F.array_position("_names", name) - 1).cast("int"))
+
+
+def _text_member(name: str) -> Column:
+    """The text of a member that is a string or an integer."""
+    text = _member(F.lit(name))
+    # Only a text that looks like another kind of value needs a second parse to tell whether it was quoted.
+    is_string = F.schema_of_variant(F.from_json("line", f"{name} variant", _STRICT_JSON)[name]) == "STRING"
+    return F.when(~text.rlike(_OTHER_VALUE) | is_string, text)
 
 
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
@@ -83,32 +100,21 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     and are null for any other value. Unknown members are kept in the map ``extra_values``, nested
     ones as JSON text.
     """
-    texts = [name for name in CUSTOMER_EXPORT.names if name != "customer_id"]
     customer_id = _member(F.lit("customer_id"))
     # The parser reads the number -0 as 0; only another digit in its place shows the sign.
     is_signed = F.get_json_object(F.replace("line", F.lit("-0"), F.lit("-1")), "$.customer_id") == "-1"
     is_bad_id = ~customer_id.rlike(rf"\A{_ID}\z") | ((customer_id == "0") & is_signed)
-    reason = F.when(F.isnull("_members"), "bad_json").when(is_bad_id, "bad_id")
-
-    def text(name: str) -> Column:
-        is_string = F.schema_of_variant(F.col("_typed")[name]) == "STRING"
-        return F.when(is_string | _member(F.lit(name)).rlike(r"\A-?[0-9]+\z"), _member(F.lit(name)))
-
-    unknown = F.array_sort(F.array_except(F.map_keys("_members"), F.lit(CUSTOMER_EXPORT.names)))
+    unknown = F.sort_array(F.array_except("_names", F.lit(CUSTOMER_EXPORT.names)))
     fields = {
         "customer_id": customer_id.try_cast(CUSTOMER_EXPORT["customer_id"].dataType),
-        **{name: text(name) for name in texts},
+        **{name: _text_member(name) for name in CUSTOMER_EXPORT.names if name != "customer_id"},
         "extra_values": F.map_from_arrays(unknown, F.transform(unknown, _member)),
     }
-    typed = F.from_json("line", ", ".join(f"{name} variant" for name in texts), _STRICT_JSON)
-    # Through a generator each line is parsed once; a plain projection would be copied into every filter above it.
-    parsed = F.inline(F.array(F.struct(_members(F.col("line")).alias("_members"), typed.alias("_typed"))))
     return (
-        lines.where(F.col("line") != "")
-        .select("*", parsed)
-        .withColumn("reject_reason", reason)
+        _with_members(lines.where(F.col("line") != ""))
+        .withColumn("reject_reason", F.when(F.isnull("_names"), "bad_json").when(is_bad_id, "bad_id"))
         .withColumns({name: F.when(F.isnull("reject_reason"), value) for name, value in fields.items()})
-        .drop("_members", "_typed")
+        .drop("_names", "_texts")
     )
 
 

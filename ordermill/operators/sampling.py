@@ -25,17 +25,19 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     times of a row's copies are built up from the waits between them. Only fingerprints are shuffled.
     """
     marked = rows.withColumn("_row", fingerprint(rows.schema))
+    sizes = materialize(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
     distinct = marked.groupBy(stratum, "_row").agg(F.count("*").alias("_copies"))
-    sizes = distinct.groupBy(stratum).agg(F.sum("_copies").alias("stratum_rows"))
+    distinct = join_lookup(distinct, sizes, [stratum], match_nulls=True)
 
-    leaders = top_per_group(distinct, [stratum], [_wait(seed, F.lit(1)), F.col("_row")], size, "_place")
+    # Stragglers need no sorting: once this many rows should have finished, the sample is full with odds of 1e40 to 1.
+    plenty = 4 * size + 100
+    leaders = distinct.where(_wait(seed, F.lit(1)) * (F.col("stratum_rows") - plenty) <= plenty)
     copies = leaders.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
     in_turn = so_far(Window.partitionBy(stratum, "_row").orderBy("_copy"))
     copies = copies.withColumn("_time", F.sum(_wait(seed, F.col("_copy"))).over(in_turn))
     winners = top_per_group(copies, [stratum], [F.col("_time"), F.col("_row")], size, "_place")
-    drawn = winners.groupBy(stratum, "_row").agg(F.count("*").alias("_drawn"))
-    drawn = drawn.join(sizes.withColumnRenamed(stratum, "_stratum"), F.col(stratum).eqNullSafe(F.col("_stratum")))
+    drawn = winners.groupBy("_row", "stratum_rows").agg(F.count("*").alias("_drawn"))
 
-    found = join_lookup(marked, materialize(drawn.select("_row", "_drawn", "stratum_rows")), ["_row"])
+    found = join_lookup(marked, materialize(drawn), ["_row"])
     once = first_per_group(found, ["_row"], [F.col("_drawn")])
     return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn"))).drop("_row", "_drawn", "_copy")

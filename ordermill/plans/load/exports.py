@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.exports import accepted_lines, parse_customer_lines, parse_order_lines, rejected_lines
-from ordermill.operators.joins import join_lookup
+from ordermill.operators.joins import fits_broadcast, join_lookup, spread
 from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import CUSTOMER_EXPORT, ORDER_EXPORT
 from ordermill.warehouse import Warehouse, open_warehouse
@@ -24,7 +24,9 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame, parse: Callable[
     reached = lines.select("file_name", F.col("line_id").alias("last_line_id"))
     loaded = load.before.read(f"{table}_progress", like=reached.schema)
     is_loaded = F.col("line_id") <= F.col("last_line_id")
-    parsed = parse(join_lookup(lines, loaded, ["file_name"], "left_anti", where=is_loaded))
+    new_lines = join_lookup(lines, loaded, ["file_name"], "left_anti", where=is_loaded)
+    # Lines compress so well that Spark would leave a small delivery, which is slow to parse, to one task.
+    parsed = parse(spread(new_lines) if fits_broadcast(lines) else new_lines)
 
     load.append(table, accepted_lines(parsed))
     load.append(f"{table}_rejected", rejected_lines(parsed))

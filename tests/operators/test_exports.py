@@ -52,7 +52,7 @@ def test_customer_ids_are_digits_with_or_without_quotes(spark):
 
 def test_text_members_take_strings_and_integers(spark):
     values = {r'" é\"\n"': ' é"\n', '""': "", '"true"': "true", '"{}"': "{}", "-55": "-55", "5" * 45: "5" * 45}
-    values |= dict.fromkeys(["5.0", "5e2", "true", "null", "{}", '["5"]'])
+    values |= dict.fromkeys(["5.0", "5e2", "-1.5E-30", "1e999", "false", "true", "null", "{}", '["5"]'])
     expected = {f'{{"phone": {text}, "email": "e"}}': (value, "e") for text, value in values.items()}
     assert parsed(spark, parse_customer_lines, expected, "phone", "email") == expected
 
