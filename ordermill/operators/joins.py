@@ -102,6 +102,10 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
 
 
+def _unknown_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return materialize(rows.select(known.columns).distinct().join(known, known.columns, "left_anti"))
+
+
 def unmatched_rows(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """The rows whose key is null or not in ``known``, where few are expected.
 
@@ -111,4 +115,13 @@ def unmatched_rows(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     known = known.select(key).distinct()
     if fits_broadcast(known):
         return join_lookup(rows, known, [key], "left_anti")
-    return with_keys(rows, materialize(rows.select(key).distinct().join(known, key, "left_anti")))
+    return join_lookup(rows, _unknown_keys(rows, known), [key], "left_semi", match_nulls=True)
+
+
+def mark_unmatched(rows: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """All rows, with a ``flag`` that is true for the :func:`unmatched_rows`."""
+    known = known.select(key).distinct()
+    if fits_broadcast(known):
+        return join_lookup(rows, known.withColumn(flag, F.lit(1)), [key], "left").withColumn(flag, F.isnull(flag))
+    unknown = _unknown_keys(rows, known).withColumn(flag, F.lit(1))
+    return join_lookup(rows, unknown, [key], "left", match_nulls=True).withColumn(flag, F.isnotnull(flag))

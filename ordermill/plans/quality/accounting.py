@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import real_date
 from ordermill.functions.money import exact_sum, is_positive, or_zero
 from ordermill.functions.text import USD, currency_code
-from ordermill.operators.joins import join_one_to_one, unmatched_rows, with_keys
+from ordermill.operators.joins import join_one_to_one, mark_unmatched, with_keys
 from ordermill.operators.orders import applicable_rate, clean_orders, explain_conversion, filter_invalid_orders
 from ordermill.operators.rates import RATE_KEY, keyed_orders, keyed_rates
 from ordermill.operators.sampling import stratified_sample
@@ -27,9 +27,13 @@ def _total_if(condition: Column, measure: str) -> Column:
 def _daily_faults(customers: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per ``order_day``: the orders, each of the ``FAULTS``, and the ``fact_rows`` that cleaning would give."""
     per_rate_key = (
-        keyed_orders(orders)
+        mark_unmatched(keyed_orders(orders), customers, "customer_id", "_orphan")
         .groupBy(RATE_KEY)
-        .agg(F.count("*").alias("orders"), F.count_if(is_positive("total_amount")).alias("valid"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_positive("total_amount")).alias("valid"),
+            F.count_if("_orphan").alias("orphans"),
+        )
     )
     quoted = (
         keyed_rates(rates)
@@ -37,19 +41,18 @@ def _daily_faults(customers: DataFrame, orders: DataFrame, rates: DataFrame) ->
         .agg(F.count("*").alias("quotes"), F.count(applicable_rate()).alias("rates"))
     )
     code = F.col("currency_code")
-    days = (
+    return (
         per_rate_key.join(quoted, RATE_KEY, "left")
         .groupBy(real_date("rate_date").alias("order_day"))
         .agg(
             F.sum("orders").alias("num_orders"),
             F.sum(F.col("orders") - F.col("valid")).alias("invalid_amounts"),
             _total_if(code.isNull(), "orders").alias("missing_currency"),
+            F.sum("orphans").alias("orphans"),
             _total_if((code != USD) & (or_zero("rates") == 0), "orders").alias("unrated"),
             F.sum(F.col("valid") * F.coalesce("quotes", F.lit(1))).alias("fact_rows"),
         )
     )
-    orphans = unmatched_rows(orders, customers, "customer_id").groupBy(real_date("order_date").alias("order_day"))
-    return join_one_to_one(days, orphans.count(), ["order_day"], "left").withColumn("orphans", or_zero("count"))
 
 
 def quality_gated_load(

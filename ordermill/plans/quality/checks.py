@@ -1,54 +1,50 @@
-"""Eleven checks of the uncleaned tables, and the job that runs them all.
-
-The checks see the data as the source database does. Text is compared raw, and only plain spaces
-count as blank, so they report some rows that cleaning repairs and miss some that it drops.
-"""
+"""Eleven checks of the uncleaned tables, and the job that runs them all."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.functions.money import is_number
-from ordermill.functions.text import USD, is_null_or_spaces
-from ordermill.operators.customers import source_order
-from ordermill.operators.joins import join_lookup, unmatched_rows
+from ordermill.functions.text import is_null_or_spaces
+from ordermill.operators import quality
+from ordermill.operators.joins import unmatched_rows
 from ordermill.operators.tables import table_sizes
 from ordermill.sources.raw import read_table
+from ordermill.sources.schemas import EXTRACT
 from ordermill.warehouse import open_warehouse
 
 
-def _repeated_ids(customers: DataFrame) -> DataFrame:
-    return customers.groupBy("customer_id").agg(F.count("*").alias("num_records")).where(F.col("num_records") > 1)
+def data_quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Run all checks, store the findings of each as a table of its name, and count them.
+
+    Findings never fail the job. All tables are published together, so they describe the same run.
+    """
+    findings = quality.all_findings(*(read_table(spark, source, table) for table in EXTRACT))
+    return table_sizes(open_warehouse(spark, target).publish_all(findings), "check_name", "result_rows")
 
 
 def dq_duplicate_customer_ids(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of each customer id that has more than one; rows without an id count together."""
-    return _repeated_ids(read_table(spark, source, "raw_customers"))
+    return quality.repeated_ids(read_table(spark, source, "raw_customers"))
 
 
 def dq_duplicate_customer_rows(spark: SparkSession, source: str) -> DataFrame:
     """Show all rows of the customers that have more than one, by id and then sign-up date."""
-    customers = read_table(spark, source, "raw_customers")
-    repeated = join_lookup(customers, _repeated_ids(customers), ["customer_id"], "left_semi")
-    # The last sort key lets the sort split an account that is rewritten very often.
-    return repeated.orderBy("customer_id", "signup_date", source_order(customers))
+    return quality.rows_of_repeated_ids(read_table(spark, source, "raw_customers"))
 
 
 def dq_missing_emails(spark: SparkSession, source: str) -> DataFrame:
     """List the customer rows without an email address."""
-    return read_table(spark, source, "raw_customers").where(is_null_or_spaces("email"))
+    return quality.missing_emails(read_table(spark, source, "raw_customers"))
 
 
 def dq_bad_phones(spark: SparkSession, source: str) -> DataFrame:
     """List the customer rows whose phone is missing or contains an ASCII letter."""
-    is_bad = is_null_or_spaces("phone") | F.col("phone").rlike("[A-Za-z]")
-    return read_table(spark, source, "raw_customers").where(is_bad).select("customer_id", "full_name", "phone")
+    return quality.bad_phones(read_table(spark, source, "raw_customers"))
 
 
 def dq_nonpositive_amounts(spark: SparkSession, source: str) -> DataFrame:
     """List the orders whose amount is zero or negative."""
-    return read_table(spark, source, "raw_orders").where(F.col("total_amount") <= 0)
+    return read_table(spark, source, "raw_orders").where(quality.has_nonpositive_amount())
 
 
 def dq_missing_currency(spark: SparkSession, source: str) -> DataFrame:
@@ -69,51 +65,14 @@ def dq_orphan_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_unrated_orders(spark: SparkSession, source: str) -> DataFrame:
     """List the orders in another currency than ``USD`` that find no rate, or a quote without a number."""
-    orders = read_table(spark, source, "raw_orders").select("order_id", "order_date", "currency", "total_amount")
-    rates = read_table(spark, source, "exchange_rates")
-    rates = rates.select("currency", F.col("rate_date").alias("order_date"), "rate_to_usd")
-    matched = join_lookup(orders.where(F.col("currency") != USD), rates, ["currency", "order_date"], "left")
-    return matched.where(~is_number("rate_to_usd")).drop("rate_to_usd")
+    return quality.unrated_orders(read_table(spark, source, "raw_orders"), read_table(spark, source, "exchange_rates"))
 
 
 def dq_status_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the orders per spelling of the status, most frequent first."""
-    counts = read_table(spark, source, "raw_orders").groupBy("status").agg(F.count("*").alias("num_orders"))
-    return counts.orderBy(F.desc("num_orders"), "status")
+    return quality.status_counts(read_table(spark, source, "raw_orders"))
 
 
 def dq_rate_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Show the first and last date, as text, and the number of quotes for each spelling of a currency."""
-    return (
-        read_table(spark, source, "exchange_rates")
-        .groupBy("currency")
-        .agg(
-            F.min("rate_date").alias("earliest_rate_date"),
-            F.max("rate_date").alias("latest_rate_date"),
-            F.count("*").alias("num_days"),
-        )
-    )
-
-
-CHECKS = (
-    dq_duplicate_customer_ids,
-    dq_duplicate_customer_rows,
-    dq_missing_emails,
-    dq_bad_phones,
-    dq_nonpositive_amounts,
-    dq_missing_currency,
-    dq_missing_order_dates,
-    dq_orphan_orders,
-    dq_unrated_orders,
-    dq_status_counts,
-    dq_rate_coverage,
-)
-
-
-def data_quality_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Run all checks, store the findings of each as a table of its name, and count them.
-
-    Findings never fail the job. All tables are published together, so they describe the same run.
-    """
-    findings = {check.__name__: check(spark, source) for check in CHECKS}
-    return table_sizes(open_warehouse(spark, target).publish_all(findings), "check_name", "result_rows")
+    return quality.rate_coverage(read_table(spark, source, "exchange_rates"))

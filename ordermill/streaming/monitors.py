@@ -9,6 +9,7 @@ from ordermill.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_ho
 from ordermill.functions.money import exact_sum, ratio
 from ordermill.functions.text import currency_code_or_usd, is_null_or_spaces, status_code
 from ordermill.operators.orders import filter_invalid_orders, status_transitions
+from ordermill.operators.quality import has_nonpositive_amount
 from ordermill.plans.upkeep.merging import add_to_totals
 from ordermill.sources.feeds import read_feed
 from ordermill.streaming.runner import CATCH_UP, StreamOptions, first_deliveries, run_stream
@@ -30,7 +31,7 @@ def stream_hourly_quality(
     delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
     flags = {
         "num_messages": F.lit(True),
-        "nonpositive_amounts": F.col("total_amount") <= 0,
+        "nonpositive_amounts": has_nonpositive_amount(),
         "missing_currency": is_null_or_spaces("currency"),
         "missing_date": is_null_or_spaces("order_date"),
         "late_messages": delay > MICROS_PER_HOUR,

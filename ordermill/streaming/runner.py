@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.copies import without_nearby_copies
+from ordermill.sources import files
 from ordermill.sources.scratch import materialized
 from ordermill.warehouse import Load, Snapshot, Warehouse
 
@@ -79,7 +80,9 @@ def run_stream(
     The batch's number is published with its writes. After a stop Spark resumes from the checkpoint,
     which lies in the warehouse, and repeats the last batch; if that was published, it is skipped.
     """
-    record = f"stream:{name}"
+    record, checkpoint = f"stream:{name}", f"{warehouse.root}/_checkpoints/{name}"
+    if record in warehouse.snapshot().applied and not files.exists(warehouse.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which messages {name} has already applied")
 
     def handle(batch: DataFrame, number: int) -> None:
         # Spark computes the batch once here, even one to be skipped, because that is what saves its state.
@@ -95,7 +98,7 @@ def run_stream(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
     with _state_on_disk(warehouse.spark):
-        query = writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{name}")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -4,7 +4,6 @@ import pytest
 
 from ordermill.plans import load, quality, reports, upkeep
 from ordermill.plans.access import publish_to_catalog, register_views
-from ordermill.plans.quality.checks import CHECKS
 from ordermill.sources.raw import read_table
 from ordermill.warehouse import Warehouse
 from tests.shop import HEADER, odd_tables
@@ -21,7 +20,7 @@ def test_valid_and_quarantined_orders_are_the_source_also_after_a_rerun(spark, o
 def test_the_quality_report_stores_every_checks_findings(spark, odd_source, target):
     quality.data_quality_report(spark, odd_source, target)
     names = register_views(spark, target)
-    assert names == sorted(check.__name__ for check in CHECKS)
+    assert names == sorted(job for job in quality.__all__ if job.startswith("dq_"))
     for name in names:
         assert_matches_sql(spark.table(name), sql_of(name), odd_source)
 

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill import streaming
 from ordermill.streaming.exports import LANDED_ORDERS, LANDED_REJECTS
+from ordermill.streaming.orders import ORDER_LOG
 from ordermill.streaming.runner import StreamOptions
 from ordermill.warehouse import Load, Warehouse
 from tests.shop import HEADER, customer, message, odd_tables, order, rate
@@ -53,6 +54,14 @@ def test_disorder_repeats_and_crashes_change_nothing(spark, shop, target, monkey
     assert_matches_sql(job(spark, shop.source, target, FILE_BY_FILE), sql_of(name), shop.source)
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, shop, target):
+    load = Warehouse(spark, target).begin()
+    load.record(f"stream:{ORDER_LOG}", 3)
+    load.commit()
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        streaming.stream_clean_orders(spark, shop.source, target)
+
+
 def test_orders_keep_waiting_between_scheduled_runs(spark, shop, target):
     def alerts(**deliveries):
         found = streaming.stream_orphan_alerts(spark, shop.add(**deliveries).source, target, input_ends=False)
