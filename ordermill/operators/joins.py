@@ -81,15 +81,18 @@ def join_lookup(
     """An inner, left, semi or anti join on equally named keys that never sends a hot key to one task.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast, and the rows are
-    not shuffled. If both sides are beyond it, one extra pass over the keys finds the hot ones, and
-    they are salted. The lookup should have few rows per key. ``where`` is a further join condition.
-    The result has the columns of ``rows`` in their order, then the other columns of the lookup.
+    not shuffled. If only the rows are within it, their keys first cut down the lookup. Otherwise one
+    extra pass over the keys finds the hot ones, and they are salted.
+
+    The lookup should have few rows per key. ``where`` is a further join condition. The result has
+    the columns of ``rows`` in their order, then the other columns of the lookup.
     """
-    keys = list(keys)
-    if not (fits_broadcast(lookup) or fits_broadcast(rows)):
-        rows, lookup = _salted(rows, lookup, keys)
-        keys.append(_SALT)
-    return _join(rows, lookup, keys, how, match_nulls, where).drop(_SALT)
+    if fits_broadcast(lookup):
+        return _join(rows, lookup, keys, how, match_nulls, where)
+    if fits_broadcast(rows):
+        needed = _join(lookup, rows.select(*keys).distinct(), keys, "left_semi", match_nulls)
+        return _join(rows, needed, keys, how, match_nulls, where)
+    return _join(*_salted(rows, lookup, keys), [*keys, _SALT], how, match_nulls, where).drop(_SALT)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from ordermill.operators.changes import BATCH, DELETED, running_totals, winning_
 from ordermill.operators.customers import clean_contacts, latest_signup_first
 from ordermill.operators.orders import clean_orders
 from ordermill.operators.tables import stack
+from ordermill.sources.scratch import materialize
 from ordermill.warehouse import Load, Snapshot
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ class PendingDays:
         for day, table, count in sorted(counts):
             if day <= (through or day) and load.before.applied.get(f"{table}/{day}") != count:
                 self._records.setdefault(day, {})[f"{table}/{day}"] = count
+        self._covers_all = sum(map(len, self._records.values())) == len(counts)
 
     def __bool__(self) -> bool:
         return bool(self._records)
@@ -42,7 +44,12 @@ class PendingDays:
     def messages(self, table: str) -> DataFrame:
         """The messages of the pending days for a table, each with its batch."""
         position = F.array_position(F.lit(list(self._records)), utc_day("received_at"))
-        return self._feeds[table].where(position > 0).withColumn(BATCH, position + self._load.before.version)
+        messages = self._feeds[table].withColumn(BATCH, position + self._load.before.version)
+        if self._covers_all:
+            return messages
+        # The range lets the scan skip older files, and only once stored do the few messages count as small.
+        start = datetime.combine(min(self._records), time(), timezone.utc)
+        return materialize(messages.where((F.col("received_at") >= start) & (position > 0)))
 
     def commit(self) -> Snapshot:
         """Publish the days one by one. After a stop, the next run starts with the first day not yet published."""

@@ -1,10 +1,13 @@
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import fits_broadcast, frequent_values, join_lookup, unmatched_rows
-from tests.support import bag
+from tests.support import bag, plan_of
 
 ROWS = 24_000
+KINDS = list(itertools.product(["inner", "left", "left_semi", "left_anti"], [False, True]))
 
 
 @pytest.fixture
@@ -20,13 +23,23 @@ def lookup(spark):
     return spark.range(4000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") * 2).alias("value"))
 
 
-@pytest.mark.parametrize("match_nulls", [False, True])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how, match_nulls):
+def assert_equals_plain_join(rows, lookup, how, match_nulls):
     lookup = lookup.union(lookup.where("key = 7"))
     condition = F.col("key").eqNullSafe(F.col("other")) if match_nulls else F.col("key") == F.col("other")
-    plain = skewed.join(lookup.toDF("other", "value"), condition, how).drop("other")
-    assert bag(join_lookup(skewed, lookup, ["key"], how, match_nulls=match_nulls)) == bag(plain)
+    plain = rows.join(lookup.toDF("other", "value"), condition, how).drop("other")
+    assert bag(join_lookup(rows, lookup, ["key"], how, match_nulls=match_nulls)) == bag(plain)
+
+
+@pytest.mark.parametrize(("how", "match_nulls"), KINDS)
+def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how, match_nulls):
+    assert_equals_plain_join(skewed, lookup, how, match_nulls)
+
+
+@pytest.mark.parametrize(("how", "match_nulls"), KINDS)
+def test_few_rows_cut_down_a_large_lookup(spark, skewed, lookup, capsys, how, match_nulls):
+    large = lookup.union(spark.range(10_000, 1_000_000).select("id", "id"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(join_lookup(skewed, large, ["key"], how), capsys)
+    assert_equals_plain_join(skewed, large, how, match_nulls)
 
 
 def test_hot_and_null_keys_are_spread_over_tasks(no_broadcast, fixed_partitions, skewed, lookup):
