@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.exports import accepted_lines, parse_customer_lines, parse_order_lines, rejected_lines
-from ordermill.operators.joins import fits_broadcast, join_lookup, spread
+from ordermill.operators.joins import fits_broadcast, join_lookup
 from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import CUSTOMER_EXPORT, ORDER_EXPORT
 from ordermill.warehouse import Warehouse, open_warehouse
 
+# Lines compress so well that Spark would leave a small delivery, which is slow to parse, to one task.
+SMALL_DELIVERY_TASKS = 8
+
 
 def _ingest(warehouse: Warehouse, table: str, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append the lines that are not loaded yet, and return all accepted and rejected lines so far.
@@ -25,8 +28,7 @@ def _ingest(warehouse: Warehouse, table: str, lines: DataFrame, parse: Callable[
     loaded = load.before.read(f"{table}_progress", like=reached.schema)
     is_loaded = F.col("line_id") <= F.col("last_line_id")
     new_lines = join_lookup(lines, loaded, ["file_name"], "left_anti", where=is_loaded)
-    # Lines compress so well that Spark would leave a small delivery, which is slow to parse, to one task.
-    parsed = parse(spread(new_lines) if fits_broadcast(lines) else new_lines)
+    parsed = parse(new_lines.repartition(SMALL_DELIVERY_TASKS) if fits_broadcast(lines) else new_lines)
 
     load.append(table, accepted_lines(parsed))
     load.append(f"{table}_rejected", rejected_lines(parsed))

@@ -17,7 +17,7 @@ from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
 from ordermill.sources.literals import small_table
 from ordermill.sources.raw import is_read_failure, read_table, retry_reads
 from ordermill.sources.schemas import EXTRACT
-from ordermill.sources.scratch import new_folder
+from ordermill.sources.scratch import new_folder, temporary_folder
 from ordermill.warehouse import CsvWarehouse, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -164,4 +164,5 @@ def etl_csv_fallback(spark: SparkSession, source: str, fallback: str | None = No
     This proves ahead of time that the fallback location is writable and that no value is lost in
     CSV. The column ``output`` names each row's output.
     """
-    return stack(run_refresh(spark, source, UNREACHABLE_TARGET, fallback).tables, "output")
+    refresh = run_refresh(spark, source, UNREACHABLE_TARGET, fallback or temporary_folder(spark).path)
+    return stack(refresh.tables, "output")

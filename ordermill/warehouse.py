@@ -49,6 +49,7 @@ class Table:
     replaced_in: int
     changed_in: int = 0
     folders: list[str] = field(default_factory=list)
+    partitioned_by: str | None = None
     key: list[str] = field(default_factory=list)
     change_schema: dict | None = None
     # A folder of changes may hold several batches; it counts up to the version noted for it.
@@ -172,12 +173,14 @@ class Load:
 
         A replaced value that has no rows any more disappears from the table.
         """
+        if only is not None and self._tables[name].partitioned_by != column:
+            raise ValueError(f"Table {name} is not stored by {column}")
         # The folders are named after a copy of the column, so that the files keep the column itself.
         label = f"by_{column}"
         folder = self._write(name, rows.withColumn(label, F.col(column)).hint("rebalance", F.col(label)), label)
         new = [f"{folder}/{child}" for child in files.children(self.warehouse.spark, f"{self.warehouse.root}/{folder}")]
         if only is None:
-            self._tables[name] = Table(rows.schema.jsonValue(), self.next_version)
+            self._tables[name] = Table(rows.schema.jsonValue(), self.next_version, partitioned_by=column)
         table = self._tables[name]
         table.folders = [old for old in table.folders if old.rpartition("=")[2] not in only] + new
 
@@ -214,6 +217,8 @@ class Load:
     def compact(self, name: str) -> None:
         """Rewrite a table that this load has not touched as one folder, with its changes folded in."""
         table, rows = self._tables[name], self.before.read(name, with_deleted=True)
+        if table.partitioned_by:
+            raise ValueError(f"Table {name} must keep one folder per {table.partitioned_by}")
         table.schema, table.folders, table.changes = rows.schema.jsonValue(), [self._write(name, rows)], {}
         self._changed.discard(name)
 

@@ -45,6 +45,7 @@ def crash_in_batch(patch, number, published):
 @pytest.mark.parametrize("name", [name for name in streaming.__all__ if sql_of(name)])
 def test_disorder_repeats_and_crashes_change_nothing(spark, shop, target, monkeypatch, name):
     job, tables = getattr(streaming, name), odd_tables(seed=3)
+    monkeypatch.setattr("ordermill.warehouse.MAX_FOLDERS", 2)
     shop.add(**tables | {feed: tables[feed][::2] for feed in FEEDS})
     shop.add(**{feed: tables[feed][1::2] for feed in FEEDS})
     for number, published in [(1, True), (2, False)]:

@@ -91,6 +91,16 @@ def test_replacing_some_partitions_leaves_the_files_of_the_others(spark, warehou
     assert len(before & set(after.inputFiles())) == 1
 
 
+def test_partitions_are_neither_assumed_nor_flattened(warehouse):
+    load = warehouse.begin()
+    with pytest.raises(ValueError, match="not stored by value"):
+        load.replace_partitions("things", warehouse.read("things"), "value", only=["a"])
+    load.replace_partitions("things", warehouse.read("things"), "value")
+    load.commit()
+    with pytest.raises(ValueError, match="one folder per value"):
+        warehouse.begin().compact("things")
+
+
 def test_old_and_abandoned_folders_are_reported_but_not_removed(spark, warehouse):
     warehouse.begin().replace("things", spark.range(1))
     warehouse.publish("things", spark.range(2))
