@@ -6,6 +6,7 @@ import itertools
 import logging
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,10 @@ from ordermill.sources.literals import inline_numbers
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 60
-# The fit ends when a further step promises less than this share of the log-likelihood.
+# The fit ends when a further step promises less than this share of the log-likelihood, or a gain so
+# small that no data could tell the two models apart.
 TOLERANCE = 1e-8
+MIN_GAIN = 1e-3
 
 # The search moves in the logarithms of the parameters: at most this far from 0, and this far per step.
 _BOUND = 14.0
@@ -34,7 +37,13 @@ def log_gamma(value: Column | str) -> Column:
     return series + math.log(2 * math.pi) / 2 - F.log(math.prod((x + step for step in range(1, 6)), start=x))
 
 
-def _derivatives(totals_at: Callable[[np.ndarray], np.ndarray], at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+class _Derivatives(NamedTuple):
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+
+def _derivatives(totals_at: Callable[[np.ndarray], np.ndarray], at: np.ndarray) -> _Derivatives:
     """Value, gradient and Hessian by finite differences, from one evaluation at all points needed."""
     size = len(at)
     probes, pairs = np.eye(size) * _PROBE, list(itertools.combinations(range(size), 2))
@@ -43,7 +52,15 @@ def _derivatives(totals_at: Callable[[np.ndarray], np.ndarray], at: np.ndarray)
     hessian = np.diag(up + down - 2 * value)
     for (i, j), total in zip(pairs, both, strict=True):
         hessian[i, j] = hessian[j, i] = total - up[i] - up[j] + value
-    return value, (up - down) / (2 * _PROBE), hessian / _PROBE**2
+    return _Derivatives(value, (up - down) / (2 * _PROBE), hessian / _PROBE**2)
+
+
+def _uphill_step(at: np.ndarray, surface: _Derivatives) -> np.ndarray:
+    """Newton's step. Taking every curvature as downward makes it climb even where the surface is not concave."""
+    curvatures, axes = np.linalg.eigh(surface.hessian)
+    slopes = axes.T @ surface.gradient
+    step = axes @ (slopes / np.maximum(np.abs(curvatures), np.abs(slopes) / _LONGEST_STEP + 1e-12))
+    return np.clip(at + step, -_BOUND, _BOUND) - at
 
 
 def maximize(rows: DataFrame, log_likelihood: Callable[..., Column], start: Sequence[float]) -> list[float]:
@@ -62,20 +79,18 @@ def maximize(rows: DataFrame, log_likelihood: Callable[..., Column], start: Sequ
         sums = rows.select("*", candidates).groupBy("point").agg(total).collect()
         return np.array([value for _, value in sorted(sums)])
 
-    best, best_value, step = np.log(start), -math.inf, np.zeros(len(start))
+    best = np.log(start)
+    here = _derivatives(totals_at, best)
+    step = _uphill_step(best, here)
     for _ in range(MAX_PASSES):
-        value, gradient, hessian = _derivatives(totals_at, best + step)
-        if not value >= best_value:
-            step /= 4
-            continue
-        best, best_value = best + step, value
-        # Taking every curvature as downward makes the step climb even where the surface is not concave.
-        curvatures, axes = np.linalg.eigh(hessian)
-        slopes = axes.T @ gradient
-        step = axes @ (slopes / np.maximum(np.abs(curvatures), np.abs(slopes) / _LONGEST_STEP + 1e-12))
-        step = np.clip(best + step, -_BOUND, _BOUND) - best
-        if gradient @ step <= TOLERANCE * max(abs(value), 1000):
+        if here.gradient @ step <= max(TOLERANCE * abs(here.value), MIN_GAIN):
             break
+        there = _derivatives(totals_at, best + step)
+        if there.value > here.value:
+            best, here = best + step, there
+            step = _uphill_step(best, here)
+        else:
+            step /= 4
     else:
         log.warning("The fit was still improving after %d passes", MAX_PASSES)
     return np.exp(best).tolist()

@@ -44,6 +44,19 @@ def _corrections(rates: DataFrame, reported: DataFrame, feed: DataFrame) -> Data
     return pending.join(old, RATE_KEY, "left").fillna({"copies": 1})
 
 
+def _figures(facts: DataFrame, prefix: str) -> DataFrame:
+    usd = cents(exact_sum("usd_amount"))
+    return facts.groupBy(RATE_KEY).agg(F.count("*").alias(f"{prefix}_rows"), usd.alias(f"{prefix}_usd"))
+
+
+def _updated_report(reported: DataFrame, corrections: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """A key that is corrected again keeps its first old figures, so the report always compares with the extract."""
+    first_figures = _figures(old, "old").join(reported, RATE_KEY, "left_anti")
+    first_figures = first_figures.unionByName(reported.select(first_figures.columns))
+    moves = corrections.join(first_figures, RATE_KEY, "left").join(_figures(new, "new"), RATE_KEY, "left")
+    return reported.join(corrections, RATE_KEY, "left_anti").unionByName(moves.select(reported.columns).fillna(0))
+
+
 def _restate(load: Load, corrections: DataFrame) -> None:
     # The facts are kept current by order id, so all rows of an affected id are written again.
     facts = keyed_orders(load.before.read(FCT_ORDERS))
@@ -52,21 +65,10 @@ def _restate(load: Load, corrections: DataFrame) -> None:
     old = rows.where(F.isnotnull("new_rate"))
     new = thin_out_copies(old.withColumn("usd_amount", to_usd("total_amount", "new_rate")), "copies")
     restated = rows.where(F.isnull("new_rate")).unionByName(new).drop(*corrections.columns)
-    restated = load.upsert(FCT_ORDERS, load.as_next_batch(restated), ["order_id"])
-    load.upsert(CURRENT_RATES, load.as_next_batch(keyed_rates(as_rate_rows(corrections))), RATE_KEY)
-
-    def totals(of: DataFrame, prefix: str) -> DataFrame:
-        usd = cents(exact_sum("usd_amount"))
-        return of.groupBy(RATE_KEY).agg(F.count("*").alias(f"{prefix}_rows"), usd.alias(f"{prefix}_usd"))
 
-    # A key that is corrected again keeps its first figures, so the report always compares with the extract.
-    reported = load.before.read(RESTATEMENTS)
-    first_figures = totals(old, "old").join(reported, RATE_KEY, "left_anti")
-    first_figures = first_figures.unionByName(reported.select(first_figures.columns))
-    new_figures = totals(keyed_orders(restated), "new")
-    moves = corrections.join(first_figures, RATE_KEY, "left").join(new_figures, RATE_KEY, "left")
-    unmoved = reported.join(corrections, RATE_KEY, "left_anti")
-    load.replace(RESTATEMENTS, unmoved.unionByName(moves.select(reported.columns).fillna(0)))
+    restated = keyed_orders(load.upsert(FCT_ORDERS, load.as_next_batch(restated), ["order_id"]))
+    load.upsert(CURRENT_RATES, load.as_next_batch(keyed_rates(as_rate_rows(corrections))), RATE_KEY)
+    load.replace(RESTATEMENTS, _updated_report(load.before.read(RESTATEMENTS), corrections, old, restated))
 
 
 def restate_orders_for_new_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
