@@ -62,12 +62,17 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_file`, for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = _open(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

@@ -6,13 +6,19 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources import files
 
 SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_open_folders: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("open_folders", default=None)
 
 
 @functools.cache
@@ -36,26 +42,75 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> files.TemporaryFolder:
-    """A new folder within the shared one that goes away with the application."""
-    return files.TemporaryFolder(spark, shared_folder(spark))
+    """A new folder within the shared one that goes away with the enclosing :class:`Workspace` or the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (open_folders := _open_folders.get()) is not None:
+        open_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the writes in this block at once, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: files.TemporaryFolder) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    with discarding_shuffles(rows.sparkSession):
+        rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from the shared folder.
 
     This cuts the lineage in a way that survives the loss of any executor. Unlike an RDD checkpoint
-    it keeps column pruning, and it tells Spark the true size of the rows for planning joins.
+    it keeps column pruning, and it tells Spark the true size of the rows for planning joins. The
+    files last until the enclosing :class:`Workspace` ends, or else until the application does.
     """
+    if rows in _folders:
+        return rows
     return _write_and_read(rows.sparkSession, rows, temporary_folder(rows.sparkSession))
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for rows that are needed only within a block and read with ``spark``."""
-    with closing(temporary_folder(spark)) as folder:
-        yield _write_and_read(spark, rows, folder)
+    """A :class:`Workspace` that starts with these rows stored, and read with ``spark``."""
+    with Workspace():
+        yield _write_and_read(spark, rows, temporary_folder(spark))
+
+
+class Workspace:
+    """A block at whose end the intermediate results that it stored are removed, except those it keeps."""
+
+    def __enter__(self) -> Workspace:
+        self._outer, self._own = _open_folders.get(), []
+        self._token = _open_folders.set(self._own)
+        return self
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store rows that outlast this block."""
+        stored = materialize(rows)
+        if (folder := _folders[stored]) in self._own:
+            self._own.remove(folder)
+            if self._outer is not None:
+                self._outer.append(folder)
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove now what this block has stored for these rows."""
+        if (folder := _folders.get(stored)) in self._own:
+            self._own.remove(folder)
+            folder.close()
+
+    def __exit__(self, *error: object) -> None:
+        _open_folders.reset(self._token)
+        for folder in self._own:
+            folder.close()
