@@ -7,7 +7,6 @@ chain, the links never grow in number, and no node's neighbours are gathered in
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import join_lookup
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import Workspace, materialize
 
-# A task shortens the chains within this many Arrow batches at a time, by default a million links.
-BATCHES_PER_SHORTCUT = 100
+# A task shortens the chains within about this many links at a time.
+LINKS_PER_SHORTCUT = 1_000_000
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
@@ -41,9 +40,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _shortcut(links: DataFrame) -> DataFrame:
     """Turn the links that happen to lie together into stars. This saves passes and needs no shuffle."""
+    most = LINKS_PER_SHORTCUT
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, BATCHES_PER_SHORTCUT)):
+        for first in batches:
+            chunk = [first]
+            while sum(map(len, chunk)) < most and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
             table = pa.Table.from_batches(chunk)
             nodes, ends = np.unique(np.concatenate([table["high"], table["low"]]), return_inverse=True)
             ends, root = ends.reshape(2, -1), np.arange(len(nodes))
@@ -67,10 +70,16 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for a table of two integer columns; a component is named after its smallest node.
 
-    That smallest node itself gets no row.
+    That smallest node itself gets no row. Only the current pass and its input are kept on disk.
     """
-    links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = materialize(_shortcut(links.select(F.col("high").cast("long"), F.col("low").cast("long"))))
-    while not _are_stars(links):
-        links = materialize(_shortcut(_small_star(materialize(_large_star(links)))))
-    return links.toDF("node", "component")
+    ends = [F.col(name).cast("long") for name in edges.columns]
+    with Workspace() as workspace:
+        given = materialize(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+        links = materialize(_shortcut(given.coalesce(1 + given.count() // LINKS_PER_SHORTCUT)))
+        workspace.release(given)
+        while not _are_stars(links):
+            with Workspace() as one_pass:
+                moved = one_pass.keep(_shortcut(_small_star(materialize(_large_star(links)))))
+            workspace.release(links)
+            links = moved
+        return workspace.keep(links).toDF("node", "component")

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.sources.scratch import materialize
 
-# A key is hot if it holds this share of the rows, so there are at most 1000 hot keys.
-HOT_SHARE = 0.001
-MIN_SALTS = 64
-
-_SALT = "_salt"
+# No task merges more sketches than this, which is about 70 MB.
+SKETCHES_PER_TASK = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -35,27 +32,31 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """(value, rows, all_rows) for the values that hold about ``share`` of the rows or more.
 
-    One pass fills a frequent-items sketch per partition, so no value is shuffled. A count is off by
-    less than a quarter of ``share``, as a part of all rows. Nulls are not counted.
+    One pass fills a frequent-items sketch per partition, so no value is shuffled, and the sketches
+    are merged as a tree. A count is off by less than a quarter of ``share``, as a part of all rows.
+    Nulls are not counted.
     """
     most = int(2 / share)
-    sketch = F.call_function("approx_top_k", F.col("value"), F.lit(most), F.lit(10 * most))
-    found = rows.select(value.alias("value")).dropna().agg(sketch.alias("top"), F.count("*").alias("all_rows"))
-    counts = found.select(F.inline("top").alias("value", "rows"), "all_rows")
+    tracked = F.lit(10 * most)
+    values = rows.select(value.alias("value")).dropna().withColumn("part", F.spark_partition_id())
+    filled = F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch")
+    sketches = materialize(values.groupBy("part").agg(filled, F.count("*").alias("all_rows")))
+
+    last_part = sketches.agg(F.max("part")).first()[0]
+    while last_part:
+        last_part //= SKETCHES_PER_TASK
+        sketches = sketches.groupBy(F.floor(F.col("part") / SKETCHES_PER_TASK).alias("part")).agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.sum("all_rows").alias("all_rows"),
+        )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    counts = sketches.select(F.inline(top).alias("value", "rows"), "all_rows")
     return counts.where(F.col("rows") >= share * F.col("all_rows"))
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread the rows of each hot key over many salts, and repeat its lookup rows for every salt."""
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = [found.value for found in frequent_values(rows, key_hash, HOT_SHARE).collect()]
-    is_hot = key_hash.isin(hot)
-    salts = max(MIN_SALTS, shuffle_partitions(rows))
-    # The input partition is the salt: it separates even identical rows, and a retried task finds it again.
-    return (
-        rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
-        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
-    )
+def split_hot_keys(rows: DataFrame) -> None:
+    """Have the rows' session split the oversized partitions of a join even where that costs another shuffle."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
 def _join(
@@ -81,8 +82,10 @@ def join_lookup(
     """An inner, left, semi or anti join on equally named keys that never sends a hot key to one task.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast, and the rows are
-    not shuffled. If only the rows are within it, their keys first cut down the lookup. Otherwise one
-    extra pass over the keys finds the hot ones, and they are salted.
+    not shuffled. If only the rows are within it, their keys first cut down the lookup. Any other
+    lookup is stored first. That shows its true size, which may allow a broadcast after all. It also
+    makes both sides plain shuffles, whose hot partitions adaptive execution splits among many tasks.
+    The rows are never computed ahead of the join.
 
     The lookup should have few rows per key. ``where`` is a further join condition. The result has
     the columns of ``rows`` in their order, then the other columns of the lookup.
@@ -92,7 +95,8 @@ def join_lookup(
     if fits_broadcast(rows):
         needed = _join(lookup, rows.select(*keys).distinct(), keys, "left_semi", match_nulls)
         return _join(rows, needed, keys, how, match_nulls, where)
-    return _join(*_salted(rows, lookup, keys), [*keys, _SALT], how, match_nulls, where).drop(_SALT)
+    split_hot_keys(rows)
+    return _join(rows, materialize(lookup), keys, how, match_nulls, where)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
