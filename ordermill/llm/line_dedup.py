@@ -61,7 +61,8 @@ class LineRuns:
 
     def _read(self, runs: list[str]) -> DataFrame:
         frames = (read_bucketed(self.spark, f"{self.folder}/{run}", _RUN, "key", self._buckets) for run in runs)
-        return reduce(DataFrame.union, frames)
+        # Spark 4.1 plans a union of bare scans as if their buckets were paired, but pairs them only after a filter.
+        return reduce(DataFrame.union, (frame.where(F.isnotnull("key")) for frame in frames))
 
     def _write(self, holders: DataFrame) -> str:
         largest = top_per_group(holders.distinct(), ["key"], [F.desc("doc_id")], self.rule.min_documents, "rank")
