@@ -54,17 +54,13 @@ class _Piece(NamedTuple):
     loss_tokens: int
 
 
-def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """Group the rows of ``demands``, each within ``capacity``, into bins. Ties go to the earlier row.
-
-    A dimension weighs as much as the items demand of it on average, so the scarce one decides.
-    """
-    if (demands > capacity).any():
-        raise ValueError("An item exceeds the capacity")
-    shares = demands / capacity
-    weighted = shares * shares.sum(axis=0) / capacity
-    waiting, bins = np.ones(len(demands), np.bool_), []
+def _fill_bins(demands: np.ndarray, capacity: np.ndarray, by_direction: bool) -> list[list[int]]:
+    shares, waiting, bins = demands / capacity, np.ones(len(demands), np.bool_), []
     while waiting.any():
+        weights = (waiting @ shares) ** 2
+        weighted = shares * (weights / capacity)
+        if by_direction:
+            weighted /= np.sqrt(shares**2 @ weights + 1e-30)[:, None]
         room, fitting, chosen = capacity.copy(), np.flatnonzero(waiting), []
         while len(fitting):
             best = fitting[(weighted.take(fitting, axis=0) @ room).argmax()]
@@ -78,6 +74,21 @@ def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
+def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
+    """Group the rows of ``demands``, each within ``capacity``, into bins. Ties go to the earlier row.
+
+    A dimension weighs more the more of it the waiting items demand, so the scarce one decides. The
+    plain dot product takes large items first. Where several limits bind, that can leave the small ones
+    to run out of segments, so the product of directions alone is tried too, and the fewer bins win.
+    """
+    if (demands > capacity).any():
+        raise ValueError("An item exceeds the capacity")
+    by_size = _fill_bins(demands, capacity, by_direction=False)
+    if len(by_size) <= np.ceil(1.01 * (demands.sum(axis=0) / capacity).max()):
+        return by_size
+    return min(by_size, _fill_bins(demands, capacity, by_direction=True), key=len)
+
+
 def _cut(doc_id: int | None, ids: np.ndarray, bears_loss: np.ndarray, limits: Limits) -> Iterator[_Piece]:
     """An example as one piece, or as the longest pieces that the limits allow."""
     start = 0
@@ -173,8 +184,9 @@ def pack_examples(
 
     given = F.transform("turns", lambda each: turn(each["text"], each["trained"]))
     turns = F.when(F.size("turns") > 0, given).otherwise(F.array(turn(F.lit(""), F.lit(False))))
-    rows = examples.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), turns.alias("turns"))
-    return map_partitions(rows, _SEQUENCE, pack)
+    # The generator keeps Spark from evaluating the partition id of local rows while planning, as 0 for all.
+    rows = examples.select(F.col("doc_id").cast("long"), F.explode(F.array(turns)).alias("turns"))
+    return map_partitions(rows.withColumn("part", F.spark_partition_id()), _SEQUENCE, pack)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits()) -> DataFrame:
