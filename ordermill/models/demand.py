@@ -1,56 +1,86 @@
-"""Daily order counts ahead, from growth, weekday and time of year."""
+"""Daily order counts ahead, from growth, weekday and time of year.
+
+One regression serves every length of history. Each effect is held near 0 until the days speak for
+it, so a season that has been seen in part counts in part.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import or_zero, ratio
+from ordermill.functions.money import or_zero
 from ordermill.models.purchases import DAYS_PER_YEAR
-from ordermill.models.regression import fit_regression
-from ordermill.sources.literals import calendar
-
-# Older orders say little about today's shop.
-HISTORY_DAYS = 4 * 365
-# The history starts after this share of its orders, so that a stray date adds no months without sales.
-STRAY_SHARE = 0.001
-# Growth and season can be told apart only once much of the year has been seen twice.
-SEASONAL_DAYS = 550
+from ordermill.sources.literals import inline_numbers
+
 # Waves of up to this many cycles a year draw the season, enough for a peak of about a month.
-WAVES = 8
-# Each currency's level is taken from this many days before the cut-off.
+WAVES = 10
+# Each currency's level is taken from the days with trade among this many before the cut-off.
 LEVEL_DAYS = 56
+# How much a day's total varies beyond the chance of counting, as a share of it.
+DAILY_NOISE = 0.1
+MAX_PASSES = 500
+
+# The ages, in years, at which growth may change. The old ones let a stray date have a trend of its own.
+_BENDS = 2.0 ** np.arange(-0.5, 11, 0.5)
+
 
+def _effects(days: np.ndarray, cutoff: date) -> np.ndarray:
+    """A row for each day number. Each column is scaled to the likely size of its effect on the logarithm."""
+    age = (cutoff.toordinal() - days) / DAYS_PER_YEAR
+    trend = [np.full(len(days), 20.0), 0.5 * age, *(0.2 * np.maximum(age - bend, 0) for bend in _BENDS)]
+    weekdays = [days % 7 == weekday for weekday in range(7)]
+    season = [0.15 / k * wave(2 * math.pi * k * age) for k in range(1, WAVES + 1) for wave in (np.sin, np.cos)]
+    return np.column_stack([*trend, *weekdays, *season])
 
-def _features(first: date, history_days: int) -> list[Column]:
-    features = [F.weekday("order_day") == weekday for weekday in range(1, 7)]
-    if history_days >= SEASONAL_DAYS:
-        years = (F.datediff("order_day", F.lit(first)) + 30) / DAYS_PER_YEAR
-        features += [F.log(years), years]
-        features += [wave(years * (2 * math.pi * k)) for k in range(1, WAVES + 1) for wave in (F.sin, F.cos)]
-    return features
+
+def trading_days(totals: Mapping[date, int], cutoff: date) -> np.ndarray:
+    """The numbers of the days with orders and of the six after each. A longer silence is no evidence of demand."""
+    days = np.unique(np.array([day.toordinal() for day in totals], int)[:, None] + np.arange(7))
+    return days[days <= cutoff.toordinal()]
+
+
+def fit_calendar(totals: Mapping[date, int], cutoff: date) -> Callable[[np.ndarray], np.ndarray]:
+    """The expected total for day numbers, by a negative binomial ridge regression on all trading days."""
+    days = trading_days(totals, cutoff)
+    counts, effects = np.array([totals.get(date.fromordinal(day), 0) for day in days], float), _effects(days, cutoff)
+    logs = np.log(counts + 0.5)
+    for _ in range(MAX_PASSES):
+        expected = np.exp(logs)
+        damping = 1 + DAILY_NOISE**2 * expected
+        curvature = expected * (1 + DAILY_NOISE**2 * np.maximum(counts, expected)) / damping**2
+        normal = effects.T * curvature @ effects + np.eye(effects.shape[1])
+        weights = np.linalg.solve(normal, effects.T @ (curvature * logs + (counts - expected) / damping))
+        change = effects @ weights - logs
+        if (largest := np.abs(change).max(initial=0)) < 1e-5:
+            return lambda numbers: np.exp(_effects(numbers, cutoff) @ weights)
+        logs += change / max(largest, 1)
+    raise ArithmeticError(f"The fit was still improving after {MAX_PASSES} passes")
 
 
 def forecast_orders(daily: DataFrame, cutoff: date, last: date) -> DataFrame:
     """``forecast_orders`` per currency and day after the cut-off, from stored daily ``orders`` up to it.
 
-    One Poisson regression on the total of all currencies gives the shape of the calendar, since a
-    small currency alone is mostly noise. Each currency then scales it to its own recent level.
+    The total of all currencies, one number per day, gives the shape of the calendar, since a small
+    currency alone is mostly noise. Each currency then scales it to its own recent level.
     """
-    spark, day = daily.sparkSession, F.col("order_day")
+    day = F.col("order_day")
     history = daily.where(day <= cutoff)
-    opening_day = F.date_from_unix_date(F.percentile(F.unix_date(day), STRAY_SHARE, F.col("orders")).cast("int"))
-    first = history.where(day > cutoff - timedelta(days=HISTORY_DAYS)).agg(opening_day).first()[0] or cutoff
-    totals = history.groupBy(day).agg(F.sum("orders").alias("orders"))
-    totals = calendar(spark, first, cutoff, "order_day").join(totals, "order_day", "left")
-    shape = fit_regression(totals, _features(first, (cutoff - first).days), or_zero("orders"), "poisson")
-
-    recent = max(first, cutoff - timedelta(days=LEVEL_DAYS - 1))
-    expected = calendar(spark, recent, cutoff, "order_day").agg(F.sum(shape)).first()[0]
+    totals = dict(history.groupBy(day).agg(F.sum("orders")).collect())
+    shape, traded = fit_calendar(totals, cutoff), trading_days(totals, cutoff)
+
+    recent = cutoff - timedelta(days=LEVEL_DAYS - 1)
+    expected = shape(traded[traded >= recent.toordinal()]).sum()
+    steps = np.arange(1, (last - cutoff).days + 1)
+    shares = shape(cutoff.toordinal() + steps) / expected if expected else np.zeros(len(steps))
     levels = history.groupBy("currency_code").agg(F.sum(F.when(day >= recent, F.col("orders"))).alias("recent"))
-    ahead = F.explode(F.sequence(F.lit(cutoff + timedelta(days=1)), F.lit(last)))
-    forecast = or_zero(shape * ratio("recent", F.lit(expected)))
-    return levels.withColumn("order_day", ahead).select("currency_code", day, forecast.alias("forecast_orders"))
+    return levels.select("*", inline_numbers(step=steps, share=shares)).select(
+        "currency_code",
+        F.date_add(F.lit(cutoff), F.col("step").cast("int")).alias("order_day"),
+        (F.col("share") * or_zero("recent")).alias("forecast_orders"),
+    )

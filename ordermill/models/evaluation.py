@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +28,14 @@ class EstimateQuality(NamedTuple):
 
 
 def probability_quality(rows: DataFrame, probability: str, outcome: str) -> ProbabilityQuality:
-    """Judge probabilities on the rows that have an outcome. The curve is drawn through 1001 thresholds."""
-    error = F.col(probability) - F.col(outcome).cast("double")
-    steps = (
-        rows.where(F.isnotnull(outcome))
-        .groupBy(F.floor(F.col(probability) * 1000))
-        .agg(F.count_if(F.col(outcome)), F.count_if(~F.col(outcome)), F.sum(error * error))
-        .collect()
-    )
-    positives = negatives = ordered_pairs = squares = 0
-    for _, step_positives, step_negatives, step_squares in sorted(steps):
-        ordered_pairs += step_positives * (negatives + step_negatives / 2)
-        positives, negatives, squares = positives + step_positives, negatives + step_negatives, squares + step_squares
-    count, pairs = positives + negatives, positives * negatives
+    """Judge probabilities on the rows that have an outcome."""
+    judged = rows.select(F.col(probability).alias("said"), F.col(outcome).cast("double").alias("label")).dropna()
+    error = F.col("said") - F.col("label")
+    count, brier, share = judged.agg(F.count("*"), F.avg(error * error), F.avg("label")).first()
     if not count:
         return ProbabilityQuality(0)
-    return ProbabilityQuality(count, ordered_pairs / pairs if pairs else math.nan, squares / count, pairs / count**2)
+    curve = BinaryClassificationEvaluator(rawPredictionCol="said", numBins=0)
+    return ProbabilityQuality(count, curve.evaluate(judged) if 0 < share < 1 else math.nan, brier, share * (1 - share))
 
 
 def estimate_quality(rows: DataFrame, estimate: Column, actual: Column) -> EstimateQuality:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import logging
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -15,9 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.text import as_column
 from ordermill.sources.literals import inline_numbers
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 60
+MAX_PASSES = 200
 # The fit ends when a further step promises less than this share of the log-likelihood, or a gain so
 # small that no data could tell the two models apart.
 TOLERANCE = 1e-8
@@ -84,13 +81,11 @@ def maximize(rows: DataFrame, log_likelihood: Callable[..., Column], start: Sequ
     step = _uphill_step(best, here)
     for _ in range(MAX_PASSES):
         if here.gradient @ step <= max(TOLERANCE * abs(here.value), MIN_GAIN):
-            break
+            return np.exp(best).tolist()
         there = _derivatives(totals_at, best + step)
         if there.value > here.value:
             best, here = best + step, there
             step = _uphill_step(best, here)
         else:
             step /= 4
-    else:
-        log.warning("The fit was still improving after %d passes", MAX_PASSES)
-    return np.exp(best).tolist()
+    raise ArithmeticError(f"The fit was still improving after {MAX_PASSES} passes")

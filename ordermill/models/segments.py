@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_PASSES = 300
+
 
 def with_segments(rows: DataFrame, measures: Sequence[str], count: int, seed: int) -> DataFrame:
     """Add ``segment`` to stored rows, numbered from 1 by the rising mean of the last measure.
@@ -23,7 +25,10 @@ def with_segments(rows: DataFrame, measures: Sequence[str], count: int, seed: in
         return rows.withColumn("segment", F.lit(1))
     scaled = [(log - mean) / max(sd, 1e-6) for log, mean, sd in zip(logs, means, deviations, strict=True)]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    assigned = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points).transform(points)
+    model = KMeans(k=count, seed=seed, maxIter=MAX_PASSES, tol=0.005).fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise ArithmeticError(f"The segments were still moving after {MAX_PASSES} passes")
+    assigned = model.transform(points)
 
     by_last_measure = sorted(assigned.groupBy("prediction").agg(F.avg(logs[-1])).collect(), key=lambda row: row[1])
     segment = F.array_position(F.lit([row.prediction for row in by_last_measure]), F.col("prediction"))

@@ -92,16 +92,21 @@ def probabilistic_clv(
     yearly_discount: float = 0.1,
     coverage: float = 0.8,
 ) -> DataFrame:
-    """Forecast each known buyer's discounted value over the coming years, with a range around it.
+    """Forecast each customer's discounted value over the coming years, with a range around it.
 
     One model tells how often a customer will buy and another for how much. ``expected_value_usd`` adds
     up to a revenue forecast for today's buyers. With the chance ``coverage``, a customer's own value
     lies between ``low_value_usd`` and ``high_value_usd``. Orders are priced at the last known rate, so
-    that gaps in the rates do not pass for spending. Accounts that never bought have no row.
+    that gaps in the rates do not pass for spending.
+
+    The models start at a customer's first purchase. An account without a dated one is therefore
+    valued at 0, and its ``p_alive`` and ``usd_per_purchase`` are null.
     """
     days = customer_days(convert_orders_last_known_rate(spark, source), as_of)
     customers = read_customers(spark, source).select("customer_id", signup_cohort().alias("customer_cohort"))
-    histories = materialize(spread(purchase_histories(days, as_of).join(customers, "customer_id"), "customer_id"))
+    accounts = customers.where(F.isnotnull("customer_id")).join(purchase_histories(days, as_of), "customer_id", "left")
+    accounts = materialize(spread(accounts, "customer_id"))
+    histories = accounts.where(F.isnotnull("repeat_days"))
     purchases, spend = PurchaseModel.fit(histories), SpendModel.fit(histories)
     log.info("Fitted %s and %s", purchases, spend)
     dollars = {
@@ -111,13 +116,16 @@ def probabilistic_clv(
         "low_value_usd": spend.value_quantile((1 - coverage) / 2),
         "high_value_usd": spend.value_quantile((1 + coverage) / 2),
     }
-    return purchases.forecast(histories, years * DAYS_PER_YEAR, yearly_discount).select(
+    buyers = purchases.forecast(histories, years * DAYS_PER_YEAR, yearly_discount).select(
         "customer_id",
         "customer_cohort",
         "p_alive",
         F.col("purchases").alias("expected_purchases"),
         *(F.round(value, 2).alias(name) for name, value in dollars.items()),
     )
+    zeros = (F.lit(0.0).alias(name) for name in ("expected_purchases", *dollars) if name != "usd_per_purchase")
+    others = accounts.where(F.isnull("repeat_days")).select("customer_id", "customer_cohort", *zeros)
+    return buyers.unionByName(others, allowMissingColumns=True)
 
 
 def markov_lifetime_value(

@@ -118,9 +118,18 @@ def test_forecast_value_adds_up_to_the_next_half_year(spark, sample):
     SELECT customer_id, sum(usd_amount) AS usd FROM ({CONVERT_ORDERS_LAST_KNOWN_RATE_SQL})
     WHERE order_date BETWEEN '2024-07-01' AND '2024-12-31' GROUP BY ALL
     """
-    rows = found.merge(run_sql(later, sample).to_pandas(), how="left").fillna({"usd": 0})
+    buyers = found.dropna(subset="p_alive")
+    rows = buyers.merge(run_sql(later, sample).to_pandas(), how="left").fillna({"usd": 0})
     assert rows.expected_value_usd.sum() == pytest.approx(rows.usd.sum(), rel=0.25)
     assert rows.usd.between(rows.low_value_usd, rows.high_value_usd).mean() >= 0.8
+    # A range that starts at 0 also holds all who buy nothing, so only the other ranges can cover just 80 %.
+    regulars = rows[rows.low_value_usd > 0]
+    assert 0.65 <= regulars.usd.between(regulars.low_value_usd, regulars.high_value_usd).mean() <= 0.9
+    assert 0.05 <= (rows.usd > rows.high_value_usd)[rows.high_value_usd > 0].mean() <= 0.2
+
+    accounts = "SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id IS NOT NULL"
+    assert sorted(found.customer_id) == sorted(run_sql(accounts, sample)["customer_id"].to_pylist())
+    assert set(found[found.p_alive.isna()].expected_value_usd) == {0}
 
 
 def test_markov_values_equal_month_by_month_iteration(spark, odd_source):

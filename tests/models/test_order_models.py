@@ -2,6 +2,7 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 
 from ordermill.plans import predictions
 from ordermill.plans.load.sql import VALID_ORDERS_SQL
@@ -31,9 +32,10 @@ def test_a_customers_habit_decides_and_otherwise_the_size_of_the_amount(spark, s
     assert [row.predicted_currency for row in found.orderBy("order_id").collect()] == ["EUR", "USD", "JPY"]
 
 
-def test_the_forecast_follows_growth_weekdays_and_the_year_end_peak(spark, shop):
+@pytest.mark.parametrize("history_days", [400, 545, 1035])
+def test_the_forecast_follows_growth_weekdays_and_the_year_end_peak(spark, shop, history_days):
     draw, orders = np.random.default_rng(3), [order(0, 1.0, order_date=stray) for stray in ("1970-01-01", "2021-01-01")]
-    for offset in range(1096):
+    for offset in range(1035 - history_days, 1096):
         day = date(2022, 1, 1) + timedelta(days=offset)
         peak = 1 + 0.8 * np.exp(-(((day.timetuple().tm_yday - 340) / 18) ** 2))
         count = draw.poisson((30 + offset / 10) * peak * (1.3 if day.weekday() >= 5 else 1))
