@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.exports import accepted_lines, parse_customer_lines, parse_order_lines, rejected_lines
-from ordermill.operators.joins import fits_broadcast, join_lookup
+from ordermill.operators.joins import fits_broadcast, join_lookup, with_keys
 from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import CUSTOMER_EXPORT, ORDER_EXPORT
 from ordermill.warehouse import Warehouse, open_warehouse
@@ -20,20 +20,22 @@ SMALL_DELIVERY_TASKS = 8
 def _ingest(warehouse: Warehouse, table: str, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append the lines that are not loaded yet, and return all accepted and rejected lines so far.
 
-    ``<table>_progress`` keeps each file's last loaded line and is published together with the rows,
-    so a second load adds nothing, and a file that has grown adds only its new lines.
+    ``<table>_files`` keeps a count and checksum of each file's line ids and is published together
+    with the rows. Only a file in which they differ is compared, line by line, with what is stored.
     """
-    load = warehouse.begin()
-    reached = lines.select("file_name", F.col("line_id").alias("last_line_id"))
-    loaded = load.before.read(f"{table}_progress", like=reached.schema)
-    is_loaded = F.col("line_id") <= F.col("last_line_id")
-    new_lines = join_lookup(lines, loaded, ["file_name"], "left_anti", where=is_loaded)
+    load, key = warehouse.begin(), ["file_name", "line_id"]
+    contents = F.count("*").alias("num_lines"), F.bit_xor(F.xxhash64("line_id")).alias("checksum")
+    delivered = load.replace(f"{table}_files", lines.groupBy("file_name").agg(*contents))
+    new_lines = lines
+    if table in load.before:
+        changed = delivered.subtract(load.before.read(f"{table}_files", like=delivered.schema))
+        changed = materialize(changed.select("file_name"))
+        accepted, rejected = (load.before.read(name, keys=changed).select(key) for name in (table, f"{table}_rejected"))
+        new_lines = join_lookup(with_keys(lines, changed), accepted.union(rejected), key, "left_anti", match_nulls=True)
     parsed = parse(new_lines.repartition(SMALL_DELIVERY_TASKS) if fits_broadcast(lines) else new_lines)
 
     load.append(table, accepted_lines(parsed))
     load.append(f"{table}_rejected", rejected_lines(parsed))
-    progress = reached.union(loaded).groupBy("file_name").agg(F.max("last_line_id").alias("last_line_id"))
-    load.replace(f"{table}_progress", progress)
     stored = load.commit()
     return stored.read(table).unionByName(stored.read(f"{table}_rejected"), allowMissingColumns=True)
 

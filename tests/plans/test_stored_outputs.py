@@ -38,7 +38,7 @@ def test_the_gate_publishes_passed_days_and_holds_all_others(spark, odd_source,
 def test_loading_exports_again_adds_only_new_lines(spark, shop, target, kind):
     job, table = getattr(load, f"ingest_{kind}_exports"), f"{kind}_export_lines"
     lines = odd_tables()[table]
-    for delivery in (lines[:120], [], lines[120:]):
+    for delivery in (lines[:120:2], [], lines[120:], lines[1:120:2]):
         loaded = job(spark, shop.add(**{table: delivery}).source, target)
     assert_matches_sql(loaded, sql_of(job.__name__), shop.source)
 
