@@ -81,18 +81,21 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def to_usd(amount: Column | str, rate: Column | str) -> Column:
-    """The amount times the rate, in cents. Without a rate the amount counts as dollars, unrounded.
+def finite(amount: Column | str) -> Column:
+    """The amount. An infinite one fails the job: it would make every total that includes it meaningless."""
+    amount = as_column(amount)
+    return F.when(F.abs(amount) == math.inf, F.raise_error("An order has an infinite total_amount")).otherwise(amount)
 
-    An infinite amount fails the job: it would make every total that includes it meaningless.
-    """
+
+def to_usd(amount: Column | str, rate: Column | str) -> Column:
+    """The amount times the rate, in cents. Without a rate the amount counts as dollars, unrounded."""
     amount, rate = as_column(amount), as_column(rate)
     in_cents = amount * rate * 100
     # Twice what taking the amount and the rate to their decimals can move the product.
     error = F.abs(rate) * (100 / 10**AMOUNT.scale) + F.abs(amount) * (100 / 10**RATE.scale)
     return (
-        F.when(F.abs(amount) == math.inf, F.raise_error("An order has an infinite total_amount"))
-        .when(~is_number(rate) | F.isnan(amount), amount)
+        F.when(~is_number(rate) | F.isnan(amount), amount)
+        .when(F.abs(amount) == math.inf, amount * rate)
         .when(_rounds_safely(in_cents, error), F.rint(in_cents).cast("long") / 100)
         .otherwise(cents(exact(amount, AMOUNT) * exact(rate, RATE)))
     )

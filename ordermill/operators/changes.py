@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.ranking import first_per_group, so_far
 
 # Bookkeeping columns of changed rows: their batch, from 1 up, and whether they only delete their key.
-BATCH = "_batch"
-DELETED = "_deleted"
+BATCH = "_om_batch"
+DELETED = "_om_deleted"
 
 
 def without_deleted(rows: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def winning_versions(
     best_of_batch = first_per_group(timeline(stored, incoming), [*key, BATCH], best_first)
     as_good = so_far(Window.partitionBy(*key).orderBy(*best_first, BATCH))
     return (
-        best_of_batch.withColumn("_beaten", F.min(BATCH).over(as_good) < F.col(BATCH))
-        .where(~F.col("_beaten") & (F.col(BATCH) > 0))
-        .drop("_beaten")
+        best_of_batch.withColumn("_om_beaten", F.min(BATCH).over(as_good) < F.col(BATCH))
+        .where(~F.col("_om_beaten") & (F.col(BATCH) > 0))
+        .drop("_om_beaten")
     )
 
 

@@ -46,9 +46,9 @@ def thin_out_copies(rows: DataFrame, factor: str) -> DataFrame:
 
     Identical rows are counted and then produced again in chunks, so no task handles all of them.
     """
-    repeated = rows.where(F.col(factor) > 1).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_found"))
-    wanted = F.ceil(F.col("_found") / F.col(factor))
-    chunks = repeated.withColumn("_first", F.explode(F.sequence(F.lit(1), wanted, F.lit(CHUNK))))
-    copy = F.explode(F.sequence("_first", F.least(F.col("_first") + (CHUNK - 1), wanted)))
-    thinned = spread(chunks).withColumn("_copy", copy).drop("_found", "_first", "_copy")
+    repeated = rows.where(F.col(factor) > 1).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_om_found"))
+    wanted = F.ceil(F.col("_om_found") / F.col(factor))
+    chunks = repeated.withColumn("_om_first", F.explode(F.sequence(F.lit(1), wanted, F.lit(CHUNK))))
+    copy = F.explode(F.sequence("_om_first", F.least(F.col("_om_first") + (CHUNK - 1), wanted)))
+    thinned = spread(chunks).withColumn("_om_copy", copy).drop("_om_found", "_om_first", "_om_copy")
     return rows.where(F.col(factor) == 1).unionByName(thinned)

@@ -48,15 +48,15 @@ def clean_customers(customers: DataFrame, placeholder: str = EMAIL_PLACEHOLDER)
 
 def dated_first_choice(customers: DataFrame) -> DataFrame:
     """De-duplicate without letting undated rows win, and add ``differs_from_default``."""
-    marked = customers.withColumn("_dated", real_date("signup_date").isNotNull())
+    marked = customers.withColumn("_om_dated", real_date("signup_date").isNotNull())
     order = [latest_signup_first(), source_order(customers).desc()]
-    finalists = first_per_group(marked, ["customer_id", "_dated"], order)
+    finalists = first_per_group(marked, ["customer_id", "_om_dated"], order)
     # The two rules disagree exactly when a customer has both a dated and an undated finalist.
     has_both = F.count("*").over(Window.partitionBy("customer_id")) == 2
     return (
         finalists.withColumn("differs_from_default", has_both)
-        .where(F.col("_dated") | ~F.col("differs_from_default"))
-        .drop("_dated")
+        .where(F.col("_om_dated") | ~F.col("differs_from_default"))
+        .drop("_om_dated")
     )
 
 
@@ -88,7 +88,8 @@ def version_history(customers: DataFrame) -> DataFrame:
     daily = clean_contacts(first_per_group(dated, ["customer_id", "valid_from"], [source_order(customers).desc()]))
     by_date = Window.partitionBy("customer_id").orderBy("valid_from")
     values = F.struct("full_name", "email", "phone")
-    starts = daily.withColumn("_repeats", values.eqNullSafe(F.lag(values).over(by_date))).where(~F.col("_repeats"))
+    repeats = values.eqNullSafe(F.lag(values).over(by_date))
+    starts = daily.withColumn("_om_repeats", repeats).where(~F.col("_om_repeats"))
     return starts.select(
         "customer_id",
         F.row_number().over(by_date).alias("version"),

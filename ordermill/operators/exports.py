@@ -51,15 +51,15 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
     fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
     typed = {
-        field.name: _unquoted(F.col("_fields")[position]).cast(field.dataType)
+        field.name: _unquoted(F.col("_om_fields")[position]).cast(field.dataType)
         for position, field in enumerate(ORDER_EXPORT)
     }
     return (
         lines.where(~line.isin("", ",".join(ORDER_EXPORT.names)))
         .withColumn("reject_reason", reason)
-        .withColumn("_fields", F.when(F.isnull("reject_reason"), fields))
+        .withColumn("_om_fields", F.when(F.isnull("reject_reason"), fields))
         .withColumns(typed)
-        .drop("_fields")
+        .drop("_om_fields")
     )
 
 
@@ -74,15 +74,15 @@ def _with_members(lines: DataFrame) -> DataFrame:
     # a mark of ours, the line has to be complete and cannot be followed by anything.
     mark = F.xxhash64("line").cast("string")
     wrapped = F.concat(F.lit("["), "line", F.lit(',{"mark":'), mark, F.lit("}]"))
-    parsed = _computed_once(lines, _objects=F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
-    members = F.when(F.get("_objects", 1)["mark"] == mark, F.get("_objects", 0))
+    parsed = _computed_once(lines, _om_objects=F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON))
+    members = F.when(F.get("_om_objects", 1)["mark"] == mark, F.get("_om_objects", 0))
     names, texts = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-    return _computed_once(parsed, _names=names, _texts=texts).drop("_objects")
+    return _computed_once(parsed, _om_names=names, _om_texts=texts).drop("_om_objects")
 
 
 def _member(name: Column) -> Column:
     """The text of a member; if the name occurs twice, of the last."""
-    return F.get("_texts", (F.array_position("_names", name) - 1).cast("int"))
+    return F.get("_om_texts", (F.array_position("_om_names", name) - 1).cast("int"))
 
 
 def _text_member(name: str) -> Column:
@@ -104,7 +104,7 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     # The parser reads the number -0 as 0; only another digit in its place shows the sign.
     is_signed = F.get_json_object(F.replace("line", F.lit("-0"), F.lit("-1")), "$.customer_id") == "-1"
     is_bad_id = ~customer_id.rlike(rf"\A{_ID}\z") | ((customer_id == "0") & is_signed)
-    unknown = F.sort_array(F.array_except("_names", F.lit(CUSTOMER_EXPORT.names)))
+    unknown = F.sort_array(F.array_except("_om_names", F.lit(CUSTOMER_EXPORT.names)))
     fields = {
         "customer_id": customer_id.try_cast(CUSTOMER_EXPORT["customer_id"].dataType),
         **{name: _text_member(name) for name in CUSTOMER_EXPORT.names if name != "customer_id"},
@@ -112,9 +112,9 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         _with_members(lines.where(F.col("line") != ""))
-        .withColumn("reject_reason", F.when(F.isnull("_names"), "bad_json").when(is_bad_id, "bad_id"))
+        .withColumn("reject_reason", F.when(F.isnull("_om_names"), "bad_json").when(is_bad_id, "bad_id"))
         .withColumns({name: F.when(F.isnull("reject_reason"), value) for name, value in fields.items()})
-        .drop("_names", "_texts")
+        .drop("_om_names", "_om_texts")
     )
 
 

@@ -62,7 +62,7 @@ def split_hot_keys(rows: DataFrame) -> None:
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, where: Column | None = None
 ) -> DataFrame:
-    theirs = {key: f"_right_{key}" for key in keys}
+    theirs = {key: f"_om_right_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other)) for key, other in theirs.items()]
     conditions = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
     if where is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_number, real_date
-from ordermill.functions.money import exact_sum, is_number, is_positive, to_usd
+from ordermill.functions.money import exact_sum, finite, is_number, is_positive, to_usd
 from ordermill.functions.text import USD, currency_code
 from ordermill.operators.joins import join_lookup
 from ordermill.operators.ranking import with_previous
@@ -33,10 +33,10 @@ def applicable_rate() -> Column:
 
 def _priced(orders: DataFrame, rates: DataFrame) -> DataFrame:
     lookup = rates.select(
-        currency_code().alias("_code"), F.col("rate_date").alias("order_date"), applicable_rate().alias("_rate")
+        currency_code().alias("_om_code"), F.col("rate_date").alias("order_date"), applicable_rate().alias("_om_rate")
     )
-    matched = join_lookup(orders.withColumn("_code", currency_code()), lookup, ["_code", "order_date"], "left")
-    return matched.withColumn("usd_amount", to_usd("total_amount", "_rate"))
+    matched = join_lookup(orders.withColumn("_om_code", currency_code()), lookup, ["_om_code", "order_date"], "left")
+    return matched.withColumn("usd_amount", to_usd(finite("total_amount"), "_om_rate"))
 
 
 def convert_orders_to_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
@@ -45,18 +45,19 @@ def convert_orders_to_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
     An order without a currency or without a rate counts as dollars. A day that is quoted twice
     gives the order twice. All other columns pass through.
     """
-    return _priced(orders, rates).drop("_code", "_rate")
+    return _priced(orders, rates).drop("_om_code", "_om_rate")
 
 
 def explain_conversion(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """:func:`convert_orders_to_usd` with the ``rate_used`` and the ``outcome`` for each row."""
     outcome = (
-        F.when(F.isnull("_code"), "no_currency")
-        .when(F.col("_code") == USD, "usd")
-        .when(F.isnull("_rate"), "no_rate")
+        F.when(F.isnull("_om_code"), "no_currency")
+        .when(F.col("_om_code") == USD, "usd")
+        .when(F.isnull("_om_rate"), "no_rate")
         .otherwise("converted")
     )
-    return _priced(orders, rates).withColumns({"rate_used": F.col("_rate"), "outcome": outcome}).drop("_code", "_rate")
+    explained = _priced(orders, rates).withColumns({"rate_used": F.col("_om_rate"), "outcome": outcome})
+    return explained.drop("_om_code", "_om_rate")
 
 
 def clean_orders(orders: DataFrame, rates: DataFrame) -> DataFrame:

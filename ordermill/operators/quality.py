@@ -72,16 +72,16 @@ def all_findings(customers: DataFrame, orders: DataFrame, rates: DataFrame) -> d
         "dq_nonpositive_amounts": has_nonpositive_amount(),
         "dq_missing_currency": is_null_or_spaces("currency"),
         "dq_missing_order_dates": is_null_or_spaces("order_date"),
-        "dq_orphan_orders": F.col("_orphan"),
+        "dq_orphan_orders": F.col("_om_orphan"),
     }
-    marked = mark_unmatched(orders, customers, "customer_id", "_orphan")
+    marked = mark_unmatched(orders, customers, "customer_id", "_om_orphan")
     faulty = materialize(marked.where(F.greatest(*faults.values())))
     return {
         "dq_duplicate_customer_ids": repeated_ids(customers),
         "dq_duplicate_customer_rows": rows_of_repeated_ids(customers),
         "dq_missing_emails": missing_emails(customers),
         "dq_bad_phones": bad_phones(customers),
-        **{name: faulty.where(has_fault).drop("_orphan") for name, has_fault in faults.items()},
+        **{name: faulty.where(has_fault).drop("_om_orphan") for name, has_fault in faults.items()},
         "dq_unrated_orders": unrated_orders(orders, rates),
         "dq_status_counts": status_counts(orders),
         "dq_rate_coverage": rate_coverage(rates),

@@ -37,7 +37,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], c
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group. Null keys form one group."""
-    return top_per_group(rows, by, order, 1, "_position").drop("_position")
+    return top_per_group(rows, by, order, 1, "_om_position").drop("_om_position")
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
@@ -46,12 +46,13 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column
     The rows are cut into ranges of equal size, so a hot key spans many. Each of its ranges is sorted on
     its own, and only their first and last rows meet. ``order`` must have no ties within a key.
     """
-    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    inside = Window.partitionBy(key, "_range").orderBy(*order)
-    marked = ranged.withColumns({"previous": F.lag(value).over(inside), "_next": F.lead("_range").over(inside)})
-    is_inner = F.isnotnull("previous") & F.isnotnull("_next")
-    across = Window.partitionBy(key, F.when(is_inner, F.col("_range"))).orderBy(*order)
-    return marked.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop("_range", "_next")
+    ranged = rows.repartitionByRange(key, *order).withColumn("_om_range", F.spark_partition_id())
+    inside = Window.partitionBy(key, "_om_range").orderBy(*order)
+    marked = ranged.withColumns({"previous": F.lag(value).over(inside), "_om_next": F.lead("_om_range").over(inside)})
+    is_inner = F.isnotnull("previous") & F.isnotnull("_om_next")
+    across = Window.partitionBy(key, F.when(is_inner, F.col("_om_range"))).orderBy(*order)
+    previous = F.coalesce("previous", F.lag(value).over(across))
+    return marked.withColumn("previous", previous).drop("_om_range", "_om_next")
 
 
 def value_positions(rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:

@@ -71,17 +71,18 @@ def convert_at_last_known_rate(orders: DataFrame, rates: DataFrame, day: Column
     sorting. The few quotes that hold very long, such as the last one, are matched by range instead.
     """
     end = F.coalesce(day_before_next_quote(), F.lit(date.max))
-    spans = materialize(quotes(rates).withColumn("end", end))
-    is_long = F.datediff("end", "quote_date") > MAX_CARRIED_DAYS
-    days = _carried(spans.where(~is_long), F.col("quote_date"), F.col("end"))
-    days = materialize(days.toDF("_code", "_day", "_rate", "_quoted"))
-    ranges = spans.where(is_long).toDF("_code", "_start", "_long_rate", "_end")
-
-    keyed = orders.withColumns({"_code": currency_code(), "_day": real_date("order_date") if day is None else day})
-    matched = join_lookup(keyed, days, ["_code", "_day"], "left")
-    in_range = F.col("_day").between(F.col("_start"), F.col("_end"))
-    matched = join_lookup(matched, ranges, ["_code"], "left", where=in_range)
-    rate, quote_date = F.coalesce("_rate", "_long_rate"), F.coalesce("_quoted", "_start")
+    is_short = F.datediff("end", "quote_date") <= MAX_CARRIED_DAYS
+    each_day = F.explode_outer(F.when(is_short, F.sequence("quote_date", "end")))
+    spans = materialize(quotes(rates).withColumn("end", end).withColumn("day", each_day))
+    days = spans.where(F.isnotnull("day")).drop("end").toDF("_om_code", "_om_quoted", "_om_rate", "_om_day")
+    ranges = spans.where(F.isnull("day")).drop("day").toDF("_om_code", "_om_start", "_om_long_rate", "_om_end")
+
+    day = real_date("order_date") if day is None else day
+    keyed = orders.withColumns({"_om_code": currency_code(), "_om_day": day})
+    matched = join_lookup(keyed, days, ["_om_code", "_om_day"], "left")
+    in_range = F.col("_om_day").between(F.col("_om_start"), F.col("_om_end"))
+    matched = join_lookup(matched, ranges, ["_om_code"], "left", where=in_range)
+    rate, quote_date = F.coalesce("_om_rate", "_om_long_rate"), F.coalesce("_om_quoted", "_om_start")
     priced = {"usd_amount": to_usd("total_amount", rate), "rate_used": rate, "quote_date": quote_date}
     return matched.withColumns(priced).drop(*days.columns, *ranges.columns)
 

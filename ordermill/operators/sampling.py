@@ -10,11 +10,14 @@ from ordermill.operators.joins import join_lookup
 from ordermill.operators.ranking import first_per_group, so_far, top_per_group
 from ordermill.sources.scratch import materialize
 
+# Rows are counted in this many cells per stratum. About 3 in 100 rows are then candidates for a sample of 100.
+CELLS = 16_384
+
 
 def _wait(seed: int, copy: Column) -> Column:
     """The random time until the next copy of a row finishes, when ``copy - 1`` have finished."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "_row", copy.cast("long")), 11)
-    return -F.log((bits + 1) / 2.0**53) / (F.col("_copies") - copy + 1)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "_om_row", copy.cast("long")), 11)
+    return -F.log((bits + 1) / 2.0**53) / (F.col("_om_copies") - copy + 1)
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
@@ -22,22 +25,30 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
 
     Every row runs a race with an exponentially distributed time, and the fastest are drawn. Identical
     rows have the same hash but must race independently, so they are counted, and the finishing
-    times of a row's copies are built up from the waits between them. Only fingerprints are shuffled.
+    times of a row's copies are built up from the waits between them.
+
+    A first pass counts the rows by cells of their hash. No row has more copies than its cell has
+    rows, so the second pass can drop nearly all rows as too slow before anything is shuffled.
     """
-    marked = rows.withColumn("_row", fingerprint(rows.schema))
-    sizes = materialize(rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows")))
-    distinct = marked.groupBy(stratum, "_row").agg(F.count("*").alias("_copies"))
-    distinct = join_lookup(distinct, sizes, [stratum], match_nulls=True)
+    marked = rows.withColumn("_om_row", fingerprint(rows.schema)).withColumn("_om_cell", F.pmod("_om_row", CELLS))
+    cells = marked.groupBy(stratum, "_om_cell").agg(F.count("*").alias("_om_copies"))
+    cells = materialize(cells.withColumn("stratum_rows", F.sum("_om_copies").over(Window.partitionBy(stratum))))
 
-    # Stragglers need no sorting: once this many rows should have finished, the sample is full with odds of 1e40 to 1.
+    # Once this many rows should have finished, the sample is full with odds of 1e40 to 1.
     plenty = 4 * size + 100
-    leaders = distinct.where(_wait(seed, F.lit(1)) * (F.col("stratum_rows") - plenty) <= plenty)
-    copies = leaders.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-    in_turn = so_far(Window.partitionBy(stratum, "_row").orderBy("_copy"))
-    copies = copies.withColumn("_time", F.sum(_wait(seed, F.col("_copy"))).over(in_turn))
-    winners = top_per_group(copies, [stratum], [F.col("_time"), F.col("_row")], size, "_place")
-    drawn = winners.groupBy("_row", "stratum_rows").agg(F.count("*").alias("_drawn"))
-
-    found = join_lookup(marked, materialize(drawn), ["_row"])
-    once = first_per_group(found, ["_row"], [F.col("_drawn")])
-    return once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn"))).drop("_row", "_drawn", "_copy")
+    is_fast = _wait(seed, F.lit(1)) * (F.col("stratum_rows") - plenty) <= plenty
+    candidates = join_lookup(marked, cells, [stratum, "_om_cell"], match_nulls=True).where(is_fast)
+    candidates = materialize(candidates.drop("_om_cell", "_om_copies"))
+
+    leaders = candidates.groupBy(stratum, "stratum_rows", "_om_row").agg(F.count("*").alias("_om_copies"))
+    each_copy = F.explode(F.sequence(F.lit(1), F.least("_om_copies", F.lit(size))))
+    copies = leaders.where(is_fast).withColumn("_om_copy", each_copy)
+    in_turn = so_far(Window.partitionBy(stratum, "_om_row").orderBy("_om_copy"))
+    copies = copies.withColumn("_om_time", F.sum(_wait(seed, F.col("_om_copy"))).over(in_turn))
+    winners = top_per_group(copies, [stratum], [F.col("_om_time"), F.col("_om_row")], size, "_om_place")
+    drawn = winners.groupBy("_om_row").agg(F.count("*").alias("_om_drawn"))
+
+    found = join_lookup(candidates, materialize(drawn), ["_om_row"])
+    once = first_per_group(found, ["_om_row"], [F.col("_om_drawn")])
+    repeated = once.withColumn("_om_copy", F.explode(F.sequence(F.lit(1), "_om_drawn")))
+    return repeated.drop("_om_row", "_om_drawn", "_om_copy")

@@ -27,12 +27,12 @@ def _total_if(condition: Column, measure: str) -> Column:
 def _daily_faults(customers: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Per ``order_day``: the orders, each of the ``FAULTS``, and the ``fact_rows`` that cleaning would give."""
     per_rate_key = (
-        mark_unmatched(keyed_orders(orders), customers, "customer_id", "_orphan")
+        mark_unmatched(keyed_orders(orders), customers, "customer_id", "_om_orphan")
         .groupBy(RATE_KEY)
         .agg(
             F.count("*").alias("orders"),
             F.count_if(is_positive("total_amount")).alias("valid"),
-            F.count_if("_orphan").alias("orphans"),
+            F.count_if("_om_orphan").alias("orphans"),
         )
     )
     quoted = (
@@ -77,8 +77,8 @@ def quality_gated_load(
     verdicts = load.replace("order_day_verdicts", verdicts)
 
     def orders_of(days: Column) -> DataFrame:
-        wanted = verdicts.where(days).select(F.col("order_day").alias("_day"))
-        return with_keys(orders.withColumn("_day", real_date("order_date")), wanted).drop("_day")
+        wanted = verdicts.where(days).select(F.col("order_day").alias("_om_day"))
+        return with_keys(orders.withColumn("_om_day", real_date("order_date")), wanted).drop("_om_day")
 
     good, bad = orders_of(F.col("passed")), orders_of(~F.col("passed"))
     load.replace_all({"passed_facts": clean_orders(good, rates), "held_orders": bad})

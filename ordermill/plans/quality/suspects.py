@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ordermill.functions.dates import real_date
-from ordermill.functions.money import cents, exact
+from ordermill.functions.money import cents
 from ordermill.functions.text import currency_code
 from ordermill.operators.joins import join_lookup, with_keys
 from ordermill.operators.orders import customer_days, filter_invalid_orders
@@ -17,8 +17,8 @@ from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import SCHEMAS
 from ordermill.sources.scratch import materialize
 
-# Holds every digit of an amount, and leaves room to multiply it without rounding.
-_ALL_DIGITS = DecimalType(32, 17)
+# These hold every digit of an amount, below and from 1e15, and leave room to multiply it without rounding.
+_ALL_DIGITS, _HUGE = DecimalType(32, 17), DecimalType(32, 4)
 
 
 def _varies(column: str) -> Column:
@@ -26,6 +26,13 @@ def _varies(column: str) -> Column:
     return F.min(F.struct(column)) != F.max(F.struct(column))
 
 
+def _exceeds(amount: Column, median: Column, factor: int) -> Column:
+    """Whether the amount is over ``factor`` medians. Decimals decide where doubles are too close to tell."""
+    is_close = F.abs(amount - median * factor) <= amount * 1e-12
+    exactly = (amount.try_cast(kind) > median.try_cast(kind) * factor for kind in (_ALL_DIGITS, _HUGE))
+    return F.coalesce(F.when(is_close, F.coalesce(*exactly)), amount > median * factor)
+
+
 def duplicate_order_ids(spark: SparkSession, source: str) -> DataFrame:
     """Find order ids that were booked more than once, each time adding to lifetime value.
 
@@ -66,8 +73,7 @@ def order_amount_outliers(spark: SparkSession, source: str, factor: int = 20, mi
         .where(holds_position(F.ceil(F.col("total") / 2)))
         .select(*group, F.col("total_amount").alias("median_amount"))
     )
-    is_outlier = exact("total_amount", _ALL_DIGITS) > exact("median_amount", _ALL_DIGITS) * factor
-    return join_lookup(orders, medians, group, where=is_outlier)
+    return join_lookup(orders, medians, group, where=_exceeds(F.col("total_amount"), F.col("median_amount"), factor))
 
 
 def orders_before_signup(spark: SparkSession, source: str) -> DataFrame:

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 CATALOG = "catalog:"
+# The jobs' own helper columns start with this, so a source may use any other name.
+RESERVED_PREFIX = "_om_"
 READ_RETRIES = 2
 RETRY_DELAY_SECONDS = 5
 
@@ -41,7 +43,7 @@ _ACCEPTED = {
 
 
 class SchemaMismatchError(ValueError):
-    """A source lacks a declared column, or stores it in a type that cannot be converted safely."""
+    """A source lacks a declared column, stores it in a type that is unsafe to convert, or uses a reserved name."""
 
 
 class SourceReadError(OSError):
@@ -77,6 +79,8 @@ def _conform(rows: DataFrame, table: str, untyped: bool) -> DataFrame:
     missing = set(declared.names) - OPTIONAL - set(found)
     if missing:
         raise SchemaMismatchError(f"{table} lacks the columns {sorted(missing)}")
+    if reserved := [name for name in found if name.lower().startswith(RESERVED_PREFIX)]:
+        raise SchemaMismatchError(f"{table} has the columns {reserved}, but {RESERVED_PREFIX} is reserved")
     differing = [field for field in declared if found.get(field.name, field.dataType) != field.dataType]
     if not untyped:
         for field in differing:
@@ -85,14 +89,14 @@ def _conform(rows: DataFrame, table: str, untyped: bool) -> DataFrame:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A raw table with its declared schema, plus any further columns that the source has."""
+    """A raw table with its declared schema, plus any further columns that any of its files has."""
     try:
         location = locate(spark, source, table)
         if source.startswith(CATALOG):
             return _conform(spark.table(location), table, untyped=False)
         if location.endswith(".csv"):
             return _conform(read_csv_as_text(spark, location), table, untyped=True)
-        return _conform(spark.read.parquet(location), table, untyped=False)
+        return _conform(spark.read.parquet(location, mergeSchema=True), table, untyped=False)
     except (PySparkException, Py4JJavaError) as error:
         raise SourceReadError(f"Cannot read {table} from {source}") from error
 

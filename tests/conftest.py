@@ -45,6 +45,23 @@ def fixed_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Scale down what Spark takes for a partition of the right size, and for one that is too large."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The sample source with about 40,000 orders, enough for the models to learn from."""

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from ordermill.functions.money import exact_sum, is_positive, is_usable_rate, to_usd, total_to_usd
+from ordermill.functions.money import exact_sum, finite, is_positive, is_usable_rate, to_usd, total_to_usd
 from ordermill.sources.literals import small_table
 
 WIDE = Context(prec=60, rounding=ROUND_HALF_UP)
@@ -17,7 +17,7 @@ def taken_to(number, decimals):
 
 def convert(spark, pairs):
     rows = small_table(spark, pairs, "amount double, rate double").repartition(2)
-    return rows.select("amount", "rate", to_usd("amount", "rate")).collect()
+    return rows.select("amount", "rate", to_usd(finite("amount"), "rate")).collect()
 
 
 def random_number(draw, highest_power, decimals):

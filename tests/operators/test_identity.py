@@ -2,12 +2,14 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 
 from ordermill.operators import components
 from ordermill.operators.identity import MAX_HOLDERS, similar_names, with_cluster_id
 from ordermill.sources.literals import small_table
+from ordermill.sources.scratch import shared_folder
 from tests.shop import customer
 from tests.support import bag, frame
 
@@ -31,12 +33,26 @@ def with_typos(draw, text):
 @pytest.fixture
 def tiny_tasks(spark, monkeypatch):
     """Let a task see only a few links at a time, as it would of a very large graph."""
-    monkeypatch.setattr(components, "BATCHES_PER_SHORTCUT", 1)
+    monkeypatch.setattr(components, "LINKS_PER_SHORTCUT", 3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_components_keep_only_the_current_pass_on_disk(spark, tiny_tasks, monkeypatch):
+    shared, are_stars, folders = Path(shared_folder(spark)), components._are_stars, []
+    before = set(shared.glob("temporary-*"))
+
+    def count_folders(links):
+        folders.append(len(set(shared.glob("temporary-*")) - before))
+        return are_stars(links)
+
+    monkeypatch.setattr(components, "_are_stars", count_folders)
+    assert components.connected_components(spark.range(30).selectExpr("id", "id + 1 AS next")).count() == 30
+    assert len(folders) > 2
+    assert set(folders) == {1}
+
+
 def test_components_follow_long_chains_and_hubs(spark, tiny_tasks):
     draw = random.Random(6)
     nodes = draw.sample(range(-500, 500), 300)

@@ -3,6 +3,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators import joins
 from ordermill.operators.joins import fits_broadcast, frequent_values, join_lookup, unmatched_rows
 from tests.support import bag, plan_of
 
@@ -31,7 +32,7 @@ def assert_equals_plain_join(rows, lookup, how, match_nulls):
 
 
 @pytest.mark.parametrize(("how", "match_nulls"), KINDS)
-def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how, match_nulls):
+def test_a_shuffled_join_equals_a_plain_one(no_broadcast, skewed, lookup, how, match_nulls):
     assert_equals_plain_join(skewed, lookup, how, match_nulls)
 
 
@@ -42,11 +43,23 @@ def test_few_rows_cut_down_a_large_lookup(spark, skewed, lookup, capsys, how, ma
     assert_equals_plain_join(skewed, large, how, match_nulls)
 
 
-def test_hot_and_null_keys_are_spread_over_tasks(no_broadcast, fixed_partitions, skewed, lookup):
-    joined = join_lookup(skewed, lookup, ["key"], "left").withColumn("task", F.spark_partition_id())
+def test_hot_and_null_keys_are_spread_over_tasks(no_broadcast, tiny_partitions, skewed, lookup):
+    rows = skewed.withColumn("payload", F.md5(F.monotonically_increasing_id().cast("string")))
+    joined = join_lookup(rows, lookup, ["key"], "left").withColumn("task", F.spark_partition_id())
     assert max(bag(joined, "task").values()) < ROWS / 4
 
 
+def test_chained_lookups_do_not_compute_their_rows_ahead(no_broadcast, skewed, lookup):
+    unread = skewed.withColumn("key", F.raise_error("computed too early").cast("long"))
+    join_lookup(join_lookup(unread, lookup, ["key"]), lookup.toDF("value", "more"), ["value"])
+
+
+def test_a_small_lookup_without_statistics_is_broadcast_once_it_is_measured(spark, capsys):
+    lookup = spark.createDataFrame(spark.sparkContext.parallelize([(1, "one")], 1), "id bigint, name string")
+    assert not fits_broadcast(lookup)
+    assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10**9), lookup, ["id"], "left"), capsys)
+
+
 def test_the_session_decides_what_fits_a_broadcast(spark, lookup):
     assert fits_broadcast(lookup)
     assert not fits_broadcast(spark.range(10**9))
@@ -56,7 +69,10 @@ def test_unmatched_rows_include_those_without_a_key(no_broadcast, skewed, lookup
     assert bag(unmatched_rows(skewed, lookup, "key")) == bag(skewed.join(lookup, "key", "left_anti"))
 
 
-def test_frequent_values_leave_out_nulls(skewed):
-    (found,) = frequent_values(skewed, F.col("key"), 0.01).collect()
+def test_frequent_values_are_merged_as_a_tree_and_leave_out_nulls(skewed, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "SKETCHES_PER_TASK", 4)
+    frequent = frequent_values(skewed, F.col("key"), 0.01)
+    assert plan_of(frequent, capsys).count("partial_approx_top_k_combine") == 3
+    (found,) = frequent.collect()
     assert (found.value, found.all_rows) == (7, ROWS * 5 / 6)
     assert found.rows == pytest.approx(ROWS / 3, abs=ROWS * 0.0025)

@@ -58,3 +58,10 @@ def test_an_unreadable_table_is_tried_three_times_and_a_missing_one_once(spark,
     with pytest.raises(SourceReadError):
         retry_reads(lambda: read_table(spark, str(tmp_path), "raw_orders"))
     assert pauses == [5, 5]
+
+
+def test_a_column_with_the_reserved_prefix_is_refused(spark, shop, tmp_path):
+    rows = read_table(spark, shop.source, "raw_orders").selectExpr("*", "true AS _om_deleted")
+    rows.write.parquet(f"{tmp_path}/raw_orders.parquet")
+    with pytest.raises(SchemaMismatchError, match="reserved"):
+        read_table(spark, str(tmp_path), "raw_orders")

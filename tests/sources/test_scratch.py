@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ordermill.sources.scratch import SETTING, materialize, materialized, shared_folder
+from ordermill.sources.scratch import SETTING, Workspace, materialize, materialized, shared_folder
 
 
 def files_of(rows):
@@ -27,6 +27,16 @@ def test_rows_for_one_block_are_removed_after_it(spark):
     assert {path.exists() for path in paths} == {False}
 
 
+def test_a_workspace_removes_only_what_it_stored_and_does_not_keep(spark):
+    older = materialize(spark.range(1))
+    with Workspace():
+        with Workspace() as inner:
+            passing, kept = materialize(spark.range(2)), inner.keep(spark.range(3))
+            inner.release(materialize(older))
+        assert [files_of(rows)[0].exists() for rows in (older, passing, kept)] == [True, False, True]
+    assert [files_of(rows)[0].exists() for rows in (older, kept)] == [True, False]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(shared_folder(session_without_setting("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match=SETTING):
