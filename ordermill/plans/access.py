@@ -12,6 +12,7 @@ from ordermill.operators.changes import DELETED
 from ordermill.operators.tables import table_sizes
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS, stored_at
 from ordermill.sources import files
+from ordermill.sources.buckets import LOOSE
 from ordermill.sources.literals import small_table
 from ordermill.sources.raw import read_table
 from ordermill.sources.schemas import SCHEMAS
@@ -71,6 +72,8 @@ def publish_to_catalog(
     for name in tables:
         folder = files.full_path(spark, f"{warehouse}/{stored.table(name).folders[0]}")
         query = f"SELECT * FROM parquet.{quoted(folder)}"
+        if stored.table(name).buckets:
+            query = f"SELECT * EXCEPT ({LOOSE}) FROM ({query})"
         if DELETED in stored.read(name, with_deleted=True).columns:
             query = f"SELECT * EXCEPT ({DELETED}) FROM ({query}) WHERE {DELETED} IS NOT TRUE"
         spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {query}")

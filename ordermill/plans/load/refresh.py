@@ -14,11 +14,12 @@ from ordermill.operators.customers import clean_customers
 from ordermill.operators.orders import clean_orders
 from ordermill.operators.tables import count_rows, stack
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
+from ordermill.sources.csv_files import replace_csv_outputs
 from ordermill.sources.literals import small_table
 from ordermill.sources.raw import is_read_failure, read_table, retry_reads
 from ordermill.sources.schemas import EXTRACT
 from ordermill.sources.scratch import new_folder, temporary_folder
-from ordermill.warehouse import CsvWarehouse, Warehouse, open_warehouse
+from ordermill.warehouse import Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -65,13 +66,14 @@ def run_refresh(
     * A missing source fails the run before anything is written.
     * A failed read is tried again twice, five seconds apart.
     * A value that cannot be cleaned is logged and fails the run.
-    * If the target cannot be written, both tables are saved as CSV in ``fallback`` and the run succeeds.
+    * If the target cannot be written, both tables replace the CSV folders ``clean_customers`` and
+      ``clean_orders`` in ``fallback``, and the run succeeds.
     * A run that stops leaves the previous tables in place; simply start it again.
 
     ``after_write`` is told of each table once its files are complete, before either is published.
     """
     warehouse = open_warehouse(spark, target)
-    spare = CsvWarehouse(spark, fallback or new_folder(spark, "fallback"))
+    spare = fallback or new_folder(spark, "fallback")
 
     def attempt() -> Refresh:
         raw = {name: read_table(spark, source, name) for name in EXTRACT}
@@ -80,12 +82,13 @@ def run_refresh(
                 DIM_CUSTOMERS: clean_customers(raw["raw_customers"]),
                 FCT_ORDERS: clean_orders(raw["raw_orders"], raw["exchange_rates"]),
             }
-            used, stored = _publish_or_fall_back(warehouse, spare, cleaned, after_write)
+            used_fallback, stored = _publish_or_fall_back(warehouse, spare, cleaned, after_write)
         except Exception as error:
             if not is_read_failure(error):
                 log.exception("Cleaning failed" if _is_cleaning_error(error) else "The refresh failed")
             raise
-        return Refresh(used.root, used is spare, stored, _step_counts(raw, *stored.values()))
+        location = spare if used_fallback else warehouse.root
+        return Refresh(location, used_fallback, stored, _step_counts(raw, *stored.values()))
 
     refresh = retry_reads(attempt)
     for count in refresh.counts:
@@ -115,15 +118,16 @@ def _publish(
 
 
 def _publish_or_fall_back(
-    warehouse: Warehouse, spare: Warehouse, tables: Mapping[str, DataFrame], after_write: Callable[[str], None]
-) -> tuple[Warehouse, dict[str, DataFrame]]:
+    warehouse: Warehouse, spare: str, tables: Mapping[str, DataFrame], after_write: Callable[[str], None]
+) -> tuple[bool, dict[str, DataFrame]]:
     try:
-        return warehouse, _publish(warehouse, tables, after_write)
+        return False, _publish(warehouse, tables, after_write)
     except Exception as error:
         if is_read_failure(error) or _is_cleaning_error(error) or _is_stop(error):
             raise
-        log.exception("Cannot write to %s; saving CSV files in %s instead", warehouse.root, spare.root)
-    return spare, _publish(spare, {FALLBACK_NAMES[name]: rows for name, rows in tables.items()}, after_write)
+        log.exception("Cannot write to %s; saving CSV files in %s instead", warehouse.root, spare)
+    saved = replace_csv_outputs(warehouse.spark, spare, {FALLBACK_NAMES[name]: rows for name, rows in tables.items()})
+    return True, dict(zip(tables, saved, strict=True))
 
 
 def _step_counts(raw: Mapping[str, DataFrame], customers: DataFrame, orders: DataFrame) -> list[StepCount]:
@@ -165,4 +169,4 @@ def etl_csv_fallback(spark: SparkSession, source: str, fallback: str | None = No
     CSV. The column ``output`` names each row's output.
     """
     refresh = run_refresh(spark, source, UNREACHABLE_TARGET, fallback or temporary_folder(spark).path)
-    return stack(refresh.tables, "output")
+    return stack({FALLBACK_NAMES[name]: rows for name, rows in refresh.tables.items()}, "output")

@@ -10,11 +10,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.sources import files
 
+# Names the two subfolders of a folder that keeps some rows out of its buckets.
+LOOSE = "_om_loose"
+
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
@@ -25,10 +29,20 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write the rows to a new folder, as one file per bucket, sorted by the key."""
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, is_loose: Column | None = None) -> None:
+    """Write the rows to a new folder, as one file per bucket, sorted by the key.
+
+    With ``is_loose``, the buckets lie in the subfolder ``LOOSE=false``. The rows for which it holds,
+    such as those of a hot integer key, are spread over all tasks and lie in ``LOOSE=true``.
+    """
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    if is_loose is None:
+        writer = rows.repartition(buckets, key).write
+    else:
+        task = F.when(is_loose, F.spark_partition_id()).otherwise(F.col(key))
+        dealt = rows.withColumns({LOOSE: is_loose, "_om_task": task}).repartition(buckets, "_om_task")
+        writer = dealt.drop("_om_task").write.partitionBy(LOOSE)
+    writer = writer.bucketBy(buckets, key).sortBy(key)
     with _table_name(spark) as name:
         writer.saveAsTable(name, format="parquet", path=files.full_path(spark, path))
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from ordermill.functions.text import named
+from ordermill.sources import files
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values and drop microseconds.
 DIALECT = {
@@ -24,10 +29,10 @@ def _nested_columns(schema: StructType) -> dict[str, DataType]:
     return {f.name: f.dataType for f in schema if isinstance(f.dataType, ArrayType | MapType | StructType)}
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV files into a new folder. Nested columns, which CSV cannot hold, become JSON text."""
     flat = rows.withColumns({name: F.to_json(named(name)) for name in _nested_columns(rows.schema)})
-    flat.write.save(folder, "csv", partitionBy=partition_by, lineSep="\n", **DIALECT)
+    flat.write.save(folder, "csv", lineSep="\n", **DIALECT)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
@@ -38,6 +43,22 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     return rows.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})
 
 
+def replace_csv_outputs(spark: SparkSession, folder: str, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Make ``<folder>/<name>`` hold exactly the rows of each output, for any CSV reader, and read them back.
+
+    All are written before the first takes its place. What they replace is kept under ``_replaced``.
+    """
+    replaced = f"{folder}/_replaced/{uuid.uuid4().hex}"
+    with closing(files.TemporaryFolder(spark, folder)) as staging:
+        for name, rows in outputs.items():
+            write_csv(rows, f"{staging.path}/{name}")
+        for name in outputs:
+            if files.exists(spark, f"{folder}/{name}"):
+                files.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
+            files.move(spark, f"{staging.path}/{name}", f"{folder}/{name}")
+    return [read_csv(spark, f"{folder}/{name}", rows.schema) for name, rows in outputs.items()]
+
+
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read anyone's CSV with a header. Types are not inferred: that would turn the phone ``0123`` into 123."""
     return spark.read.options(**DIALECT).csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

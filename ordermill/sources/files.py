@@ -54,9 +54,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Rename a file to a name that is still free."""
+    """Rename a file or folder to a name that is still free."""
     system, location = _open(spark, path)
     _, new_location = _open(spark, new_path)
+    system.mkdirs(new_location.getParent())
     if system.exists(new_location) or not system.rename(location, new_location):
         raise FileExistsError(f"Cannot create {new_path}")
 

@@ -5,7 +5,8 @@ table and the batches applied so far. Readers start from a version file. They ne
 and a load that stops leaves nothing to clean up. One job writes to a warehouse at a time.
 
 An upsert writes only the changed rows, which override the older rows of their key when the table
-is read. A day's changes to a very large table therefore cost a day's worth of writing.
+is read. A day's changes to a very large table therefore cost a day's worth of writing. The first
+upsert rewrites a large table in Spark's bucketed layout, so that reads shuffle only the changes.
 
 Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
 """
@@ -24,14 +25,21 @@ from dataclasses import asdict, dataclass, field
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from ordermill.operators.changes import BATCH, without_deleted
-from ordermill.operators.joins import join_lookup, join_one_to_one, with_keys
+from ordermill.operators.joins import (
+    fits_broadcast,
+    frequent_values,
+    join_lookup,
+    join_one_to_one,
+    shuffle_partitions,
+    with_keys,
+)
 from ordermill.sources import files
-from ordermill.sources.csv_files import read_csv, write_csv
+from ordermill.sources.buckets import LOOSE, read_bucketed, write_bucketed
 from ordermill.sources.literals import empty_table
-from ordermill.sources.scratch import temporary_folder
+from ordermill.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +47,8 @@ log = logging.getLogger(__name__)
 MAX_FOLDERS = 12
 # Changes are folded into the table itself only when they have grown to this share of its size.
 FOLD_SHARE = 0.2
+# The null key, and any key with this share of the rows, is kept out of the buckets.
+HOT_SHARE = 0.001
 
 
 @dataclass
@@ -54,6 +64,8 @@ class Table:
     change_schema: dict | None = None
     # A folder of changes may hold several batches; it counts up to the version noted for it.
     changes: dict[str, int] = field(default_factory=dict)
+    # If not 0, the table has one folder, with this many buckets of its key.
+    buckets: int = 0
 
     @property
     def is_compact(self) -> bool:
@@ -120,15 +132,22 @@ class Snapshot:
 
     def _unchanged_rows(self, name: str, keys: DataFrame | None) -> DataFrame:
         table = self.table(name)
-        rows = self.warehouse.scan(table.folders, table.schema)
-        if not table.folders:
-            return rows
-        if not table.changes:
-            return rows if keys is None else with_keys(rows, keys)
-        changed = self._all_changes(name).select(table.key).distinct()
-        if keys is None:
-            return join_lookup(rows, changed, table.key, "left_anti", match_nulls=True)
-        return with_keys(rows, join_one_to_one(keys.distinct(), changed, table.key, "left_anti"))
+        if not table.folders or keys is None and not table.changes:
+            return self.warehouse.scan(table.folders, table.schema)
+        how = "left_anti" if keys is None else "left_semi"
+        if table.changes:
+            changed = self._all_changes(name).select(table.key).distinct()
+            keys = changed if keys is None else join_one_to_one(keys.distinct(), changed, table.key, "left_anti")
+        else:
+            keys = keys.distinct()
+        if not table.buckets or keys.columns != table.key:
+            rows = self.warehouse.scan(table.folders, table.schema)
+            return join_lookup(rows, keys, keys.columns, how, match_nulls=True)
+        bucketed, loose = self.warehouse.scan_buckets(table)
+        keys = keys if fits_broadcast(keys) else materialize(keys)
+        (key,) = table.key
+        matched = bucketed.join(keys.toDF("_om_key"), F.col(key) == F.col("_om_key"), how)
+        return matched.union(join_lookup(loose, keys, table.key, how, match_nulls=True))
 
 
 class Load:
@@ -146,8 +165,11 @@ class Load:
         self._changed: set[str] = set()
         self._upserts: list[tuple[str, str]] = []
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         self.warehouse.write_files(rows, f"{self.warehouse.root}/{folder}", partition_by)
         self._changed.add(name)
         return folder
@@ -205,12 +227,15 @@ class Load:
         table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue(), self.next_version))
         if table.key and table.key != list(key):
             raise ValueError(f"Table {name} is kept current by {table.key}, not by {list(key)}")
+        table.key = list(key)
         if len(table.changes) >= MAX_FOLDERS:
             self._combine_changes(name, table)
+        if not table.buckets and self._needs_buckets(table):
+            self._write_buckets(name, table, self.warehouse.scan(table.folders, table.schema))
         if table.changes:
             rows = self.warehouse.scan([], table.change_schema).unionByName(rows, allowMissingColumns=True)
         folder = self._write(name, rows)
-        table.key, table.change_schema = list(key), rows.schema.jsonValue()
+        table.change_schema = rows.schema.jsonValue()
         self._upserts.append((name, folder))
         return self.warehouse.scan([folder], table.change_schema)
 
@@ -219,9 +244,29 @@ class Load:
         table, rows = self._tables[name], self.before.read(name, with_deleted=True)
         if table.partitioned_by:
             raise ValueError(f"Table {name} must keep one folder per {table.partitioned_by}")
-        table.schema, table.folders, table.changes = rows.schema.jsonValue(), [self._write(name, rows)], {}
+        if self._needs_buckets(table):
+            self._write_buckets(name, table, rows)
+        else:
+            table.folders, table.buckets = [self._write(name, rows)], 0
+        table.schema, table.changes = rows.schema.jsonValue(), {}
         self._changed.discard(name)
 
+    def _needs_buckets(self, table: Table) -> bool:
+        """Whether the table is kept current by one integer, and is too large to be broadcast."""
+        if len(table.key) != 1 or not table.folders or table.partitioned_by:
+            return False
+        rows = self.warehouse.scan(table.folders, table.schema)
+        is_integer = isinstance(rows.schema[table.key[0]].dataType, IntegerType | LongType)
+        return is_integer and not fits_broadcast(rows) and not rows.isEmpty()
+
+    def _write_buckets(self, name: str, table: Table, rows: DataFrame) -> None:
+        key, buckets = F.col(table.key[0]), shuffle_partitions(rows)
+        frequent = frequent_values(rows, key, max(HOT_SHARE, 0.5 / buckets))
+        is_loose = key.isNull() | key.isin([found.value for found in frequent.collect()])
+        folder = self._new_folder(name)
+        write_bucketed(rows, f"{self.warehouse.root}/{folder}", table.key[0], buckets, is_loose)
+        table.folders, table.buckets = [folder], buckets
+
     def _combine_small_folders(self, name: str, table: Table) -> None:
         by_size = sorted(table.folders, key=lambda folder: self.warehouse.size([folder]))
         small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
@@ -307,16 +352,23 @@ class Warehouse:
         """Write rows into a new folder."""
         rows.write.parquet(path, partitionBy=partition_by)
 
-    def read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        """Read what :meth:`write_files` wrote."""
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         """The rows in some of the warehouse's folders."""
         struct = StructType.fromJson(schema)
         if not folders:
             return empty_table(self.spark, struct)
-        return self.read_files([f"{self.root}/{folder}" for folder in folders], struct)
+        return self.spark.read.schema(struct).parquet(*(f"{self.root}/{folder}" for folder in folders)).drop(LOOSE)
+
+    def scan_buckets(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The rows of a bucketed table that lie in its buckets, and those that do not."""
+        inside, outside = (
+            [folder] if files.exists(self.spark, f"{self.root}/{folder}") else []
+            for folder in (f"{table.folders[0]}/{LOOSE}={flag}" for flag in ("false", "true"))
+        )
+        loose = self.scan(outside, table.schema)
+        if not inside:
+            return self.scan([], table.schema), loose
+        return read_bucketed(self.spark, f"{self.root}/{inside[0]}", loose.schema, table.key[0], table.buckets), loose
 
     def size(self, folders: Collection[str]) -> int:
         """The bytes in some of the warehouse's folders."""
@@ -340,16 +392,6 @@ class Warehouse:
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
 
-class CsvWarehouse(Warehouse):
-    """A warehouse whose folders hold CSV files with a header."""
-
-    def write_files(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
-        write_csv(rows, path, partition_by)
-
-    def read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        return read_csv(self.spark, paths, schema)
-
-
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse at ``target``; without a target, a new one that goes away with the application."""
     if target is None:

@@ -8,10 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
-from ordermill.plans.load.refresh import run_refresh
+from ordermill.plans.load.refresh import etl_full_refresh, run_refresh
 from ordermill.sources import raw
 from ordermill.sources.schemas import EXTRACT
-from ordermill.warehouse import CsvWarehouse, Warehouse
+from ordermill.warehouse import Warehouse
 from tests.shop import customer, numbered, order, rate
 from tests.support import Stopped, bag
 
@@ -82,11 +82,13 @@ def test_one_failed_write_saves_both_results_as_csv(spark, shop, target, fallbac
     assert (refresh.used_fallback, refresh.location) == (True, fallback)
     assert "Cannot write" in caplog.text
     assert sizes(Warehouse(spark, target)) == {}
-    header = next(Path(fallback).glob("clean_orders/*/*.csv")).read_text().splitlines()[0]
+    header = next(Path(fallback).glob("clean_orders/*.csv")).read_text().splitlines()[0]
     assert header == "order_id,customer_id,order_date,total_amount,currency,status,note,usd_amount"
 
-    run_refresh(spark, shop.add(raw_orders=[order(4, 1.0)]).source, target, fallback)
-    assert sizes(CsvWarehouse(spark, fallback)) == {"clean_customers": 2, "clean_orders": 4}
+    again = etl_full_refresh(spark, shop.add(raw_orders=[order(4, 1.0)]).source, target, fallback)
+    assert bag(again, "target") == {(DIM_CUSTOMERS,): 2, (FCT_ORDERS,): 4}
+    outputs = [spark.read.csv(f"{fallback}/{name}", header=True) for name in ("clean_customers", "clean_orders")]
+    assert [rows.count() for rows in outputs] == [2, 4]
 
 
 def test_readers_never_see_half_a_load(spark, shop, target, fallback):

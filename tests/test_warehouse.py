@@ -2,12 +2,14 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill import warehouse as module
 from ordermill.operators.changes import BATCH, DELETED
+from ordermill.plans.access import publish_to_catalog
 from ordermill.sources.literals import small_table
 from ordermill.warehouse import Warehouse
-from tests.support import bag
+from tests.support import bag, plan_of
 
 COLUMNS = "key int, value string"
 
@@ -53,6 +55,25 @@ def test_an_upsert_inserts_replaces_and_deletes_without_rewriting_the_table(ware
     assert stored.tables["things"].folders == warehouse.snapshot(1).tables["things"].folders
 
 
+def test_a_large_merged_table_is_read_without_shuffling_it(spark, target, no_broadcast, capsys):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).cast("int")
+    warehouse = Warehouse(spark, target)
+    warehouse.publish("things", spark.range(300).select(key.alias("key"), F.lit("old").alias("value")))
+    stored = upsert(warehouse, (1, "x"), (4, None), (None, "n"))
+    assert bag(warehouse.scan_buckets(stored.table("things"))[1], "key") == {(0,): 100, (None,): 100}
+
+    wanted = small_table(spark, [(0,), (1,), (4,), (7,)], "key int")
+    for rows in (stored.read("things"), stored.read("things", keys=wanted)):
+        above_first_scan, _, details = plan_of(rows, capsys).partition("Scan parquet")
+        assert "Exchange" not in above_first_scan
+        assert "Bucketed: true" in details.partition("(1) Scan parquet")[2].partition("(2)")[0]
+    assert bag(stored.read("things", keys=wanted)) == {(0, "old"): 100, (1, "x"): 1, (7, "old"): 1}
+    expected = Counter([(1, "x"), (None, "n"), *[(0, "old")] * 100, *((key, "old") for key in range(7, 300, 3))])
+    assert bag(stored.read("things")) == expected
+    publish_to_catalog(spark, target, "merged", ["things"])
+    assert bag(spark.table("merged.things")) == bag(warehouse.read("things")) == expected
+
+
 def test_batches_written_together_take_effect_one_by_one(spark, warehouse):
     load = warehouse.begin()
     load.upsert("things", small_table(spark, [(2, "x", 2), (2, "y", 3)], f"{COLUMNS}, {BATCH} bigint"), ["key"])
