@@ -11,9 +11,9 @@ from ordermill.functions.money import cents, exact_sum
 from ordermill.operators.changes import changed_rows
 from ordermill.operators.customers import ATTRIBUTES
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS, load_missing
-from ordermill.plans.upkeep.merging import PendingDays, merge_customers
+from ordermill.plans.upkeep.merging import DAYS_PER_PASS, apply_pending_days, merge_customers
 from ordermill.sources.raw import read_table
-from ordermill.warehouse import Snapshot, Warehouse, open_warehouse
+from ordermill.warehouse import Load, Snapshot, Warehouse, open_warehouse
 
 CUSTOMER_CHANGES = "customer_changes"
 
@@ -21,17 +21,20 @@ CUSTOMER_CHANGES = "customer_changes"
 _COMPARED_THROUGH = f"{DIM_CUSTOMERS}/compared"
 
 
-def _merge_days(warehouse: Warehouse, source: str, feed: DataFrame, through: date | None) -> Snapshot:
+def _merge_days(warehouse: Warehouse, source: str, feed: DataFrame, through: date | None, per_pass: int) -> Snapshot:
+    def apply(load: Load, messages: DataFrame) -> None:
+        merge_customers(load, DIM_CUSTOMERS, messages)
+
     load_missing(warehouse, source, DIM_CUSTOMERS)
-    load = warehouse.begin()
-    days = PendingDays(load, {DIM_CUSTOMERS: feed}, through)
-    if days:
-        merge_customers(load, DIM_CUSTOMERS, days.messages(DIM_CUSTOMERS))
-    return days.commit()
+    return apply_pending_days(warehouse, {DIM_CUSTOMERS: feed}, apply, through, per_pass)
 
 
 def merge_customer_feed(
-    spark: SparkSession, source: str, target: str | None = None, through: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    through: date | None = None,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
     """Upsert each day's new and changed customers into ``dim_customers``, and return the dimension.
 
@@ -39,12 +42,16 @@ def merge_customer_feed(
     skipped. ``message_id`` is the message that a row came from, or null for the extract.
     """
     feed = read_table(spark, source, "customer_feed")
-    stored = _merge_days(open_warehouse(spark, target), source, feed, through)
+    stored = _merge_days(open_warehouse(spark, target), source, feed, through, days_per_pass)
     return stored.read(DIM_CUSTOMERS, like=feed.schema).select("customer_id", *ATTRIBUTES, "message_id")
 
 
 def customer_dimension_diff(
-    spark: SparkSession, source: str, target: str | None = None, through: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    through: date | None = None,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
     """Merge the customer feed, and publish as ``customer_changes`` the customers that it inserted or altered.
 
@@ -53,7 +60,7 @@ def customer_dimension_diff(
     since, the previous one stays. An edit that leaves all cleaned values as they were is no change.
     """
     warehouse, feed = open_warehouse(spark, target), read_table(spark, source, "customer_feed")
-    after = _merge_days(warehouse, source, feed, through)
+    after = _merge_days(warehouse, source, feed, through, days_per_pass)
     dimension = after.tables[DIM_CUSTOMERS]
     if after.applied.get(_COMPARED_THROUGH) == dimension.changed_in:
         return after.read(CUSTOMER_CHANGES)

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.changes import timeline
 from ordermill.operators.lifetime_value import customer_totals, report_changes, report_from_totals, total_deltas
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS, load_missing
-from ordermill.plans.upkeep.merging import PendingDays, add_to_totals, merge_customers, merge_orders
+from ordermill.plans.upkeep.merging import (
+    DAYS_PER_PASS,
+    add_to_totals,
+    apply_pending_days,
+    merge_customers,
+    merge_orders,
+)
 from ordermill.plans.upkeep.restatement import rates_in_force
 from ordermill.sources.raw import read_table
 from ordermill.sources.scratch import materialize
@@ -46,7 +52,11 @@ def _update(load: Load, customer_changes: DataFrame, fact_changes: DataFrame) ->
 
 
 def refresh_clv_incrementally(
-    spark: SparkSession, source: str, target: str | None = None, through: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    through: date | None = None,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
     """Apply each day of both feeds, rewrite only the touched customers in ``clv_report``, and return the report.
 
@@ -62,10 +72,9 @@ def refresh_clv_incrementally(
     if not _is_current(load_missing(warehouse, source, *feeds)):
         _rebuild(warehouse)
 
-    load = warehouse.begin()
-    days = PendingDays(load, feeds, through)
-    if days:
-        customer_changes = merge_customers(load, DIM_CUSTOMERS, days.messages(DIM_CUSTOMERS))
-        fact_changes = merge_orders(load, FCT_ORDERS, days.messages(FCT_ORDERS), rates_in_force(load.before, source))
+    def apply(load: Load, customers: DataFrame, orders: DataFrame) -> None:
+        customer_changes = merge_customers(load, DIM_CUSTOMERS, customers)
+        fact_changes = merge_orders(load, FCT_ORDERS, orders, rates_in_force(load.before, source))
         _update(load, customer_changes, fact_changes)
-    return days.commit().read(CLV_REPORT)
+
+    return apply_pending_days(warehouse, feeds, apply, through, days_per_pass).read(CLV_REPORT)

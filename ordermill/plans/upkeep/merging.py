@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
@@ -13,53 +13,64 @@ from ordermill.functions.dates import utc_day
 from ordermill.functions.money import is_positive
 from ordermill.operators.changes import BATCH, DELETED, running_totals, winning_versions
 from ordermill.operators.customers import clean_contacts, latest_signup_first
+from ordermill.operators.joins import fits_broadcast
 from ordermill.operators.orders import clean_orders
 from ordermill.operators.tables import stack
-from ordermill.sources.scratch import materialize
-from ordermill.warehouse import Load, Snapshot
+from ordermill.sources.scratch import Workspace, materialize
+from ordermill.warehouse import Load, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-
-class PendingDays:
-    """The UTC days of ``received_at`` that a load has to apply, each as one batch and one version.
-
-    ``feeds`` names the feed of each table. A day is recorded with its number of deliveries, so a day
-    that has grown since it was applied is pending again. Days after ``through`` are left for later.
+# A pass reads the stored tables once for all its days. A stop loses only the pass that was under way.
+DAYS_PER_PASS = 21
+
+
+def _pending_days(stored: Snapshot, feeds: Mapping[str, DataFrame], through: date | None) -> dict[date, dict[str, int]]:
+    """The days to apply, in order, each with its deliveries per table. A day that has grown is pending again."""
+    deliveries = stack({table: feed.select("received_at") for table, feed in feeds.items()}, "table")
+    pending: dict[date, dict[str, int]] = {}
+    for day, table, count in sorted(deliveries.groupBy(utc_day("received_at"), "table").count().collect()):
+        if day <= (through or day) and stored.applied.get(f"{table}/{day}") != count:
+            pending.setdefault(day, {})[f"{table}/{day}"] = count
+    return pending
+
+
+def _messages_of(feed: DataFrame, days: Sequence[date], version: int) -> DataFrame:
+    """The messages of some days, whose batches are the versions that follow this one."""
+    position = F.array_position(F.lit(list(days)), utc_day("received_at"))
+    # The range lets the scan skip other files, and only once stored do few messages of a long feed count as small.
+    start, end = datetime.combine(days[0], time.min, timezone.utc), datetime.combine(days[-1], time.max, timezone.utc)
+    messages = feed.where(F.col("received_at").between(start, end) & (position > 0))
+    messages = messages.withColumn(BATCH, position + version)
+    return messages if fits_broadcast(messages) else materialize(messages)
+
+
+def apply_pending_days(
+    warehouse: Warehouse,
+    feeds: Mapping[str, DataFrame],
+    apply: Callable[..., object],
+    through: date | None = None,
+    days_per_pass: int = DAYS_PER_PASS,
+) -> Snapshot:
+    """Apply each new UTC day of ``received_at``, up to ``through``, as one batch and one version.
+
+    ``feeds`` names the feed of each table. ``apply`` gets a load and then each feed's messages for
+    the days of one pass, which are published before the next pass begins.
     """
-
-    def __init__(self, load: Load, feeds: Mapping[str, DataFrame], through: date | None = None):
-        self._load, self._feeds = load, feeds
-        deliveries = stack({table: feed.select("received_at") for table, feed in feeds.items()}, "table")
-        counts = deliveries.groupBy(utc_day("received_at"), "table").count().collect()
-        self._records: dict[date, dict[str, int]] = {}
-        for day, table, count in sorted(counts):
-            if day <= (through or day) and load.before.applied.get(f"{table}/{day}") != count:
-                self._records.setdefault(day, {})[f"{table}/{day}"] = count
-        self._covers_all = sum(map(len, self._records.values())) == len(counts)
-
-    def __bool__(self) -> bool:
-        return bool(self._records)
-
-    def messages(self, table: str) -> DataFrame:
-        """The messages of the pending days for a table, each with its batch."""
-        position = F.array_position(F.lit(list(self._records)), utc_day("received_at"))
-        messages = self._feeds[table].withColumn(BATCH, position + self._load.before.version)
-        if self._covers_all:
-            return messages
-        # The range lets the scan skip older files, and only once stored do the few messages count as small.
-        start = datetime.combine(min(self._records), time(), timezone.utc)
-        return materialize(messages.where((F.col("received_at") >= start) & (position > 0)))
-
-    def commit(self) -> Snapshot:
-        """Publish the days one by one. After a stop, the next run starts with the first day not yet published."""
-        stored = self._load.before
-        for day, record in self._records.items():
-            for batch, count in record.items():
-                self._load.record(batch, count)
-            stored = self._load.commit()
+    if days_per_pass < 1:
+        raise ValueError("A pass must hold at least one day")
+    stored = warehouse.snapshot()
+    pending = _pending_days(stored, feeds, through)
+    for first in range(0, len(pending), days_per_pass):
+        load, days = Load(stored), list(pending)[first : first + days_per_pass]
+        with Workspace():
+            apply(load, *(_messages_of(feed, days, stored.version) for feed in feeds.values()))
+        for day in days:
+            for batch, count in pending[day].items():
+                load.record(batch, count)
+            stored = load.commit()
             log.info("Applied the messages of %s as version %d", day, stored.version)
-        return stored
+    return stored
 
 
 def merge_customers(load: Load, table: str, messages: DataFrame) -> DataFrame:

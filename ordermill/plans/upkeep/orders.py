@@ -14,17 +14,21 @@ from ordermill.functions.money import cents, exact_sum
 from ordermill.operators.orders import clean_orders
 from ordermill.operators.rates import amended_rates, new_rates
 from ordermill.plans.cleaned import FCT_ORDERS, load_missing
-from ordermill.plans.upkeep.merging import PendingDays, merge_orders
+from ordermill.plans.upkeep.merging import DAYS_PER_PASS, apply_pending_days, merge_orders
 from ordermill.plans.upkeep.restatement import rates_in_force
 from ordermill.sources.raw import read_table
-from ordermill.warehouse import open_warehouse
+from ordermill.warehouse import Load, open_warehouse
 
 FACTS_BY_MONTH = "fct_orders_by_month"
 UNDATED = "undated"
 
 
 def merge_order_feed(
-    spark: SparkSession, source: str, target: str | None = None, through: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    through: date | None = None,
+    days_per_pass: int = DAYS_PER_PASS,
 ) -> DataFrame:
     """Merge each day's new and changed orders into ``fct_orders``, and return the facts.
 
@@ -32,13 +36,14 @@ def merge_order_feed(
     older version that arrives later changes nothing. Messages without an order id are ignored. A
     target without the table first gets it from the extract, and days already applied are skipped.
     """
+
+    def apply(load: Load, messages: DataFrame) -> None:
+        merge_orders(load, FCT_ORDERS, messages, rates_in_force(load.before, source))
+
     warehouse, feed = open_warehouse(spark, target), read_table(spark, source, "order_feed")
     load_missing(warehouse, source, FCT_ORDERS)
-    load = warehouse.begin()
-    days = PendingDays(load, {FCT_ORDERS: feed}, through)
-    if days:
-        merge_orders(load, FCT_ORDERS, days.messages(FCT_ORDERS), rates_in_force(load.before, source))
-    return days.commit().read(FCT_ORDERS, like="message_id bigint").drop("changed_at")
+    stored = apply_pending_days(warehouse, {FCT_ORDERS: feed}, apply, through, days_per_pass)
+    return stored.read(FCT_ORDERS, like="message_id bigint").drop("changed_at")
 
 
 def _with_month(orders: DataFrame) -> DataFrame:

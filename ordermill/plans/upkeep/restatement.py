@@ -58,13 +58,19 @@ def _updated_report(reported: DataFrame, corrections: DataFrame, old: DataFrame,
 
 
 def _restate(load: Load, corrections: DataFrame) -> None:
-    # The facts are kept current by order id, so all rows of an affected id are written again.
-    facts = keyed_orders(load.before.read(FCT_ORDERS))
-    order_ids = materialize(with_keys(facts, corrections.select(RATE_KEY)).select("order_id").distinct())
-    rows = materialize(join_lookup(with_keys(facts, order_ids), corrections, RATE_KEY, "left"))
+    stored = load.before.read(FCT_ORDERS)
+    # A source may have columns of its own that are named like those of the corrections.
+    aside = {name: f"_om_own_{name}" for name in stored.columns if name.lower() in corrections.columns}
+    facts = keyed_orders(stored.withColumnsRenamed(aside))
+    # The range reaches the scan. The facts are kept current by order id, so all rows of an id are written again.
+    corrected = F.col("order_date").between(*corrections.agg(F.min("rate_date"), F.max("rate_date")).first())
+    affected = with_keys(facts.where(corrected), corrections.select(RATE_KEY))
+    order_ids = materialize(affected.select("order_id").distinct())
+    rows = keyed_orders(load.before.read(FCT_ORDERS, keys=order_ids).withColumnsRenamed(aside))
+    rows = materialize(join_lookup(rows, corrections, RATE_KEY, "left"))
     old = rows.where(F.isnotnull("new_rate"))
     new = thin_out_copies(old.withColumn("usd_amount", to_usd("total_amount", "new_rate")), "copies")
-    restated = rows.where(F.isnull("new_rate")).unionByName(new).drop(*corrections.columns)
+    restated = rows.where(F.isnull("new_rate")).unionByName(new).drop(*corrections.columns).toDF(*stored.columns)
 
     restated = keyed_orders(load.upsert(FCT_ORDERS, load.as_next_batch(restated), ["order_id"]))
     load.upsert(CURRENT_RATES, load.as_next_batch(keyed_rates(as_rate_rows(corrections))), RATE_KEY)

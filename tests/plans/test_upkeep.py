@@ -1,8 +1,10 @@
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from ordermill.plans import load, upkeep
+from ordermill.plans import load, reports, upkeep
 from ordermill.plans.access import compact_tables
 from ordermill.plans.cleaned import FCT_ORDERS
 from ordermill.plans.upkeep.orders import FACTS_BY_MONTH
@@ -45,6 +47,47 @@ def test_a_stopped_merge_shows_whole_days_and_resumes(spark, odd_source, tmp_pat
     assert_matches_sql(job(spark, odd_source, target), sql_of(job.__name__), odd_source)
 
 
+@pytest.mark.parametrize("job", [*MERGES, upkeep.restate_orders_for_new_rates, upkeep.customer_dimension_diff])
+def test_merges_into_tables_that_are_too_large_to_broadcast(spark, odd_source, no_broadcast, job):
+    assert_matches_sql(job(spark, odd_source), sql_of(job.__name__), odd_source)
+
+
+def test_a_stop_in_a_later_pass_keeps_the_earlier_days(spark, shop, target, monkeypatch):
+    feed = [message(day, 24 * day, order(day, 1.0)) for day in range(3)]
+    shop.add(raw_customers=numbered("row_seq", [customer(1)]), order_feed=feed)
+    merge_orders, passes = upkeep.lifetime_value.merge_orders, []
+
+    def stop_in_the_second_pass(load, table, messages, rates):
+        passes.append(sorted(row.message_id for row in messages.collect()))
+        if len(passes) == 2:
+            raise Stopped
+        return merge_orders(load, table, messages, rates)
+
+    monkeypatch.setattr(upkeep.lifetime_value, "merge_orders", stop_in_the_second_pass)
+    with pytest.raises(Stopped):
+        upkeep.refresh_clv_incrementally(spark, shop.source, target, days_per_pass=2)
+    assert Warehouse(spark, target).read("clv_report").first().lifetime_value_usd == 2
+    assert upkeep.refresh_clv_incrementally(spark, shop.source, target).first().lifetime_value_usd == 3
+    assert passes == [[0, 1], [2], [2]]
+
+
+def test_awkward_source_columns_keep_their_values_and_change_no_total(spark, shop, target):
+    extra = {"_deleted": True, "_batch": 7, "_rate": 0.5, "currency_code": "own", "rate_date": "own", "copies": 9}
+    shop.add(raw_customers=numbered("row_seq", [customer(1)]), raw_orders=[order(1, 10.0, "EUR")])
+    shop.add(order_feed=[message(1, 0, order(2, 5.0))], rate_feed=[message(1, 0, rate("EUR", 2.0))])
+    later_file = max((shop.folder / "raw_orders.parquet").iterdir())
+    rows = pq.read_table(later_file)
+    for name, value in extra.items():
+        rows = rows.append_column(name, pa.array([value]))
+    pq.write_table(rows, later_file)
+
+    totals = {load.etl_full_refresh: 10, upkeep.merge_order_feed: 15, upkeep.restate_orders_for_new_rates: 25}
+    for job, total in totals.items():
+        job(spark, shop.source, target)
+        assert reports.clv_report(spark, target).first().lifetime_value_usd == total
+        assert Warehouse(spark, target).read(FCT_ORDERS).where("order_id = 1").select(*extra).first().asDict() == extra
+
+
 def test_an_older_message_does_not_revive_a_deleted_order(spark, shop, target):
     shop.add(raw_orders=[order(1, 5.0), order(2, 6.0)], order_feed=[message(1, 10, order(1, 0.0))])
     upkeep.merge_order_feed(spark, shop.source, target)
