@@ -7,8 +7,8 @@ import dataclasses
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import date, datetime
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -22,6 +22,7 @@ from ordermill.sources.csv_files import write_csv
 
 _TOOLS = (access.sql, access.publish_to_catalog, access.compact_tables, access.unused_folders)
 COMMANDS = JOBS | {tool.__name__: tool for tool in _TOOLS}
+PURPOSE = "Clean a shop's data and report on customer value."
 
 _HELP = {
     "source": "folder of raw tables or catalog:<database>; for reports on cleaned tables also a warehouse",
@@ -29,7 +30,14 @@ _HELP = {
     "fallback": "folder for the CSV files that are saved if the target cannot be written",
     "files_per_batch": "most files in one batch",
     "interval": "keep running and look for new files this often, such as '1 minute'",
-    "forget_after": "remember message ids only this long, such as '30 days'",
+    "complete_until": "the awaited feed has delivered all that it received up to this time",
+    "completeness_file": "file in which the sender of the awaited feed keeps that time",
+}
+# A refresh from the command line is meant to last, so it must be told where.
+_REQUIRED = {
+    "etl_full_refresh": {"target", "fallback"},
+    "etl_run_counts": {"target", "fallback"},
+    "etl_csv_fallback": {"fallback"},
 }
 
 
@@ -43,7 +51,7 @@ def _parsing(annotation: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction}
     kind = next(iter(get_args(annotation)), annotation)
     nargs = "+" if get_origin(annotation) is Sequence else None
-    return {"type": date.fromisoformat if kind is date else kind, "nargs": nargs}
+    return {"type": kind.fromisoformat if kind in (date, datetime) else kind, "nargs": nargs}
 
 
 def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -54,8 +62,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif default is parameter.empty:
             parser.add_argument(name, help=_HELP.get(name))
         else:
-            flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=default, help=text, **_parsing(parameter.annotation))
+            flag, required = "--" + name.replace("_", "-"), name in _REQUIRED.get(function.__name__, ())
+            parser.add_argument(flag, default=default, required=required, help=text, **_parsing(parameter.annotation))
 
 
 def _call(function: Callable, options: argparse.Namespace, *leading: Any) -> Any:
@@ -66,12 +74,12 @@ def _call(function: Callable, options: argparse.Namespace, *leading: Any) -> Any
     return function(*leading, **arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """The parser for all commands; their help comes from the jobs' docstrings."""
-    parser = argparse.ArgumentParser("ordermill", description="Clean a shop's data and report on customer value.")
+    parser = argparse.ArgumentParser("ordermill", description=purpose)
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.partition("\n")[0].replace("%", "%%"), description=text)
         _add_arguments(command, job)
@@ -91,13 +99,15 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.write.save(options.output, options.format)
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, purpose: str = PURPOSE
+) -> int:
     """Run one command and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
     try:
-        _deliver(_call(COMMANDS[options.command], options, build_session()), options)
+        _deliver(_call(jobs[options.command], options, build_session()), options)
     except (FileNotFoundError, ValueError, AnalysisException) as error:
         print("ordermill:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -30,10 +30,19 @@ def read_feed(spark: SparkSession, source: str, feed: str, files_per_batch: int
     return reader.schema(SCHEMAS[feed]).parquet(path)
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def read_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of (file_name, line) for the text files that land in a folder."""
-    lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return lines.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    """A stream of (file_name, line) for the text files that land in or below a folder.
+
+    An export may also come in parts, in a folder ``file_name=<escaped name>`` as Spark's
+    ``partitionBy`` writes it. That suits huge exports, and names that no file could have.
+    """
+    lines = _reader(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
+    path = _unescaped(F.col("_metadata.file_path"))
+    export = F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1)
+    of_parts = F.nullif(_unescaped(export), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    name = F.when(export == "", F.substring_index(path, "/", -1)).otherwise(of_parts)
+    return lines.select(name.alias("file_name"), F.regexp_replace("value", r"\r\z", "").alias("line"))

@@ -27,7 +27,7 @@ def stream_customer_dimension(
     After a full refresh has replaced the dimension, the stream starts over.
     """
     warehouse, key = open_warehouse(spark, target), ["customer_id"]
-    messages = first_deliveries(read_feed(spark, source, "customer_feed", options.files_per_batch), options)
+    messages = first_deliveries(read_feed(spark, source, "customer_feed", options.files_per_batch))
     loaded_in = load_missing(warehouse, source, DIM_CUSTOMERS).tables[DIM_CUSTOMERS].replaced_in
 
     def apply_batch(load: Load, batch: DataFrame) -> None:

@@ -41,4 +41,5 @@ def load_landed_order_files(
     lines = read_landing_folder(spark, source, options.files_per_batch)
     stored = run_stream(lines, open_warehouse(spark, target), LANDED_ORDERS, apply_batch, options)
     columns = "file_name string, num_accepted bigint, num_rejected bigint, num_positive bigint"
-    return stored.read(LANDED_FILES, like=columns)
+    parts = stored.read(LANDED_FILES, like=columns)
+    return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))

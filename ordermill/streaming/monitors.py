@@ -39,7 +39,7 @@ def stream_hourly_quality(
     feed = read_feed(spark, source, "order_feed", options.files_per_batch)
     feed = feed.withColumns({"hour_start": utc_hour("changed_at"), **flags})
     deliveries = feed.select("hour_start", F.lit(True).alias("num_deliveries"))
-    messages = first_deliveries(feed.select("message_id", "received_at", "hour_start", *flags), options)
+    messages = first_deliveries(feed.select("message_id", "received_at", "hour_start", *flags))
     hours = (
         deliveries.unionByName(messages.select("hour_start", *flags), allowMissingColumns=True)
         .groupBy("hour_start")
@@ -80,7 +80,7 @@ def stream_completed_revenue(
         add_to_totals(load, COMPLETED_REVENUE, load.as_next_batch(windows), key)
 
     warehouse = open_warehouse(spark, target)
-    stored = run_stream(first_deliveries(sales, options), warehouse, COMPLETED_REVENUE, apply_batch, options)
+    stored = run_stream(first_deliveries(sales), warehouse, COMPLETED_REVENUE, apply_batch, options)
     columns = "window_start timestamp, currency_code string, num_messages bigint, local_amount decimal(38, 6)"
     return stored.read(COMPLETED_REVENUE, like=columns).withColumn("local_amount", F.col("local_amount").cast("double"))
 
@@ -96,14 +96,16 @@ def stream_status_transitions(
     key = ["from_status", "to_status"]
     feed = read_feed(spark, source, "order_feed", options.files_per_batch)
     statuses = feed.select("message_id", "received_at", "changed_at", "order_id", status_code().alias("status"))
-    statuses = first_deliveries(statuses.dropna(subset=["order_id", "status"]), options).drop("received_at")
+    statuses = first_deliveries(statuses.dropna(subset=["order_id", "status"])).drop("received_at")
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
+        batch = batch.withColumn("added_in", F.lit(load.next_version))
         earlier = load.before.read(STATUS_HISTORY, keys=batch.select("order_id"), like=batch.schema)
-        taken_back = status_transitions(earlier).withColumns({n: -F.col(n) for n in ("num_transitions", "micros")})
-        deltas = status_transitions(earlier.unionByName(batch)).unionByName(taken_back)
+        touched = load.upsert(STATUS_HISTORY, load.as_next_batch(earlier.unionByName(batch)), ["order_id"])
+        before = status_transitions(touched.where(~F.col("added_in").eqNullSafe(load.next_version)))
+        taken_back = before.withColumns({name: -F.col(name) for name in ("num_transitions", "micros")})
+        deltas = status_transitions(touched).unionByName(taken_back)
         add_to_totals(load, STATUS_TRANSITIONS, load.as_next_batch(deltas), key)
-        load.append(STATUS_HISTORY, batch)
 
     stored = run_stream(statuses, open_warehouse(spark, target), STATUS_TRANSITIONS, apply_batch, options)
     columns = "from_status string, to_status string, num_transitions bigint, micros decimal(38, 0)"

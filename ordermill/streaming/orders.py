@@ -27,12 +27,12 @@ def stream_clean_orders(
     Every valid version of an order is logged; versions are not merged.
     """
     feed = read_feed(spark, source, "order_feed", options.files_per_batch)
-    messages = first_deliveries(filter_invalid_orders(feed), options).drop("received_at")
+    messages = first_deliveries(filter_invalid_orders(feed)).drop("received_at")
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         load.append(ORDER_LOG, convert_orders_to_usd(batch, read_table(spark, source, "exchange_rates")))
 
-    stored = run_stream(messages, open_warehouse(spark, target), ORDER_LOG, apply_batch, options)
+    stored = run_stream(messages, open_warehouse(spark, target), ORDER_LOG, apply_batch, options, reads_once=True)
     return stored.read(ORDER_LOG, like=messages.withColumn("usd_amount", F.col("total_amount")).schema)
 
 

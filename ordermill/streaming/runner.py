@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.copies import without_nearby_copies
 from ordermill.sources import files
-from ordermill.sources.scratch import materialized
+from ordermill.sources.scratch import Workspace, materialized
 from ordermill.warehouse import Load, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,26 +30,18 @@ class StreamOptions:
 
     By default it takes everything that has arrived, in batches of at most ``files_per_batch`` files,
     and ends. With an ``interval`` such as ``"1 minute"`` it goes on until it is stopped.
-
-    The feeds put no limit on how late a message comes, so by default all message ids are remembered.
-    With ``forget_after``, such as ``"30 days"``, the state stays bounded instead, and a message whose
-    ``received_at`` is that far behind the newest one is taken for a repeat.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    forget_after: str | None = None
 
 
 CATCH_UP = StreamOptions()
 
 
-def first_deliveries(feed: DataFrame, options: StreamOptions) -> DataFrame:
-    """Each message of a stream once. Select and filter before this step; the state holds only ids."""
-    feed = without_nearby_copies(feed, "message_id")
-    if options.forget_after:
-        return feed.withWatermark("received_at", options.forget_after).dropDuplicates(["message_id", "received_at"])
-    return feed.dropDuplicates(["message_id"])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late. Select and filter before this step; the state holds only ids."""
+    return without_nearby_copies(feed, "message_id").dropDuplicates(["message_id"])
 
 
 @contextmanager
@@ -73,27 +65,32 @@ def run_stream(
     options: StreamOptions,
     *,
     output_mode: str = "append",
+    reads_once: bool = False,
     after_batch: Callable[[], None] | None = None,
 ) -> Snapshot:
     """Hand each batch of a stream to ``apply_batch`` in a load of its own, and return the final version.
 
     The batch's number is published with its writes. After a stop Spark resumes from the checkpoint,
     which lies in the warehouse, and repeats the last batch; if that was published, it is skipped.
+    A batch is stored first, unless ``apply_batch`` only ``reads_once`` all its rows.
     """
     record, checkpoint = f"stream:{name}", f"{warehouse.root}/_checkpoints/{name}"
     if record in warehouse.snapshot().applied and not files.exists(warehouse.spark, checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which messages {name} has already applied")
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Spark computes the batch once here, even one to be skipped, because that is what saves its state.
-        with materialized(warehouse.spark, batch) as staged:
-            load = warehouse.begin()
-            if number > load.before.applied.get(record, -1):
-                apply_batch(load, staged)
-                load.record(record, number)
-                log.info("Applied batch %d of %s as version %d", number, name, load.commit().version)
+        load = warehouse.begin()
+        if number <= load.before.applied.get(record, -1):
+            # Computing a batch is what saves its state, so Spark must do so even for one that is skipped.
+            batch.write.save(format="noop", mode="append")
+        else:
+            with Workspace(), nullcontext(batch) if reads_once else materialized(warehouse.spark, batch) as rows:
+                apply_batch(load, rows)
+            load.record(record, number)
+            log.info("Applied batch %d of %s as version %d", number, name, load.commit().version)
         if after_batch:
-            after_batch()
+            with Workspace():
+                after_batch()
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)

@@ -3,14 +3,23 @@
 Spark's own stream-to-stream join does not fit here. It drops rows behind the watermark, never
 releases the orders that still wait when the input ends, and keeps all waiting orders of a busy key
 in one task. The waiting orders and each key's first arrival are kept in tables instead.
+
+A message may be delivered any time after it was received, so nothing in a feed shows that an
+order's day is over. Orders are settled only when the caller says how far the awaited feed is complete:
+
+* ``input_ends``: all of it has been delivered. This is the default for a single run.
+* ``complete_until``: every message received up to this time, in UTC unless it names a zone.
+* ``completeness_file``: a file in which the feed's sender keeps that time in ISO format. A
+  continuous stream reads it again after every batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import MICROS_PER_HOUR
@@ -21,14 +30,34 @@ from ordermill.operators.joins import join_lookup
 from ordermill.operators.orders import filter_invalid_orders
 from ordermill.operators.rates import RATE_KEY, keyed_orders, usable_rates
 from ordermill.operators.tables import stack
+from ordermill.sources import files
 from ordermill.sources.feeds import read_feed
 from ordermill.sources.raw import read_table
+from ordermill.sources.scratch import materialize
 from ordermill.streaming.runner import CATCH_UP, StreamOptions, first_deliveries, run_stream
 from ordermill.warehouse import Load, Warehouse, open_warehouse
 
 PATIENCE_MICROS = 24 * MICROS_PER_HOUR
-# Once a stream has caught up, its feed counts as complete up to this long before its newest message.
-DISORDER_MICROS = MICROS_PER_HOUR
+
+
+@dataclass(frozen=True)
+class _Completeness:
+    input_ends: bool
+    until: datetime | None
+    file: str | None
+
+    def micros(self, spark: SparkSession) -> Column:
+        """The time up to which the caller now vouches for the feed; null if for none of it."""
+        times = [self.until] if self.until else []
+        if self.file and files.exists(spark, self.file):
+            times.append(datetime.fromisoformat(files.read_text(spark, self.file).strip()))
+        latest = max((time.replace(tzinfo=time.tzinfo or timezone.utc) for time in times), default=None)
+        return F.unix_micros(F.lit(latest).cast("timestamp"))
+
+    @property
+    def is_final(self) -> bool:
+        """A stated time takes the place of ``input_ends``."""
+        return self.input_ends and not self.until and not self.file
 
 
 @dataclass(frozen=True)
@@ -53,30 +82,31 @@ class _WaitingRoom:
     def arrivals(self) -> str:
         return f"{self.table}_arrivals"
 
-    @property
-    def clock(self) -> str:
-        """Records the newest ``received_at`` of the awaited feed, in microseconds."""
-        return f"{self.arrivals}/clock"
+    def run(self, orders: DataFrame, arrivals: DataFrame, options: StreamOptions, complete: _Completeness) -> DataFrame:
+        """Run both streams and return the outcome table. An order that is still open stays for the next run.
 
-    def run(self, orders: DataFrame, arrivals: DataFrame, options: StreamOptions, input_ends: bool) -> DataFrame:
-        """Run both streams and return the outcome table.
-
-        Orders are decided only when everything available has been read, since a backlog's files may
-        come in any order. Unless the ``input_ends``, an order that is still open stays for the next run.
+        A statement of completeness counts only once all files that were there at that time have been read.
         """
         if options.interval and options.files_per_batch:
             raise ValueError("A continuous stream decides after every batch, so each batch must take all new files")
-        feeds = {"order": first_deliveries(orders, options), "arrival": arrivals}
+        feeds = {"order": first_deliveries(orders), "arrival": arrivals}
 
         def admit(load: Load, batch: DataFrame) -> None:
             self._admit(load, *(batch.where(F.col("feed") == name).select(f.columns) for name, f in feeds.items()))
 
+        spark = self.warehouse.spark
+        # The first batch of a continuous stream may be an old one that is repeated, so nothing vouches for it.
+        vouched = F.lit(None) if options.interval else complete.micros(spark)
+
         def decide(everything: bool = False) -> None:
-            self._decide(self.warehouse.begin(), orders, arrivals, everything)
+            nonlocal vouched
+            self._decide(self.warehouse.begin(), orders, arrivals, None if everything else vouched)
+            vouched = complete.micros(spark)
 
         after_batch = decide if options.interval else None
         run_stream(stack(feeds, "feed"), self.warehouse, self.table, admit, options, after_batch=after_batch)
-        decide(everything=input_ends and not options.interval)
+        if not options.interval:
+            decide(everything=complete.is_final)
         return self.warehouse.read(self.table)
 
     def _admit(self, load: Load, orders: DataFrame, arrivals: DataFrame) -> None:
@@ -85,18 +115,17 @@ class _WaitingRoom:
         earliest_first = [F.col("received_at"), F.col("message_id")]
         firsts = winning_versions(stored, load.as_next_batch(arrivals), self.key, earliest_first)
         load.upsert(self.arrivals, firsts, self.key)
-        newest = arrivals.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        load.record(self.clock, max(newest or 0, load.before.applied.get(self.clock, 0)))
 
-    def _decide(self, load: Load, orders: DataFrame, arrivals: DataFrame, everything: bool) -> None:
+    def _decide(self, load: Load, orders: DataFrame, arrivals: DataFrame, complete_until: Column | None) -> None:
         waiting = load.before.read(self.waiting, like=orders.schema)
         firsts = load.before.read(self.arrivals, like=arrivals.schema)
         firsts = firsts.select(*self.key, F.struct(*arrivals.columns).alias("arrival"))
         arrived_at, deadline = F.unix_micros("arrival.received_at"), F.unix_micros("received_at") + PATIENCE_MICROS
         matched = join_lookup(waiting, firsts, self.key, "left", where=arrived_at <= deadline)
 
-        complete_until = load.before.applied.get(self.clock, 0) - DISORDER_MICROS
-        is_decided = F.lit(everything) | (F.coalesce(arrived_at, deadline) < complete_until)
+        is_decided = F.lit(True)
+        if complete_until is not None:
+            is_decided = (F.coalesce(arrived_at, deadline) <= complete_until).eqNullSafe(True)
         load.append(self.table, self.outcome(matched.where(is_decided)))
         load.replace(self.waiting, matched.where(~is_decided).drop("arrival"))
         load.commit()
@@ -108,21 +137,23 @@ def stream_orders_await_rates(
     target: str | None = None,
     options: StreamOptions = CATCH_UP,
     input_ends: bool = True,
+    complete_until: datetime | None = None,
+    completeness_file: str | None = None,
 ) -> DataFrame:
     """Let foreign orders that the extract has no rate for wait a day for the rate feed, into ``late_rate_orders``.
 
     The first usable rate received by 24 hours after the order converts it. Without one, the amount
-    counts as dollars. Each message is written once. For scheduled runs pass ``input_ends=False``, so
-    that orders whose day is not over keep waiting.
+    counts as dollars. Each message is written once. For scheduled or continuous runs, state how far
+    the rate feed is complete; orders that a later delivery could still affect keep waiting.
     """
     feed = keyed_orders(filter_invalid_orders(read_feed(spark, source, "order_feed", options.files_per_batch)))
     orders = feed.where(F.col("currency_code") != USD)
     orders = orders.select("message_id", "received_at", "order_id", "total_amount", *RATE_KEY)
     rates = usable_rates(read_feed(spark, source, "rate_feed", options.files_per_batch))
     rates = rates.select("message_id", "received_at", "rate_to_usd", *RATE_KEY)
+    rated = materialize(usable_rates(read_table(spark, source, "exchange_rates")).select(RATE_KEY).distinct())
 
     def unrated(batch: DataFrame) -> DataFrame:
-        rated = usable_rates(read_table(spark, source, "exchange_rates")).select(RATE_KEY).distinct()
         return join_lookup(batch, rated, RATE_KEY, "left_anti")
 
     def converted(decided: DataFrame) -> DataFrame:
@@ -137,7 +168,7 @@ def stream_orders_await_rates(
         )
 
     room = _WaitingRoom(open_warehouse(spark, target), "late_rate_orders", RATE_KEY, unrated, converted)
-    return room.run(orders, rates, options, input_ends)
+    return room.run(orders, rates, options, _Completeness(input_ends, complete_until, completeness_file))
 
 
 def stream_orphan_alerts(
@@ -146,23 +177,27 @@ def stream_orphan_alerts(
     target: str | None = None,
     options: StreamOptions = CATCH_UP,
     input_ends: bool = True,
+    complete_until: datetime | None = None,
+    completeness_file: str | None = None,
 ) -> DataFrame:
     """Append to ``orphan_alerts`` each order message whose customer is still unknown a day after it arrived.
 
     An order without a customer id always raises one. A customer who arrives later withdraws nothing.
-    For scheduled runs pass ``input_ends=False``, so that orders whose day is not over keep waiting.
+    For scheduled or continuous runs, state how far the customer feed is complete; orders that a later
+    delivery could still affect keep waiting.
     """
     key = ["customer_id"]
     orders = read_feed(spark, source, "order_feed", options.files_per_batch)
     orders = orders.select("message_id", "order_id", "customer_id", "received_at")
     customers = read_feed(spark, source, "customer_feed", options.files_per_batch)
     customers = customers.select("message_id", "received_at", *key)
+    known = materialize(read_table(spark, source, "raw_customers").select(key).distinct())
 
     def unknown(batch: DataFrame) -> DataFrame:
-        return join_lookup(batch, read_table(spark, source, "raw_customers").select(key).distinct(), key, "left_anti")
+        return join_lookup(batch, known, key, "left_anti")
 
     def alerts(decided: DataFrame) -> DataFrame:
         return decided.where(F.isnull("arrival")).drop("arrival")
 
     room = _WaitingRoom(open_warehouse(spark, target), "orphan_alerts", key, unknown, alerts)
-    return room.run(orders, customers, options, input_ends)
+    return room.run(orders, customers, options, _Completeness(input_ends, complete_until, completeness_file))

@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill import streaming
+from ordermill.sources.literals import small_table
 from ordermill.streaming.exports import LANDED_ORDERS, LANDED_REJECTS
 from ordermill.streaming.orders import ORDER_LOG
 from ordermill.streaming.runner import StreamOptions
 from ordermill.warehouse import Load, Warehouse
-from tests.shop import HEADER, customer, message, odd_tables, order, rate
+from tests.shop import HEADER, at, customer, message, odd_tables, order, rate
 from tests.support import assert_matches_sql, bag, sql_of
 
 FEEDS = ("customer_feed", "order_feed", "rate_feed")
@@ -63,14 +64,43 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, shop, target):
         streaming.stream_clean_orders(spark, shop.source, target)
 
 
-def test_orders_keep_waiting_between_scheduled_runs(spark, shop, target):
-    def alerts(**deliveries):
-        found = streaming.stream_orphan_alerts(spark, shop.add(**deliveries).source, target, input_ends=False)
+@pytest.mark.parametrize("name", ["stream_customer_dimension", "stream_status_transitions"])
+def test_streams_into_tables_that_are_too_large_to_broadcast(spark, shop, monkeypatch, no_broadcast, name):
+    tables = odd_tables(seed=3)
+    monkeypatch.setattr("ordermill.warehouse.MAX_FOLDERS", 1)
+    shop.add(**tables | {feed: tables[feed][::2] for feed in FEEDS})
+    shop.add(**{feed: tables[feed][1::2] for feed in FEEDS})
+    assert_matches_sql(getattr(streaming, name)(spark, shop.source, None, FILE_BY_FILE), sql_of(name), shop.source)
+
+
+def test_orders_keep_waiting_until_the_feed_is_stated_to_be_complete(spark, shop, target):
+    def alerts(until, **deliveries):
+        source = shop.add(**deliveries).source
+        found = streaming.stream_orphan_alerts(spark, source, target, input_ends=False, complete_until=until)
         return sorted(row.customer_id for row in found.collect())
 
-    orders = [message(customer_id, 0, order(1, 1.0, customer_id=customer_id)) for customer_id in (1, 2)]
-    assert alerts(order_feed=orders, customer_feed=[message(1, 20, customer(9))]) == []
-    assert alerts(customer_feed=[message(2, 24, customer(1)), message(3, 26, customer(2))]) == [2]
+    orders = [message(i, hour, order(1, 1.0, customer_id=i)) for i, hour in [(1, 0), (2, 0), (3, 0.01)]]
+    assert alerts(None, order_feed=orders, customer_feed=[message(3, 26, customer(2))]) == []
+    assert alerts(at(24), customer_feed=[message(2, 23, customer(1))]) == [2]
+
+
+def test_a_rate_that_is_delivered_after_a_later_one_still_converts(spark, shop, target):
+    shop.add(order_feed=[message(1, 0, order(1, 1000.0, "JPY"))], rate_feed=[message(2, 26, rate("EUR", 1.1))])
+    assert streaming.stream_orders_await_rates(spark, shop.source, target, input_ends=False).isEmpty()
+    shop.add(rate_feed=[message(1, 23, rate("JPY", 0.007))])
+    assert streaming.stream_orders_await_rates(spark, shop.source, target).first().usd_amount == 7
+
+
+def test_the_extract_is_read_once_for_all_batches(spark, shop, target, monkeypatch):
+    shop.add(raw_customers=[customer(1)], order_feed=[message(1, 0, order(1, 1.0))])
+    extract, record = max((shop.folder / "raw_customers.parquet").iterdir()), Load.record
+
+    def spoil_the_extract(load, batch, mark):
+        extract.write_text("corrupted on purpose")
+        record(load, batch, mark)
+
+    monkeypatch.setattr(Load, "record", spoil_the_extract)
+    assert streaming.stream_orphan_alerts(spark, shop.source, target, FILE_BY_FILE).isEmpty()
 
 
 def test_the_first_usable_rate_within_a_day_converts(spark, shop, target):
@@ -83,17 +113,16 @@ def test_the_first_usable_rate_within_a_day_converts(spark, shop, target):
     assert set(bag(found, "message_id", "rate_message_id", "usd_amount")) == {(1, 1, 20.0), (2, None, 10.0)}
 
 
-def test_with_bounded_memory_repeats_are_still_dropped(spark, shop, target):
-    old, new = message(1, 0, order(1, 1.0)), message(2, 500, order(2, 1.0))
-    for delivery in ([old, new], [old, new, message(3, 490, order(3, 1.0))]):
-        shop.add(order_feed=delivery)
-        log = streaming.stream_clean_orders(spark, shop.source, target, StreamOptions(forget_after="2 days"))
+def test_a_very_late_message_counts_and_a_very_late_repeat_does_not(spark, shop, target):
+    old, new = message(1, 0, order(1, 1.0)), message(3, 5000, order(3, 1.0))
+    for delivery in ([old, new], [old, new, message(2, 1, order(2, 1.0))]):
+        log = streaming.stream_clean_orders(spark, shop.add(order_feed=delivery).source, target)
     assert bag(log, "message_id") == {(1,): 1, (2,): 1, (3,): 1}
 
 
 def test_a_continuous_stream_picks_up_files_while_it_runs(spark, shop, target, monkeypatch):
     shop.add(order_feed=[message(1, 0, order(1, 1.0))])
-    commit, hours = Load.commit, itertools.count(10, 10)
+    commit, hours, marker = Load.commit, itertools.count(10, 10), shop.folder / "complete.txt"
 
     def deliver_until_alerted(load):
         stored = commit(load)
@@ -102,11 +131,13 @@ def test_a_continuous_stream_picks_up_files_while_it_runs(spark, shop, target, m
         hour = next(hours)
         assert hour < 200
         shop.add(customer_feed=[message(hour, hour, customer(9))])
+        marker.write_text(at(hour).isoformat())
         return stored
 
     monkeypatch.setattr(Load, "commit", deliver_until_alerted)
     with pytest.raises(StreamingQueryException, match="on purpose"):
-        streaming.stream_orphan_alerts(spark, shop.source, target, StreamOptions(interval="1 second"))
+        continuous = StreamOptions(interval="1 second")
+        streaming.stream_orphan_alerts(spark, shop.source, target, continuous, completeness_file=str(marker))
     assert bag(Warehouse(spark, target).read("orphan_alerts"), "message_id") == {(1,): 1}
 
 
@@ -125,3 +156,11 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, target, monkeypatch):
     assert bag(audit) == {("a+b 100%.csv", 3, 1, 2): 1, ("old and empty.csv", 0, 0, 0): 1}
     assert bag(Warehouse(spark, target).read(LANDED_ORDERS), "order_id", "status") == {(1, None): 2, (2, None): 1}
     assert list(bag(Warehouse(spark, target).read(LANDED_REJECTS))) == [("a+b 100%.csv", "broken", "bad_shape")]
+
+
+def test_an_export_in_parts_gets_one_audit_row_under_any_name(spark, tmp_path):
+    names, landing = ["_b.csv", "north/c+d 100%.csv", None], str(tmp_path / "landing")
+    lines = small_table(spark, [(name, "1,2,,5,,") for name in names] * 2, "file_name string, line string")
+    lines.write.partitionBy("file_name").text(landing)
+    audit = streaming.load_landed_order_files(spark, landing, options=StreamOptions(files_per_batch=5))
+    assert bag(audit) == {(name, 2, 0, 2): 1 for name in names}

@@ -18,7 +18,9 @@ def test_refresh_then_report_then_ask(shop, target, tmp_path, capsys):
         raw_orders=[order(1, 10.0, "EUR", customer_id=2), order(2, 5.0)],
         exchange_rates=[rate("EUR", 1.5)],
     )
-    assert cli.main(["etl_full_refresh", shop.source, "--target", target]) == 0
+    with pytest.raises(SystemExit):
+        cli.main(["etl_full_refresh", shop.source, "--target", target])
+    assert cli.main(["etl_full_refresh", shop.source, "--target", target, "--fallback", str(tmp_path / "csv")]) == 0
     assert cli.main(["clv_report", target, "--output", str(tmp_path / "report"), "--format", "csv"]) == 0
     files = sorted((tmp_path / "report").glob("*.csv"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
