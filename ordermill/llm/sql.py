@@ -22,7 +22,7 @@ _WORDS = r"""regexp_extract_all(
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
 BENCHMARK_OVERLAP_SQL = f"""
-WITH items AS (SELECT CAST(item_id AS VARCHAR) AS item, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
     SELECT item, size, array_to_string(words[place:place + size - 1], ' ') AS passage
     FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM items WHERE size > 0)
@@ -33,7 +33,9 @@ places AS (
            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM texts, (SELECT DISTINCT size FROM windows)
 ),
-hits AS (SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM places JOIN windows USING (size, passage)),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM places JOIN windows USING (size, passage)
+),
 found AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
