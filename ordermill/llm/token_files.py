@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import rans
 from ordermill.llm.tasks import Columns, map_partitions, text_chunks, utf8
 from ordermill.llm.tokenizing import CHUNK_BYTES, END_ID, ID, shared_encoder
-from ordermill.llm.words import offsets_of
+from ordermill.llm.words import binary_array, offsets_of
 from ordermill.sources.scratch import discarding_shuffles
 
 SHARD_TOKENS = 2_000_000
@@ -87,8 +87,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids, offsets = rans.decode(shard["stream"]), offsets_of(shard["lengths"])
                 if len(ids) != offsets[-1]:
                     raise rans.CorruptStreamError("A shard's lengths do not add up to its tokens")
-                buffers = [None, pa.py_buffer(offsets * ID.itemsize), pa.py_buffer(ids)]
-                each = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+                each = binary_array(ids, offsets * ID.itemsize).cast(pa.binary())
                 starts = part_starts[shard["part"]] + shard["start"] + offsets[:-1]
                 yield shard["doc_ids"], starts, shard["lengths"], each
 

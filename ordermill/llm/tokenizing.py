@@ -10,21 +10,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
-from ordermill.llm.words import byte_set, marked, offsets_of
+from ordermill.llm.words import binary_array, byte_set, marked, offsets_of, span_hashes
 
 ID = np.dtype("<u4")
 END_ID = 2
 # Larger chunks repeat more of their words.
 CHUNK_BYTES = 2 * 1024 * 1024
-# The memory that one Python process spends on the words it has seen.
-CACHE_BYTES = 128 * 1024 * 1024
+# The memory that one Python process spends on the words it has seen, besides 32 MB of slots.
+CACHE_BYTES = 96 * 1024 * 1024
 
-_ENTRY_BYTES = 130
-_PIECES_PER_CALL = 1024
-_PRINTABLE, _LETTER, _STOP = byte_set(rb"[!-~]"), byte_set(rb"[A-Za-z]"), byte_set(rb"[.,;:!?\n]")
-_PROBE = "".join(map("".join, itertools.product(["the", "É", "7", " ", "\n", ".", ",", "'s", " "], repeat=4)))
+_SLOTS = 2**23
+# A call of the library costs more than a word does, so words go together, kept apart by a token of our own.
+_PIECES_PER_TEXT = 32
+_DIVIDER = "\x1f\x00"
+_PRINTABLE, _LETTER, _STOP = byte_set(rb"[!-~]"), byte_set(rb"[A-Za-z]"), byte_set(rb'[.,;:!?"#$%&()*\n]')
+_PROBE = "".join(map("".join, itertools.product(["the", "É", "7", " ", "\n", ".", "#", "'s", " "], repeat=4)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,6 +38,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
+def _contents(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the edges of a new array of large binaries."""
+    _, edges, data = array.buffers()
+    edges = np.frombuffer(edges, np.int64, len(array) + 1)
+    return np.frombuffer(data, np.uint8, edges[-1]), edges
+
+
+class _Shelf:
+    """Byte strings in one growing buffer. The first is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._edges = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._edges) // 8 - 1
+
+    @property
+    def size(self) -> int:
+        return len(self._data) + len(self._edges)
+
+    def extend(self, data: np.ndarray, edges: np.ndarray) -> None:
+        self._edges += (edges[1:] * data.itemsize + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return binary_array(self._data, np.frombuffer(self._edges, np.int64)).take(numbers)
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does. The strings of special tokens are ordinary text.
 
@@ -45,29 +76,47 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        self.cuts_texts = self._encode([_PROBE.encode()], cut=True)[0].tobytes() == self._ask([_PROBE.encode()])[0]
-
-    def _ask(self, pieces: Sequence[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = list(map(self._cache.get, pieces))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            numbers = missing[start : start + _PIECES_PER_CALL]
-            for number, ids in zip(numbers, self._ask([pieces[number] for number in numbers]), strict=True):
-                found[number] = self._cache[pieces[number]] = ids
-                self._cached_bytes += _ENTRY_BYTES + len(pieces[number]) + len(ids)
-        return found
+        self._plain, self._dividing = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self._dividing.add_tokens([AddedToken(_DIVIDER, normalized=False)])
+        for tokenizer in (self._plain, self._dividing):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.encode_special_tokens = True
+        self._forget()
+        whole = self._plain.encode(_PROBE, add_special_tokens=False).ids
+        self.cuts_texts = self._encode([_PROBE.encode()], cut=True)[0].tolist() == whole
+
+    def _forget(self) -> None:
+        self._slots, self._pieces, self._ids = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
+
+    def _ask(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for each of the pieces on its own."""
+        divider, found = self._dividing.token_to_id(_DIVIDER), []
+        for start in range(0, len(pieces), _PIECES_PER_TEXT):
+            group = pieces[start : start + _PIECES_PER_TEXT]
+            joined = _DIVIDER.join(group)
+            is_clear = joined.count(_DIVIDER) < len(group)
+            tokenizer, texts = (self._dividing, [joined]) if is_clear else (self._plain, group)
+            for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                found += [*encoding.ids, divider]
+        ids = np.array(found, ID)
+        ends = np.flatnonzero(ids == divider)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A hash finds the remembered piece, and its bytes confirm it."""
+        if self._pieces.size + self._ids.size > CACHE_BYTES:
+            self._forget()
+        data, edges = _contents(pieces)
+        slots = span_hashes(data.tobytes(), edges[:-1], edges[1:]).view(np.int64) & _SLOTS - 1
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False))
+        if len(new):
+            unknown = pieces.take(new)
+            self._ids.extend(*self._ask(unknown.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()))
+            entries[new] = self._slots[slots[new]] = len(self._pieces) + np.arange(len(new))
+            self._pieces.extend(*_contents(unknown))
+        return self._ids.take(entries)
 
     def _encode(self, texts: Sequence[bytes], cut: bool) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
@@ -75,17 +124,16 @@ class Encoder:
             return np.zeros(0, ID), text_starts
         is_cut = np.zeros(len(data) + 1, np.bool_)
         if cut:
-            printable, is_space = marked(data, _PRINTABLE), np.frombuffer(data, np.uint8) == ord(" ")
-            is_cut[1:-1] = marked(data, _LETTER)[:-1] & marked(data, _STOP)[1:] | printable[:-1] & is_space[1:]
+            values, printable, letter = np.frombuffer(data, np.uint8), marked(data, _PRINTABLE), marked(data, _LETTER)
+            is_space = values == ord(" ")
+            is_cut[1:-1] = letter[:-1] & marked(data, _STOP)[1:] | printable[:-1] & is_space[1:]
             is_cut[:-2] |= is_space[:-1] & printable[1:]
+            is_cut[2:-1] |= printable[:-2] & (values[1:-1] == ord("\n")) & letter[2:]
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, edges, ids = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-        offsets = np.frombuffer(edges, np.int64)[np.searchsorted(cuts, text_starts)] // ID.itemsize
-        return np.frombuffer(ids, ID, offsets[-1]), offsets
+        pieces = binary_array(data, cuts).dictionary_encode()
+        ids, edges = _contents(self._look_up(pieces.dictionary).take(pieces.indices))
+        return ids.view(ID), edges[np.searchsorted(cuts, text_starts)] // ID.itemsize
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text starts and the last one ends."""

@@ -67,6 +67,22 @@ def code_point_offsets(text: bytes, byte_offsets: np.ndarray) -> np.ndarray:
     return byte_offsets - np.searchsorted(continuations, byte_offsets)
 
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the bytes of each non-empty span, which are read eight at a time."""
+    eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    reads = (ends - starts + 7) >> 3
+    firsts = offsets_of(reads)
+    positions = np.repeat(starts - 8 * firsts[:-1], reads) + np.arange(0, 8 * firsts[-1], 8)
+    left = np.repeat(ends, reads) - positions
+    parts = (eights[positions] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD
+    return np.add.reduceat(mix(parts), firsts[:-1])
+
+
+def binary_array(data: bytes | np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between neighbouring 64-bit ``edges``, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive hashes, which depends on their order."""
     count = max(len(hashes) - size + 1, 0)
@@ -103,14 +119,8 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all the bytes of each word, which are read eight at a time."""
-        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
-        reads = (self.ends - self.starts + 7) >> 3
-        firsts = offsets_of(reads)
-        positions = np.repeat(self.starts - 8 * firsts[:-1], reads) + np.arange(0, 8 * firsts[-1], 8)
-        left = np.repeat(self.ends, reads) - positions
-        parts = (eights[positions] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD
-        return np.add.reduceat(mix(parts), firsts[:-1])
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``size`` consecutive words of one text."""
@@ -120,9 +130,7 @@ class Words:
 
     def spellings(self, numbers: np.ndarray) -> pa.Array:
         """The bytes of the words with these numbers."""
-        edges = self._edges if len(self) else np.zeros(1, np.int64)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).take(2 * numbers)
+        return binary_array(self.data, self._edges if len(self) else np.zeros(1, np.int64)).take(2 * numbers)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of an integer or boolean that is given for each word."""
