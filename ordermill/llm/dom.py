@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -48,8 +49,9 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, stands_apart: Callable[[str], bool] | None):
         super().__init__()
+        self._stands_apart = stands_apart
         self.nodes = [Node("body", parent=0, depth=0)]
         self._open: list[tuple[str, bool]] = []
         self._places: dict[str, list[int]] = defaultdict(list)
@@ -80,6 +82,9 @@ class _TreeBuilder(HTMLParser):
                 self._end_text()
                 self.nodes[self._blocks.pop()[1]].end = len(self.nodes)
 
+    def _begins_own_block(self, names: str) -> bool:
+        return bool(self._stands_apart) and self._stands_apart(names) and not any(map(str.strip, self._parts))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.nodes[self._blocks[-1][1]].controls += tag in _CONTROLS
         if tag == "br":
@@ -95,12 +100,12 @@ class _TreeBuilder(HTMLParser):
             while (innermost := self.nodes[self._blocks[-1][1]].tag) == "p" or innermost in ended:
                 self._close_from(self._blocks[-1][0])
         given = {name: value or "" for name, value in attrs}
-        if tag in _BLOCKS:
+        names = " ".join(given[name] for name in ("id", "class", "role", "itemprop") if name in given) if given else ""
+        if tag in _BLOCKS or names and self._begins_own_block(names):
             self._end_text()
             node = self._add(tag)
-            if given:
-                node.names = " ".join(given.get(name, "") for name in ("id", "class", "role", "itemprop"))
-                node.is_labelled |= LABEL_ATTRIBUTE in given
+            node.names = names
+            node.is_labelled |= LABEL_ATTRIBUTE in given
             self._blocks.append((len(self._open), len(self.nodes) - 1))
         hides = tag in _INVISIBLE or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
         self._places[tag].append(len(self._open))
@@ -110,7 +115,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         places = self._places.get(tag)
         # The stray end of an inline element does not end the blocks that were opened since.
-        if places and (tag in _BLOCKS or self._open[places[-1]][1] or places[-1] > self._blocks[-1][0]):
+        if places and (tag in _BLOCKS or self._open[places[-1]][1] or places[-1] >= self._blocks[-1][0]):
             self._close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
@@ -133,14 +138,15 @@ class _TreeBuilder(HTMLParser):
         return self.nodes
 
 
-def parse_page(html: str) -> list[Node]:
+def parse_page(html: str, stands_apart: Callable[[str], bool] | None = None) -> list[Node]:
     """The nodes of a page, its root first. Broken markup is mended much as a browser would.
 
     Character references are decoded, and the white space within a run of text becomes one space.
-    Scripts, styles, form controls and hidden elements have no text.
+    Scripts, styles, form controls and hidden elements have no text. An inline element that interrupts
+    no text counts as a block if, by its names, it ``stands_apart``.
     """
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(stands_apart)
     # Python refuses to convert thousands of digits, and eight are already beyond every code point.
-    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.removeprefix("﻿"))
+    html = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.removeprefix("\ufeff"))
     builder.feed(html)
     return builder.finish()

@@ -41,11 +41,12 @@ _TAGS = {
 _NAMES = {
     "named_content": "article blog body content entry headline main post primary prose story text title",
     "named_header": "banner brand branding head header logo masthead top topbar",
-    "named_furniture": """ad ads adsense advert advertisement advertising adverts alert aside bottom breadcrumb
-        breadcrumbs byline colophon complementary consent contentinfo cookie cookies copyright crumbs disclaimer foot
-        footer form gdpr legal links login menu menubar meta modal nav navbar navigation newsletter notice notification
-        overlay pager pagination paywall popular popup promo promoted promotion rail recommended related search share
-        sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar trending widget widgets""",
+    "named_furniture": """ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside bottom
+        breadcrumb breadcrumbs byline colophon complementary consent contentinfo cookie cookies copyright crumbs
+        disclaimer foot footer form gdpr legal links login menu menubar meta modal nav navbar navigation newsletter
+        notice notification overlay pager pagination paywall popular popup promo promoted promotion rail recommended
+        related search share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar
+        trending widget widgets""",
     "named_comments": "comment commentlist comments discussion disqus feedback replies reply respond responses",
     "named_layout": "has layout no with without",
 }
@@ -61,11 +62,15 @@ def _cues(tag: str, names: str) -> int:
     return sum(is_shown << bit for bit, is_shown in enumerate(shown))
 
 
+def _is_furniture(names: str) -> bool:
+    return bool(_cues("span", names) >> _CUES.index("named_furniture") & 1)
+
+
 class PageNodes:
     """The nodes of some pages in one sequence, so that their features are computed together."""
 
     def __init__(self, pages: Iterable[str]):
-        trees = [parse_page(page) for page in pages]
+        trees = [parse_page(page, _is_furniture) for page in pages]
         self.nodes = [node for tree in trees for node in tree]
         self.offsets = offsets_of(list(map(len, trees)))
         self.roots = np.repeat(self.offsets[:-1], np.diff(self.offsets))
@@ -103,6 +108,9 @@ class PageNodes:
 
         is_named_aside = (shows["named_furniture"] | shows["named_comments"]) & ~shows["named_layout"]
         is_aside, is_header = shows["furniture"] | is_named_aside, shows["header"] | shows["named_header"]
+        # Whatever it is called, an element with the page's title and most of its text is only a wrapper.
+        unlinked = self.within(self.chars - self._link_chars)
+        is_aside &= (self.within(shows["title"]) == 0) | (2 * unlinked < unlinked[roots])
         is_free = ~self._under(is_aside)
         is_content = (shows["landmark"] | shows["named_content"]) & is_free
         own_prose = (self.chars - self._link_chars) * is_free

@@ -14,7 +14,7 @@ from ordermill.llm.dom import LABEL_ATTRIBUTE
 
 # For each part of a page: its own tag, if HTML has one, and names that sites give it.
 _PARTS = {
-    "article": ("article", "post", "article-body", "entry-content", "story", "content"),
+    "article": ("article", "post", "article-body", "entry-content", "story", "content", "post comments-open"),
     "main": ("main", "main", "content", "primary", "main-column"),
     "headline": ("header", "entry-header", "post-title", "headline"),
     "menu": ("nav", "nav", "main-menu", "navbar", "breadcrumbs"),
@@ -164,7 +164,8 @@ class _Site:
         top = [(0.2, self.notice), (0.6, self.header), (0.7, self.menu), (0.4, self.advert)]
         bottom = [(0.2, self.form), (0.9, self.footer), (0.15, self.notice)]
         top, bottom = ("".join(self.maybe(*part) for part in parts) for parts in (top, bottom))
-        return self.wrapped(top + self.wrapped("".join(columns)) + bottom)
+        misleading = self.random.choice(["<form>{}</form>", '<div class="sidebar-right">{}</div>', *["{}"] * 25])
+        return self.wrapped(top + misleading.format(self.wrapped("".join(columns))) + bottom)
 
     def fragment(self) -> str:
         """A page that is little more than its text."""

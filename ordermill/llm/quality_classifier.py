@@ -16,7 +16,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.llm.network import Network, fit_network
 from ordermill.llm.tasks import Columns, annotate, map_partitions, text_chunks, utf8

@@ -12,7 +12,6 @@ from ordermill.llm.dom import parse_page
 from ordermill.llm.extraction import decode_tree, default_extractor, extract_main_text, fit_extractor, main_texts
 from ordermill.llm.layouts import example_pages
 from tests.llm.corpus import documents, jumbles, prose
-from tests.support import bag
 
 A, B, C, OTHER = (prose(seed, words) for seed, words in enumerate([70, 45, 90, 25]))
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in "Home News Sport Contact".split())
@@ -21,10 +20,12 @@ PAGES = {
         <aside>{OTHER}</aside><p>{C}</article><section id="comments"><article><p>{OTHER} {A} {C} {B}</article></section>
         </main><footer><p>{OTHER}</footer>""",
     "names": f"""<div id="cookieBanner">{OTHER}</div><div class="top-menu"><ul>{LINKS}</ul></div><div class="wrap">
-        <div class="story"><h2>Title</h2><div>{A}</div><div class="ad_box">{OTHER}</div><div>{B}</div><div>{C}</div></div>
-        <div class="sidebar"><p>{OTHER}</p></div></div><div class="foot">{OTHER}</div>""",
+        <div class="story"><h2>Title</h2><div>{A}</div><ins class="ad_box">{OTHER}</ins><div>{B}</div><div>{C}</div>
+        </div><div class="sidebar"><p>{OTHER}</p></div></div><div class="foot">{OTHER}</div>""",
     "neither": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b"><div class="c"><h1>Title</h1><p>{A}</p><p>{B}</p>
         <p>{C}</p></div><div class="d"><h3>More</h3><ul>{LINKS}</ul></div></div><div class="e">&copy; Nobody</div>""",
+    "misleading": f"""<form id="page"><nav>{LINKS}</nav><div class="post tag-social"><header><h1>Title</h1></header>
+        <p>{A}<p>{B}<div class="newsletter"><p>{OTHER}</div><p>{C}</div><footer>{OTHER}</footer></form>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{A}<p>{B}<p>{C}</table>
         <form><p>{OTHER}</p><input><button>Send</button></form>""",
 }
@@ -76,7 +77,7 @@ def test_decoding_finds_the_likeliest_consistent_choice():
 
 
 def test_random_markup_never_fails():
-    parts = ["<p>", "</p>", "<div", ">", "</div>", "<a>", "<li>", "<td>", "<!--", "<script>", "&#", "<![", "x y", "\x00"]
+    parts = [*"<p> </p> <div > </div> <a> <li> <td> <!-- <script> &# <![".split(), "x y", "\x00"]
     assert len(main_texts(jumbles(parts, 2000, 20), default_extractor())) == 2000
 
 

@@ -21,7 +21,8 @@ def test_results_replace_their_namesakes_and_other_columns_pass(spark):
 
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark):
     # Corrupted on purpose.
-    assert with_sizes(spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text"))).select("size").first()[0] == 4
+    rows = spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text"))
+    assert with_sizes(rows).select("size").first()[0] == 4
 
 
 def test_a_filter_on_results_does_not_compute_them_twice(spark, capsys):

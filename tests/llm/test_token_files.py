@@ -12,7 +12,7 @@ from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, encoded, jumbles, odd_rows, prose
 
-PARTS = ["The", "cat", "'s", "'ll", " ", " ", "\n", "\t", ".", ",", "!?", "42", "é", "Σ", " ", "<|endoftext|>"]
+PARTS = [*"The cat 's 'll . , ( !? 42 e\u0301 Σ <|endoftext|>".split(), " ", " ", "\n", "\t", "\u00a0"]
 
 
 def library_tokenizer(name):
