@@ -26,8 +26,9 @@ _STRIDE = 32
 class Similarity:
     """What makes two texts near copies, and how hard they are searched for.
 
-    Both the Jaccard similarity of their labelled shingles and the edit similarity of their shingle
-    sequences must reach ``threshold``. By default, a pair right at the threshold shares one of the
+    They share at least ``threshold`` of all their labelled shingles (Jaccard similarity), and the
+    edits that turn one shingle sequence into the other amount to no more than the remaining share.
+    Reordered texts fail the latter. By default, a pair right at the threshold shares one of the
     ``sketches`` with a probability of about 1 - (1 - 0.8 ** 4) ** 20, which is 99.997 %.
     """
 
@@ -135,13 +136,14 @@ def spanning_links(
     """
     sequences = shingle_sequences(texts, similarity.shingle_words)
     sizes, overlaps = np.array(list(map(len, sequences))), _overlaps(sequences)
-    jaccard = overlaps / np.maximum(sizes[:, None] + sizes - overlaps, 1)
+    unions = sizes[:, None] + sizes - overlaps
+    jaccard = overlaps / np.maximum(unions, 1)
     is_open = np.triu((jaccard >= similarity.threshold - SLACK) & (sides[:, None] != sides), 1)
     joined = classes.copy()
     for one in np.flatnonzero(is_open.any(axis=1)):
         others = np.flatnonzero(is_open[one] & (joined != joined[one]))
         for other in others[np.argsort(-jaccard[one, others])]:
-            edits = int((1 - similarity.threshold + SLACK) * max(sizes[one], sizes[other]))
+            edits = int((1 - similarity.threshold + SLACK) * unions[one, other])
             if joined[one] != joined[other] and aligns_within(sequences[one], sequences[other], edits):
                 yield int(joined[one]), int(joined[other])
                 joined[joined == joined[other]] = joined[one]

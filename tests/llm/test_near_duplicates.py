@@ -28,7 +28,7 @@ def classes_by_brute_force(texts):
         left, right, low, high = sequences[one], sequences[other], *sorted([classes[one], classes[other]])
         shared = (counts[one] & counts[other]).total()
         if low != high and 9 * shared >= 4 * (len(left) + len(right)):
-            if 5 * edit_distance(left, right) <= max(len(left), len(right)):
+            if 5 * edit_distance(left, right) <= len(left) + len(right) - shared:
                 classes = [low if label == high else label for label in classes]
     return classes
 
@@ -68,6 +68,7 @@ def test_classes_equal_brute_force_also_in_crowded_buckets(spark, monkeypatch, b
     quoting = [f"{prose(21, 100)} {prose(seed, 35)}" for seed in range(100, 140)]
     swapped = [f"{prose(22, 100)} {prose(23, 100)}", f"{prose(23, 100)} {prose(22, 100)}"]
     threshold = [prose(24, 84), prose(24, 104), prose(25, 83), prose(25, 104)]
+    threshold += [f"{prose(26, 10)} {prose(27, 84)}", prose(27, 94)]
     texts = [*flood, *families, *chain, *quoting, edited(quoting[0], 1, 0), *swapped, *threshold, *[flood[3]] * 50]
     expected = classes_by_brute_force(texts)
     found = find_near_duplicates(documents(spark, enumerate(texts)))
