@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.exports import accepted_lines, parse_order_lines, rejected_lines
+from ordermill.operators.tables import stack
 from ordermill.sources.feeds import read_landing_folder
 from ordermill.streaming.runner import CATCH_UP, StreamOptions, run_stream
 from ordermill.warehouse import Load, open_warehouse
@@ -27,16 +28,12 @@ def load_landed_order_files(
 
     def apply_batch(load: Load, lines: DataFrame) -> None:
         parsed = parse_order_lines(lines)
-        accepted = load.append(LANDED_ORDERS, accepted_lines(parsed)).groupBy("file_name")
-        rejected = load.append(LANDED_REJECTS, rejected_lines(parsed)).groupBy("file_name")
+        accepted = load.append(LANDED_ORDERS, accepted_lines(parsed)).select("file_name", "total_amount")
+        rejected = load.append(LANDED_REJECTS, rejected_lines(parsed)).select("file_name")
+        kinds = stack({"accepted": accepted, "rejected": rejected, "landed": lines.select("file_name")}, "kind")
+        counts = (F.count_if(F.col("kind") == kind).alias(f"num_{kind}") for kind in ("accepted", "rejected"))
         positive = F.count_if(F.col("total_amount") > 0).alias("num_positive")
-        audit = (
-            lines.select("file_name")
-            .distinct()
-            .join(accepted.agg(F.count("*").alias("num_accepted"), positive), "file_name", "left")
-            .join(rejected.agg(F.count("*").alias("num_rejected")), "file_name", "left")
-        )
-        load.append(LANDED_FILES, audit.select("file_name", "num_accepted", "num_rejected", "num_positive").fillna(0))
+        load.append(LANDED_FILES, kinds.groupBy("file_name").agg(*counts, positive))
 
     lines = read_landing_folder(spark, source, options.files_per_batch)
     stored = run_stream(lines, open_warehouse(spark, target), LANDED_ORDERS, apply_batch, options)
