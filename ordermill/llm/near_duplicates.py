@@ -30,15 +30,18 @@ from ordermill.llm.order_minhash import (
 )
 from ordermill.llm.tasks import Columns, annotate, map_partitions, other_columns, text_chunks, unused_name, utf8
 from ordermill.operators.components import connected_components
-from ordermill.operators.joins import join_lookup, spread
+from ordermill.operators.joins import join_lookup, shuffle_partitions, spread
 from ordermill.operators.ranking import first_per_group
 from ordermill.sources.scratch import Workspace, materialize
 
 # A block holds about this many texts. A text counts once more for every ``BYTES_PER_WEIGHT`` of its length.
 BLOCK_WEIGHT = 128
 BYTES_PER_WEIGHT = 32 * 1024
+# The shingles of about this much text are compared in memory at once.
+SHARD_TEXT_BYTES = 16 * 1024 * 1024
 
 _LINKS_PER_BATCH = 10_000
+_SEVERAL = -1
 
 
 def _digest() -> Column:
@@ -104,24 +107,46 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _loners(contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with so many shingles of their own that none of these texts can be their near copy.
+def _shared_elsewhere(shard: pa.Table) -> pa.Table:
+    """For each node, minus the number of its shingles in this shard that another batch holds too."""
+    shingles, nodes = np.frombuffer(b"".join(shard["holders"].to_pylist()), np.int64).reshape(-1, 2).T
+    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    nodes, shared = np.unique(nodes[(counts[numbers] > 1) & (nodes != _SEVERAL)], return_counts=True)
+    return pa.table({"node": nodes, "surplus": -shared})
 
-    Such texts crowd a bucket when they merely quote the same passage.
+
+def _loners(contents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the nodes with so many shingles of their own that none of the others can be their near copy.
+
+    Such texts crowd a bucket when they merely quote the same passage. Each batch counts the shingles
+    that only one of its texts has, and sends each distinct shingle once, in a packed array per shard.
+    The shards then take back the few counts that another batch contradicts.
     """
+    size = contents.agg(F.sum(F.length("text"))).first()[0]
+    shards = max(shuffle_partitions(contents), size // SHARD_TEXT_BYTES)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
+            for rows, texts in text_chunks(batch["text"], SHARD_TEXT_BYTES // 2):
                 sequences = [label_occurrences(each) for each in shingle_sequences(texts, similarity.shingle_words)]
-                sizes = list(map(len, sequences))
-                nodes = np.repeat(batch["node"][rows].to_numpy(), sizes)
-                yield np.concatenate(sequences).view(np.int64), nodes, np.repeat(sizes, sizes)
-
-    holders = map_partitions(contents, "shingle bigint, node bigint, size bigint", shingles)
-    counted = holders.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node"), F.min("size"))
-    own = counted.toDF("shingle", "holders", "node", "size").where("holders = 1").groupBy("node", "size").count()
-    return own.where(F.col("count") > (1 - similarity.threshold + SLACK) * F.col("size")).select("node")
+                sizes, own_nodes = np.array(list(map(len, sequences))), batch["node"][rows].to_numpy()
+                shingles, firsts, counts = np.unique(np.concatenate(sequences), return_index=True, return_counts=True)
+                owners = np.repeat(np.arange(len(texts)), sizes)[firsts]
+                tolerated = ((1 - similarity.threshold + SLACK) * sizes).astype(np.int64)
+                surplus = np.bincount(owners[counts == 1], minlength=len(texts)) - tolerated
+                yield own_nodes, surplus, [None] * len(texts), [None] * len(texts)
+
+                holders = np.column_stack([shingles.view(np.int64), np.where(counts == 1, own_nodes[owners], _SEVERAL)])
+                numbers, starts = np.unique((shingles >> 32) * shards >> 32, return_index=True)
+                packed = [part.tobytes() for part in np.split(holders, starts[1:])]
+                yield [None] * len(packed), [None] * len(packed), numbers.astype(np.int64), packed
+
+    schema = "node bigint, surplus bigint, shard bigint, holders binary"
+    counted = materialize(map_partitions(contents.join(nodes, "node", "left_semi"), schema, count))
+    by_shard = counted.select("shard", "holders").dropna().groupBy("shard")
+    corrections = by_shard.applyInArrow(_shared_elsewhere, "node bigint, surplus bigint")
+    totals = counted.select(corrections.columns).dropna().union(corrections).groupBy("node")
+    return totals.agg(F.sum("surplus").alias("surplus")).where("surplus > 0").select("node")
 
 
 def _still_divided(members: DataFrame) -> DataFrame:
@@ -167,7 +192,7 @@ def _components(documents: DataFrame, texts: DataFrame, similarity: Similarity)
     divided = materialize(_still_divided(crowd).select(crowd.columns))
     if divided.isEmpty():
         return components
-    loners = _loners(contents.join(divided, "node", "left_semi"), similarity)
+    loners = _loners(contents, divided, similarity)
     cells = _remaining_cells(materialize(divided.join(loners, "node", "left_anti")))
     links = materialize(_verified_links(cells, contents, similarity))
     return components if links.isEmpty() else connected_components(components.union(links))
