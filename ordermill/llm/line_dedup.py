@@ -1,9 +1,10 @@
 """Removing the lines that many documents share, with levelled sorted runs of line hashes.
 
 A line's key is the line without ASCII white space at its ends and with A-Z in lower case. Each batch
-of documents adds one run: the hashes of its keys, sorted, each with the largest ids that hold it.
-Only as many ids are kept as it takes to call a line repeated, so the most common line costs no more
-than a few rows, and adding a document twice changes nothing. Full levels are merged into the next.
+of documents is merge-anti-joined with the runs, and adds what they have not settled as a run of its
+own: the hashes of its keys, sorted, each with the largest ids that hold it. Only as many ids are kept
+as it takes to call a line repeated, so the most common line costs no more than a few rows, and adding
+a document twice changes nothing. Full levels are merged into the next.
 """
 
 from __future__ import annotations
@@ -64,23 +65,36 @@ class LineRuns:
         # Spark 4.1 plans a union of bare scans as if their buckets were paired, but pairs them only after a filter.
         return reduce(DataFrame.union, (frame.where(F.isnotnull("key")) for frame in frames))
 
+    def _largest(self, holders: DataFrame) -> DataFrame:
+        ranked = top_per_group(holders.distinct(), ["key"], [F.desc("doc_id")], self.rule.min_documents, "rank")
+        return ranked.drop("rank")
+
+    def _repeated(self) -> DataFrame:
+        """(repeated, owner): the keys with enough holders in all runs together, and the largest of those."""
+        holders = self._read([run for runs in self.levels for run in runs]).distinct()
+        keys = holders.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
+        return keys.where(F.col("documents") >= self.rule.min_documents).select(F.col("key").alias("repeated"), "owner")
+
     def _write(self, holders: DataFrame) -> str:
-        largest = top_per_group(holders.distinct(), ["key"], [F.desc("doc_id")], self.rule.min_documents, "rank")
         run = f"run-{uuid.uuid4().hex}"
         with discarding_shuffles(self.spark):
-            write_bucketed(largest.drop("rank"), f"{self.folder}/{run}", "key", self._buckets)
+            write_bucketed(holders, f"{self.folder}/{run}", "key", self._buckets)
         return run
 
     def add(self, lines: DataFrame) -> None:
         """Add the ``key`` and ``doc_id`` of a batch's lines as a run, and compact the levels that this fills."""
         self._buckets = self._buckets or shuffle_partitions(lines)
         levels = [list(runs) for runs in self.levels]
-        run = self._write(lines.select("key", F.col("doc_id").cast("long")))
+        holders = self._largest(lines.select("key", F.col("doc_id").cast("long")))
+        if levels:
+            is_settled = (F.col("key") == F.col("repeated")) & (F.col("doc_id") <= F.col("owner"))
+            holders = holders.join(self._repeated().hint("merge"), is_settled, "left_anti")
+        run = self._write(holders)
         for runs in levels:
             runs.append(run)
             if len(runs) < self.runs_per_level:
                 break
-            run = self._write(self._read(runs))
+            run = self._write(self._largest(self._read(runs)))
             runs.clear()
         else:
             levels.append([run])
@@ -90,12 +104,9 @@ class LineRuns:
 
     def surviving(self, lines: DataFrame) -> DataFrame:
         """Of lines that were added, those that stay: a merge anti-join with the repeated keys of all runs."""
-        holders = self._read([run for runs in self.levels for run in runs]).distinct()
-        keys = holders.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
-        repeated = materialize(keys.where(F.col("documents") >= self.rule.min_documents).drop("documents"))
         split_hot_keys(lines)
-        is_copy = (lines["key"] == repeated["key"]) & ~lines["doc_id"].eqNullSafe(repeated["owner"])
-        return lines.join(repeated.hint("merge"), is_copy, "left_anti")
+        is_copy = (F.col("key") == F.col("repeated")) & ~F.col("doc_id").eqNullSafe(F.col("owner"))
+        return lines.join(materialize(self._repeated()).hint("merge"), is_copy, "left_anti")
 
     def unused_runs(self) -> list[str]:
         """The paths of runs that were compacted or never finished. They may be removed."""

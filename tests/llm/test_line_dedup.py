@@ -34,7 +34,7 @@ def by_brute_force(rows, rule):
 
 
 def test_odd_rows_lose_the_same_lines_as_by_brute_force(spark):
-    rows = odd_rows(jumbles(["ab", "AB", "É", "é", " ", "\t", "\r", " ", "\n", "\n", "\n"], 400, 40))
+    rows = odd_rows(jumbles(["ab", "AB", "É", "é", " ", "\t", "\r", "\u00a0", "\n", "\n", "\n"], 400, 40))
     assert bag(dedup_lines(documents(spark, rows), RULE)) == Counter(by_brute_force(rows, RULE))
 
 
@@ -70,8 +70,10 @@ def test_a_hot_line_takes_few_rows_and_a_stopped_batch_none(spark, tmp_path, mon
     stored = spark.read.parquet(f"{tmp_path}/{runs.levels[0][0]}")
     assert sorted(row.doc_id for row in stored.collect()) == [4997, 4998, 4999]
     assert re.search("SortMergeJoin LeftAnti", plan_of(runs.surviving(stored), capsys))
+    runs.add(lines)
+    assert spark.read.schema(stored.schema).parquet(f"{tmp_path}/{runs.levels[0][1]}").isEmpty()
 
     monkeypatch.setattr(files, "create_text", stop)
     with pytest.raises(Stopped):
         runs.add(lines)
-    assert LineRuns(spark, str(tmp_path), RULE).levels == runs.levels == [runs.levels[0][:1]]
+    assert LineRuns(spark, str(tmp_path), RULE).levels == runs.levels == [runs.levels[0][:2]]
