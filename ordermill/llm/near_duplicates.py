@@ -5,9 +5,10 @@ with the same first member form a neighbourhood, so that a family of copies is c
 once per sketch. No pairs are listed: a task receives a bounded cell of texts and returns only the
 links that connect them.
 
-A neighbourhood that is too large for one cell is dealt into several, which all get two of its texts
-as anchors. That connects a flood of near copies in linear time. Whatever is still apart afterwards
-is compared, block by block, with the rest of its neighbourhood, so no link within a bucket is lost.
+Neighbourhoods that are too large for one cell are merged where they overlap, and dealt into cells
+that all get a few of their texts as anchors. That connects a flood of near copies in linear time.
+Of the texts that are still apart, an exact bound rules out those that differ from all the others
+too much. The rest are compared block by block, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.order_minhash import (
@@ -31,12 +32,15 @@ from ordermill.llm.order_minhash import (
 from ordermill.llm.tasks import Columns, annotate, map_partitions, other_columns, text_chunks, unused_name, utf8
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import join_lookup, shuffle_partitions, spread
-from ordermill.operators.ranking import first_per_group
+from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.sources.scratch import Workspace, materialize
 
 # A block holds about this many texts. A text counts once more for every ``BYTES_PER_WEIGHT`` of its length.
 BLOCK_WEIGHT = 128
 BYTES_PER_WEIGHT = 32 * 1024
+ANCHORS = 8
+# Blocks that are compared in pairs are this many times larger, since a text is sent once for each other block.
+PAIRED_BLOCK_FACTOR = 4
 # The shingles of about this much text are compared in memory at once.
 SHARD_TEXT_BYTES = 16 * 1024 * 1024
 
@@ -75,6 +79,27 @@ def _neighbourhoods(texts: DataFrame) -> DataFrame:
     return materialize(members.select("neighbourhood", "node", "weight").distinct())
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """(neighbourhood, total, blocks) for the neighbourhoods that weigh more than a block."""
+    totals = members.groupBy("neighbourhood").agg(F.sum("weight").alias("total"))
+    return materialize(totals.withColumn("blocks", _blocks(F.col("total"))).where("blocks > 1"))
+
+
+def _merged(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Merge each crowded neighbourhood into a larger one that is home to a third of its members.
+
+    A flood of near copies fills a neighbourhood for every sketch, and would be sent out that often.
+    """
+    home = F.max(F.struct("total", "neighbourhood")).over(Window.partitionBy("node"))["neighbourhood"]
+    crowd = join_lookup(members, crowded, ["neighbourhood"]).withColumn("home", home)
+    votes = crowd.groupBy("neighbourhood", "total", "home").agg(F.sum("weight").alias("votes"))
+    winner = F.max(F.struct("votes", "home"))["home"].alias("home")
+    homes = votes.where("3 * votes >= total").groupBy("neighbourhood").agg(winner)
+    moved = join_lookup(members, homes, ["neighbourhood"], "left")
+    moved = moved.withColumn("neighbourhood", F.coalesce("home", "neighbourhood"))
+    return materialize(moved.select(members.columns).distinct())
+
+
 def _verified_links(cells: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components of near copies within each cell of (neighbourhood, cell, side, node, component)."""
 
@@ -98,9 +123,9 @@ def _anchored_cells(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each neighbourhood as one cell, or a crowded one as a cell for each block and the anchors."""
     dealt = join_lookup(members, crowded, ["neighbourhood"], "left")
     own = dealt.select("neighbourhood", F.coalesce(_block("blocks"), F.lit(0)).alias("cell"), "node")
-    blocks = crowded.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    anchors = blocks.select("neighbourhood", "cell", F.explode("anchors").alias("node"))
-    return own.union(anchors).withColumns({"side": F.col("node"), "component": F.col("node")})
+    anchors = top_per_group(dealt.dropna(), ["neighbourhood"], [F.xxhash64("node")], ANCHORS, "rank")
+    everywhere = anchors.select("neighbourhood", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "node")
+    return own.union(everywhere).withColumns({"side": F.col("node"), "component": F.col("node")})
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -112,15 +137,14 @@ def _shared_elsewhere(shard: pa.Table) -> pa.Table:
     shingles, nodes = np.frombuffer(b"".join(shard["holders"].to_pylist()), np.int64).reshape(-1, 2).T
     _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     nodes, shared = np.unique(nodes[(counts[numbers] > 1) & (nodes != _SEVERAL)], return_counts=True)
-    return pa.table({"node": nodes, "surplus": -shared})
+    return pa.table({"node": nodes, "size": np.zeros_like(nodes), "own": -shared})
 
 
-def _loners(contents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of the nodes with so many shingles of their own that none of the others can be their near copy.
+def _own_shingles(contents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, size, own): how many shingles each of the nodes has, and how many of them no other one has.
 
-    Such texts crowd a bucket when they merely quote the same passage. Each batch counts the shingles
-    that only one of its texts has, and sends each distinct shingle once, in a packed array per shard.
-    The shards then take back the few counts that another batch contradicts.
+    Each batch counts the shingles that only one of its texts has, and sends each distinct shingle
+    once, in a packed array per shard. The shards take back the counts that another batch contradicts.
     """
     size = contents.agg(F.sum(F.length("text"))).first()[0]
     shards = max(shuffle_partitions(contents), size // SHARD_TEXT_BYTES)
@@ -132,42 +156,64 @@ def _loners(contents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
                 sizes, own_nodes = np.array(list(map(len, sequences))), batch["node"][rows].to_numpy()
                 shingles, firsts, counts = np.unique(np.concatenate(sequences), return_index=True, return_counts=True)
                 owners = np.repeat(np.arange(len(texts)), sizes)[firsts]
-                tolerated = ((1 - similarity.threshold + SLACK) * sizes).astype(np.int64)
-                surplus = np.bincount(owners[counts == 1], minlength=len(texts)) - tolerated
-                yield own_nodes, surplus, [None] * len(texts), [None] * len(texts)
+                own = np.bincount(owners[counts == 1], minlength=len(texts))
+                yield own_nodes, sizes, own, [None] * len(texts), [None] * len(texts)
 
                 holders = np.column_stack([shingles.view(np.int64), np.where(counts == 1, own_nodes[owners], _SEVERAL)])
                 numbers, starts = np.unique((shingles >> 32) * shards >> 32, return_index=True)
                 packed = [part.tobytes() for part in np.split(holders, starts[1:])]
-                yield [None] * len(packed), [None] * len(packed), numbers.astype(np.int64), packed
-
-    schema = "node bigint, surplus bigint, shard bigint, holders binary"
-    counted = materialize(map_partitions(contents.join(nodes, "node", "left_semi"), schema, count))
-    by_shard = counted.select("shard", "holders").dropna().groupBy("shard")
-    corrections = by_shard.applyInArrow(_shared_elsewhere, "node bigint, surplus bigint")
-    totals = counted.select(corrections.columns).dropna().union(corrections).groupBy("node")
-    return totals.agg(F.sum("surplus").alias("surplus")).where("surplus > 0").select("node")
-
-
-def _still_divided(members: DataFrame) -> DataFrame:
-    """The members of neighbourhoods with several components, with the blocks inside and outside of the largest."""
-    components = members.groupBy("neighbourhood", "component").agg(F.sum("weight").alias("weight"))
-    layout = components.groupBy("neighbourhood").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        _blocks(F.max("weight")).alias("inner"),
-        _blocks(F.sum("weight") - F.max("weight")).alias("outer"),
-    )
-    return join_lookup(members, layout.where(F.col("outer") > 0), ["neighbourhood"])
+                yield *[[None] * len(packed)] * 3, numbers.astype(np.int64), packed
+
+    counts = "node bigint, size bigint, own bigint"
+    chosen = contents.join(nodes.select("node").distinct(), "node")
+    counted = materialize(map_partitions(chosen, f"{counts}, shard bigint, holders binary", count))
+    corrections = counted.select("shard", "holders").dropna().groupBy("shard").applyInArrow(_shared_elsewhere, counts)
+    totals = counted.select(corrections.columns).dropna().union(corrections).groupBy("node").sum("size", "own")
+    return totals.toDF(*corrections.columns)
+
+
+def _linkable(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could have a near copy in their neighbourhood, each marked if it ``is_distinctive``.
+
+    A text cannot share its own shingles, which bounds the size of its near copies. A distinctive text,
+    such as a filled-in form or one that only quotes a passage, matches none but shorter, undistinctive ones.
+    """
+    size, threshold = F.col("size"), similarity.threshold - SLACK
+    reach = (size - F.col("own")) * (1 + threshold) / threshold - size
+    bounded = shingles.where(reach >= threshold * size).select("node", "size", reach.alias("reach"))
+    members = materialize(members.join(bounded, "node").withColumn("is_distinctive", F.col("reach") < size))
+    shortest = members.where("NOT is_distinctive").groupBy("neighbourhood").agg(F.min("size").alias("shortest"))
+    return join_lookup(members, shortest, ["neighbourhood"], "left_semi", where=F.col("reach") >= F.col("shortest"))
 
 
 def _remaining_cells(members: DataFrame) -> DataFrame:
-    """A cell for each pair of blocks, except the pairs inside a neighbourhood's largest component."""
-    outer, total, block, other = F.col("outer"), F.col("outer") + F.col("inner"), F.col("block"), F.col("other")
-    is_inner = F.col("component") == F.col("largest")
-    dealt = _still_divided(members).withColumn(
-        "block", F.when(is_inner, outer + _block("inner")).otherwise(_block("outer"))
+    """A cell for each pair of blocks that could hold a new link.
+
+    A neighbourhood's blocks are numbered: first ``outer`` ones, then the ``inner`` ones of its largest
+    component, then those of the ``distinctive`` texts outside it. Only outer blocks meet their own kind.
+    """
+    weight, outer, inner, distinctive = map(F.col, ["weight", "outer", "inner", "distinctive"])
+    components = members.groupBy("neighbourhood", "component").agg(
+        F.sum(weight).alias("weight"), F.sum(weight * F.col("is_distinctive").cast("int")).alias("distinctive")
+    )
+    largest = F.max(F.struct("weight", "component", "distinctive"))
+    rest, distinctive_rest = F.sum(weight) - largest["weight"], F.sum(distinctive) - largest["distinctive"]
+    weights = {"outer": rest - distinctive_rest, "inner": largest["weight"], "distinctive": distinctive_rest}
+    blocks = (_blocks(total / PAIRED_BLOCK_FACTOR).alias(kind) for kind, total in weights.items())
+    layout = components.groupBy("neighbourhood").agg(largest["component"].alias("largest"), *blocks)
+
+    def kind(name: str, first: Column, skipped: Column) -> Column:
+        return F.struct((first + _block(name)).alias("block"), first.alias("first"), skipped.alias("skipped"))
+
+    own = (
+        F.when(F.col("component") == F.col("largest"), kind("inner", outer, inner))
+        .when(F.col("is_distinctive"), kind("distinctive", outer + inner, distinctive))
+        .otherwise(kind("outer", F.lit(0), F.lit(0)))
     )
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(total) - 1)))
+    total, block, step = outer + inner + distinctive, F.col("own.block"), F.col("step")
+    dealt = join_lookup(members, layout.where(outer + distinctive > 0), ["neighbourhood"]).withColumn("own", own)
+    paired = dealt.withColumn("step", F.explode(F.sequence(F.lit(0), total - F.col("own.skipped") - 1)))
+    other = F.when(step < F.col("own.first"), step).otherwise(step + F.col("own.skipped"))
     cell = F.least(block, other) * total + F.greatest(block, other)
     side = F.when(block == other, F.col("node")).otherwise(block)
     return paired.select("neighbourhood", cell.alias("cell"), side.alias("side"), "node", "component")
@@ -180,21 +226,17 @@ def _components(documents: DataFrame, texts: DataFrame, similarity: Similarity)
     one_each = documents.select(_digest().alias("digest"), utf8("text").alias("text")).dropDuplicates(["digest"])
     contents = materialize(one_each.join(candidates, "digest").drop("digest"))
 
-    sizes = members.groupBy("neighbourhood").agg(
-        _blocks(F.sum("weight")).alias("blocks"), F.array(F.min("node"), F.max("node")).alias("anchors")
-    )
-    crowded = materialize(sizes.where("blocks > 1"))
+    crowded = _crowded(members)
+    if has_crowds := not crowded.isEmpty():
+        members = _merged(members, crowded)
+        crowded = _crowded(members)
     components = connected_components(_verified_links(_anchored_cells(members, crowded), contents, similarity))
-    if crowded.isEmpty():
+    if not has_crowds:
         return components
 
     crowd = materialize(_with_components(join_lookup(members, crowded, ["neighbourhood"], "left_semi"), components))
-    divided = materialize(_still_divided(crowd).select(crowd.columns))
-    if divided.isEmpty():
-        return components
-    loners = _loners(contents, divided, similarity)
-    cells = _remaining_cells(materialize(divided.join(loners, "node", "left_anti")))
-    links = materialize(_verified_links(cells, contents, similarity))
+    linkable = materialize(_linkable(crowd, _own_shingles(contents, crowd, similarity), similarity))
+    links = materialize(_verified_links(_remaining_cells(linkable), contents, similarity))
     return components if links.isEmpty() else connected_components(components.union(links))
 
 

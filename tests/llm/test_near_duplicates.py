@@ -59,9 +59,10 @@ def test_sketches_depend_on_content_order_and_repetition():
     assert shared_sketches(first, second) == 0
 
 
-@pytest.mark.parametrize("block_weight", [128, 6])
+@pytest.mark.parametrize("block_weight", [128, 3])
 def test_classes_equal_brute_force_also_in_crowded_buckets(spark, monkeypatch, block_weight):
     monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", block_weight)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 1)
     flood = [edited(prose(1, 120), 1 + seed % 5, seed) for seed in range(90)]
     families = [edited(prose(family, 90), edits, edits) for family in range(2, 12) for edits in range(4)]
     chain = list(itertools.accumulate(range(12), lambda text, seed: edited(text, 2, seed), initial=prose(20, 130)))
@@ -69,18 +70,29 @@ def test_classes_equal_brute_force_also_in_crowded_buckets(spark, monkeypatch, b
     swapped = [f"{prose(22, 100)} {prose(23, 100)}", f"{prose(23, 100)} {prose(22, 100)}"]
     threshold = [prose(24, 84), prose(24, 104), prose(25, 83), prose(25, 104)]
     threshold += [f"{prose(26, 10)} {prose(27, 84)}", prose(27, 94)]
+    quoting += [prose(28, 100), *(f"{prose(28, 100)} {prose(seed, 14 + seed % 14)}" for seed in range(200, 240))]
     texts = [*flood, *families, *chain, *quoting, edited(quoting[0], 1, 0), *swapped, *threshold, *[flood[3]] * 50]
     expected = classes_by_brute_force(texts)
     found = find_near_duplicates(documents(spark, enumerate(texts)))
     assert set(bag(found)) == {(i, label, expected.count(label), i == label) for i, label in enumerate(expected)}
 
 
-def test_texts_that_only_quote_a_common_passage_need_no_comparing(spark):
-    quoting = [f"{prose(1, 100)} {prose(seed, 35)}" for seed in range(100, 130)]
-    texts = [*quoting, edited(quoting[0], 1, 0), f"{prose(1, 84)} {prose(2, 20)}", f"{prose(1, 83)} {prose(3, 21)}"]
-    contents = documents(spark, enumerate(encoded(texts)), "node bigint, text binary")
-    loners = near_duplicates._loners(contents, contents.select("node"), Similarity())
-    assert {row.node for row in loners.collect()} == {*range(1, 30), 32}
+def test_floods_forms_and_quotes_are_sent_out_only_a_few_times(spark, monkeypatch):
+    verified_links, sent = near_duplicates._verified_links, []
+
+    def count_cells(cells, *others):
+        sent.extend(bag(cells, "neighbourhood", "cell").values())
+        return verified_links(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", count_cells)
+    original, form, passage = prose(1, 150), prose(2, 130), prose(3, 80)
+    flood = [f"{edited(original, 1, seed)} {seed}" for seed in range(4000)]
+    forms = [f"{form} {' '.join(f'{seed}x{field}' for field in range(20))}" for seed in range(4000)]
+    quotes = [f"{passage} {prose(seed, 40)}" for seed in range(10, 4010)]
+    found = find_near_duplicates(documents(spark, enumerate([*flood, *forms, *quotes])))
+    assert bag(found, "class_size") == {(4000,): 4000, (1,): 8000}
+    assert max(sent) < 200
+    assert sum(sent) < 2 * 12_000
 
 
 def test_exactly_one_row_of_each_class_of_odd_rows_stays(spark):

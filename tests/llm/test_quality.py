@@ -31,7 +31,7 @@ def held_out(spark, sample, result):
 
 
 def test_statistics_equal_brute_force():
-    texts = [*jumbles(["a b c ", "a b c ", "é #", "\n", "\r", "<"], 400, 30), *(text or "" for text in ODD_TEXTS)]
+    texts = [*jumbles(["a b c ", "a b c ", "é\u00a0#", "\n", "\r", "<"], 400, 30), *(text or "" for text in ODD_TEXTS)]
     counts = count_statistics(encoded(texts))
     assert np.column_stack([counts[name] for name in REPORTED]).tolist() == list(map(statistics_by_brute_force, texts))
 
