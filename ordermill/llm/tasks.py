@@ -91,6 +91,11 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
+def _give_back_memory() -> None:
+    """Spark keeps idle Python workers, and each would hold on to Arrow's freed buffers."""
+    pa.default_memory_pool().release_unused()
+
+
 def annotate(
     rows: DataFrame, column: str, schema: str, compute: Callable[[list[bytes]], Columns], limit: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -103,9 +108,11 @@ def annotate(
     arrow_schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def results(texts: pa.Array) -> pa.Array:
-        parts = [_record_batch(compute(chunk), arrow_schema) for _, chunk in text_chunks(texts, limit)]
-        return pa.concat_batches(parts).to_struct_array()
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [_record_batch(compute(chunk), arrow_schema) for _, chunk in text_chunks(texts, limit)]
+            yield pa.concat_batches(parts).to_struct_array()
+        _give_back_memory()
 
     # Behind a generator, a later filter on the results cannot make Spark compute them twice.
     return rows.select(*other_columns(rows, *struct.names), F.inline(F.array(results(utf8(column)))))
@@ -117,4 +124,9 @@ def map_partitions(
     """The rows that ``compute`` yields, column by column, from the batches of each partition."""
     ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_record_batch(part, arrow_schema) for part in compute(batches)), schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(part, arrow_schema) for part in compute(batches))
+        _give_back_memory()
+
+    return rows.mapInArrow(results, schema)

@@ -20,14 +20,14 @@ END_ID = 2
 # Larger chunks repeat more of their words.
 CHUNK_BYTES = 2 * 1024 * 1024
 # The memory that one Python process spends on the words it has seen, besides 32 MB of slots.
-CACHE_BYTES = 96 * 1024 * 1024
+CACHE_BYTES = 80 * 1024 * 1024
 
 _SLOTS = 2**23
 # A call of the library costs more than a word does, so words go together, kept apart by a token of our own.
 _PIECES_PER_TEXT = 32
 _DIVIDER = "\x1f\x00"
 _PRINTABLE, _LETTER, _STOP = byte_set(rb"[!-~]"), byte_set(rb"[A-Za-z]"), byte_set(rb'[.,;:!?"#$%&()*\n]')
-_PROBE = "".join(map("".join, itertools.product(["the", "É", "7", " ", "\n", ".", "#", "'s", " "], repeat=4)))
+_PROBE = "".join(map("".join, itertools.product(["the", "É", "7", " ", "\n", ".", "#", "'s", "\u00a0"], repeat=4)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,15 +76,24 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._plain, self._dividing = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
-        self._dividing.add_tokens([AddedToken(_DIVIDER, normalized=False)])
-        for tokenizer in (self._plain, self._dividing):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            tokenizer.encode_special_tokens = True
+        self._definition = definition
+        self._dividing = self._load(AddedToken(_DIVIDER, normalized=False))
         self._forget()
-        whole = self._plain.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_texts = self._encode([_PROBE.encode()], cut=True)[0].tolist() == whole
+        (whole,) = self._dividing.encode_batch_fast([_PROBE], add_special_tokens=False)
+        self.cuts_texts = self._encode([_PROBE.encode()], cut=True)[0].tolist() == whole.ids
+
+    def _load(self, *own_tokens: AddedToken) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.add_tokens(list(own_tokens))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    @functools.cached_property
+    def _plain(self) -> Tokenizer:
+        """For the rare piece that holds the divider itself."""
+        return self._load()
 
     def _forget(self) -> None:
         self._slots, self._pieces, self._ids = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
