@@ -132,7 +132,9 @@ def _long_lines(documents: DataFrame, rule: LineRule) -> DataFrame:
     """(row, doc_id, number, key) for each line that is long enough to count as repeated."""
     rows = documents.select(_row_identity().alias("row"), "doc_id", "text")
     lines = rows.select("row", "doc_id", F.posexplode(F.transform(_lines(), _stripped)).alias("number", "line"))
-    key = F.unhex(F.md5(F.translate("line", _CAPITALS, _CAPITALS.lower())))
+    # Spark's own lower() is far quicker, but beyond ASCII it would change more than A-Z.
+    if_ascii = F.when(F.length("line") == F.octet_length("line"), F.lower("line"))
+    key = F.unhex(F.md5(if_ascii.otherwise(F.translate("line", _CAPITALS, _CAPITALS.lower()))))
     return lines.where(F.length("line") >= rule.min_chars).select("row", "doc_id", "number", key.alias("key"))
 
 
