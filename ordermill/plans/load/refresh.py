@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.customers import clean_customers
 from ordermill.operators.orders import clean_orders
+from ordermill.operators.rates import amended_rates, new_rates
 from ordermill.operators.tables import count_rows, stack
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
 from ordermill.sources.csv_files import replace_csv_outputs
 from ordermill.sources.literals import small_table
+from ordermill.sources.outputs import replacing_outputs
 from ordermill.sources.raw import is_read_failure, read_table, retry_reads
 from ordermill.sources.schemas import EXTRACT
 from ordermill.sources.scratch import new_folder, temporary_folder
@@ -60,6 +62,9 @@ def run_refresh(
     target: str | None = None,
     fallback: str | None = None,
     after_write: Callable[[str], None] = _log_written,
+    *,
+    plain: bool = False,
+    corrected_rates: bool = False,
 ) -> Refresh:
     """Replace ``dim_customers`` and ``fct_orders`` in ``target`` with the cleaned tables of ``source``.
 
@@ -71,18 +76,23 @@ def run_refresh(
     * A run that stops leaves the previous tables in place; simply start it again.
 
     ``after_write`` is told of each table once its files are complete, before either is published.
+    With ``plain``, the target is no warehouse: it holds the tables as two ordinary Parquet folders of
+    their names. With ``corrected_rates``, the rate feed overrides the extract's rates.
     """
     warehouse = open_warehouse(spark, target)
     spare = fallback or new_folder(spark, "fallback")
 
     def attempt() -> Refresh:
         raw = {name: read_table(spark, source, name) for name in EXTRACT}
+        rates = raw["exchange_rates"]
+        if corrected_rates:
+            rates = amended_rates(rates, new_rates(read_table(spark, source, "rate_feed")))
         try:
             cleaned = {
                 DIM_CUSTOMERS: clean_customers(raw["raw_customers"]),
-                FCT_ORDERS: clean_orders(raw["raw_orders"], raw["exchange_rates"]),
+                FCT_ORDERS: clean_orders(raw["raw_orders"], rates),
             }
-            used_fallback, stored = _publish_or_fall_back(warehouse, spare, cleaned, after_write)
+            used_fallback, stored = _publish_or_fall_back(warehouse, spare, cleaned, after_write, plain)
         except Exception as error:
             if not is_read_failure(error):
                 log.exception("Cleaning failed" if _is_cleaning_error(error) else "The refresh failed")
@@ -117,11 +127,23 @@ def _publish(
     return stored
 
 
+def _publish_plain(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], after_write: Callable[[str], None]
+) -> dict[str, DataFrame]:
+    if warehouse.latest_version():
+        raise FileExistsError(f"{warehouse.root} holds versioned tables, which plain ones would displace")
+    with replacing_outputs(warehouse.spark, warehouse.root) as staging:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{staging}/{name}")
+            after_write(name)
+    return {name: warehouse.scan([name], rows.schema.jsonValue()) for name, rows in tables.items()}
+
+
 def _publish_or_fall_back(
-    warehouse: Warehouse, spare: str, tables: Mapping[str, DataFrame], after_write: Callable[[str], None]
+    warehouse: Warehouse, spare: str, tables: Mapping[str, DataFrame], after_write: Callable[[str], None], plain: bool
 ) -> tuple[bool, dict[str, DataFrame]]:
     try:
-        return False, _publish(warehouse, tables, after_write)
+        return False, (_publish_plain if plain else _publish)(warehouse, tables, after_write)
     except Exception as error:
         if is_read_failure(error) or _is_cleaning_error(error) or _is_stop(error):
             raise
@@ -145,13 +167,20 @@ def _step_counts(raw: Mapping[str, DataFrame], customers: DataFrame, orders: Dat
 
 
 def etl_full_refresh(
-    spark: SparkSession, source: str, target: str | None = None, fallback: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    fallback: str | None = None,
+    plain: bool = False,
+    corrected_rates: bool = False,
 ) -> DataFrame:
     """Rebuild the customer dimension and the order facts from the extract, and return both as stored.
 
-    The column ``target`` names each row's table. See :func:`run_refresh` for what happens on errors.
+    The column ``target`` names each row's table. ``plain`` stores them as ordinary Parquet folders for any
+    SQL engine, and ``corrected_rates`` applies the rate feed. See :func:`run_refresh` for what happens on errors.
     """
-    return stack(run_refresh(spark, source, target, fallback).tables, "target")
+    refresh = run_refresh(spark, source, target, fallback, plain=plain, corrected_rates=corrected_rates)
+    return stack(refresh.tables, "target")
 
 
 def etl_run_counts(

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
-from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from ordermill.functions.text import named
-from ordermill.sources import files
+from ordermill.sources.outputs import replacing_outputs
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes, trim values and drop microseconds.
 DIALECT = {
@@ -46,16 +44,11 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
 def replace_csv_outputs(spark: SparkSession, folder: str, outputs: Mapping[str, DataFrame]) -> list[DataFrame]:
     """Make ``<folder>/<name>`` hold exactly the rows of each output, for any CSV reader, and read them back.
 
-    All are written before the first takes its place. What they replace is kept under ``_replaced``.
+    All are written before the first takes its place; :func:`replacing_outputs` tells what becomes of the old ones.
     """
-    replaced = f"{folder}/_replaced/{uuid.uuid4().hex}"
-    with closing(files.TemporaryFolder(spark, folder)) as staging:
+    with replacing_outputs(spark, folder) as staging:
         for name, rows in outputs.items():
-            write_csv(rows, f"{staging.path}/{name}")
-        for name in outputs:
-            if files.exists(spark, f"{folder}/{name}"):
-                files.move(spark, f"{folder}/{name}", f"{replaced}/{name}")
-            files.move(spark, f"{staging.path}/{name}", f"{folder}/{name}")
+            write_csv(rows, f"{staging}/{name}")
     return [read_csv(spark, f"{folder}/{name}", rows.schema) for name, rows in outputs.items()]
 
 

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The output folders that this run has written, each with the entry that proves it is still the same folder.
+_own_folders: dict[str, str] = {}
+
 
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -79,6 +82,20 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
+def note_own_folder(path: str, witness: str = "") -> None:
+    """Remember that this run wrote a folder. Unless its name is unique, ``witness`` is a unique name within it."""
+    _own_folders[path] = witness
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run wrote it, and tell whether it did. Any other folder is left alone."""
+    witness = _own_folders.pop(path, None)
+    if witness is None or not exists(spark, f"{path}/{witness}"):
+        return False
+    system, location = _open(spark, path)
+    return system.delete(location, True)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent`` that goes away, at the latest, with the application."""
 

@@ -8,7 +8,7 @@ An upsert writes only the changed rows, which override the older rows of their k
 is read. A day's changes to a very large table therefore cost a day's worth of writing. The first
 upsert rewrites a large table in Spark's bucketed layout, so that reads shuffle only the changes.
 
-Nothing is ever deleted here; :meth:`Warehouse.unused_folders` tells what may go.
+No load deletes anything, and no run deletes what another wrote; :meth:`Warehouse.unused_folders` tells what may go.
 """
 
 from __future__ import annotations
@@ -166,7 +166,9 @@ class Load:
         self._upserts: list[tuple[str, str]] = []
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
+        files.note_own_folder(f"{self.warehouse.root}/{folder}")
+        return folder
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self._new_folder(name)
@@ -241,7 +243,12 @@ class Load:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that this load has not touched as one folder, with its changes folded in."""
-        table, rows = self._tables[name], self.before.read(name, with_deleted=True)
+        self.rewrite(name, self.before.read(name, with_deleted=True))
+        self._changed.discard(name)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Like :meth:`compact`, with other rows. Unlike :meth:`replace`, it keeps the table's key and batches."""
+        table = self._tables[name]
         if table.partitioned_by:
             raise ValueError(f"Table {name} must keep one folder per {table.partitioned_by}")
         if self._needs_buckets(table):
@@ -249,7 +256,7 @@ class Load:
         else:
             table.folders, table.buckets = [self._write(name, rows)], 0
         table.schema, table.changes = rows.schema.jsonValue(), {}
-        self._changed.discard(name)
+        self._changed.add(name)
 
     def _needs_buckets(self, table: Table) -> bool:
         """Whether the table is kept current by one integer, and is too large to be broadcast."""
@@ -391,6 +398,10 @@ class Warehouse:
         ]
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
+    def remove_own_unused_folders(self) -> list[str]:
+        """Remove those of the :meth:`unused_folders` that this run wrote, and return the others."""
+        return [folder for folder in self.unused_folders() if not files.remove_own_folder(self.spark, folder)]
+
 
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse at ``target``; without a target, a new one that goes away with the application."""
