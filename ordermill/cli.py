@@ -38,6 +38,8 @@ _REQUIRED = {
     "etl_full_refresh": {"target", "fallback"},
     "etl_run_counts": {"target", "fallback"},
     "etl_csv_fallback": {"fallback"},
+    "publish_tables_for_sql": {"target", "fallback"},
+    "erase_dormant_customers": {"target"},
 }
 
 

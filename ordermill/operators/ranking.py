@@ -55,17 +55,20 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column
     return marked.withColumn("previous", previous).drop("_om_range", "_om_next")
 
 
-def value_positions(rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def value_positions(
+    rows: DataFrame, value: str, by: Sequence[str] = (), also: Sequence[Column] = (), weight: str | None = None
+) -> DataFrame:
     """Where each distinct non-null number of a column stands in its group, exactly.
 
     The result has ``by``, ``value``, ``ties`` (rows with that value), ``below`` (rows with a smaller
     one), ``total``, and the aggregates ``also`` over the tied rows. Equal values are counted first.
     The distinct values are then cut into narrow bands that are sorted in parallel, and only the
-    sizes of a group's bands meet in one task.
+    sizes of a group's bands meet in one task. With ``weight``, a row counts as often as that column says.
     """
     number = F.col(value).cast("double")
     band = F.signum(number) * F.rint(F.log1p(F.abs(number)) * BANDS_PER_E_FOLD)
-    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("ties"), *also)
+    ties = F.sum(weight) if weight else F.count("*")
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(ties.alias("ties"), *also)
     counts = materialize(counts.withColumn("band", band))
 
     group = Window.partitionBy(*by).orderBy("band")

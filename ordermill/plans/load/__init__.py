@@ -17,6 +17,7 @@ from ordermill.plans.load.orders import (
     quarantine_invalid_orders,
 )
 from ordermill.plans.load.refresh import etl_csv_fallback, etl_full_refresh, etl_run_counts
+from ordermill.plans.load.star import build_order_star
 
 __all__ = [
     "etl_full_refresh",
@@ -32,6 +33,7 @@ __all__ = [
     "quarantine_invalid_orders",
     "customer_golden_record",
     "customer_version_history",
+    "build_order_star",
     "extract_customers",
     "extract_orders",
     "extract_exchange_rates",

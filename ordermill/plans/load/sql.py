@@ -92,6 +92,18 @@ SELECT *, {code()} AS currency_code, {day("order_date")} AS order_day, {exact("u
 FROM ({CLEAN_ORDERS_SQL})
 """
 
+# The star's result without ``customer_key``, whose values are of no meaning.
+ORDERS_WITH_CUSTOMER_VERSIONS_SQL = f"""
+SELECT order_id, facts.customer_id, order_date, usd_amount,
+       CASE WHEN version IS NULL THEN 'unknown' WHEN order_day IS NULL THEN 'undated'
+            WHEN order_day < valid_from THEN 'early' ELSE 'in_period' END AS link_type,
+       version, full_name, email, phone
+FROM ({FACTS_SQL}) facts LEFT JOIN ({CUSTOMER_VERSION_HISTORY_SQL}) history
+    ON facts.customer_id = history.customer_id
+    AND coalesce(order_day, DATE '9999-12-31') >= if(version = 1, DATE '0001-01-01', valid_from)
+    AND coalesce(order_day, DATE '9999-12-31') < coalesce(valid_to, DATE 'infinity')
+"""
+
 QUARANTINE_INVALID_ORDERS_SQL = f"""
 SELECT *, CASE WHEN total_amount < 0 THEN 'negative_amount' WHEN total_amount = 0 THEN 'zero_amount'
                ELSE 'missing_amount' END AS reason

@@ -15,6 +15,7 @@ from ordermill.plans.quality.checks import (
     dq_status_counts,
     dq_unrated_orders,
 )
+from ordermill.plans.quality.drift import detect_order_drift
 from ordermill.plans.quality.profiles import phone_format_profile, source_column_profile
 from ordermill.plans.quality.suspects import duplicate_order_ids, order_amount_outliers, orders_before_signup
 
@@ -36,6 +37,7 @@ __all__ = [
     "phone_format_profile",
     "orders_before_signup",
     "order_amount_outliers",
+    "detect_order_drift",
     "quality_gated_load",
     "reconcile_raw_to_facts",
     "audit_sample_by_currency",

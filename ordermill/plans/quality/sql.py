@@ -131,3 +131,32 @@ SELECT currency_code, count(*) FILTER (kind = 'raw') AS raw_rows, count(*) FILTE
        coalesce(sum(usd) FILTER (NOT known), 0)::DOUBLE AS orphan_usd
 FROM entries GROUP BY currency_code
 """
+
+DETECT_ORDER_DRIFT_SQL = f"""
+WITH baseline AS (
+    SELECT {code()} AS currency_code, total_amount FROM raw_orders WHERE total_amount > 0 AND isfinite(total_amount)
+), batches AS (
+    SELECT DISTINCT message_id, (received_at AT TIME ZONE 'UTC')::DATE AS batch_day, {code()} AS currency_code,
+           total_amount
+    FROM order_feed WHERE total_amount > 0 AND isfinite(total_amount)
+), both_sides AS (
+    SELECT batch_day, currency_code, total_amount, 0 AS old, 1 AS new FROM batches
+    UNION ALL
+    SELECT unnest((SELECT list(DISTINCT batch_day) FROM batches)), currency_code, total_amount, 1, 0 FROM baseline
+), gaps AS (
+    SELECT *, abs(sum(new) OVER up_to / nullif(sum(new) OVER whole, 0)
+                  - sum(old) OVER up_to / nullif(sum(old) OVER whole, 0)) AS gap
+    FROM both_sides
+    WINDOW whole AS (PARTITION BY batch_day, currency_code),
+           up_to AS (PARTITION BY batch_day, currency_code ORDER BY total_amount)
+), distances AS (
+    SELECT batch_day, currency_code, sum(old)::BIGINT AS baseline_rows, sum(new)::BIGINT AS batch_rows,
+           max(gap) AS amount_distance
+    FROM gaps GROUP BY ALL
+)
+SELECT * EXCLUDE (amount_distance), baseline_rows / nullif(sum(baseline_rows) OVER day, 0) AS baseline_share,
+       batch_rows / sum(batch_rows) OVER day AS batch_share, amount_distance,
+       baseline_rows = 0
+           OR coalesce(amount_distance > 1.95 * sqrt(1 / baseline_rows + 1 / batch_rows), false) AS drifted
+FROM distances WINDOW day AS (PARTITION BY batch_day)
+"""

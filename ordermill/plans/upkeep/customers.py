@@ -12,6 +12,7 @@ from ordermill.operators.changes import changed_rows
 from ordermill.operators.customers import ATTRIBUTES
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS, load_missing
 from ordermill.plans.upkeep.merging import DAYS_PER_PASS, apply_pending_days, merge_customers
+from ordermill.plans.upkeep.retention import last_erasure
 from ordermill.sources.raw import read_table
 from ordermill.warehouse import Load, Snapshot, Warehouse, open_warehouse
 
@@ -58,6 +59,7 @@ def customer_dimension_diff(
     Systems that keep a copy of the dimension apply this change set instead of reloading. Each change
     set starts where the previous one ended, the first at the extract; if nothing has been merged
     since, the previous one stays. An edit that leaves all cleaned values as they were is no change.
+    After an erasure the copies must be reloaded, and the next change set starts there.
     """
     warehouse, feed = open_warehouse(spark, target), read_table(spark, source, "customer_feed")
     after = _merge_days(warehouse, source, feed, through, days_per_pass)
@@ -65,7 +67,7 @@ def customer_dimension_diff(
     if after.applied.get(_COMPARED_THROUGH) == dimension.changed_in:
         return after.read(CUSTOMER_CHANGES)
 
-    before = warehouse.snapshot(after.applied.get(_COMPARED_THROUGH, dimension.replaced_in))
+    before = warehouse.snapshot(max(after.applied.get(_COMPARED_THROUGH, dimension.replaced_in), last_erasure(after)))
     old, new = (stored.read(DIM_CUSTOMERS, keys=feed.select("customer_id")) for stored in (before, after))
     load = warehouse.begin()
     changes = load.replace(CUSTOMER_CHANGES, changed_rows(old, new, "customer_id", ATTRIBUTES))

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 DAYS_PER_PASS = 21
 
 
-def _pending_days(stored: Snapshot, feeds: Mapping[str, DataFrame], through: date | None) -> dict[date, dict[str, int]]:
+def pending_days(stored: Snapshot, feeds: Mapping[str, DataFrame], through: date | None) -> dict[date, dict[str, int]]:
     """The days to apply, in order, each with its deliveries per table. A day that has grown is pending again."""
     deliveries = stack({table: feed.select("received_at") for table, feed in feeds.items()}, "table")
     pending: dict[date, dict[str, int]] = {}
@@ -35,7 +35,7 @@ def _pending_days(stored: Snapshot, feeds: Mapping[str, DataFrame], through: dat
     return pending
 
 
-def _messages_of(feed: DataFrame, days: Sequence[date], version: int) -> DataFrame:
+def messages_of(feed: DataFrame, days: Sequence[date], version: int) -> DataFrame:
     """The messages of some days, whose batches are the versions that follow this one."""
     position = F.array_position(F.lit(list(days)), utc_day("received_at"))
     # The range lets the scan skip other files, and only once stored do few messages of a long feed count as small.
@@ -60,11 +60,11 @@ def apply_pending_days(
     if days_per_pass < 1:
         raise ValueError("A pass must hold at least one day")
     stored = warehouse.snapshot()
-    pending = _pending_days(stored, feeds, through)
+    pending = pending_days(stored, feeds, through)
     for first in range(0, len(pending), days_per_pass):
         load, days = Load(stored), list(pending)[first : first + days_per_pass]
         with Workspace():
-            apply(load, *(_messages_of(feed, days, stored.version) for feed in feeds.values()))
+            apply(load, *(messages_of(feed, days, stored.version) for feed in feeds.values()))
         for day in days:
             for batch, count in pending[day].items():
                 load.record(batch, count)

@@ -87,3 +87,56 @@ SELECT coalesce(strftime({day("order_date")}, '%Y-%m'), 'undated') AS order_mont
 FROM (SELECT *, false AS reloaded FROM ({CLEAN_ORDERS_SQL}) UNION ALL SELECT *, true FROM ({RESTATED_FACTS_SQL}))
 WHERE reloaded = (order_month IN ('2024-11', '2024-12')) GROUP BY order_month, reloaded
 """
+
+PUBLISH_TABLES_FOR_SQL_SQL = f"""
+SELECT 1 AS run_number, * FROM ({lifetime_values(CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL)})
+UNION ALL
+SELECT 2, * FROM ({lifetime_values(CLEAN_CUSTOMERS_SQL, RESTATED_FACTS_SQL)})
+"""
+
+# Every order's latest version as of each day on which it got a message.
+DAILY_ORDER_VERSIONS_SQL = """
+SELECT * FROM (SELECT DISTINCT order_id, (received_at AT TIME ZONE 'UTC')::DATE AS posting_day FROM order_feed)
+JOIN order_feed USING (order_id) WHERE (received_at AT TIME ZONE 'UTC')::DATE <= posting_day
+QUALIFY row_number() OVER (PARTITION BY order_id, posting_day ORDER BY changed_at DESC, message_id DESC) = 1
+"""
+
+POST_REVENUE_JOURNAL_SQL = f"""
+WITH versions AS ({DAILY_ORDER_VERSIONS_SQL}), balances AS (
+    SELECT posting_day, order_id, customer_id,
+           coalesce(strftime({day("order_date")}, '%Y-%m'), 'undated') AS order_month,
+           round(sum({exact("usd_amount")}), 2) AS balance
+    FROM (SELECT DATE '-infinity' AS posting_day, * FROM ({CLEAN_ORDERS_SQL}) UNION ALL BY NAME {cleaned("versions")})
+    GROUP BY ALL
+), every_day AS (
+    SELECT posting_day, order_id, customer_id, order_month, sum(balance) AS balance
+    FROM (
+        SELECT * FROM balances
+        UNION ALL
+        SELECT versions.posting_day, order_id, balances.customer_id, order_month, 0
+        FROM balances JOIN versions USING (order_id)
+    ) GROUP BY ALL
+)
+SELECT * EXCLUDE (balance), (balance - lag(balance, 1, 0) OVER days)::DOUBLE AS delta_usd,
+       balance::DOUBLE AS balance_usd
+FROM every_day WINDOW days AS (PARTITION BY order_id, customer_id, order_month ORDER BY posting_day)
+QUALIFY isfinite(posting_day) AND delta_usd <> 0
+"""
+
+ERASE_DORMANT_CUSTOMERS_SQL = f"""
+WITH activity AS (
+    SELECT customer_id, max({day("text")}) AS last_active
+    FROM (SELECT customer_id, signup_date AS text FROM raw_customers
+          UNION ALL SELECT customer_id, order_date FROM raw_orders)
+    GROUP BY customer_id
+), totals AS (
+    SELECT customer_id, count(*) AS facts, count(note) AS notes, sum(usd) AS usd FROM ({FACTS_SQL}) GROUP BY customer_id
+), judged AS (
+    SELECT *, coalesce(last_active < DATE '2023-01-01', false) AS erased
+    FROM ({CLEAN_CUSTOMERS_SQL}) LEFT JOIN activity USING (customer_id) LEFT JOIN totals USING (customer_id)
+)
+SELECT customer_id, if(erased, NULL, full_name) AS full_name, if(erased, 'unknown@domain.com', email) AS email,
+       if(erased, NULL, phone) AS phone, last_active, erased, coalesce(facts, 0) AS num_facts,
+       if(erased, 0, coalesce(notes, 0)) AS num_notes, {cents("usd")} AS usd_total
+FROM judged
+"""
