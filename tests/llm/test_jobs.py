@@ -15,6 +15,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn int, role string, text string",
 }
 
 
