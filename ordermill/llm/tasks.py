@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -29,6 +30,7 @@ ROW_BYTES = 256
 
 Columns = Sequence[Iterable]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _served: WeakSet[SparkContext] = WeakSet()
 
 
@@ -86,6 +88,17 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[sli
         yield rows, texts[rows].to_pylist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Have the jobs in this block send about ``limit`` bytes to Python at once. Both sides buffer a whole batch."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)

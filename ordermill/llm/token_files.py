@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import rans
-from ordermill.llm.tasks import Columns, map_partitions, text_chunks, utf8
+from ordermill.llm.tasks import Columns, map_partitions, small_batches, text_chunks, utf8
 from ordermill.llm.tokenizing import CHUNK_BYTES, END_ID, ID, shared_encoder
 from ordermill.llm.words import binary_array, offsets_of
 from ordermill.sources.scratch import discarding_shuffles
@@ -66,7 +66,7 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     parts = ordered.select(F.spark_partition_id().alias("part"), "doc_id", utf8("text").alias("text"))
-    with discarding_shuffles(documents.sparkSession):
+    with discarding_shuffles(documents.sparkSession), small_batches(documents.sparkSession, 4 * CHUNK_BYTES):
         map_partitions(parts, _SHARD, shards).write.options(**_WRITER).parquet(folder)
 
 

@@ -17,12 +17,12 @@ from ordermill.llm.words import binary_array, byte_set, marked, offsets_of, span
 
 ID = np.dtype("<u4")
 END_ID = 2
-# Larger chunks repeat more of their words.
-CHUNK_BYTES = 2 * 1024 * 1024
-# The memory that one Python process spends on the words it has seen, besides 32 MB of slots.
-CACHE_BYTES = 80 * 1024 * 1024
+# Larger chunks repeat more of their words, but a chunk takes some thirty times its size while it is encoded.
+CHUNK_BYTES = 512 * 1024
+# The memory that one Python process spends on the words it has seen, besides 16 MB of slots.
+CACHE_BYTES = 64 * 1024 * 1024
 
-_SLOTS = 2**23
+_SLOTS = 2**22
 # A call of the library costs more than a word does, so words go together, kept apart by a token of our own.
 _PIECES_PER_TEXT = 32
 _DIVIDER = "\x1f\x00"
