@@ -70,7 +70,9 @@ def publish_to_catalog(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     views = []
     for name in tables:
-        folder = files.full_path(spark, f"{warehouse}/{stored.table(name).folders[0]}")
+        path = f"{stored.warehouse.root}/{stored.table(name).folders[0]}"
+        files.give_up_folder(path)
+        folder = files.full_path(spark, path)
         query = f"SELECT * FROM parquet.{quoted(folder)}"
         if stored.table(name).buckets:
             query = f"SELECT * EXCEPT ({LOOSE}) FROM ({query})"

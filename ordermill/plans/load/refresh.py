@@ -74,6 +74,7 @@ def run_refresh(
     * If the target cannot be written, both tables replace the CSV folders ``clean_customers`` and
       ``clean_orders`` in ``fallback``, and the run succeeds.
     * A run that stops leaves the previous tables in place; simply start it again.
+    * A program that refreshes repeatedly keeps, of the copies it wrote, the previous one for readers under way.
 
     ``after_write`` is told of each table once its files are complete, before either is published.
     With ``plain``, the target is no warehouse: it holds the tables as two ordinary Parquet folders of
@@ -101,6 +102,8 @@ def run_refresh(
         return Refresh(location, used_fallback, stored, _step_counts(raw, *stored.values()))
 
     refresh = retry_reads(attempt)
+    if not plain and not refresh.used_fallback:
+        warehouse.remove_own_unused_folders(keep_versions=2, tables=refresh.tables)
     for count in refresh.counts:
         log.info("%s: %d rows in, %d rows out", *count)
     return refresh

@@ -87,6 +87,11 @@ def note_own_folder(path: str, witness: str = "") -> None:
     _own_folders[path] = witness
 
 
+def give_up_folder(path: str) -> None:
+    """Never remove this folder, because something that outlasts this run refers to it."""
+    _own_folders.pop(path, None)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> bool:
     """Remove a folder if this run wrote it, and tell whether it did. Any other folder is left alone."""
     witness = _own_folders.pop(path, None)

@@ -381,8 +381,8 @@ class Warehouse:
         """The bytes in some of the warehouse's folders."""
         return sum(files.size(self.spark, f"{self.root}/{folder}") for folder in folders)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The written folders that the newest versions do not use. Ask while no load is running."""
+    def unused_folders(self, keep_versions: int = 1, tables: Collection[str] = ()) -> list[str]:
+        """The folders of some or all tables that the newest versions do not use. Ask while no load is running."""
         latest = self.latest_version()
         used = {
             "/".join(folder.split("/")[:2])
@@ -392,15 +392,16 @@ class Warehouse:
         }
         written = [
             f"{name}/{folder}"
-            for name in files.children(self.spark, self.root)
+            for name in tables or files.children(self.spark, self.root)
             for folder in files.children(self.spark, f"{self.root}/{name}")
             if folder[:8].isdigit()
         ]
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
-    def remove_own_unused_folders(self) -> list[str]:
+    def remove_own_unused_folders(self, keep_versions: int = 1, tables: Collection[str] = ()) -> list[str]:
         """Remove those of the :meth:`unused_folders` that this run wrote, and return the others."""
-        return [folder for folder in self.unused_folders() if not files.remove_own_folder(self.spark, folder)]
+        unused = self.unused_folders(keep_versions, tables)
+        return [folder for folder in unused if not files.remove_own_folder(self.spark, folder)]
 
 
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:

@@ -84,3 +84,12 @@ def test_catalog_views_show_the_version_that_was_last_published(spark, odd_sourc
 def test_rows_come_in_order(spark, odd_source, job, key):
     keys = [key(row) for row in job(spark, odd_source).collect()]
     assert keys == sorted(keys)
+
+
+def test_repeated_refreshes_keep_only_the_previous_copy_and_what_a_view_shows(spark, shop, target):
+    source = shop.add(raw_orders=[{"order_id": 1, "total_amount": 5.0}]).source
+    load.etl_full_refresh(spark, source, target)
+    publish_to_catalog(spark, target, "pinned")
+    *_, previous, _ = (load.etl_full_refresh(spark, source, target) for _ in range(4))
+    assert len(Warehouse(spark, target).unused_folders(tables=["fct_orders"])) == 2
+    assert previous.count() == spark.table("pinned.fct_orders").count() == 1
