@@ -187,9 +187,10 @@ class Load:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables with jobs that run side by side."""
-        write = inheritable_thread_target(self.warehouse.spark)
+        # Threads that shared one wrapper would share its job properties, and overwrite each other's execution id.
+        writes = {name: inheritable_thread_target(self.warehouse.spark)(self._write) for name in tables}
         with ThreadPoolExecutor() as pool:
-            folders = {name: pool.submit(write(self._write), name, rows) for name, rows in tables.items()}
+            folders = {name: pool.submit(writes[name], name, rows) for name, rows in tables.items()}
         return {name: self._start_over(name, rows.schema, [folders[name].result()]) for name, rows in tables.items()}
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, only: Collection[str] | None = None) -> None:

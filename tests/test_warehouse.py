@@ -1,3 +1,4 @@
+import threading
 from collections import Counter
 from pathlib import Path
 
@@ -133,3 +134,17 @@ def test_a_missing_table_is_an_error_unless_its_columns_are_given(warehouse):
     assert warehouse.snapshot().read("nothing", like=COLUMNS).columns == ["key", "value"]
     with pytest.raises(FileNotFoundError):
         warehouse.read("nothing")
+
+
+def test_writes_that_run_side_by_side_keep_their_own_job_properties(spark, target, monkeypatch):
+    both_started, seen = threading.Barrier(2, timeout=60), {}
+
+    def write_files(self, rows, path, partition_by):
+        spark.sparkContext.setLocalProperty("written", path)
+        both_started.wait()
+        seen[path] = spark.sparkContext.getLocalProperty("written")
+        rows.write.parquet(path)
+
+    monkeypatch.setattr(Warehouse, "write_files", write_files)
+    Warehouse(spark, target).publish_all({"one": spark.range(1), "other": spark.range(2)})
+    assert list(seen) == list(seen.values())
