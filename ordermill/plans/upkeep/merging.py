@@ -14,7 +14,7 @@ from ordermill.functions.money import is_positive
 from ordermill.operators.changes import BATCH, DELETED, running_totals, winning_versions
 from ordermill.operators.customers import clean_contacts, latest_signup_first
 from ordermill.operators.joins import fits_broadcast
-from ordermill.operators.orders import clean_orders
+from ordermill.operators.orders import convert_orders_to_usd
 from ordermill.operators.tables import stack
 from ordermill.sources.scratch import Workspace, materialize
 from ordermill.warehouse import Load, Snapshot, Warehouse
@@ -99,8 +99,10 @@ def merge_orders(load: Load, table: str, messages: DataFrame, rates: DataFrame)
     # Any message beats a row of the extract, so those rows, the bulk of the table, are not read.
     stored = stored.where(F.isnotnull("message_id")).select(*key, *version)
     winners = winning_versions(stored, messages, key, [F.desc(column) for column in version])
-    deletions = winners.where(~is_positive("total_amount")).withColumn(DELETED, F.lit(True))
-    return load.upsert(table, clean_orders(winners, rates).unionByName(deletions, allowMissingColumns=True), key)
+    # Without amount and currency a marker finds no rate, so it can pass through the same plan as the facts.
+    is_valid = is_positive("total_amount")
+    marked = {DELETED: F.when(~is_valid, True)} | {c: F.when(is_valid, F.col(c)) for c in ("total_amount", "currency")}
+    return load.upsert(table, convert_orders_to_usd(winners.withColumns(marked), rates), key)
 
 
 def add_to_totals(load: Load, table: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
