@@ -7,8 +7,8 @@ links that connect them.
 
 Neighbourhoods that are too large for one cell are merged where they overlap, and dealt into cells
 that all get a few of their texts as anchors. That connects a flood of near copies in linear time.
-Of the texts that are still apart, an exact bound rules out those that differ from all the others
-too much. The rest are compared block by block, so no link within a bucket is lost.
+An exact bound then rules out the texts that differ too much from all other components, and the floods
+that differ too much from each other. The rest are compared block by block, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -21,17 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.order_minhash import (
-    SLACK,
-    Similarity,
-    label_occurrences,
-    shingle_sequences,
-    sketch_texts,
-    spanning_links,
-)
-from ordermill.llm.tasks import Columns, annotate, map_partitions, other_columns, text_chunks, unused_name, utf8
+from ordermill.llm.order_minhash import SLACK, Similarity, sketch_texts, spanning_links
+from ordermill.llm.reach import reaches
+from ordermill.llm.tasks import Columns, annotate, map_partitions, other_columns, unused_name, utf8
 from ordermill.operators.components import connected_components
-from ordermill.operators.joins import join_lookup, shuffle_partitions, spread
+from ordermill.operators.joins import join_lookup, spread
 from ordermill.operators.ranking import first_per_group, top_per_group
 from ordermill.sources.scratch import Workspace, materialize
 
@@ -41,11 +35,10 @@ BYTES_PER_WEIGHT = 32 * 1024
 ANCHORS = 8
 # Blocks that are compared in pairs are this many times larger, since a text is sent once for each other block.
 PAIRED_BLOCK_FACTOR = 4
-# The shingles of about this much text are compared in memory at once.
-SHARD_TEXT_BYTES = 16 * 1024 * 1024
 
 _LINKS_PER_BATCH = 10_000
-_SEVERAL = -1
+# Names a camp that is no component.
+_FLOODS = -1
 
 
 def _digest() -> Column:
@@ -132,81 +125,55 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _shared_elsewhere(shard: pa.Table) -> pa.Table:
-    """For each node, minus the number of its shingles in this shard that another batch holds too."""
-    shingles, nodes = np.frombuffer(b"".join(shard["holders"].to_pylist()), np.int64).reshape(-1, 2).T
-    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    nodes, shared = np.unique(nodes[(counts[numbers] > 1) & (nodes != _SEVERAL)], return_counts=True)
-    return pa.table({"node": nodes, "size": np.zeros_like(nodes), "own": -shared})
+def _linkable(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could link with another component in their neighbourhood, each marked if it ``is_distinctive``.
 
+    A distinctive text, such as a filled-in form or one that only quotes a passage, cannot reach a text
+    of its own size. It matches none but shorter, undistinctive ones.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    bounded = reaches(contents, members, similarity).where(reach >= (similarity.threshold - SLACK) * size)
+    members = materialize(members.join(bounded, "node").withColumn("is_distinctive", reach < size))
+    shortest = members.where("NOT is_distinctive").groupBy("neighbourhood").agg(F.min(size).alias("shortest"))
+    return join_lookup(members, shortest, ["neighbourhood"], "left_semi", where=reach >= F.col("shortest"))
 
-def _own_shingles(contents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(node, size, own): how many shingles each of the nodes has, and how many of them no other one has.
 
-    Each batch counts the shingles that only one of its texts has, and sends each distinct shingle
-    once, in a packed array per shard. The shards take back the counts that another batch contradicts.
-    """
-    size = contents.agg(F.sum(F.length("text"))).first()[0]
-    shards = max(shuffle_partitions(contents), size // SHARD_TEXT_BYTES)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for rows, texts in text_chunks(batch["text"], SHARD_TEXT_BYTES // 2):
-                sequences = [label_occurrences(each) for each in shingle_sequences(texts, similarity.shingle_words)]
-                sizes, own_nodes = np.array(list(map(len, sequences))), batch["node"][rows].to_numpy()
-                shingles, firsts, counts = np.unique(np.concatenate(sequences), return_index=True, return_counts=True)
-                owners = np.repeat(np.arange(len(texts)), sizes)[firsts]
-                own = np.bincount(owners[counts == 1], minlength=len(texts))
-                yield own_nodes, sizes, own, [None] * len(texts), [None] * len(texts)
-
-                holders = np.column_stack([shingles.view(np.int64), np.where(counts == 1, own_nodes[owners], _SEVERAL)])
-                numbers, starts = np.unique((shingles >> 32) * shards >> 32, return_index=True)
-                packed = [part.tobytes() for part in np.split(holders, starts[1:])]
-                yield *[[None] * len(packed)] * 3, numbers.astype(np.int64), packed
-
-    counts = "node bigint, size bigint, own bigint"
-    chosen = contents.join(nodes.select("node").distinct(), "node")
-    counted = materialize(map_partitions(chosen, f"{counts}, shard bigint, holders binary", count))
-    corrections = counted.select("shard", "holders").dropna().groupBy("shard").applyInArrow(_shared_elsewhere, counts)
-    totals = counted.select(corrections.columns).dropna().union(corrections).groupBy("node").sum("size", "own")
-    return totals.toDF(*corrections.columns)
-
-
-def _linkable(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could have a near copy in their neighbourhood, each marked if it ``is_distinctive``.
-
-    A text cannot share its own shingles, which bounds the size of its near copies. A distinctive text,
-    such as a filled-in form or one that only quotes a passage, matches none but shorter, undistinctive ones.
+def _with_camps(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``camp``, within which no new link lies: the component, or one for all floods that cannot reach each other.
+
+    A flood's stragglers hold its shingles too, so floods that share a neighbourhood are measured again without them.
     """
-    size, threshold = F.col("size"), similarity.threshold - SLACK
-    reach = (size - F.col("own")) * (1 + threshold) / threshold - size
-    bounded = shingles.where(reach >= threshold * size).select("node", "size", reach.alias("reach"))
-    members = materialize(members.join(bounded, "node").withColumn("is_distinctive", F.col("reach") < size))
-    shortest = members.where("NOT is_distinctive").groupBy("neighbourhood").agg(F.min("size").alias("shortest"))
-    return join_lookup(members, shortest, ["neighbourhood"], "left_semi", where=F.col("reach") >= F.col("shortest"))
+    keys = ["neighbourhood", "component"]
+    floods = members.groupBy(keys).agg(F.sum("weight").alias("total")).where(F.col("total") > BLOCK_WEIGHT)
+    contested = materialize(floods.groupBy("neighbourhood").agg(F.count("*").alias("floods")).where("floods > 1"))
+    if contested.isEmpty():
+        return members.withColumn("camp", F.col("component"))
+    rivals = join_lookup(members, join_lookup(floods, contested, ["neighbourhood"], "left_semi"), keys, "left_semi")
+    apart = reaches(contents, rivals, similarity).where("reach < size").select("node", F.lit(_FLOODS).alias("camp"))
+    return materialize(members.join(apart, "node", "left").withColumn("camp", F.coalesce("camp", "component")))
 
 
 def _remaining_cells(members: DataFrame) -> DataFrame:
     """A cell for each pair of blocks that could hold a new link.
 
     A neighbourhood's blocks are numbered: first ``outer`` ones, then the ``inner`` ones of its largest
-    component, then those of the ``distinctive`` texts outside it. Only outer blocks meet their own kind.
+    camp, then those of the ``distinctive`` texts outside it. Only outer blocks meet their own kind.
     """
     weight, outer, inner, distinctive = map(F.col, ["weight", "outer", "inner", "distinctive"])
-    components = members.groupBy("neighbourhood", "component").agg(
+    camps = members.groupBy("neighbourhood", "camp").agg(
         F.sum(weight).alias("weight"), F.sum(weight * F.col("is_distinctive").cast("int")).alias("distinctive")
     )
-    largest = F.max(F.struct("weight", "component", "distinctive"))
+    largest = F.max(F.struct("weight", "camp", "distinctive"))
     rest, distinctive_rest = F.sum(weight) - largest["weight"], F.sum(distinctive) - largest["distinctive"]
     weights = {"outer": rest - distinctive_rest, "inner": largest["weight"], "distinctive": distinctive_rest}
     blocks = (_blocks(total / PAIRED_BLOCK_FACTOR).alias(kind) for kind, total in weights.items())
-    layout = components.groupBy("neighbourhood").agg(largest["component"].alias("largest"), *blocks)
+    layout = camps.groupBy("neighbourhood").agg(largest["camp"].alias("largest"), *blocks)
 
     def kind(name: str, first: Column, skipped: Column) -> Column:
         return F.struct((first + _block(name)).alias("block"), first.alias("first"), skipped.alias("skipped"))
 
     own = (
-        F.when(F.col("component") == F.col("largest"), kind("inner", outer, inner))
+        F.when(F.col("camp") == F.col("largest"), kind("inner", outer, inner))
         .when(F.col("is_distinctive"), kind("distinctive", outer + inner, distinctive))
         .otherwise(kind("outer", F.lit(0), F.lit(0)))
     )
@@ -235,7 +202,7 @@ def _components(documents: DataFrame, texts: DataFrame, similarity: Similarity)
         return components
 
     crowd = materialize(_with_components(join_lookup(members, crowded, ["neighbourhood"], "left_semi"), components))
-    linkable = materialize(_linkable(crowd, _own_shingles(contents, crowd, similarity), similarity))
+    linkable = _with_camps(materialize(_linkable(crowd, contents, similarity)), contents, similarity)
     links = materialize(_verified_links(_remaining_cells(linkable), contents, similarity))
     return components if links.isEmpty() else connected_components(components.union(links))
 

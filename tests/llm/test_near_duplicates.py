@@ -71,20 +71,29 @@ def test_classes_equal_brute_force_also_in_crowded_buckets(spark, monkeypatch, b
     threshold = [prose(24, 84), prose(24, 104), prose(25, 83), prose(25, 104)]
     threshold += [f"{prose(26, 10)} {prose(27, 84)}", prose(27, 94)]
     quoting += [prose(28, 100), *(f"{prose(28, 100)} {prose(seed, 14 + seed % 14)}" for seed in range(200, 240))]
+    for number, ending in enumerate([10, 11, 13, 14, 20]):
+        edition = f"{prose(29, 100)} {prose(30 + number, ending)}"
+        families += [edited(edition, seed % 3, 100 * number + seed) for seed in range(8)]
     texts = [*flood, *families, *chain, *quoting, edited(quoting[0], 1, 0), *swapped, *threshold, *[flood[3]] * 50]
     expected = classes_by_brute_force(texts)
     found = find_near_duplicates(documents(spark, enumerate(texts)))
     assert set(bag(found)) == {(i, label, expected.count(label), i == label) for i, label in enumerate(expected)}
 
 
-def test_floods_forms_and_quotes_are_sent_out_only_a_few_times(spark, monkeypatch):
-    verified_links, sent = near_duplicates._verified_links, []
+@pytest.fixture
+def sent(monkeypatch):
+    """How many texts each cell has received."""
+    verified_links, sizes = near_duplicates._verified_links, []
 
     def count_cells(cells, *others):
-        sent.extend(bag(cells, "neighbourhood", "cell").values())
+        sizes.extend(bag(cells, "neighbourhood", "cell").values())
         return verified_links(cells, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", count_cells)
+    return sizes
+
+
+def test_floods_forms_and_quotes_are_sent_out_only_a_few_times(spark, sent):
     original, form, passage = prose(1, 150), prose(2, 130), prose(3, 80)
     flood = [f"{edited(original, 1, seed)} {seed}" for seed in range(4000)]
     forms = [f"{form} {' '.join(f'{seed}x{field}' for field in range(20))}" for seed in range(4000)]
@@ -95,6 +104,22 @@ def test_floods_forms_and_quotes_are_sent_out_only_a_few_times(spark, monkeypatc
     assert sum(sent) < 2 * 12_000
 
 
+def test_forms_that_each_have_a_twin_are_not_compared_with_all_others(spark, sent):
+    forms = [f"{prose(2, 130)} {' '.join(f'{seed}x{field}' for field in range(20))}" for seed in range(4000)]
+    found = find_near_duplicates(documents(spark, enumerate([*forms, *(f"{form} again" for form in forms)])))
+    assert bag(found, "class_size") == {(2,): 8000}
+    assert sum(sent) < 3 * 8000
+
+
+def test_floods_of_two_editions_meet_only_their_stragglers(spark, sent):
+    editions = [f"{prose(1, 130)} {prose(seed, 22)}" for seed in (2, 3)]
+    floods = [f"{edition} {number}x{seed}" for number, edition in enumerate(editions) for seed in range(4000)]
+    stragglers = [edited(edition, 7, seed) for edition in editions for seed in range(20)]
+    found = find_near_duplicates(documents(spark, enumerate([*floods, *stragglers])))
+    assert bag(found.where("doc_id < 8000"), "class_id") == {(0,): 4000, (4000,): 4000}
+    assert sum(sent) < 3 * 8000
+
+
 def test_exactly_one_row_of_each_class_of_odd_rows_stays(spark):
     long, other = prose(1, 30_000), prose(2, 50)
     staying = [*enumerate(ODD_TEXTS[1:]), (20, long), (30, "Two words"), (30, other), (None, prose(3, 50))]
