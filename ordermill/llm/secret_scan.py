@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret: its pattern, and the ``context`` that must come right before it.
 
     A match whose secret is shorter than ``min_length`` is dropped but still uses up its text.
-    Unlike a counted repetition, that limit adds no states to the automaton.
+    Unlike a counted repetition, that limit adds no states to the automaton. A span covers the
+    secret alone, or with ``whole_match`` its context too.
     """
 
     kind: str
     secret: str
     min_length: int = 1
     context: str = ""
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -83,30 +85,32 @@ class Scanner:
         data, text_starts = SEPARATOR.join(texts), offsets_of([len(text) + 1 for text in texts])
         matches = self.combined.matches.take(self.combined.states(data[::-1]))[::-1]
         starts = np.flatnonzero(matches)
-        found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         used_up = [0] * len(self.rules)
         for start, mask in zip(starts.tolist(), matches[starts].tolist(), strict=True):
             for rule in range(mask.bit_length()):
                 if mask >> rule & 1 and start >= used_up[rule]:
                     begin, used_up[rule] = self._follow(rule, data, start)
-                    found[np.searchsorted(text_starts, start, "right") - 1].append((begin, rule, used_up[rule]))
+                    first = start if self.rules[rule].whole_match else begin
+                    found[np.searchsorted(text_starts, start, "right") - 1].append((first, rule, begin, used_up[rule]))
         return [self._spans(*each) for each in zip(texts, text_starts, found, strict=False)]
 
-    def _spans(self, text: bytes, text_start: int, found: list[tuple[int, int, int]]) -> list[Span]:
+    def _spans(self, text: bytes, text_start: int, found: list[tuple[int, int, int, int]]) -> list[Span]:
         if not found:
             return []
         table = np.array(sorted(found))
-        edges = code_point_offsets(text, table[:, [0, 2]] - text_start).tolist()
+        edges = code_point_offsets(text, table[:, [0, 2, 3]] - text_start).tolist()
         spans = ((self.rules[rule], *edge) for rule, edge in zip(table[:, 1], edges, strict=True))
-        return [(rule.kind, start, end) for rule, start, end in spans if end - start >= max(rule.min_length, 1)]
+        return [(rule.kind, start, end) for rule, start, begin, end in spans if end - begin >= max(rule.min_length, 1)]
 
 
 _compiled = functools.lru_cache(maxsize=4)(Scanner)
 
 
 def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the (kind, start, end) of each secret without its context, in code points, end exclusive.
+    """Add ``secrets``: the (kind, start, end) of each secret, in code points, end exclusive.
 
+    A span includes the secret's context only if its rule asks for the ``whole_match``.
     The matches of one kind are leftmost, longest and do not overlap; those of different kinds may.
     They are ordered by start, then as the rules are. A null or empty text has none.
     """
