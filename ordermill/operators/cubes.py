@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import spread_by_count
+
 Dimensions = tuple[str, str, str]
 
 
@@ -33,8 +35,10 @@ def cube_with_members(cells: DataFrame, member: str, dimensions: Dimensions) ->
     """All subtotals of a table with one row per member and combination of the dimensions.
 
     The other columns are added up. ``members`` counts the distinct non-null members, and
-    ``by_<dimension>`` tells whether a row is split by that dimension.
+    ``by_<dimension>`` tells whether a row is split by that dimension. The cells are computed at once,
+    and their number decides how many tasks sort them.
     """
+    cells = spread_by_count(cells, member)
     sums = [F.sum(name).alias(name) for name in cells.columns if name not in (member, *dimensions)]
     flags = {f"_first_{number}": flag for number, flag in enumerate(_first_row_flags(member, dimensions))}
     finest = cells.withColumns(flags).groupBy(*dimensions).agg(*sums, *(F.count_if(flag).alias(flag) for flag in flags))

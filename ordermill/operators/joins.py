@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from ordermill.sources.scratch import materialize
 
 # No task merges more sketches than this, which is about 70 MB.
 SKETCHES_PER_TASK = 256
+# One sort or hash table of this many narrow rows takes about 100 MB.
+ROWS_PER_TASK = 500_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +32,18 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def spread_by_count(rows: DataFrame, *by: str) -> DataFrame:
+    """Distribute rows by key over enough partitions that each gets about ``ROWS_PER_TASK`` at most.
+
+    Spark would use no more than the session's shuffle partitions, and merge those by their compressed
+    bytes, so a task's memory would grow with the table. The rows are stored first, which shows their
+    number. No key may be hot.
+    """
+    stored = materialize(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, math.ceil(stored.count() / ROWS_PER_TASK)), *by)
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """(value, rows, all_rows) for the values that hold about ``share`` of the rows or more.
 
