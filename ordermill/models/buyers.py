@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import cents, or_zero
 from ordermill.models.regression import fit_regression
+from ordermill.operators.joins import spread_by_count
 from ordermill.sources.scratch import materialize
 
 _RECENT_DAYS = (30, 90, 180, 365)
@@ -25,8 +26,10 @@ def buyer_snapshots(customer_days: DataFrame, cutoff: date, horizon_days: int) -
     """
     ago, earlier = F.col("ago"), cutoff - timedelta(days=horizon_days)
     is_past, is_ahead = ago >= 0, ago.between(-horizon_days, -1)
+    # A buyer's days are brought together first, or every task would hold totals for nearly every buyer.
     snapshots = materialize(
-        customer_days.withColumn("seen_on", F.explode(F.lit([earlier, cutoff])))
+        spread_by_count(customer_days.select("customer_id", "order_day", "usd"), "customer_id")
+        .withColumn("seen_on", F.explode(F.lit([earlier, cutoff])))
         .withColumn("ago", F.datediff("seen_on", "order_day"))
         .groupBy("customer_id", "seen_on")
         .agg(

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from ordermill.operators import joins
-from ordermill.plans import reports
+from ordermill.plans import predictions, reports
 from tests.shop import order
 from tests.support import assert_matches_sql, sql_of
 
@@ -48,3 +48,11 @@ def test_the_rollup_sorts_a_bounded_number_of_cells_in_each_task(source, in_smal
     rollup, tasks = in_small_tasks(reports.revenue_rollup)
     assert tasks >= ORDERS / ROWS_PER_TASK
     assert_matches_sql(rollup, sql_of("revenue_rollup"), source)
+
+
+def test_churn_is_the_same_from_a_bounded_number_of_days_in_each_task(spark, source, in_small_tasks):
+    expected = sorted(predictions.predict_customer_churn(spark, source).collect())
+    found, tasks = in_small_tasks(predictions.predict_customer_churn)
+    assert tasks >= ORDERS / ROWS_PER_TASK
+    assert len(expected) == 60
+    assert sorted(found.collect()) == [(key, pytest.approx(chance), churned) for key, chance, churned in expected]
