@@ -56,3 +56,11 @@ def test_churn_is_the_same_from_a_bounded_number_of_days_in_each_task(spark, sou
     assert tasks >= ORDERS / ROWS_PER_TASK
     assert len(expected) == 60
     assert sorted(found.collect()) == [(key, pytest.approx(chance), churned) for key, chance, churned in expected]
+
+
+def test_spend_is_the_same_from_a_bounded_number_of_days_in_each_task(spark, source, in_small_tasks):
+    expected = sorted(predictions.predict_customer_spend(spark, source).collect())
+    found, tasks = in_small_tasks(predictions.predict_customer_spend)
+    assert tasks >= ORDERS / ROWS_PER_TASK
+    assert len(expected) == 60
+    assert sorted(found.collect()) == [(key, pytest.approx(usd), actual) for key, usd, actual in expected]
