@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import cents, or_zero
 from ordermill.models.regression import fit_regression
-from ordermill.operators.joins import spread_by_count
 from ordermill.sources.scratch import materialize
 
 _RECENT_DAYS = (30, 90, 180, 365)
@@ -22,14 +21,14 @@ _RECENT_DAYS = (30, 90, 180, 365)
 def buyer_snapshots(customer_days: DataFrame, cutoff: date, horizon_days: int) -> tuple[DataFrame, DataFrame]:
     """Each buyer as seen one horizon before the cut-off, and as seen at the cut-off.
 
-    Both have the outcomes of their following horizon, ``churned`` and ``actual_usd``.
+    Both have the outcomes of their following horizon, ``churned`` and ``actual_usd``. The days should be
+    partitioned by buyer, as :func:`~ordermill.operators.orders.customer_days` leaves them, or every task
+    holds totals for nearly every buyer.
     """
     ago, earlier = F.col("ago"), cutoff - timedelta(days=horizon_days)
     is_past, is_ahead = ago >= 0, ago.between(-horizon_days, -1)
-    # A buyer's days are brought together first, or every task would hold totals for nearly every buyer.
     snapshots = materialize(
-        spread_by_count(customer_days.select("customer_id", "order_day", "usd"), "customer_id")
-        .withColumn("seen_on", F.explode(F.lit([earlier, cutoff])))
+        customer_days.withColumn("seen_on", F.explode(F.lit([earlier, cutoff])))
         .withColumn("ago", F.datediff("seen_on", "order_day"))
         .groupBy("customer_id", "seen_on")
         .agg(

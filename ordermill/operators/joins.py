@@ -32,6 +32,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *by)
 
 
+def partitions_by_count(rows: DataFrame) -> int:
+    """Count the rows, and give enough partitions to use every core and hold about ``ROWS_PER_TASK`` at most."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def spread_by_count(rows: DataFrame, *by: str) -> DataFrame:
     """Distribute rows by key over enough partitions that each gets about ``ROWS_PER_TASK`` at most.
 
@@ -40,8 +45,7 @@ def spread_by_count(rows: DataFrame, *by: str) -> DataFrame:
     number. No key may be hot.
     """
     stored = materialize(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(max(cores, math.ceil(stored.count() / ROWS_PER_TASK)), *by)
+    return stored.repartition(partitions_by_count(stored), *by)
 
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:

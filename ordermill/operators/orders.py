@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_number, real_date
-from ordermill.functions.money import exact_sum, finite, is_number, is_positive, to_usd
+from ordermill.functions.money import exact_sum, finite, is_number, is_positive, or_zero, to_usd
 from ordermill.functions.text import USD, currency_code
-from ordermill.operators.joins import join_lookup
+from ordermill.operators.joins import join_lookup, partitions_by_count
 from ordermill.operators.ranking import with_previous
 
 
@@ -71,26 +71,39 @@ def dated_orders(orders: DataFrame, through: date | None = None) -> DataFrame:
     return dated.withColumn("order_day", F.col("order_date").try_cast("date"))
 
 
-def _customer_periods(facts: DataFrame, through: date | None, period: Column) -> DataFrame:
-    return (
+def _customer_periods(facts: DataFrame, through: date | None, name: str, period: Column) -> DataFrame:
+    keys, tasks = ["customer_id", name], partitions_by_count(facts)
+    # There are nearly as many totals as orders, so the orders are dealt out before any task starts adding up.
+    # Each input partition gets subtotals of its own, which keeps a busy account's busiest day apart.
+    subtotals = (
         dated_orders(facts.where(F.isnotnull("customer_id")), through)
-        .groupBy("customer_id", period)
+        .select("customer_id", period.alias(name), F.spark_partition_id().alias("part"), "usd_amount")
+        .repartition(tasks, *keys, "part")
+        .groupBy(*keys, "part")
         .agg(F.count("*").alias("num_orders"), exact_sum("usd_amount").alias("usd"))
     )
+    usd = F.sum("usd").cast(subtotals.schema["usd"].dataType)
+    return (
+        subtotals.repartition(tasks, "customer_id")
+        .groupBy(*keys)
+        .agg(or_zero(F.sum("num_orders")).alias("num_orders"), or_zero(usd).alias("usd"))
+    )
 
 
 def customer_days(facts: DataFrame, through: date | None = None) -> DataFrame:
     """``num_orders`` and the exact ``usd`` per non-null ``customer_id`` and real ``order_day``.
 
     However many orders a customer has, the calendar bounds their rows here, so this is the safe
-    starting point for windows over a customer.
+    starting point for windows over a customer. The facts are counted at once, and their number decides
+    how many tasks add them up. A customer's rows end in one partition, so windows and totals per
+    customer run in those same tasks.
     """
-    return _customer_periods(facts, through, F.col("order_day"))
+    return _customer_periods(facts, through, "order_day", F.col("order_day"))
 
 
 def customer_months(facts: DataFrame, through: date | None = None) -> DataFrame:
     """Like :func:`customer_days`, per numbered ``month``."""
-    return _customer_periods(facts, through, month_number("order_day").alias("month"))
+    return _customer_periods(facts, through, "month", month_number("order_day"))
 
 
 def status_transitions(messages: DataFrame) -> DataFrame:

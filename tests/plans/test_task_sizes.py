@@ -1,13 +1,20 @@
 """Jobs that gather each customer's rows take more tasks for more rows, so that no task needs more memory."""
 
+import math
+import re
 import uuid
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.operators import joins
+from ordermill.operators.orders import customer_days, customer_months
 from ordermill.plans import predictions, reports
+from ordermill.plans.cleaned import read_facts
 from tests.shop import order
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, bag, plan_of, sql_of
 
 ORDERS, ROWS_PER_TASK = 240, 10
 
@@ -64,3 +71,28 @@ def test_spend_is_the_same_from_a_bounded_number_of_days_in_each_task(spark, sou
     assert tasks >= ORDERS / ROWS_PER_TASK
     assert len(expected) == 60
     assert sorted(found.collect()) == [(key, pytest.approx(usd), actual) for key, usd, actual in expected]
+
+
+@pytest.mark.parametrize("periods", [customer_days, customer_months])
+def test_orders_are_added_up_only_in_tasks_of_a_bounded_size(spark, source, monkeypatch, capsys, periods):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", ROWS_PER_TASK)
+    totals = periods(read_facts(spark, source))
+    plan = plan_of(totals, capsys)
+    assert re.search(r"^\(\d+\) (Exchange|\w*Aggregate)", plan, re.MULTILINE)[1] == "Exchange"
+    assert min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan))) >= ORDERS / ROWS_PER_TASK
+    placed = totals.withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(placed, "num_orders") == {(1,): ORDERS}
+    assert len(bag(placed, "customer_id", "task")) == 60
+    assert max(bag(placed, "task").values()) <= 4 * ROWS_PER_TASK
+
+
+def test_a_day_that_lies_in_many_partitions_gets_one_exact_total(spark):
+    facts = spark.range(ORDERS, numPartitions=12).select(
+        F.lit(1).alias("customer_id"), F.lit("2024-03-04").alias("order_date"), F.lit(0.100001).alias("usd_amount")
+    )
+    assert customer_days(facts).collect() == [(1, date(2024, 3, 4), ORDERS, Decimal("24.00024"))]
+
+
+def test_a_report_without_dollars_does_not_price_the_orders(spark, shop):
+    shop.add(raw_orders=[order(1, math.inf), order(2, 5.0, order_date="2024-03-06")])
+    assert reports.repeat_purchase_survival(spark, shop.source).collect() == [(2024, 2, 1, 1, 0.0)]
