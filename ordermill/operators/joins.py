@@ -123,9 +123,12 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, match_nulls=True)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns; null equals null."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+def with_keys(rows: DataFrame, keys: DataFrame, *, unique: bool = False) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns; null equals null.
+
+    Keys that are known to be ``unique`` are joined as they are, so stored ones are not stored again.
+    """
+    return join_lookup(rows, keys if unique else keys.distinct(), keys.columns, "left_semi", match_nulls=True)
 
 
 def _unknown_keys(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -41,14 +41,21 @@ def _rebuild(warehouse: Warehouse) -> None:
     load.commit()
 
 
-def _update(load: Load, customer_changes: DataFrame, fact_changes: DataFrame) -> None:
-    before = load.before
-    replaced = before.read(FCT_ORDERS, keys=fact_changes.select("order_id"))
-    total_changes = add_to_totals(load, CUSTOMER_TOTALS, materialize(total_deltas(replaced, fact_changes)), _KEY)
-    touched = customer_changes.select(_KEY).union(total_changes.select(_KEY))
-    customers = timeline(before.read(DIM_CUSTOMERS, keys=touched), customer_changes)
-    totals = timeline(before.read(CUSTOMER_TOTALS, keys=touched), total_changes)
-    load.upsert(CLV_REPORT, report_changes(customers, totals), _KEY)
+def _update(load: Load, messages: DataFrame, fact_changes: DataFrame) -> None:
+    """Apply the customer messages and the changed facts to the dimension, the totals and the report."""
+    for name in (DIM_CUSTOMERS, CUSTOMER_TOTALS, CLV_REPORT):
+        load.prepare_upserts(name, _KEY, unique=True)
+    replaced = load.read(FCT_ORDERS, fact_changes.select("order_id"))
+    deltas, edited = materialize(total_deltas(replaced, fact_changes)), messages.select(_KEY)
+
+    # Each table is scanned once: its touched rows serve both its own merge and the report.
+    totals = materialize(load.read(CUSTOMER_TOTALS, edited.union(deltas.select(_KEY))))
+    total_changes = add_to_totals(load, CUSTOMER_TOTALS, deltas, _KEY, totals)
+    customers = load.read(DIM_CUSTOMERS, edited.union(total_changes.select(_KEY)), like=messages.schema)
+    customers = materialize(customers.select(*_KEY, "full_name", "signup_date", "received_at", "message_id"))
+    customer_changes = merge_customers(load, DIM_CUSTOMERS, messages, customers)
+    report = report_changes(timeline(customers, customer_changes), timeline(totals, total_changes))
+    load.upsert(CLV_REPORT, report, _KEY)
 
 
 def refresh_clv_incrementally(
@@ -73,8 +80,7 @@ def refresh_clv_incrementally(
         _rebuild(warehouse)
 
     def apply(load: Load, customers: DataFrame, orders: DataFrame) -> None:
-        customer_changes = merge_customers(load, DIM_CUSTOMERS, customers)
         fact_changes = merge_orders(load, FCT_ORDERS, orders, rates_in_force(load.before, source))
-        _update(load, customer_changes, fact_changes)
+        _update(load, customers, fact_changes)
 
     return apply_pending_days(warehouse, feeds, apply, through, days_per_pass).read(CLV_REPORT)

@@ -73,14 +73,15 @@ def apply_pending_days(
     return stored
 
 
-def merge_customers(load: Load, table: str, messages: DataFrame) -> DataFrame:
+def merge_customers(load: Load, table: str, messages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Upsert the messages that beat a customer's stored row, cleaned, and return these changes.
 
     The latest sign-up date wins, as in cleaning. On a tie the later message does, and any message
-    beats a row of the extract.
+    beats a row of the extract. ``stored`` holds the rows of at least these customers, if the caller has read them.
     """
     key = ["customer_id"]
-    stored = load.before.read(table, keys=messages.select(key), like=messages.schema)
+    if stored is None:
+        stored = load.before.read(table, keys=messages.select(key), like=messages.schema)
     stored = stored.select(*key, "signup_date", "received_at", "message_id")
     best_first = [latest_signup_first(), F.desc("received_at"), F.desc("message_id")]
     winners = winning_versions(stored, messages, key, best_first)
@@ -105,7 +106,13 @@ def merge_orders(load: Load, table: str, messages: DataFrame, rates: DataFrame)
     return load.upsert(table, convert_orders_to_usd(winners.withColumns(marked), rates), key)
 
 
-def add_to_totals(load: Load, table: str, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add deltas to the stored totals of their keys, and return the new totals of these keys."""
-    stored = load.before.read(table, keys=deltas.select(*key), like=deltas.schema)
+def add_to_totals(
+    load: Load, table: str, deltas: DataFrame, key: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """Add deltas to the stored totals of their keys, and return the new totals of these keys.
+
+    ``stored`` holds the totals of at least these keys, if the caller has read them.
+    """
+    if stored is None:
+        stored = load.before.read(table, keys=deltas.select(*key), like=deltas.schema)
     return load.upsert(table, running_totals(stored, deltas, key), key)

@@ -106,21 +106,33 @@ class Snapshot:
         """
         parts = []
         if name in self or like is None:
-            parts.append(self._unchanged_rows(name, keys))
-            if self.table(name).changes:
-                parts.append(self.current_changes(name, keys).drop(BATCH))
+            newest = self._newest_batches(name, keys) if self.table(name).changes else None
+            parts.append(self._unchanged_rows(name, keys, newest))
+            if newest is not None:
+                parts.append(self.current_changes(name, keys, newest=newest).drop(BATCH))
         if like is not None:
             parts.append(empty_table(self.warehouse.spark, like).drop(BATCH))
         rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         return rows if with_deleted else without_deleted(rows)
 
-    def current_changes(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """The upserted rows of a table that no later batch has overridden."""
-        key, changes = self.table(name).key, self._all_changes(name)
+    def current_changes(
+        self, name: str, keys: DataFrame | None = None, *, newest: DataFrame | None = None
+    ) -> DataFrame:
+        """The upserted rows of a table that no later batch has overridden.
+
+        ``newest`` holds the last batch of each of the keys, if that has been looked up already.
+        """
+        newest = self._newest_batches(name, keys) if newest is None else newest
+        return with_keys(self._all_changes(name), newest, unique=True)
+
+    def _newest_batches(self, name: str, keys: DataFrame | None) -> DataFrame:
+        """Each of the ``keys``, or else each changed key, with the last batch that changed it; 0 if none did."""
+        key = self.table(name).key
+        newest = self._all_changes(name).groupBy(key).agg(F.max(BATCH).alias(BATCH))
         if keys is not None:
-            changes = with_keys(changes, keys)
-        newest = changes.groupBy(key).agg(F.max(BATCH).alias(BATCH))
-        return join_lookup(changes, newest, [*key, BATCH], "left_semi", match_nulls=True)
+            newest = join_one_to_one(keys.distinct(), newest, key, "left").fillna({BATCH: 0})
+        # Every part of the table is joined with these rows.
+        return newest if fits_broadcast(newest) else materialize(newest)
 
     def _all_changes(self, name: str) -> DataFrame:
         table = self.table(name)
@@ -130,24 +142,25 @@ class Snapshot:
         ]
         return functools.reduce(DataFrame.union, folders)
 
-    def _unchanged_rows(self, name: str, keys: DataFrame | None) -> DataFrame:
+    def _unchanged_rows(self, name: str, keys: DataFrame | None, newest: DataFrame | None) -> DataFrame:
         table = self.table(name)
-        if not table.folders or keys is None and not table.changes:
+        if not table.folders or keys is None and newest is None:
             return self.warehouse.scan(table.folders, table.schema)
-        how = "left_anti" if keys is None else "left_semi"
-        if table.changes:
-            changed = self._all_changes(name).select(table.key).distinct()
-            keys = changed if keys is None else join_one_to_one(keys.distinct(), changed, table.key, "left_anti")
-        else:
-            keys = keys.distinct()
-        if not table.buckets or keys.columns != table.key:
-            rows = self.warehouse.scan(table.folders, table.schema)
-            return join_lookup(rows, keys, keys.columns, how, match_nulls=True)
+        if newest is None:
+            newest = keys.distinct().withColumn(BATCH, F.lit(0))
+        on, how = (table.key, "left_anti") if keys is None else (newest.columns, "left_semi")
+
+        def unchanged(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+            return join_lookup(rows.withColumn(BATCH, F.lit(0)), lookup, on, how, match_nulls=True).drop(BATCH)
+
+        if not table.buckets or keys is not None and keys.columns != table.key:
+            return unchanged(self.warehouse.scan(table.folders, table.schema), newest)
         bucketed, loose = self.warehouse.scan_buckets(table)
-        keys = keys if fits_broadcast(keys) else materialize(keys)
+        newest = newest if fits_broadcast(newest) else materialize(newest)
         (key,) = table.key
-        matched = bucketed.join(keys.toDF("_om_key"), F.col(key) == F.col("_om_key"), how)
-        return matched.union(join_lookup(loose, keys, table.key, how, match_nulls=True))
+        listed = newest if keys is None else newest.where(F.col(BATCH) == 0)
+        matched = bucketed.join(listed.select(key).toDF("_om_key"), F.col(key) == F.col("_om_key"), how)
+        return matched.union(unchanged(loose, newest))
 
 
 class Load:
@@ -221,20 +234,32 @@ class Load:
         """Mark rows as changes that take effect with the next commit."""
         return rows.withColumn(BATCH, F.lit(self.next_version).cast("long"))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace all rows of each key that occurs in ``rows``; a null key is a key like any other.
+    def prepare_upserts(self, name: str, key: Sequence[str], *, unique: bool = False) -> None:
+        """Lay out a table for upserts by a key now, so that :meth:`read` can use its buckets. No row changes.
 
-        A row takes effect in the version that its ``BATCH`` column names. One whose ``DELETED``
-        column is true only removes its key.
+        A table that has one row per key is ``unique``, and is not searched for hot keys.
         """
-        table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue(), self.next_version))
+        table = self._tables[name]
         if table.key and table.key != list(key):
             raise ValueError(f"Table {name} is kept current by {table.key}, not by {list(key)}")
         table.key = list(key)
         if len(table.changes) >= MAX_FOLDERS:
             self._combine_changes(name, table)
         if not table.buckets and self._needs_buckets(table):
-            self._write_buckets(name, table, self.warehouse.scan(table.folders, table.schema))
+            self._write_buckets(name, table, self.warehouse.scan(table.folders, table.schema), unique)
+
+    def read(self, name: str, keys: DataFrame, like: StructType | str | None = None) -> DataFrame:
+        """Like :meth:`Snapshot.read`, from the table as this load has laid it out, without unpublished upserts."""
+        return Snapshot(self.warehouse, tables=self._tables).read(name, keys=keys, like=like)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace all rows of each key that occurs in ``rows``; a null key is a key like any other.
+
+        A row takes effect in the version that its ``BATCH`` column names. One whose ``DELETED``
+        column is true only removes its key.
+        """
+        table = self._tables.setdefault(name, Table(rows.drop(BATCH).schema.jsonValue(), self.next_version))
+        self.prepare_upserts(name, key)
         if table.changes:
             rows = self.warehouse.scan([], table.change_schema).unionByName(rows, allowMissingColumns=True)
         folder = self._write(name, rows)
@@ -267,10 +292,10 @@ class Load:
         is_integer = isinstance(rows.schema[table.key[0]].dataType, IntegerType | LongType)
         return is_integer and not fits_broadcast(rows) and not rows.isEmpty()
 
-    def _write_buckets(self, name: str, table: Table, rows: DataFrame) -> None:
+    def _write_buckets(self, name: str, table: Table, rows: DataFrame, unique: bool = False) -> None:
         key, buckets = F.col(table.key[0]), shuffle_partitions(rows)
-        frequent = frequent_values(rows, key, max(HOT_SHARE, 0.5 / buckets))
-        is_loose = key.isNull() | key.isin([found.value for found in frequent.collect()])
+        frequent = [] if unique else frequent_values(rows, key, max(HOT_SHARE, 0.5 / buckets)).collect()
+        is_loose = key.isNull() | key.isin([found.value for found in frequent])
         folder = self._new_folder(name)
         write_bucketed(rows, f"{self.warehouse.root}/{folder}", table.key[0], buckets, is_loose)
         table.folders, table.buckets = [folder], buckets

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.session import build_session
 from tests.shop import Shop, odd_tables
@@ -65,6 +66,19 @@ def tiny_partitions(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def writes_reading(monkeypatch):
+    """Tells how many Parquet writes so far, of tables or of intermediate results, read files under a path."""
+    inputs, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        inputs.append(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda path: sum(any(path in file for file in files) for files in inputs)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The sample source with about 40,000 orders, enough for the models to learn from."""

@@ -6,7 +6,8 @@ import pytest
 
 from ordermill.plans import load, reports, upkeep
 from ordermill.plans.access import compact_tables
-from ordermill.plans.cleaned import FCT_ORDERS
+from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
+from ordermill.plans.upkeep.lifetime_value import CLV_REPORT, CUSTOMER_TOTALS
 from ordermill.plans.upkeep.orders import FACTS_BY_MONTH
 from ordermill.plans.upkeep.sql import RESTATED_FACTS_SQL
 from ordermill.warehouse import Load, Warehouse
@@ -71,6 +72,35 @@ def test_a_stop_in_a_later_pass_keeps_the_earlier_days(spark, shop, target, monk
     assert passes == [[0, 1], [2], [2]]
 
 
+def test_each_pass_of_the_report_scans_the_buckets_of_each_table_once(
+    spark, shop, target, no_broadcast, writes_reading
+):
+    shop.add(
+        raw_customers=numbered("row_seq", [customer(1), customer(1), customer(2, full_name=None), customer(None)]),
+        raw_orders=[*[order(1, 5.0)] * 2, order(None, 2.0), order(2, 3.0, customer_id=8), order(3, 4.0, customer_id=2)],
+        customer_feed=[
+            message(1, 0, customer(1, "2020-01-01", full_name="Outdated")),
+            *[message(2, 1, customer(None, full_name=""))] * 2,
+            message(3, 24, customer(8, None)),
+            message(4, 25, customer(None, "2020-01-01")),
+        ],
+        order_feed=[
+            *[message(1, 0, order(1, 6.0, customer_id=2))] * 2,
+            message(2, 24, order(3, 4.0, customer_id=None)),
+            message(3, 25, order(None, 9.0)),
+        ],
+    )
+    assert bag(upkeep.refresh_clv_incrementally(spark, shop.source, target, days_per_pass=1)) == {
+        (1, "Orla Finch", 0, 2.0, "2023-01"): 1,
+        (2, None, 1, 6.0, "2023-01"): 1,
+        (8, "Orla Finch", 1, 3.0, None): 1,
+        (None, "", 0, 0.0, "2023-01"): 1,
+    }
+    tables = Warehouse(spark, target).snapshot().tables
+    scans = {name: writes_reading(table.folders[0]) for name, table in tables.items() if table.buckets}
+    assert scans == {DIM_CUSTOMERS: 2, FCT_ORDERS: 2, CUSTOMER_TOTALS: 2, CLV_REPORT: 0}
+
+
 def test_awkward_source_columns_keep_their_values_and_change_no_total(spark, shop, target):
     extra = {"_deleted": True, "_batch": 7, "_rate": 0.5, "currency_code": "own", "rate_date": "own", "copies": 9}
     shop.add(raw_customers=numbered("row_seq", [customer(1)]), raw_orders=[order(1, 10.0, "EUR")])

@@ -75,6 +75,17 @@ def test_a_large_merged_table_is_read_without_shuffling_it(spark, target, no_bro
     assert bag(spark.table("merged.things")) == bag(warehouse.read("things")) == expected
 
 
+def test_a_read_by_keys_works_out_its_keys_once(spark, warehouse, tmp_path, no_broadcast, writes_reading):
+    upsert(warehouse, (2, "x"), (3, "y"), (4, "gone"))
+    stored = upsert(warehouse, (3, "z"), (3, "z"), (4, None))
+    wanted = str(tmp_path / "wanted")
+    small_table(spark, [(key,) for key in (1, 1, 3, 3, 4, 9, None, None)], "key int").write.parquet(wanted)
+    keys = spark.read.parquet(wanted)
+    assert bag(stored.read("things", keys=keys)) == {(1, "a"): 2, (3, "z"): 2, (None, "c"): 1}
+    assert writes_reading(wanted) == 1
+    assert not bag(stored.read("things", keys=keys.limit(0)))
+
+
 def test_batches_written_together_take_effect_one_by_one(spark, warehouse):
     load = warehouse.begin()
     load.upsert("things", small_table(spark, [(2, "x", 2), (2, "y", 3)], f"{COLUMNS}, {BATCH} bigint"), ["key"])
