@@ -22,6 +22,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def inputs_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables that the rows come from are within that limit. Spark's size for a join is far too high."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size())) <= limit
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -50,8 +50,9 @@ def _opened(warehouse: Warehouse, source: str) -> Snapshot:
     load = warehouse.begin()
     if BALANCES in load.before:
         return load.before
-    opening = _balances(read_facts(warehouse.spark, source))
-    load.replace(BALANCES, opening.withColumn("opening_usd", F.col("balance_usd")))
+    facts = read_facts(warehouse.spark, source)
+    opening = _balances(facts)
+    load.replace_for_upserts(BALANCES, opening.withColumn("opening_usd", F.col("balance_usd")), facts.select(_ORDER))
     return load.commit()
 
 
@@ -106,7 +107,7 @@ def _post(load: Load, messages: DataFrame, rates: DataFrame) -> None:
     stored = materialize(load.before.read(BALANCES, keys=messages.select(_ORDER), like=like))
     versions = materialize(_new_versions(stored, messages, rates))
     changed = versions.where("is_first").select(*_ORDER, F.col("posting_day").alias("replaced_on"))
-    held = join_lookup(stored, changed, _ORDER).unionByName(versions, allowMissingColumns=True)
+    held = materialize(join_lookup(stored, changed, _ORDER)).unionByName(versions, allowMissingColumns=True)
 
     entries = load.append(JOURNAL, _entries(held))
     balances = load.upsert(BALANCES, load.as_next_batch(_closing_balances(held)), _ORDER)

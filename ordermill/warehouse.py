@@ -31,6 +31,7 @@ from ordermill.operators.changes import BATCH, without_deleted
 from ordermill.operators.joins import (
     fits_broadcast,
     frequent_values,
+    inputs_fit_broadcast,
     join_lookup,
     join_one_to_one,
     shuffle_partitions,
@@ -198,6 +199,23 @@ class Load:
         """Replace a table, schema included, and forget the batches recorded as ``<name>/...``."""
         return self._start_over(name, rows.schema, [self._write(name, rows)])
 
+    def replace_for_upserts(self, name: str, totals: DataFrame, keys: DataFrame) -> None:
+        """Replace a table of totals that upserts will keep current. A large one is written straight into its buckets.
+
+        ``keys`` holds the integer key of each row that is added up. It shows the hot keys before the totals exist.
+        """
+        if inputs_fit_broadcast(totals):
+            self.replace(name, totals)
+            return
+        self._start_over(name, totals.schema, [])
+        self._changed.add(name)
+        table = self._tables[name]
+        table.key = keys.columns
+        self._write_buckets(name, table, totals, keys=keys)
+        # A large input may still add up to few totals, or none.
+        if not self._needs_buckets(table):
+            self.replace(name, self.warehouse.scan(table.folders, table.schema))
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables with jobs that run side by side."""
         # Threads that shared one wrapper would share its job properties, and overwrite each other's execution id.
@@ -292,9 +310,12 @@ class Load:
         is_integer = isinstance(rows.schema[table.key[0]].dataType, IntegerType | LongType)
         return is_integer and not fits_broadcast(rows) and not rows.isEmpty()
 
-    def _write_buckets(self, name: str, table: Table, rows: DataFrame, unique: bool = False) -> None:
+    def _write_buckets(
+        self, name: str, table: Table, rows: DataFrame, unique: bool = False, keys: DataFrame | None = None
+    ) -> None:
         key, buckets = F.col(table.key[0]), shuffle_partitions(rows)
-        frequent = [] if unique else frequent_values(rows, key, max(HOT_SHARE, 0.5 / buckets)).collect()
+        keys = rows if keys is None else keys
+        frequent = [] if unique else frequent_values(keys, key, max(HOT_SHARE, 0.5 / buckets)).collect()
         is_loose = key.isNull() | key.isin([found.value for found in frequent])
         folder = self._new_folder(name)
         write_bucketed(rows, f"{self.warehouse.root}/{folder}", table.key[0], buckets, is_loose)

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -52,6 +53,27 @@ def test_several_passes_without_broadcasts_give_the_same_journal(spark, odd_sour
     assert_matches_sql(post_revenue_journal(spark, odd_source, days_per_pass=2), POST_REVENUE_JOURNAL_SQL, odd_source)
 
 
+def test_large_opening_balances_are_written_once_with_hot_orders_outside_the_buckets(spark, shop, target, no_broadcast):
+    usual = [order(number, 1.0) for number in range(1, 80)]
+    hot = [order(0, 2.0, customer_id=customer_id) for customer_id in (None, *range(19))]
+    odd = [order(1, 1.0), order(None, 5.0), order(2, None), order(3, 4.0, None, None)]
+    feed = [message(1, 1, order(1, 7.0)), message(2, 2, order(0, 2.0)), message(3, 25, order(3, None))]
+    shop.add(raw_orders=usual + hot + odd, order_feed=feed * 2)
+    assert_matches_sql(post_revenue_journal(spark, shop.source, target), POST_REVENUE_JOURNAL_SQL, shop.source)
+
+    warehouse = Warehouse(spark, target)
+    assert warehouse.unused_folders() == []
+    bucketed, loose = warehouse.scan_buckets(warehouse.snapshot(1).table(journal.BALANCES))
+    assert bag(bucketed, "opening_usd") == {(Decimal(1),): 78, (Decimal(2),): 1, (Decimal(4),): 1}
+    assert bag(loose, "order_id") == {(0,): 20}
+
+
+def test_books_can_open_without_any_position(spark, shop, target, no_broadcast):
+    shop.add(raw_orders=[order(None, 5.0), order(1, 0.0)], order_feed=[message(1, 1, order(1, 7.0))])
+    assert bag(post_revenue_journal(spark, shop.source, target)) == entries((1, 1, 1, "2024-03", 7.0, 7.0))
+    assert not Warehouse(spark, target).snapshot().table(journal.BALANCES).buckets
+
+
 def test_entries_that_miss_the_balances_are_not_published(spark, shop, target, monkeypatch):
     complete = journal._entries
     monkeypatch.setattr(journal, "_entries", lambda held: complete(held).where("delta_usd > 0"))
