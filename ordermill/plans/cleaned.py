@@ -12,11 +12,13 @@ from ordermill.operators.customers import clean_customers
 from ordermill.operators.lifetime_value import lifetime_values
 from ordermill.operators.orders import clean_orders
 from ordermill.sources.raw import CATALOG, read_table
-from ordermill.warehouse import Snapshot, Warehouse
+from ordermill.warehouse import Snapshot, UpsertKey, Warehouse
 
 DIM_CUSTOMERS = "dim_customers"
 FCT_ORDERS = "fct_orders"
 
+_UPSERT_KEYS = {DIM_CUSTOMERS: UpsertKey("customer_id", unique=True), FCT_ORDERS: UpsertKey("order_id")}
+
 
 def stored_at(spark: SparkSession, source: str) -> Snapshot:
     """The published tables at a location; none if it is not a warehouse."""
@@ -55,11 +57,15 @@ def read_lifetime_values(spark: SparkSession, source: str) -> DataFrame:
     return lifetime_values(*read_customers_and_facts(spark, source))
 
 
-def load_missing(warehouse: Warehouse, source: str, *names: str) -> Snapshot:
-    """Give a warehouse those of the named cleaned tables that it lacks, and return its latest version."""
+def load_missing(warehouse: Warehouse, source: str, *names: str, for_upserts: bool = False) -> Snapshot:
+    """Give a warehouse those of the named cleaned tables that it lacks, and return its latest version.
+
+    ``for_upserts`` stores them in the layout that merges need, which spares the first merge a rewrite.
+    """
     load = warehouse.begin()
     missing = [name for name in names if name not in load.before]
     if not missing:
         return load.before
-    load.replace_all(dict(zip(missing, read_cleaned(warehouse.spark, source, *missing), strict=True)))
+    tables = dict(zip(missing, read_cleaned(warehouse.spark, source, *missing), strict=True))
+    load.replace_all(tables, _UPSERT_KEYS if for_upserts else None)
     return load.commit()

@@ -24,7 +24,7 @@ from ordermill.plans.upkeep.merging import DAYS_PER_PASS, messages_of, pending_d
 from ordermill.plans.upkeep.orders import UNDATED
 from ordermill.sources.raw import read_table
 from ordermill.sources.scratch import Workspace, materialize
-from ordermill.warehouse import Load, Snapshot, Warehouse, open_warehouse
+from ordermill.warehouse import Load, Snapshot, UpsertKey, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,8 @@ def _opened(warehouse: Warehouse, source: str) -> Snapshot:
     if BALANCES in load.before:
         return load.before
     facts = read_facts(warehouse.spark, source)
-    opening = _balances(facts)
-    load.replace_for_upserts(BALANCES, opening.withColumn("opening_usd", F.col("balance_usd")), facts.select(_ORDER))
+    opening = _balances(facts).withColumn("opening_usd", F.col("balance_usd"))
+    load.replace_for_upserts(BALANCES, opening, UpsertKey("order_id"), facts.select(_ORDER))
     return load.commit()
 
 

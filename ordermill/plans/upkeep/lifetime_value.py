@@ -19,7 +19,7 @@ from ordermill.plans.upkeep.merging import (
 from ordermill.plans.upkeep.restatement import rates_in_force
 from ordermill.sources.raw import read_table
 from ordermill.sources.scratch import materialize
-from ordermill.warehouse import Load, Snapshot, Warehouse, open_warehouse
+from ordermill.warehouse import Load, Snapshot, UpsertKey, Warehouse, open_warehouse
 
 CLV_REPORT = "clv_report"
 # Unrounded totals of every id in the facts. They wait here for customers that have not arrived yet.
@@ -35,9 +35,9 @@ def _is_current(stored: Snapshot) -> bool:
 
 
 def _rebuild(warehouse: Warehouse) -> None:
-    load = warehouse.begin()
-    totals = load.replace(CUSTOMER_TOTALS, customer_totals(load.before.read(FCT_ORDERS)))
-    load.replace(CLV_REPORT, report_from_totals(load.before.read(DIM_CUSTOMERS), totals))
+    load, key = warehouse.begin(), UpsertKey("customer_id", unique=True)
+    totals = load.replace_for_upserts(CUSTOMER_TOTALS, customer_totals(load.before.read(FCT_ORDERS)), key)
+    load.replace_for_upserts(CLV_REPORT, report_from_totals(load.before.read(DIM_CUSTOMERS), totals), key)
     load.commit()
 
 
@@ -76,7 +76,7 @@ def refresh_clv_incrementally(
         DIM_CUSTOMERS: read_table(spark, source, "customer_feed"),
         FCT_ORDERS: read_table(spark, source, "order_feed"),
     }
-    if not _is_current(load_missing(warehouse, source, *feeds)):
+    if not _is_current(load_missing(warehouse, source, *feeds, for_upserts=True)):
         _rebuild(warehouse)
 
     def apply(load: Load, customers: DataFrame, orders: DataFrame) -> None:

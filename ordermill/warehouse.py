@@ -5,8 +5,9 @@ table and the batches applied so far. Readers start from a version file. They ne
 and a load that stops leaves nothing to clean up. One job writes to a warehouse at a time.
 
 An upsert writes only the changed rows, which override the older rows of their key when the table
-is read. A day's changes to a very large table therefore cost a day's worth of writing. The first
-upsert rewrites a large table in Spark's bucketed layout, so that reads shuffle only the changes.
+is read. A day's changes to a very large table therefore cost a day's worth of writing. A large
+table lies in Spark's bucketed layout, so that reads shuffle only the changes. Unless it was written
+for upserts, the first one rewrites it that way.
 
 No load deletes anything, and no run deletes what another wrote; :meth:`Warehouse.unused_folders` tells what may go.
 """
@@ -52,6 +53,14 @@ FOLD_SHARE = 0.2
 HOT_SHARE = 0.001
 
 
+@dataclass(frozen=True)
+class UpsertKey:
+    """The integer column by which a table is kept current. A ``unique`` one needs no search for hot keys."""
+
+    column: str
+    unique: bool = False
+
+
 @dataclass
 class Table:
     """Where the rows of a table are, and in which versions it was last replaced and last changed."""
@@ -190,39 +199,49 @@ class Load:
         self._changed.add(name)
         return folder
 
-    def _start_over(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
-        self._tables[name] = Table(schema.jsonValue(), self.next_version, folders=folders)
+    def _write_table(
+        self, name: str, rows: DataFrame, key: UpsertKey | None = None, keys: DataFrame | None = None
+    ) -> Table:
+        """Write all rows of a table: into buckets if it has a ``key`` and is too large to be broadcast."""
+        table = Table(rows.schema.jsonValue(), self.next_version)
+        if key is None or inputs_fit_broadcast(rows):
+            table.folders = [self._write(name, rows)]
+            return table
+        table.key = [key.column]
+        self._write_buckets(name, table, rows, key.unique, keys)
+        stored = self.warehouse.scan(table.folders, table.schema)
+        # A large input may still give few rows, or none. Buckets without rows have no files.
+        return self._write_table(name, stored) if fits_broadcast(stored) or not stored.inputFiles() else table
+
+    def _start_over(self, name: str, table: Table) -> DataFrame:
+        self._tables[name] = table
+        self._changed.add(name)
         self._applied = {batch: n for batch, n in self._applied.items() if not batch.startswith(f"{name}/")}
-        return self.warehouse.scan(folders, schema.jsonValue())
+        return self.warehouse.scan(table.folders, table.schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included, and forget the batches recorded as ``<name>/...``."""
-        return self._start_over(name, rows.schema, [self._write(name, rows)])
+        return self._start_over(name, self._write_table(name, rows))
 
-    def replace_for_upserts(self, name: str, totals: DataFrame, keys: DataFrame) -> None:
-        """Replace a table of totals that upserts will keep current. A large one is written straight into its buckets.
+    def replace_for_upserts(
+        self, name: str, rows: DataFrame, key: UpsertKey, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace a table that upserts will keep current. A large one is written straight into its buckets.
 
-        ``keys`` holds the integer key of each row that is added up. It shows the hot keys before the totals exist.
+        For totals, ``keys`` may hold the key of each row that is added up. It shows the hot keys before they exist.
         """
-        if inputs_fit_broadcast(totals):
-            self.replace(name, totals)
-            return
-        self._start_over(name, totals.schema, [])
-        self._changed.add(name)
-        table = self._tables[name]
-        table.key = keys.columns
-        self._write_buckets(name, table, totals, keys=keys)
-        # A large input may still add up to few totals, or none.
-        if not self._needs_buckets(table):
-            self.replace(name, self.warehouse.scan(table.folders, table.schema))
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables with jobs that run side by side."""
+        return self._start_over(name, self._write_table(name, rows, key, keys))
+
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], upsert_keys: Mapping[str, UpsertKey] | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace several tables with jobs that run side by side; those in ``upsert_keys`` are laid out for upserts."""
+        keys = upsert_keys or {}
         # Threads that shared one wrapper would share its job properties, and overwrite each other's execution id.
-        writes = {name: inheritable_thread_target(self.warehouse.spark)(self._write) for name in tables}
+        writes = {name: inheritable_thread_target(self.warehouse.spark)(self._write_table) for name in tables}
         with ThreadPoolExecutor() as pool:
-            folders = {name: pool.submit(writes[name], name, rows) for name, rows in tables.items()}
-        return {name: self._start_over(name, rows.schema, [folders[name].result()]) for name, rows in tables.items()}
+            written = {name: pool.submit(writes[name], name, rows, keys.get(name)) for name, rows in tables.items()}
+        return {name: self._start_over(name, table.result()) for name, table in written.items()}
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, only: Collection[str] | None = None) -> None:
         """Store rows in one folder per value of a column, replacing ``only`` some values or else all.

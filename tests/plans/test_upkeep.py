@@ -101,6 +101,28 @@ def test_each_pass_of_the_report_scans_the_buckets_of_each_table_once(
     assert scans == {DIM_CUSTOMERS: 2, FCT_ORDERS: 2, CUSTOMER_TOTALS: 2, CLV_REPORT: 0}
 
 
+def test_the_first_run_of_the_report_writes_each_large_table_once(spark, shop, target, no_broadcast):
+    usual, hot = [order(number, 1.0) for number in range(1, 80)], [order(0, 2.0, customer_id=2)] * 20
+    shop.add(
+        raw_customers=numbered("row_seq", [customer(1), customer(1), customer(2, full_name=None), customer(None)]),
+        raw_orders=[*usual, *hot, order(1, 1.0), order(None, 5.0), order(80, None), order(81, 4.0, customer_id=None)],
+        order_feed=[message(1, 0, order(0, 3.0, customer_id=2))] * 2,
+    )
+    found = upkeep.refresh_clv_incrementally(spark, shop.source, target)
+    assert_matches_sql(found, sql_of("refresh_clv_incrementally"), shop.source)
+
+    warehouse = Warehouse(spark, target)
+    tables = warehouse.snapshot().tables
+    assert warehouse.unused_folders() == []
+    assert all(table.buckets for table in tables.values())
+    assert bag(warehouse.scan_buckets(tables[FCT_ORDERS])[1], "order_id") == {(0,): 20, (None,): 1}
+
+
+def test_the_report_can_start_from_an_empty_extract(spark, shop, no_broadcast):
+    shop.add(customer_feed=[message(1, 0, customer(1))], order_feed=[message(1, 0, order(1, 7.0))])
+    assert bag(upkeep.refresh_clv_incrementally(spark, shop.source)) == {(1, "Orla Finch", 1, 7.0, "2023-01"): 1}
+
+
 def test_awkward_source_columns_keep_their_values_and_change_no_total(spark, shop, target):
     extra = {"_deleted": True, "_batch": 7, "_rate": 0.5, "currency_code": "own", "rate_date": "own", "copies": 9}
     shop.add(raw_customers=numbered("row_seq", [customer(1)]), raw_orders=[order(1, 10.0, "EUR")])
