post_revenue_journal: let several passes share one scan of the balances

Symptom: A catch-up of post_revenue_journal read 22.0 million rows for 4.6 million rows of input.
Evidence: The event log shows every pass scanning all 3.9 million stored balances to find about 36,000 of them. Later passes also worked out again which orders earlier passes had changed, and stored their list of changed orders twice.
Fix: Read the balances for up to four passes at once. Each pass hands the updated rows that later passes still need on to the next, and stores its changed orders once. Every pass is still validated and published on its own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 836 -> 799 s, shuffle 2.79 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 3524 -> 3122 s, shuffle 24.55 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 22.08 -> 14.04 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 954 -> 960 s, shuffle 2.70 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -7,8 +7,9 @@ entries that lead from the one to the other. Neither depends on what other jobs
 
 from __future__ import annotations
 
+import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import real_month, utc_day
 from ordermill.functions.money import exact_sum, is_positive
 from ordermill.operators.changes import BATCH, winning_versions
-from ordermill.operators.joins import join_lookup
+from ordermill.operators.joins import join_lookup, with_keys
 from ordermill.operators.orders import convert_orders_to_usd
 from ordermill.plans.cleaned import read_facts
 from ordermill.plans.upkeep.merging import DAYS_PER_PASS, messages_of, pending_days
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 JOURNAL = "revenue_journal"
 BALANCES = "revenue_balances"
+# One scan of the stored balances serves this many passes. The limit bounds the rows that a pass hands on.
+PASSES_PER_SCAN = 4
 
 _LAST_POSTED = f"{JOURNAL}/last_posted"
 _MONEY = "decimal(24, 2)"
@@ -101,19 +104,22 @@ def unbalanced_positions(balances: DataFrame, entries: DataFrame) -> DataFrame:
     return totals.agg(F.sum("delta_usd").alias("difference_usd")).where(F.col("difference_usd") != 0)
 
 
-def _post(load: Load, messages: DataFrame, rates: DataFrame) -> None:
-    """Write the entries and balances that some days' messages lead to, and check them as they were stored."""
-    like = messages.select(_VERSION).schema
-    stored = materialize(load.before.read(BALANCES, keys=messages.select(_ORDER), like=like))
+def _post(load: Load, stored: DataFrame, messages: DataFrame, rates: DataFrame) -> DataFrame:
+    """Write the entries and balances that some days' messages lead to, and check them as they were stored.
+
+    ``stored`` holds the balances of at least the messages' orders. They are returned as they stand afterwards.
+    """
     versions = materialize(_new_versions(stored, messages, rates))
-    changed = versions.where("is_first").select(*_ORDER, F.col("posting_day").alias("replaced_on"))
-    held = materialize(join_lookup(stored, changed, _ORDER)).unionByName(versions, allowMissingColumns=True)
+    changed = materialize(versions.where("is_first").select(*_ORDER, F.col("posting_day").alias("replaced_on")))
+    marked = materialize(join_lookup(stored, changed, _ORDER, "left"))
+    held = marked.where(F.isnotnull("replaced_on")).unionByName(versions, allowMissingColumns=True)
 
     entries = load.append(JOURNAL, _entries(held))
     balances = load.upsert(BALANCES, load.as_next_batch(_closing_balances(held)), _ORDER)
-    earlier = load.before.read(JOURNAL, keys=changed.select(_ORDER), like=_ENTRY)
+    earlier = join_lookup(load.before.read(JOURNAL, like=_ENTRY), changed, _ORDER, "left_semi")
     if wrong := unbalanced_positions(balances, earlier.unionByName(entries)).first():
         raise ValueError(f"The journal misses the balance of order {wrong.order_id} by {wrong.difference_usd} dollars")
+    return marked.where(F.isnull("replaced_on")).drop("replaced_on").unionByName(balances.drop(BATCH))
 
 
 def _messages_to_post(feed: DataFrame, closed_days: Sequence[date], days: Sequence[date]) -> DataFrame:
@@ -126,6 +132,36 @@ def _messages_to_post(feed: DataFrame, closed_days: Sequence[date], days: Sequen
     )
 
 
+def _orders_in(messages: Sequence[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, (rows.select(_ORDER) for rows in messages))
+
+
+def _post_passes(
+    stored: Snapshot,
+    feed: DataFrame,
+    rates: DataFrame,
+    passes: Sequence[Sequence[date]],
+    pending: Mapping[date, Mapping[str, int]],
+) -> Snapshot:
+    """Post and publish one pass after another, from a single scan of the stored balances."""
+    closed = {passes[0][0]: [day for day in pending if day < passes[0][0]]}
+    with Workspace():
+        waiting = [_messages_to_post(feed, closed.get(days[0], []), days) for days in passes]
+        balances = stored.read(BALANCES, keys=_orders_in(waiting), like=feed.select(_VERSION).schema)
+        for days in passes:
+            load = Load(stored)
+            balances = _post(load, materialize(balances), waiting.pop(0), rates)
+            for day in (*closed.get(days[0], []), *days):
+                for batch, count in pending[day].items():
+                    load.record(batch, count)
+            load.record(_LAST_POSTED, days[-1].toordinal())
+            stored = load.commit()
+            log.info("Posted %s to %s as version %d", days[0], days[-1], stored.version)
+            if waiting:
+                balances = with_keys(balances, _orders_in(waiting))
+    return stored
+
+
 def post_revenue_journal(
     spark: SparkSession,
     source: str,
@@ -147,16 +183,10 @@ def post_revenue_journal(
     feed, rates = read_table(spark, source, "order_feed"), read_table(spark, source, "exchange_rates")
     stored = _opened(open_warehouse(spark, target), source)
     pending = pending_days(stored, {JOURNAL: feed}, through)
-    while days := [day for day in pending if day.toordinal() > stored.applied.get(_LAST_POSTED, 0)][:days_per_pass]:
-        load, closed_days = Load(stored), [day for day in pending if day < days[0]]
-        with Workspace():
-            _post(load, _messages_to_post(feed, closed_days, days), rates)
-        for day in (*closed_days, *days):
-            for batch, count in pending.pop(day).items():
-                load.record(batch, count)
-        load.record(_LAST_POSTED, days[-1].toordinal())
-        stored = load.commit()
-        log.info("Posted %s to %s as version %d", days[0], days[-1], stored.version)
+    while days := [day for day in pending if day.toordinal() > stored.applied.get(_LAST_POSTED, 0)]:
+        passes = [days[first : first + days_per_pass] for first in range(0, len(days), days_per_pass)]
+        stored = _post_passes(stored, feed, rates, passes[:PASSES_PER_SCAN], pending)
+        pending = {day: batches for day, batches in pending.items() if day.toordinal() > stored.applied[_LAST_POSTED]}
     if pending:
         log.warning("Messages of %d closed days wait for the next new day", len(pending))
     amounts = {name: F.col(name).cast("double") for name in ("delta_usd", "balance_usd")}

@@ -68,6 +68,34 @@ def test_large_opening_balances_are_written_once_with_hot_orders_outside_the_buc
     assert bag(loose, "order_id") == {(0,): 20}
 
 
+@pytest.mark.parametrize(("passes_per_scan", "scans"), [(4, 1), (2, 2)])
+def test_several_passes_share_a_scan_of_the_balances(
+    spark, shop, target, no_broadcast, writes_reading, monkeypatch, passes_per_scan, scans
+):
+    monkeypatch.setattr(journal, "PASSES_PER_SCAN", passes_per_scan, raising=False)
+    feed = [
+        message(1, 1, order(1, 7.0)),
+        message(2, 5, order(2, None)),
+        message(3, 25, order(None, 8.0)),
+        message(4, 26, order(4, 1.0)),
+        message(5, 49, order(1, 9.0)),
+        message(6, 50, order(2, 99.0), changed=3),
+        message(7, 51, order(3, 6.0, order_date=None, customer_id=None)),
+    ]
+    opening = [*[order(1, 1.0)] * 2, order(2, 3.0), order(3, 4.0, order_date=None, customer_id=None), order(None, 5.0)]
+    shop.add(raw_orders=opening, order_feed=feed * 2)
+    assert bag(post_revenue_journal(spark, shop.source, target, days_per_pass=1)) == entries(
+        (1, 1, 1, "2024-03", 5.0, 7.0),
+        (1, 2, 1, "2024-03", -3.0, 0.0),
+        (2, 4, 1, "2024-03", 1.0, 1.0),
+        (3, 1, 1, "2024-03", 2.0, 9.0),
+        (3, 3, None, "undated", 2.0, 6.0),
+    )
+    stored = Warehouse(spark, target).snapshot()
+    assert stored.version == 4
+    assert writes_reading(stored.table(journal.BALANCES).folders[0]) == scans
+
+
 def test_books_can_open_without_any_position(spark, shop, target, no_broadcast):
     shop.add(raw_orders=[order(None, 5.0), order(1, 0.0)], order_feed=[message(1, 1, order(1, 7.0))])
     assert bag(post_revenue_journal(spark, shop.source, target)) == entries((1, 1, 1, "2024-03", 7.0, 7.0))
