etl_csv_fallback: count the CSV rows while writing them

Symptom: etl_csv_fallback read 17.6 million rows for 4.5 million rows of input.
Evidence: The event log shows the job that logs the step counts parsing both CSV outputs again, 4.3 million rows and 260 MB, only to count them.
Fix: Observe the row count of each output in the stage that writes it. Spark takes a last stage's metrics once per partition, so retries cannot inflate them. Sources and Parquet tables are counted as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 476 -> 406 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 3.43 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1884 -> 1793 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 38.73 -> 21.17 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 422 -> 402 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JError, Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators.customers import clean_customers
 from ordermill.operators.orders import clean_orders
@@ -93,13 +94,13 @@ def run_refresh(
                 DIM_CUSTOMERS: clean_customers(raw["raw_customers"]),
                 FCT_ORDERS: clean_orders(raw["raw_orders"], rates),
             }
-            used_fallback, stored = _publish_or_fall_back(warehouse, spare, cleaned, after_write, plain)
+            used_fallback, stored, counted = _publish_or_fall_back(warehouse, spare, cleaned, after_write, plain)
         except Exception as error:
             if not is_read_failure(error):
                 log.exception("Cleaning failed" if _is_cleaning_error(error) else "The refresh failed")
             raise
         location = spare if used_fallback else warehouse.root
-        return Refresh(location, used_fallback, stored, _step_counts(raw, *stored.values()))
+        return Refresh(location, used_fallback, stored, _step_counts(raw | stored, counted))
 
     refresh = retry_reads(attempt)
     if not plain and not refresh.used_fallback:
@@ -144,19 +145,34 @@ def _publish_plain(
 
 def _publish_or_fall_back(
     warehouse: Warehouse, spare: str, tables: Mapping[str, DataFrame], after_write: Callable[[str], None], plain: bool
-) -> tuple[bool, dict[str, DataFrame]]:
+) -> tuple[bool, dict[str, DataFrame], dict[str, int]]:
+    """Whether the fallback was used, the tables as read back, and the row counts that writing them gave."""
     try:
-        return False, (_publish_plain if plain else _publish)(warehouse, tables, after_write)
+        return False, (_publish_plain if plain else _publish)(warehouse, tables, after_write), {}
     except Exception as error:
         if is_read_failure(error) or _is_cleaning_error(error) or _is_stop(error):
             raise
         log.exception("Cannot write to %s; saving CSV files in %s instead", warehouse.root, spare)
-    saved = replace_csv_outputs(warehouse.spark, spare, {FALLBACK_NAMES[name]: rows for name, rows in tables.items()})
-    return True, dict(zip(tables, saved, strict=True))
+    return True, *_save_as_csv(warehouse.spark, spare, tables)
 
 
-def _step_counts(raw: Mapping[str, DataFrame], customers: DataFrame, orders: DataFrame) -> list[StepCount]:
-    rows = count_rows({**raw, DIM_CUSTOMERS: customers, FCT_ORDERS: orders})
+def _save_as_csv(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Save the tables, and return them as read back and their row counts, for which CSV would have to be parsed.
+
+    The rows are counted in the stage that writes them. Spark takes the metrics of that last stage once
+    per partition, so the counts stay exact when tasks run again.
+    """
+    sizes = {name: Observation() for name in tables}
+    count = F.count("*").alias("rows")
+    outputs = {FALLBACK_NAMES[name]: rows.observe(sizes[name], count) for name, rows in tables.items()}
+    saved = replace_csv_outputs(spark, folder, outputs)
+    return dict(zip(tables, saved, strict=True)), {name: size.get["rows"] for name, size in sizes.items()}
+
+
+def _step_counts(tables: Mapping[str, DataFrame], counted: dict[str, int]) -> list[StepCount]:
+    rows = counted | count_rows({name: table for name, table in tables.items() if name not in counted})
     steps = [
         ("extract_customers", "raw_customers", "raw_customers"),
         ("extract_orders", "raw_orders", "raw_orders"),

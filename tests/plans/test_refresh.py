@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ordermill.plans.cleaned import DIM_CUSTOMERS, FCT_ORDERS
+from ordermill.plans.load import refresh as module
 from ordermill.plans.load.refresh import etl_full_refresh, run_refresh
 from ordermill.sources import raw
 from ordermill.sources.schemas import EXTRACT
 from ordermill.warehouse import Warehouse
-from tests.shop import customer, numbered, order, rate
+from tests.shop import Shop, customer, numbered, order, rate
 from tests.support import Stopped, bag
 
 
@@ -91,6 +92,43 @@ def test_one_failed_write_saves_both_results_as_csv(spark, shop, target, fallbac
     assert [rows.count() for rows in outputs] == [2, 4]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_saved_csv_is_counted_without_reading_it_again(spark, shop, fallback, monkeypatch, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    count_rows, counted_files = module.count_rows, []
+
+    def recorded(tables):
+        counted_files.extend(file for rows in tables.values() for file in rows.inputFiles())
+        return count_rows(tables)
+
+    monkeypatch.setattr(module, "count_rows", recorded)
+    shop.add(
+        raw_customers=[customer(None, full_name=None, row_seq=8), customer(None, full_name="", row_seq=9)],
+        raw_orders=[*[order(None, 2.0, customer_id=None, note='two\n"lines"')] * 2, order(4, None)],
+    )
+    refresh = run_refresh(spark, shop.source, module.UNREACHABLE_TARGET, fallback)
+    assert refresh.counts == [
+        ("extract_customers", 5, 5),
+        ("extract_orders", 6, 6),
+        ("extract_exchange_rates", 2, 2),
+        ("clean_customers", 5, 3),
+        ("clean_orders", 6, 5),
+        ("load_dim_customers", 3, 3),
+        ("load_fct_orders", 5, 5),
+    ]
+    assert [rows.count() for rows in refresh.tables.values()] == [3, 5]
+    assert not [file for file in counted_files if file.endswith(".csv")]
+
+
+@pytest.mark.parametrize("orders", [[], [order(1, 0.0)]])
+def test_empty_csv_outputs_count_as_no_rows(spark, tmp_path, fallback, no_broadcast, orders):
+    source = Shop(tmp_path / "empty").add(raw_orders=orders).source
+    refresh = run_refresh(spark, source, module.UNREACHABLE_TARGET, fallback)
+    assert refresh.counts[-2:] == [("load_dim_customers", 0, 0), ("load_fct_orders", 0, 0)]
+    assert [rows.count() for rows in refresh.tables.values()] == [0, 0]
+
+
 def test_readers_never_see_half_a_load(spark, shop, target, fallback):
     def stop(table):
         raise Stopped(table)
